@@ -1,0 +1,200 @@
+"""Models learnt from the history. Each is tested on a later period than it was fitted on."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from showledger.functions.dates import instant
+from showledger.operators.joins import lookup
+from showledger.plans.cities import weekly_events_per_city
+from showledger.sources.tables import read_current, read_history, read_table
+from showledger.storage.parquet import measured
+from showledger.storage.scratch import materialize, materialize_and_measure, work_folder
+from showledger.storage.store import Store
+
+log = logging.getLogger(__name__)
+
+TYPE_TEST_FROM = datetime(2024, 1, 1)
+RISK_TEST_FROM = datetime(2023, 12, 1)
+# Events listed from here on have not yet had their four weeks in which to change.
+RISK_TEST_UNTIL = datetime(2024, 2, 10)
+FORECAST_FROM = date(2024, 2, 4)
+
+_CHANGE_WITHIN_HOURS = 28 * 24
+# A trait's own rate of change counts as much as the general rate once it has been seen this often.
+_PRIOR_EVENTS = 10
+
+_WEEKS_BACK = 8
+_WEEKS_AHEAD = 4
+_BACKTESTS = 8
+# The candidates: how much less each earlier week weighs, and by what share counts grow per week.
+_DECAYS = (1.0, 0.9, 0.8, 0.7, 0.5)
+_GROWTHS = (-0.04, -0.02, -0.01, 0.0, 0.01, 0.02, 0.04)
+
+
+def event_type_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    test_from: datetime = TYPE_TEST_FROM,
+    n_features: int = 1 << 14,
+) -> DataFrame:
+    """Give every event a type, learnt from the labelled events that were first listed before ``test_from``.
+
+    The model is a logistic regression on the hashed words of the name, the venue, the promoter and the time of
+    day. Its accuracy on the other labelled events is logged, and noted in the commit of the predictions.
+    """
+    words = r"regexp_extract_all(lower(coalesce(name, '')), r'\p{L}+', 0)"
+    terms = f"array_compact(array_union({words}, array('venue=' || venue, 'by=' || promotor_id, 'at=' || time)))"
+    split = F.when(F.isnull("event_type"), "unlabelled").when(F.col("first_listed") < instant(test_from), "train").otherwise("test")
+    events = materialize(
+        _as_first_listed(read_history(spark, data_dir), ["name", "venue", "promotor_id", "time"])
+        .join(read_table(spark, data_dir, "event_type_labels"), "id", "left")
+        .select("id", "event_type", split.alias("split"), F.expr(terms).alias("terms"))
+    )
+    predicted, observation = measured(
+        _with_predicted_type(events, n_features),
+        n_test=F.expr("count_if(split = 'test')"),
+        accuracy=F.expr("avg(if(split = 'test', CAST(predicted_type = event_type AS INT), NULL))"),
+    )
+    store = Store(spark, f"{work_folder(spark, work_dir)}/event_types")
+    written = store.write(predicted.select("id", "split", "predicted_type", "confidence"))
+    store.commit("classify events", replace={"event_types": written}, notes=observation.get)
+    log.info("event types: accuracy %(accuracy)s on %(n_test)s test events", observation.get)
+    return store.read("event_types")
+
+
+def event_change_risk(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    test_from: datetime = RISK_TEST_FROM,
+    test_until: datetime = RISK_TEST_UNTIL,
+) -> DataFrame:
+    """Predict, from an event's first listing alone, how likely that listing is to change within four weeks.
+
+    The model adds up the log-odds that the event's promoter and its lead time showed among the training events
+    (weight of evidence). It is a table and not a vector, so any number of promoters fit. Its area under the ROC
+    curve on the test events is logged, and noted in the commit of the predictions.
+    """
+    listed = F.col("first_listed")
+    split = F.when(listed < instant(test_from), "train").when(listed < instant(test_until), "test").otherwise("recent")
+    events = _as_first_listed(read_history(spark, data_dir), ["date", "promotor_id"]).select(
+        "id",
+        "first_listed",
+        split.alias("split"),
+        F.expr(f"coalesce(first_closed <= first_listed + INTERVAL {_CHANGE_WITHIN_HOURS} HOURS, false) AS changed"),
+        "promotor_id",
+        F.expr("width_bucket(datediff(date, CAST(first_listed AS DATE)), 0, 42, 14) AS lead_time"),
+    )
+    general_rate = F.expr("(count_if(split = 'train' AND changed) + 1) / (count_if(split = 'train') + 2)")
+    events, found = materialize_and_measure(events, rate=general_rate)
+    rate, odds = found["rate"], found["rate"] / (1 - found["rate"])
+
+    scored = events.withColumn("odds", F.lit(odds))
+    for trait in ("promotor_id", "lead_time"):
+        own_odds = (F.count_if("changed") + _PRIOR_EVENTS * rate) / (F.count_if(~F.col("changed")) + _PRIOR_EVENTS * (1 - rate))
+        evidence = events.where("split = 'train'").groupBy(trait).agg((own_odds / odds).alias("factor"))
+        scored = lookup(scored, evidence, [trait]).withColumn("odds", F.expr("odds * coalesce(factor, 1)")).drop("factor")
+
+    store = Store(spark, f"{work_folder(spark, work_dir)}/change_risk")
+    written = store.write(scored.selectExpr("id", "first_listed", "split", "changed", "round(odds / (1 + odds), 4) AS risk"))
+    quality = {"area_under_roc": area_under_roc(written.read(spark).where("split = 'test'"), "risk", "changed")}
+    store.commit("score events", replace={"change_risk": written}, notes=quality)
+    log.info("change risk: area under the ROC curve %(area_under_roc)s on the test events", quality)
+    return store.read("change_risk")
+
+
+def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float | None:
+    """The share of (positive, negative) pairs that a score from 0 to 1 ranks rightly, ties counting half.
+
+    Scores are compared to four decimals, so the pairs are counted from at most 10,001 groups.
+    """
+    levels = scored.groupBy(F.round(score, 4)).agg(F.count_if(outcome), F.count_if(~F.col(outcome))).collect()
+    right, positives, negatives = 0.0, 0, 0
+    for _, n_positive, n_negative in sorted(levels):
+        right += n_positive * (negatives + n_negative / 2)
+        positives, negatives = positives + n_positive, negatives + n_negative
+    return right / (positives * negatives) if positives and negatives else None
+
+
+def city_weekly_forecast(spark: SparkSession, data_dir: str, first_week: date = FORECAST_FROM) -> DataFrame:
+    """Forecast each city's events for the four weeks from the Sunday ``first_week``, beside what really came.
+
+    A forecast is the city's level, a weighted mean of its last eight weeks with one-off spikes clipped, times a
+    weekly growth. Weights and growth are shared by all cities: the pair with the least absolute error in backtests
+    on the weeks before ``first_week``. ``baseline`` is the plain mean of the eight weeks.
+    """
+    if first_week.isoweekday() != 7:
+        raise ValueError(f"weeks start on Sunday, and {first_week} is none")
+    n_past = _WEEKS_BACK + _BACKTESTS + _WEEKS_AHEAD - 1
+    # ``counts`` holds the past weeks that are needed, then those to forecast.
+    entry = f"if(week BETWEEN 0 AND {n_past + _WEEKS_AHEAD - 1}, struct(week, n_events), NULL)"
+    series = materialize(
+        weekly_events_per_city(read_current(spark, data_dir))
+        .withColumn("week", F.expr(f"datediff(week_start, DATE'{first_week}') DIV 7 + {n_past}"))
+        .groupBy("city")
+        .agg(F.min("week").alias("earliest"), F.expr(f"map_from_entries(collect_list({entry})) AS seen"))
+        .where(F.col("earliest") < n_past)
+        .selectExpr("city", f"transform(sequence(0L, {n_past + _WEEKS_AHEAD - 1}), w -> coalesce(try_element_at(seen, w), 0)) AS counts")
+    )
+    backtests = _forecasts(series, range(_WEEKS_BACK, n_past - _WEEKS_AHEAD + 1), _DECAYS, _GROWTHS)
+    errors = backtests.groupBy("decay", "growth").agg(F.expr("round(sum(abs(forecast - actual)), 6) AS error")).collect()
+    decay, growth, _ = min(errors, key=lambda row: (row.error, abs(row.growth), -row.decay), default=(1.0, 0.0, None))
+    return _forecasts(series, [n_past], [decay], [growth]).selectExpr(
+        "city", f"DATE'{first_week}' + 7 * ahead AS week_start", "actual", "baseline", "forecast"
+    )
+
+
+def _forecasts(series: DataFrame, origins: Sequence[int], decays: Sequence[float], growths: Sequence[float]) -> DataFrame:
+    """Per city and choice of parameters, the forecasts made from the weeks before each origin."""
+
+    def total(array: str) -> str:
+        return f"aggregate({array}, 0D, (so_far, value) -> so_far + value)"
+
+    def weighted_mean(of_week: str) -> str:
+        return f"{total(f'transform(weights, (weight, i) -> weight * {of_week})')} / {total('weights')}"
+
+    age = f"({_WEEKS_BACK} - i)"
+    return (
+        series.withColumn("origin", F.explode(F.lit(list(origins))))
+        .withColumn("past", F.expr(f"slice(counts, origin - {_WEEKS_BACK} + 1, {_WEEKS_BACK})"))
+        .withColumn("cap", F.expr(f"3 * sort_array(past)[{_WEEKS_BACK // 2}] + 5"))
+        .withColumn("baseline", F.expr(f"{total('past')} / {_WEEKS_BACK}"))
+        .withColumn("decay", F.explode(F.lit(list(decays))))
+        .withColumn("weights", F.expr(f"transform(past, (n, i) -> pow(decay, {age}))"))
+        .withColumns({"level": F.expr(weighted_mean("least(past[i], cap)")), "age": F.expr(weighted_mean(age))})
+        .withColumn("growth", F.explode(F.lit(list(growths))))
+        .withColumn("ahead", F.explode(F.lit(list(range(_WEEKS_AHEAD)))))
+        .withColumns({"actual": F.expr("counts[origin + ahead]"), "forecast": F.expr("level * pow(1 + growth, age + ahead)")})
+    )
+
+
+def _as_first_listed(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per id: ``first_listed``, the given columns of a row that starts then, and ``first_closed``."""
+    first = F.min(F.struct(F.col("effective_start_date").alias("first_listed"), *columns)).alias("first")
+    per_id = history.where("id IS NOT NULL").groupBy("id").agg(first, F.min("effective_end_date").alias("first_closed"))
+    return per_id.select("id", "first.*", "first_closed")
+
+
+def _with_predicted_type(events: DataFrame, n_features: int) -> DataFrame:
+    events = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features).transform(events)
+    training = events.where("split = 'train'")
+    types = StringIndexer(inputCol="event_type", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    if len(types.labels) < 2:
+        only = F.lit(types.labels[0]) if types.labels else F.raise_error("there are no labelled events to learn from")
+        return events.withColumns({"predicted_type": only.cast("string"), "confidence": F.lit(1.0)})
+    learner = LogisticRegression(family="multinomial", maxIter=15, regParam=2 / training.count(), standardization=False)
+    return (
+        learner.fit(types.transform(training))
+        .transform(events)
+        .withColumn("chances", vector_to_array("probability"))
+        .withColumn("best", F.expr("CAST(array_position(chances, array_max(chances)) AS INT) - 1"))
+        .withColumns({"predicted_type": F.lit(types.labels)[F.col("best")], "confidence": F.expr("round(chances[best], 4)")})
+    )

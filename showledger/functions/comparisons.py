@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from showledger.schemas import COORDINATES, TRACKED_COLUMNS
 
+# SQL for a listing without its id as one value, in which null equals null and NaN equals NaN.
+TRACKED_VALUES = f"struct({', '.join(TRACKED_COLUMNS)})"
+
 
 def contradicts(left: str, right: str) -> Column:
     """True if the listings named ``left`` and ``right`` (aliases or structs) hold different values in some column.

@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PORTION = 100_000
 
-def repeat_rows(rows: DataFrame, count: str, portion: int = 100_000) -> DataFrame:
-    """Each row ``count`` times, without that column. A larger count than ``portion`` is shared out over tasks."""
+
+def in_portions(rows: DataFrame, count: str, at_most: int | None = None, portion: int = PORTION) -> DataFrame:
+    """Share out rows whose ``count`` exceeds a portion over many rows and tasks. ``at_most`` is a known bound."""
+    if at_most is not None and at_most <= portion:
+        return rows
+    # The number of tasks is fixed because adaptive execution would merge partitions that hold so few bytes.
     portions = (
         rows.where(f"{count} > {portion}")
         .withColumn("done", F.expr(f"explode(sequence(0, {count} - 1, {portion}))"))
-        .repartition(*rows.columns, "done")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "done")
         .withColumn(count, F.expr(f"least({count} - done, {portion})"))
         .drop("done")
     )
-    bounded = rows.where(f"{count} <= {portion}").union(portions)
-    return bounded.withColumn("copy", F.expr(f"explode(array_repeat(0, CAST({count} AS INT)))")).drop(count, "copy")
+    return rows.where(f"{count} <= {portion}").union(portions)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the SQL expression ``times`` says, which ``in_portions`` should have bounded."""
+    return rows.withColumn("copy", F.expr(f"explode(array_repeat(0, CAST({times} AS INT)))")).drop("copy")

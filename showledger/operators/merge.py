@@ -1,110 +1,170 @@
-"""The rules by which a load changes a type-2 history.
+"""The rules by which loads change a type-2 history.
 
-A rule looks at the history's current rows and at one load, and says which rows to open and which to close.
-``showledger.storage.history`` stores the answer.
+A rule takes the history's current rows and a whole series of loads, and works out the *lifetimes* of the versions
+that the series opens or closes. The result is that of applying the loads one after another, but the history is read
+once and not once per load. ``showledger.storage.history`` then commits it load by load.
+
+Loads are numbered by ``turn`` from 1; turn 0 stands for the history before them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.comparisons import contradicts, stack_cells
+from showledger.functions.comparisons import TRACKED_VALUES, contradicts
+from showledger.operators.copies import in_portions
 from showledger.operators.joins import lookup
-from showledger.operators.ranking import greatest_per_key
-from showledger.schemas import LISTING_COLUMNS, TRACKED_COLUMNS
+from showledger.operators.witnesses import MAX_WITNESSES, witnesses
+from showledger.schemas import LISTING_COLUMNS
+from showledger.storage.scratch import materialize, materialize_and_measure
 
-# What ``witnesses`` keeps of an id: per column 3 values, per value 2 listings, per listing 2 copies.
-_VALUES_PER_COLUMN = 3
-MAX_WITNESSES = len(TRACKED_COLUMNS) * _VALUES_PER_COLUMN * 2 * 2
+# A lifetime is a listing, its number of copies, the turn that opened it and the one that closed it, if any.
+# ``origin`` is passed through from the current rows, and so is null unless ``opened_in`` is 0.
+LIFETIME_COLUMNS = (*LISTING_COLUMNS, "copies", "origin", "opened_in", "closed_in")
 
-_TRACKED = f"struct({', '.join(TRACKED_COLUMNS)})"
 
+class Series(NamedTuple):
+    """Loads to apply. ``rows`` has the listing columns and ``turn``; a turn may have no rows."""
 
-class Changes(NamedTuple):
-    """What one load does.
+    rows: DataFrame
+    n_turns: int
+    most_rows_per_id: int
 
-    ``opened`` has the listing columns of the rows to insert. ``closed`` has each distinct current row to close,
-    with its number of ``copies`` and ``contested``, which is true if several rows of the load would close it.
-    """
 
-    opened: DataFrame
-    closed: DataFrame
+class Outcome(NamedTuple):
+    """The lifetimes that a series brings about, and the reason for each turn that it rejects."""
+
+    lifetimes: DataFrame
+    rejected: Mapping[int, str]
 
 
-def close_or_insert(current: DataFrame, load: DataFrame, most_rows_per_id: int | None = None) -> Changes:
-    """The standard rule, that of a single SQL MERGE on the id.
+def close_or_insert(current: DataFrame, series: Series) -> Outcome:
+    """The standard rule, that of one SQL MERGE on the id per load.
 
     A current row is closed if a load row with its id contradicts it. A load row is inserted if its id is null or
-    had no current row. So a changed event comes back only with the next load that lists it, a value that merely
-    appears or disappears goes unnoticed, and an event that is no longer listed stays current.
+    had no current row. A load in which two rows would close the same current row is rejected. So a changed event
+    comes back only with the next load that lists it, a value that merely appears or disappears goes unnoticed, and
+    an event that is no longer listed stays current.
 
-    ``most_rows_per_id``, if known, spares an ordinary load the search for crowded ids.
+    Whether one listing contradicts another does not depend on the order of loads, so that is settled first and
+    once. What remains of the order is a short walk over the turns of each id.
     """
-    known = current.where("id IS NOT NULL")
-    closing = contradictions(known, load, ["id"], most_rows_per_id)
-    closed = closing.groupBy(*current.columns).agg(
-        F.count("*").alias("copies"), F.expr("min(load_row) != max(load_row) AS contested")
-    )
-    return Changes(lookup(load.select(*LISTING_COLUMNS), known.select("id").distinct(), ["id"], "anti"), closed)
+    n_turns = series.n_turns
+    listed_earlier = "array_max(slice(copies_in, 1, {turn})) > 0"
+    suspects = _per_turn(f"bool_or(against_in[{{turn}}] > 1 AND {listed_earlier})", n_turns)
+    variants, found = materialize_and_measure(_compare_variants(current, series), suspects=suspects)
+
+    # Whether a load fails depends on which earlier ones did, so each pass puts at least one more turn right.
+    guess, rejected = {turn for turn, suspect in enumerate(found["suspects"]) if suspect}, {}
+    if guess:
+        while (rejected := _conflicts(variants, n_turns, guess)).keys() != guess:
+            guess = set(rejected)
+
+    lifetimes = _lifetimes(variants, n_turns, rejected).where("opened_in > 0 OR closed_in IS NOT NULL")
+    lifetimes = in_portions(lifetimes.select(*LIFETIME_COLUMNS), "copies", at_most=series.most_rows_per_id)
+    anonymous = series.rows.where(F.isnull("id") & ~F.col("turn").isin(list(rejected)))
+    anonymous = anonymous.selectExpr(*LISTING_COLUMNS, "1L AS copies", "turn AS opened_in")
+    return Outcome(lifetimes.unionByName(anonymous, allowMissingColumns=True), rejected)
 
 
-def close_and_insert(current: DataFrame, load: DataFrame, most_rows_per_id: int | None = None) -> Changes:
+def close_and_insert(current: DataFrame, series: Series) -> Outcome:
     """The versioned rule: a changed event's rows are closed and its new version is opened by the same load.
 
-    Null counts as a value. Of an id's rows only that with the greatest ``row_id`` is used, however many there are,
-    and null ids are ignored, so no row is ever contested.
+    Null counts as a value. Of an id's rows in a load only that with the greatest ``row_id`` is used and null ids are
+    ignored, so no load is rejected.
     """
-    newest = greatest_per_key(load.where("id IS NOT NULL").select("row_id", *LISTING_COLUMNS), ["id"], ["row_id"])
-    stored = current.groupBy("id").agg(F.expr(f"min({_TRACKED}) AS lowest"), F.expr(f"max({_TRACKED}) AS highest"))
-    opened = (
-        newest.join(stored, "id", "left")
-        .where(f"NOT (lowest <=> {_TRACKED} AND highest <=> {_TRACKED})")
-        .select(*LISTING_COLUMNS)
+    listed = series.rows.where("id IS NOT NULL")
+    known = materialize(counted_versions(_current_rows_of(listed, current)))
+    # An id whose current rows disagree stands as null, which differs from whatever a load brings.
+    before = known.groupBy("id").agg(F.expr("0 AS turn"), F.expr(f"if(count(*) = 1, max({TRACKED_VALUES}), NULL) AS state"))
+    loaded = listed.groupBy("id", "turn").agg(F.expr(f"max_by({TRACKED_VALUES}, row_id) AS state"))
+    in_turn = Window.partitionBy("id").orderBy("turn")
+    versions = (
+        before.union(loaded)
+        .withColumn("state_before", F.lag("state").over(in_turn))
+        .where("turn = 0 OR NOT (state <=> state_before)")
+        .withColumns({"opened_in": F.col("turn"), "closed_in": F.lead("turn").over(in_turn)})
     )
-    return Changes(opened, uncontested(lookup(current, opened.select("id"), ["id"], "semi")))
+    endings = versions.where("opened_in = 0 AND closed_in IS NOT NULL").select("id", "opened_in", "closed_in")
+    opened = versions.where("opened_in > 0").selectExpr("id", "state.*", "1L AS copies", "opened_in", "closed_in")
+    return Outcome(lookup(known, endings, ["id"], "inner").unionByName(opened, allowMissingColumns=True), {})
 
 
-def uncontested(closing: DataFrame) -> DataFrame:
-    """Current rows, each given once per copy, in the form of ``Changes.closed``."""
-    return closing.groupBy(*closing.columns).agg(F.count("*").alias("copies"), F.lit(False).alias("contested"))
+def counted_versions(current: DataFrame) -> DataFrame:
+    """The distinct listings among current rows, with ``copies`` and ``origin``."""
+    return current.groupBy(*LISTING_COLUMNS).agg(F.count("*").alias("copies"), F.min("origin").alias("origin"))
 
 
-def contradictions(
-    rows: DataFrame, load: DataFrame, keys: Sequence[str], most_rows_per_key: int | None = None
-) -> DataFrame:
-    """Each of ``rows`` once per load row with its key that contradicts it, told apart by ``load_row``.
-
-    A row meets at most ``MAX_WITNESSES`` load rows, yet whether none, one or several contradict it is exact.
-    """
-    listed = load.where("id IS NOT NULL").select(*keys, *TRACKED_COLUMNS)
-    if most_rows_per_key is None or most_rows_per_key > MAX_WITNESSES:
-        crowded = listed.groupBy(*keys).count().where(F.col("count") > MAX_WITNESSES).select(*keys)
-        thinned = witnesses(lookup(listed, crowded, keys, "semi"), keys)
-        listed = lookup(listed, crowded, keys, "anti").unionByName(thinned)
-    numbered = listed.selectExpr(*keys, f"{_TRACKED} AS listed", "monotonically_increasing_id() AS load_row")
-    return lookup(rows.alias("stored"), numbered, keys, "inner", contradicts("stored", "listed")).drop("listed")
+def _current_rows_of(listed: DataFrame, current: DataFrame) -> DataFrame:
+    """The one step whose cost grows with the history; all others see only the ids that the loads list."""
+    return lookup(current.where("id IS NOT NULL"), listed.select("id").distinct(), ["id"], "semi")
 
 
-def witnesses(listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A bounded choice of each key's rows that contradicts any listing as often as all rows do, counting up to two.
+def _compare_variants(current: DataFrame, series: Series) -> DataFrame:
+    """One row per distinct listing, with two counts per turn.
 
-    A listing holds one value per column. Of three distinct values in that column at least two differ from it, and
-    where the rows have fewer than three, all are kept. Two rows per value then tell "one" from "several".
+    ``copies_in`` says how many of the turn's rows are this listing, ``against_in`` how many contradict it.
+    Loads mostly repeat each other, so an id seldom has more than one or two variants to compare.
     """
-    variants = listed.groupBy(*keys, *TRACKED_COLUMNS).agg(F.expr("least(count(*), 2) AS copies"))
-    cells = variants.select(*keys, F.struct(*TRACKED_COLUMNS, "copies").alias("variant"), stack_cells(TRACKED_COLUMNS))
-    # Spark applies the limit on the row number in every task before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy(*keys, "column_name").orderBy("value"))
+    listed = series.rows.where("id IS NOT NULL").select(*LISTING_COLUMNS, "turn")
+    variants = (
+        _current_rows_of(listed, current)
+        .withColumn("turn", F.lit(0))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(*LISTING_COLUMNS)
+        .agg(F.min("origin").alias("origin"), _per_turn("count_if(turn = {turn})", series.n_turns).alias("copies_in"))
+    )
+    is_crowded = series.most_rows_per_id > MAX_WITNESSES
+    if is_crowded:
+        variants = materialize(variants)
+    # Asking for ``origin`` keeps both sides of the join the same aggregate, so that Spark computes it once.
+    rivals = variants.where(f"origin IS NULL OR array_max(slice(copies_in, 2, {series.n_turns})) > 0")
+    if is_crowded:
+        per_turn = rivals.selectExpr("*", "posexplode(copies_in) AS (turn, copies)").where("turn > 0 AND copies > 0")
+        rivals = witnesses(per_turn, ["id", "turn"]).drop("turn", "copies").distinct()
+    rivals = rivals.selectExpr("id", f"{TRACKED_VALUES} AS rival", "copies_in AS rival_copies_in")
     return (
-        cells.where("value IS NOT NULL")
-        .groupBy(*keys, "column_name", "value")
-        .agg(F.array(F.min("variant"), F.max("variant")).alias("holders"))
-        .withColumn("place", place)
-        .where(F.col("place") <= _VALUES_PER_COLUMN)
-        .select(*keys, F.inline("holders"))
-        .distinct()
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .select(*keys, *TRACKED_COLUMNS)
+        lookup(variants.alias("own"), rivals, ["id"], condition=contradicts("own", "rival"))
+        .groupBy(*variants.columns)
+        .agg(_per_turn("coalesce(sum(rival_copies_in[{turn}]), 0)", series.n_turns).alias("against_in"))
+    )
+
+
+def _lifetimes(variants: DataFrame, n_turns: int, rejected: Collection[int]) -> DataFrame:
+    """The versions that are current at some point, given which turns are rejected."""
+    applied = [turn for turn in range(n_turns + 1) if turn not in rejected]
+    first_against = " ".join(f"WHEN opened_in < {turn} AND against_in[{turn}] > 0 THEN {turn}" for turn in applied)
+    # How long each row would last if its turn did insert it.
+    possible = (
+        variants.selectExpr("*", "posexplode(copies_in) AS (opened_in, copies)")
+        .where(F.col("opened_in").isin(applied) & F.expr("copies > 0"))
+        .withColumn("closed_in", F.expr(f"CASE {first_against} END"))
     )
+    # A turn does insert an id's rows if the last of those inserted before was closed by an earlier turn.
+    last_closed = _per_turn(f"max(if(opened_in = {{turn}}, coalesce(closed_in, {n_turns}), NULL))", n_turns)
+    inserting = f"""aggregate(
+        sequence(0, {n_turns}),
+        CAST(array() AS ARRAY<INT>),
+        (turns, turn) -> if(
+            last_closed[turn] IS NOT NULL AND (size(turns) = 0 OR last_closed[element_at(turns, -1)] < turn),
+            array_append(turns, turn),
+            turns)) AS inserting"""
+    walks = possible.groupBy("id").agg(last_closed.alias("last_closed")).selectExpr("id", inserting)
+    return lookup(possible, walks, ["id"], "semi", F.expr("array_contains(inserting, opened_in)"))
+
+
+def _conflicts(variants: DataFrame, n_turns: int, rejected: Collection[int]) -> dict[int, str]:
+    """The turns in which several rows contradict a row that is current then, each with its reason."""
+    in_doubt = variants.where("array_max(against_in) > 1").select("id")
+    lifetimes = _lifetimes(lookup(variants, in_doubt.distinct(), ["id"], "semi"), n_turns, rejected)
+    contested = "against_in[{turn}] > 1 AND opened_in < {turn} AND coalesce(closed_in >= {turn}, true)"
+    [examples] = lifetimes.agg(_per_turn(f"min(if({contested}, id, NULL))", n_turns)).first()
+    reason = "several rows would close the current row of event {!r}"
+    return {turn: reason.format(event_id) for turn, event_id in enumerate(examples) if event_id is not None}
+
+
+def _per_turn(template: str, n_turns: int) -> Column:
+    """An array with the SQL expression ``template`` for every ``{turn}`` from 0."""
+    return F.expr(f"array({', '.join(template.format(turn=turn) for turn in range(n_turns + 1))})")

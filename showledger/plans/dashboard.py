@@ -15,7 +15,7 @@ from showledger.functions.dates import week_of_year
 from showledger.functions.text_forms import describe_bad_values, with_listing_types
 from showledger.operators.joins import lookup
 from showledger.plans.fetch import HOME_COUNTRY
-from showledger.plans.loading import merge_by_time
+from showledger.plans.loading import stage_and_merge, timed_loads
 from showledger.plans.star import EVENTS, VENUES, Dimension, Star, build_star
 from showledger.schemas import LISTING_COLUMNS
 from showledger.sources.pages import flatten_pages
@@ -52,8 +52,10 @@ def pages_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None
     work_dir = work_folder(spark, work_dir)
     pages = read_table(spark, data_dir, "listing_pages")
     history = HistoryTable(spark, f"{work_dir}/history")
-    typed = with_listing_types(flatten_pages(pages)).select("run_at", *LISTING_COLUMNS, describe_bad_values().alias("problem"))
-    merge_by_time(history, typed, "run_at", schedule=pages)
+    typed = with_listing_types(flatten_pages(pages)).select(
+        *LISTING_COLUMNS, F.expr("CAST(run_at AS STRING) AS load"), describe_bad_values().alias("problem")
+    )
+    stage_and_merge(history, timed_loads(pages, "run_at"), typed)
     star = build_star(history.current_versions(), Store(spark, f"{work_dir}/star"))
     return publish_reports(star, Store(spark, f"{work_dir}/reports"))
 

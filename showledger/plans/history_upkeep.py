@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from showledger.functions.dates import instant
 from showledger.operators.joins import lookup
-from showledger.operators.merge import Changes, close_and_insert, uncontested
+from showledger.operators.merge import close_and_insert, counted_versions
 from showledger.plans.fetch import event_types
-from showledger.plans.loading import merge_by_time, open_history, timed_loads
+from showledger.plans.loading import merge_staged, open_history, timed_loads
 from showledger.schemas import LISTING_COLUMNS, TEXT, TRACKED_COLUMNS
 from showledger.sources.tables import local_table, read_current, read_history, read_table, scheduled_times
-from showledger.storage.history import HistoryTable, Load
+from showledger.storage.history import HistoryTable, LoadReport
 from showledger.storage.scratch import work_folder
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable
@@ -29,28 +29,28 @@ def history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     Returns the resulting history. Loads that were applied or rejected before are passed over.
     """
     history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    merge_by_time(history, _staged(spark, data_dir))
+    merge_staged(history, _staged(spark, data_dir))
     return history.read()
 
 
 def history_bootstrap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create the history where there is none, or rebuild a lost one, by replaying all staged loads."""
     history = HistoryTable(spark, f"{work_folder(spark, work_dir)}/history")
-    merge_by_time(history, _staged(spark, data_dir))
+    merge_staged(history, _staged(spark, data_dir))
     return history.read()
 
 
 def history_merge_versioned(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the staged loads so that a changed event gets its new version at once, changes from or to null too."""
     history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    merge_by_time(history, _staged(spark, data_dir), rule=close_and_insert)
+    merge_staged(history, _staged(spark, data_dir), rule=close_and_insert)
     return history.read()
 
 
 def merge_load_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The audit log of ``history_merge``: what each load brought, inserted and closed, and the current rows after it."""
     history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    merge_by_time(history, _staged(spark, data_dir))
+    merge_staged(history, _staged(spark, data_dir))
     n_current, rows = read_current(spark, data_dir).count(), []
     for report in history.reports().values():
         n_current += report.n_inserted - report.n_closed
@@ -83,13 +83,13 @@ def expire_vanished_events(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     history = open_history(spark, data_dir, work_folder(spark, work_dir))
     staged = _staged(spark, data_dir)
-    newest = [Load(f"expiry at {moment}", moment) for moment in scheduled_times(staged, "load_ts")[-1:]]
+    newest = [LoadReport(f"expiry at {moment}", moment) for moment in scheduled_times(staged, "load_ts")[-1:]]
     for load in history.pending(newest):
         day = load.loaded_at.date()
         upcoming = F.col("date").between(day, day + timedelta(days=LISTED_DAYS_AHEAD)) & F.isnotnull("id")
         listed = staged.where(F.col("load_ts") == instant(load.loaded_at)).select("id").distinct()
         vanished = lookup(history.current_versions().where(upcoming), listed, ["id"], "anti")
-        history.apply(load, Changes(staged.select(*LISTING_COLUMNS).where("false"), uncontested(vanished)))
+        history.apply([load], counted_versions(vanished).selectExpr("*", "0 AS opened_in", "1 AS closed_in"))
     return history.read()
 
 

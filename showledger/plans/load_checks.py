@@ -3,33 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.comparisons import stack_cells
+from showledger.functions.comparisons import TRACKED_VALUES, contradicts, stack_cells
 from showledger.functions.zones import wall_clock
 from showledger.operators.joins import lookup
-from showledger.operators.merge import contradictions
 from showledger.operators.ranking import greatest_per_key
+from showledger.operators.witnesses import MAX_WITNESSES, witnesses
 from showledger.schemas import COORDINATES, LISTING_COLUMNS, TEXT_COLUMNS, TRACKED_COLUMNS
 from showledger.sources.tables import read_current, read_table
-from showledger.storage.scratch import materialize_and_measure
+from showledger.storage.scratch import materialize
 
-_TRACKED = f"struct({', '.join(TRACKED_COLUMNS)})"
 _BITS = {name: 1 << place for place, name in enumerate(TRACKED_COLUMNS)}
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a load repeats, and whether they would make it fail against the history as it stands."""
-    staged = _staged(spark, data_dir).where("id IS NOT NULL").drop("row_id")
+    staged = _staged(spark, data_dir).where("id IS NOT NULL")
     per_load = ["load_ts", "id"]
-    repeated_ids = staged.groupBy(*per_load).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    repeated, found = materialize_and_measure(lookup(staged, repeated_ids, per_load, "inner"), most=F.max("n_rows"))
-    summary = repeated.groupBy(*per_load, "n_rows").agg(F.expr(f"count(DISTINCT {_TRACKED}) AS n_variants"))
-    current = lookup(read_current(spark, data_dir).select(*LISTING_COLUMNS), repeated.select(*per_load).distinct(), ["id"], "inner")
+    repeated = lookup(staged, staged.groupBy(*per_load).count().where("count > 1"), per_load, "semi")
+    variants = materialize(repeated.groupBy("load_ts", *LISTING_COLUMNS).agg(F.count("*").alias("copies")))
+    summary = variants.groupBy(*per_load).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_variants"))
+
+    is_crowded = not summary.where(F.col("n_variants") > MAX_WITNESSES).isEmpty()
+    rivals = (witnesses(variants, per_load) if is_crowded else variants).selectExpr(*per_load, "copies", f"{TRACKED_VALUES} AS rival")
+    current = lookup(read_current(spark, data_dir), variants.select("id").distinct(), ["id"], "semi")
     failing = (
-        contradictions(current, repeated, per_load, found["most"] or 0)
-        .groupBy("load_ts", *LISTING_COLUMNS)
-        .agg(F.expr("min(load_row) != max(load_row) AS contested"))
+        lookup(current.selectExpr("id", f"{TRACKED_VALUES} AS own").distinct(), rivals, ["id"], "inner", contradicts("own", "rival"))
+        .groupBy(*per_load, "own")
+        .agg(F.sum("copies").alias("n_against"))
         .groupBy(*per_load)
-        .agg(F.bool_or("contested").alias("would_fail"))
+        .agg(F.expr("max(n_against) > 1 AS would_fail"))
     )
     return summary.join(failing, per_load, "left").fillna(False, ["would_fail"])
 
@@ -80,7 +82,7 @@ def load_to_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     per_id = Window.partitionBy("id").orderBy("load_ts")
     sightings = (
         greatest_per_key(staged.where("id IS NOT NULL"), ["id", "load_ts"], ["row_id"])
-        .selectExpr("id", "load_ts", f"{_TRACKED} AS new")
+        .selectExpr("id", "load_ts", f"{TRACKED_VALUES} AS new")
         .withColumns(
             {
                 "old": F.lag("new").over(per_id),

@@ -3,22 +3,27 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.operators.merge import Changes, close_or_insert
+from showledger.functions.dates import instant
+from showledger.operators.merge import Outcome, Series, close_or_insert
 from showledger.sources.drops import checked_records, read_drops
 from showledger.sources.landing import LandingFolder
 from showledger.sources.tables import local_table, scheduled_times, table_path
-from showledger.storage.history import HistoryTable, Load, LoadReport, WorkingSet
+from showledger.storage.history import HistoryTable, Load, LoadReport
 from showledger.storage.parquet import ParquetTable
 
 log = logging.getLogger(__name__)
 
-# Takes the current rows, the load's rows and the most rows that one id has in the load.
-Rule = Callable[[DataFrame, DataFrame, int], Changes]
+Rule = Callable[[DataFrame, Series], Outcome]
+AfterEach = Callable[[LoadReport], None] | None
+
+# A rule carries a count per load on every row, so a long backlog is taken in series of this many loads.
+LOADS_PER_PASS = 32
 
 
 class _Profile(NamedTuple):
@@ -27,76 +32,49 @@ class _Profile(NamedTuple):
     n_bad: int = 0
     problem: str | None = None
 
+    @property
+    def reason(self) -> str | None:
+        return f"{self.n_bad} bad record(s), for example: {self.problem}" if self.n_bad else None
+
 
 def open_history(spark: SparkSession, data_dir: str, work_dir: str) -> HistoryTable:
     """The history stored in ``work_dir``. If there is none yet, it starts from the input table ``event_history``."""
     return HistoryTable(spark, f"{work_dir}/history", start_from=table_path(data_dir, "event_history"))
 
 
-def merge_loads(
-    history: HistoryTable,
-    loads: Sequence[Load],
-    rows: DataFrame,
-    rule: Rule = close_or_insert,
-    after_each: Callable[[LoadReport], None] | None = None,
-) -> list[LoadReport]:
-    """Apply those of ``loads`` that are still pending, in order and each in a commit of its own.
-
-    ``rows`` holds the typed rows of all loads, told apart by column ``load``. A load is rejected whole if one of its
-    rows has a non-null ``problem`` or if several would close the same current row; later loads go on.
-
-    However many loads there are, ``rows`` and the history are each read once. After that, a load costs in
-    proportion to its own size.
-    """
-    spark, pending = history.spark, history.pending(loads)
-    if not pending:
-        return []
-    wanted = rows.where(F.col("load").isin([load.name for load in pending]))
-    stages = history.store.write_split(wanted.withColumn("stage", F.col("load")), by="stage")
-    staged = reduce(ParquetTable.plus, (stages[load.name] for load in pending)).read(spark)
-    profiles = _profiles(staged)
-    ids = staged.where("id IS NOT NULL").select("id").distinct()
-    known = WorkingSet(history, ids) if len(profiles) > 1 else history
-
-    reports = []
-    for load in pending:
-        stage, profile = stages[load.name], profiles.get(load.name, _Profile())
-        if profile.n_bad:
-            reason = f"{profile.n_bad} bad record(s), for example: {profile.problem}"
-            report = history.reject(load, reason, profile.n_rows, stage)
-        else:
-            changes = rule(known.current_versions(), stage.read(spark), profile.most_rows_per_id)
-            report = history.apply(load, changes, profile.n_rows, stage)
-        log.info("%s: %s", report.status, report)
-        reports.append(report)
-        if after_each:
-            after_each(report)
-    return reports
-
-
 def timed_loads(rows: DataFrame, time: str) -> list[Load]:
     """One load per value of column ``time``, oldest first, named as Spark casts that value to text."""
     times = scheduled_times(rows, time)
     return [Load(moment.isoformat(" ", "microseconds").rstrip("0").rstrip("."), moment) for moment in times]
 
 
-def merge_by_time(
-    history: HistoryTable,
-    rows: DataFrame,
-    time: str = "load_ts",
-    rule: Rule = close_or_insert,
-    after_each: Callable[[LoadReport], None] | None = None,
-    schedule: DataFrame | None = None,
+def merge_staged(
+    history: HistoryTable, staged: DataFrame, rule: Rule = close_or_insert, after_each: AfterEach = None
+) -> list[LoadReport]:
+    """Apply each ``load_ts`` of a stored table of typed rows as one load, oldest first, unless it was before."""
+    loads = history.pending(timed_loads(staged, "load_ts"))
+    if not loads:
+        return []
+    recent = staged.where(F.col("load_ts") >= instant(loads[0].loaded_at))
+    rows = recent.selectExpr("*", "CAST(load_ts AS STRING) AS load", "CAST(NULL AS STRING) AS problem")
+    return _merge(history, loads, rows, rule, after_each)
+
+
+def stage_and_merge(
+    history: HistoryTable, loads: Sequence[Load], rows: DataFrame, after_each: AfterEach = None
 ) -> list[LoadReport]:
-    """Apply each value of column ``time`` as one load at that time, oldest first.
+    """Parse the pending ones of ``loads`` once, into a stage each, and apply them in order.
 
-    The times are taken from ``schedule`` if that is cheaper to read than ``rows`` or knows of loads without rows.
+    ``rows`` has the typed listing columns, the name of their ``load``, and ``problem``. One row with a problem gets
+    its whole load rejected; later loads go on.
     """
-    loads = timed_loads(rows if schedule is None else schedule, time)
-    named = rows.withColumn("load", F.col(time).cast("string"))
-    if "problem" not in rows.columns:
-        named = named.withColumn("problem", F.lit(None).cast("string"))
-    return merge_loads(history, loads, named, rule, after_each)
+    loads = history.pending(loads)
+    if not loads:
+        return []
+    wanted = rows.where(F.col("load").isin([load.name for load in loads]))
+    stages = history.store.write_split(wanted.withColumn("stage", F.col("load")), by="stage")
+    staged = reduce(ParquetTable.plus, (stages[load.name] for load in loads)).read(history.spark)
+    return _merge(history, loads, staged, close_or_insert, after_each, stages)
 
 
 def load_drops(
@@ -123,7 +101,7 @@ def load_drops(
     if not paths:
         return []
     typed = checked_records(read_drops(history.spark, paths) if records is None else records, paths)
-    return merge_loads(history, loads, typed.withColumnRenamed("drop_name", "load"), after_each=file_away)
+    return stage_and_merge(history, loads, typed.withColumnRenamed("drop_name", "load"), file_away)
 
 
 def load_log(history: HistoryTable) -> DataFrame:
@@ -136,12 +114,35 @@ def load_log(history: HistoryTable) -> DataFrame:
     return local_table(history.spark, rows, f"{outcome}, n_rows bigint, n_inserted bigint, n_closed bigint")
 
 
-def _profiles(staged: DataFrame) -> Mapping[str, _Profile]:
+def _merge(
+    history: HistoryTable,
+    loads: Sequence[Load],
+    rows: DataFrame,
+    rule: Rule,
+    after_each: AfterEach,
+    stages: Mapping[str, ParquetTable] | None = None,
+) -> list[LoadReport]:
+    found, reports = _profiles(rows), []
+    for series in batched(loads, LOADS_PER_PASS):
+        turns = [(turn, load, found.get(load.name, _Profile())) for turn, load in enumerate(series, 1)]
+        sound = [None if profile.n_bad else load.name for _, load, profile in turns]
+        numbered = rows.withColumn("turn", F.array_position(F.lit(sound).cast("array<string>"), F.col("load")).cast("int"))
+        most_rows_per_id = max(profile.most_rows_per_id for _, _, profile in turns)
+        outcome = rule(history.current_versions(), Series(numbered.where("turn > 0"), len(series), most_rows_per_id))
+        judged = [
+            LoadReport(load.name, load.loaded_at, profile.n_rows, reason=profile.reason or outcome.rejected.get(turn))
+            for turn, load, profile in turns
+        ]
+        reports += history.apply(judged, outcome.lifetimes, stages, after_each)
+    return reports
+
+
+def _profiles(rows: DataFrame) -> Mapping[str, _Profile]:
     """What has to be known of each load before it is merged."""
-    per_id = staged.groupBy("load", "id").agg(
-        F.count("*").alias("n_rows"), F.count("problem").alias("n_bad"), F.min("problem").alias("problem")
-    )
-    per_load = per_id.groupBy("load").agg(
-        F.sum("n_rows"), F.expr("max(if(id IS NULL, 0, n_rows))"), F.sum("n_bad"), F.min("problem")
+    per_load = (
+        rows.groupBy("load", "id", "problem")
+        .agg(F.count("*").alias("n"))
+        .groupBy("load")
+        .agg(F.sum("n"), F.expr("max(if(id IS NULL, 0, n))"), F.expr("sum(if(problem IS NULL, 0, n))"), F.min("problem"))
     )
     return {load: _Profile(*figures) for load, *figures in per_load.collect()}

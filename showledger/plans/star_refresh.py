@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from showledger.concurrency import side_by_side
-from showledger.operators.copies import repeat_rows
+from showledger.operators.copies import in_portions, repeat_rows
 from showledger.operators.joins import lookup
-from showledger.plans.loading import merge_by_time, open_history
+from showledger.plans.loading import merge_staged, open_history
 from showledger.plans.star import EVENTS, VENUES, Dimension, Star
 from showledger.schemas import LISTING, LISTING_COLUMNS
 from showledger.sources.tables import read_table
@@ -50,7 +50,7 @@ class IncrementalStar:
 
     def read(self) -> Star:
         events, venues = (self._tables[dimension.table].read().drop("n", "present") for dimension in (EVENTS, VENUES))
-        facts = repeat_rows(self._tables["fct_events"].read(), "n")
+        facts = repeat_rows(in_portions(self._tables["fct_events"].read(), "n"), "n").drop("n")
         return Star(events, venues, facts.withColumnRenamed("promotor_id", "promotor_name"))
 
     def refresh(self) -> None:
@@ -123,7 +123,7 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str, work_dir: str |
     star = IncrementalStar(history, f"{work_dir}/incremental_star")
     star.refresh()
     staged = read_table(spark, data_dir, "staged_events")
-    merge_by_time(history, staged, after_each=lambda report: report.reason or star.refresh())
+    merge_staged(history, staged, after_each=lambda report: report.reason or star.refresh())
     return star.read().joined()
 
 

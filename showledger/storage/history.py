@@ -5,10 +5,9 @@ A load touches a sliver of the history, so it never rewrites it. It appends the
 folds the closures in when they have piled up.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -17,21 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from showledger.functions.dates import instant
-from showledger.operators.joins import lookup
-from showledger.operators.merge import Changes
+from showledger.operators.copies import repeat_rows
 from showledger.schemas import HISTORY, LISTING_COLUMNS
 from showledger.storage.files import FileSystem
-from showledger.storage.parquet import ParquetTable, measured, write_parquet
-from showledger.storage.scratch import scratch_folder
-from showledger.storage.store import Commit, Store
+from showledger.storage.parquet import Measures, ParquetTable, measured
+from showledger.storage.store import Store
+
+log = logging.getLogger(__name__)
 
-# ``opened_by`` is the number of the commit that inserted a row, null for rows that came in by a rewrite. It keeps a
-# closure from reaching an equal row that a later load with the same load time has inserted.
+# ``opened_by`` is the number of the commit that inserted a row, null for rows that came in by a rewrite. A closure
+# names a listing and that number, and so cannot reach an equal row that a later load inserts.
 _OPENED_BY = StructField("opened_by", LongType())
-_VERSIONS = StructType([*HISTORY, _OPENED_BY])
-_CLOSURES = StructType([*_VERSIONS, StructField("copies", LongType())])
-_VERSION_KEY = (*LISTING_COLUMNS, "effective_start_date", "opened_by")
-_VERSION = f"struct({', '.join(_VERSION_KEY)})"
+_CLOSURES = StructType([*HISTORY, _OPENED_BY, StructField("copies", LongType())])
+_VERSION = f"struct({', '.join(LISTING_COLUMNS)}, opened_by)"
 
 
 @dataclass(frozen=True)
@@ -43,12 +40,10 @@ class Load:
 
 
 @dataclass(frozen=True)
-class LoadReport:
+class LoadReport(Load):
     """What became of a load. ``reason`` is set if it was rejected."""
 
-    name: str
-    loaded_at: datetime
-    n_rows: int
+    n_rows: int = 0
     n_inserted: int = 0
     n_closed: int = 0
     reason: str | None = None
@@ -77,8 +72,9 @@ class HistoryTable:
         return self._versions().drop("opened_by")
 
     def current_versions(self) -> DataFrame:
-        """The current rows with the columns that identify them: what a merge rule is to look at."""
-        return self._versions().where("is_current").select(*_VERSION_KEY)
+        """What a merge rule looks at: the current listings, each with the ``origin`` that ``apply`` needs back."""
+        origin = "struct(effective_start_date, opened_by) AS origin"
+        return self._versions().where("is_current").selectExpr(*LISTING_COLUMNS, origin)
 
     def reports(self) -> dict[str, LoadReport]:
         """The lasting record of applied and rejected loads, by name and oldest first, less those rolled back."""
@@ -97,47 +93,47 @@ class HistoryTable:
         settled = self.reports()
         return [load for load in loads if load.name not in settled]
 
-    def apply(self, load: Load, changes: Changes, n_rows: int = 0, stage: ParquetTable | None = None) -> LoadReport:
-        """Commit the changes of one load as a whole, or reject the load if it closes a contested row."""
-        now = instant(load.loaded_at)
-        number = F.lit(self.store.head.number + 1).cast("bigint")
-        opened = changes.opened.withColumns({"effective_start_date": now, "is_current": F.lit(True), "opened_by": number})
-        closed = changes.closed.withColumns({"effective_end_date": now, "is_current": F.lit(False)})
-        rows, observation = measured(
-            opened.unionByName(closed, allowMissingColumns=True),
-            n_inserted=F.expr("count_if(is_current)"),
-            n_closed=F.expr("coalesce(sum(copies), 0)"),
-            contested_id=F.expr("min(if(contested, id, NULL))"),
-            oldest_closed=F.expr("min(if(is_current, NULL, effective_start_date))"),
-        )
-        targeted = rows.selectExpr(*_CLOSURES.names, "if(is_current, 'versions', 'closures') AS target")
-        written = self.store.write_split(targeted, by="target")
-        found = observation.get
-        if found["contested_id"] is not None:
-            reason = f"several rows would close the current row of event {found['contested_id']!r}"
-            return self.reject(load, reason, n_rows, stage)
-        report = LoadReport(load.name, load.loaded_at, n_rows, found["n_inserted"], found["n_closed"])
-        return self._record(report, stage, written, found["oldest_closed"])
-
-    def reject(self, load: Load, reason: str, n_rows: int = 0, stage: ParquetTable | None = None) -> LoadReport:
-        """Record that a load was refused. The history's rows stay as they are."""
-        return self._record(LoadReport(load.name, load.loaded_at, n_rows, reason=reason), stage)
+    def apply(
+        self,
+        loads: Sequence[LoadReport],
+        lifetimes: DataFrame,
+        stages: Mapping[str, ParquetTable] | None = None,
+        after_each: Callable[[LoadReport], None] | None = None,
+    ) -> list[LoadReport]:
+        """Store the ``lifetimes`` that a merge rule found for a series of loads, with one commit per load.
+
+        Each commit also records its load, completed by the rows inserted and closed, and makes the load's rows the
+        table ``stage`` if ``stages`` is given. A rejected load changes no rows.
+        """
+        written, totals = self._write_changes(loads, lifetimes)
+        reports = []
+        for turn, load in enumerate(loads, 1):
+            report = replace(load, n_inserted=totals[f"inserted_{turn}"], n_closed=totals[f"closed_{turn}"])
+            noted = {**asdict(report), "loaded_at": report.loaded_at.isoformat()}
+            self.store.commit(
+                f"{report.status} {report.name}",
+                replace=None if stages is None else {"stage": stages[load.name]},
+                append={table: written[f"{table}_{turn}"] for table in ("versions", "closures")},
+                notes={"load": noted, **self._reach_note(totals[f"oldest_closed_{turn}"])},
+            )
+            log.info("%s %s", report.status, report)
+            reports.append(report)
+            if after_each:
+                after_each(report)
+        return reports
 
     def changes_since(self, commit: int) -> DataFrame | None:
         """The listings that became current (``n`` above zero) or ceased to be after the commit of that number.
 
         None if the history was created or rewritten in the meantime, so that its changes are not known.
         """
-        log = self.store.log()
-        if any(later.notes.get("rewritten") for later in log[commit:]):
+        commits = self.store.log()
+        if any(later.notes.get("rewritten") for later in commits[commit:]):
             return None
-        opened, closed = (self.appended_since(log[commit - 1], name).read(self.spark) for name in ("versions", "closures"))
-        return opened.selectExpr(*LISTING_COLUMNS, "1L AS n").union(closed.selectExpr(*LISTING_COLUMNS, "-copies"))
-
-    def appended_since(self, earlier: Commit, table: str) -> ParquetTable:
-        """What loads have added to ``versions`` or ``closures`` after an earlier commit."""
-        now = self.store.head.tables[table]
-        return ParquetTable(now.schema, now.folders[len(earlier.tables[table].folders) :])
+        then, now = commits[commit - 1].tables, self.store.head.tables
+        added = (folder for name in ("versions", "closures") for folder in now[name].folders[len(then[name].folders) :])
+        changes = ParquetTable(_CLOSURES, tuple(added)).read(self.spark)
+        return changes.selectExpr(*LISTING_COLUMNS, "if(is_current, 1, -copies) AS n")
 
     def roll_back(self, moment: datetime) -> None:
         """Restore the history as it stood at ``moment``. The loads undone can then be applied again."""
@@ -171,9 +167,35 @@ class HistoryTable:
             return versions
         # Listings stop changing once the event is over, so most of the history is too old to need the join.
         in_reach = F.col("is_current") & (F.col("effective_start_date") >= instant(oldest_closed))
+        # Joining on the whole version rather than the id spreads an id with many versions over all tasks.
+        closures = self.store.read("closures").selectExpr(f"{_VERSION} AS closed", "effective_end_date AS closed_at")
         ends = {"effective_end_date": F.coalesce("closed_at", "effective_end_date"), "is_current": F.isnull("closed_at")}
-        recent = _join_closures(versions.where(in_reach), self.store.read("closures"), "left").withColumns(ends)
-        return versions.where(~in_reach).union(recent.select(*versions.columns))
+        recent = versions.where(in_reach).join(closures, F.expr(f"{_VERSION} = closed"), "left").withColumns(ends)
+        return versions.where(~in_reach).union(recent.drop("closed", "closed_at"))
+
+    def _write_changes(self, loads: Sequence[Load], lifetimes: DataFrame) -> tuple[Mapping[str, ParquetTable], Measures]:
+        """Write, in one pass, the tables ``versions_<turn>`` and ``closures_<turn>``, and count their rows."""
+        times = ", ".join(f"TIMESTAMP_NTZ'{load.loaded_at}'" for load in loads)
+        changes = (
+            lifetimes.selectExpr("*", "stack(2, opened_in, true, closed_in, false) AS (turn, is_current)")
+            .where("turn > 0")
+            .selectExpr(
+                *LISTING_COLUMNS,
+                f"array(origin.effective_start_date, {times})[opened_in] AS effective_start_date",
+                f"if(is_current, NULL, array({times})[turn - 1]) AS effective_end_date",
+                "is_current",
+                f"if(opened_in = 0, origin.opened_by, {self.store.head.number} + opened_in) AS opened_by",
+                "copies",
+                "if(is_current, 'versions_', 'closures_') || turn AS target",
+            )
+        )
+        totals = {}
+        for turn in range(1, len(loads) + 1):
+            totals[f"inserted_{turn}"] = F.expr(f"count_if(target = 'versions_{turn}')")
+            totals[f"closed_{turn}"] = F.expr(f"coalesce(sum(if(target = 'closures_{turn}', copies, 0)), 0)")
+            totals[f"oldest_closed_{turn}"] = F.expr(f"min(if(target = 'closures_{turn}', effective_start_date, NULL))")
+        rows, observation = measured(repeat_rows(changes, "if(is_current, copies, 1)"), **totals)
+        return self.store.write_split(rows, by="target"), observation.get
 
     def _oldest_closed(self) -> datetime | None:
         """The earliest start of any row in ``closures``."""
@@ -184,45 +206,7 @@ class HistoryTable:
         starts = [start for start in (self._oldest_closed(), newly_closed) if start]
         return {"oldest_closed": min(starts).isoformat()} if starts else {}
 
-    def _record(
-        self,
-        report: LoadReport,
-        stage: ParquetTable | None,
-        written: Mapping[str, ParquetTable] | None = None,
-        oldest_closed: datetime | None = None,
-    ) -> LoadReport:
-        noted = {**asdict(report), "loaded_at": report.loaded_at.isoformat()}
-        self.store.commit(
-            f"{report.status} {report.name}",
-            replace={"stage": stage} if stage else None,
-            append=written,
-            notes={"load": noted, **self._reach_note(oldest_closed)},
-        )
-        return report
-
     def _start_over(self, label: str, rows: ParquetTable, notes: Mapping[str, Any] | None = None) -> None:
         versions = ParquetTable(StructType([*rows.schema, _OPENED_BY]), rows.folders)
         tables = {"versions": versions, "closures": ParquetTable(_CLOSURES)}
         self.store.commit(label, replace=tables, notes={"rewritten": True, **(notes or {})})
-
-
-class WorkingSet:
-    """The current rows of some ids, copied out once so that a series of loads passes over the history only once."""
-
-    def __init__(self, history: HistoryTable, ids: DataFrame):
-        self._history = history
-        self._taken_at = history.store.head
-        rows = lookup(history.current_versions(), ids, ["id"], "semi")
-        self._rows = write_parquet(rows, f"{scratch_folder(history.spark)}/rows")
-
-    def current_versions(self) -> DataFrame:
-        """Like ``HistoryTable.current_versions`` for these ids, with the loads committed since the copy."""
-        spark = self._history.spark
-        opened, closed = (self._history.appended_since(self._taken_at, name) for name in ("versions", "closures"))
-        return _join_closures(self._rows.plus(opened).read(spark), closed.read(spark), "anti")
-
-
-def _join_closures(versions: DataFrame, closures: DataFrame, how: str) -> DataFrame:
-    # Joining on the whole version rather than the id spreads an id with many versions over all tasks.
-    closed = closures.selectExpr(f"{_VERSION} AS closed_version", "effective_end_date AS closed_at")
-    return versions.join(closed, F.expr(f"{_VERSION} = closed_version"), how)

@@ -9,7 +9,9 @@ from showledger.plans import (
     cities,
     dashboard,
     estimates,
+    event_models,
     fetch,
+    forecast,
     history_upkeep,
     history_views,
     identity,
@@ -17,7 +19,6 @@ from showledger.plans import (
     landing_checks,
     load_checks,
     neighbours,
-    predictions,
     star,
     star_refresh,
     venue_master,
@@ -39,23 +40,25 @@ _MODULES = (
     identity,
     venue_master,
     estimates,
-    predictions,
+    event_models,
+    forecast,
     drops,
     pages,
     staged,
 )
+_COMMON_PARAMETERS = ["spark", "data_dir", "work_dir"]
 
+Job = Callable[..., DataFrame]
 
-def _is_job(name: str, function: Callable) -> bool:
-    signature = inspect.signature(function)
-    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return not name.startswith("_") and takes_tables and signature.return_annotation in (DataFrame, "DataFrame")
 
+def options_of(job: Job) -> list[inspect.Parameter]:
+    """The parameters that are the job's own."""
+    return list(inspect.signature(job).parameters.values())[len(_COMMON_PARAMETERS) :]
 
-# A job is a public function from (spark, data_dir) to a DataFrame.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(name, function)
-}
+
+def _is_job(member: object) -> bool:
+    parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return parameters[: len(_COMMON_PARAMETERS)] == _COMMON_PARAMETERS
+
+
+JOBS: dict[str, Job] = {name: member for module in _MODULES for name, member in vars(module).items() if _is_job(member)}

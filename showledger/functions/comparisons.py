@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from showledger.schemas import COORDINATES, TRACKED_COLUMNS
 
 # SQL for a listing without its id as one value, in which null equals null and NaN equals NaN.
-TRACKED_VALUES = f"struct({', '.join(TRACKED_COLUMNS)})"
+DETAILS = f"struct({', '.join(TRACKED_COLUMNS)})"
 
 
 def contradicts(left: str, right: str) -> Column:
-    """True if the listings named ``left`` and ``right`` (aliases or structs) hold different values in some column.
+    """True if the details in columns ``left`` and ``right`` hold different values in some field.
 
     This is SQL's three-valued inequality, so a null contradicts nothing and the result may be null. NaN follows
     IEEE 754 and differs from itself, which Spark's own comparison would not say.
@@ -18,16 +18,3 @@ def contradicts(left: str, right: str) -> Column:
     unequal = [f"{left}.{name} != {right}.{name}" for name in TRACKED_COLUMNS]
     both_nan = [f"(isnan({left}.{name}) AND isnan({right}.{name}))" for name in COORDINATES]
     return F.expr(" OR ".join(unequal + both_nan))
-
-
-def comparable_text(column: str) -> Column:
-    """A listing column as text that is equal exactly when the values are, to stack columns of several types."""
-    # Adding zero turns -0.0 into 0.0.
-    value = f"{column} + 0.0D" if column in COORDINATES else column
-    return F.expr(f"CAST({value} AS STRING)")
-
-
-def stack_cells(columns: tuple[str, ...]) -> Column:
-    """A generator of one (column_name, value) row per given listing column, with the value as comparable text."""
-    cells = [part for name in columns for part in (F.lit(name), comparable_text(name))]
-    return F.stack(F.lit(len(columns)), *cells).alias("column_name", "value")

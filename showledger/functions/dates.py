@@ -1,16 +1,29 @@
 """Calendar arithmetic that gives the same answer in every session time zone."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
+WEEK_OF_YEAR = "(dayofyear({day}) + 7 - dayofweek({day})) DIV 7"
 
 
-def instant(moment: datetime | None) -> Column:
-    """A naive UTC datetime, or None, as a ``timestamp_ntz`` literal."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+def instant(moment: datetime) -> Column:
+    """A naive UTC datetime as a ``timestamp_ntz`` literal."""
+    return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")
+
+
+def instants(moments: Iterable[datetime]) -> Column:
+    """Naive UTC datetimes as an array literal."""
+    return F.array(*map(instant, moments)).cast("array<timestamp_ntz>")
+
+
+def is_valid_at(moment: Column) -> Column:
+    """Whether a history row starts at or before ``moment`` and has not ended by then."""
+    end = F.col("effective_end_date")
+    return (F.col("effective_start_date") <= moment) & (end.isNull() | (end > moment))
 
 
 def epoch_micros(column: str) -> Column:
@@ -24,9 +37,9 @@ def hours_between(start: str, end: str) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / MICROS_PER_HOUR
 
 
-def week_of_year(day: Column | str) -> Column:
+def week_of_year(day: str) -> Column:
     """The week number from 0 to 53: the year's first Sunday begins week 1. Spark's own is the ISO week."""
-    return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7)
+    return F.expr(WEEK_OF_YEAR.format(day=day))
 
 
 def week_start(day: Column | str) -> Column:

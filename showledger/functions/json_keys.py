@@ -6,14 +6,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-# Matches a key, which is captured, or a string or number value, which is not.
-_KEY_OR_VALUE = rf'"({_CHARACTERS})"\s*+(?=:)|"{_CHARACTERS}"|-?[0-9][0-9.eE+-]*+'
+_STRING = r'"(?>[^"\\]*)(?>\\.[^"\\]*)*+"'
+# Matches all up to the next string or number value, which is captured, and then that value, which is not.
+_UP_TO_VALUE = rf'\G((?>[^"0-9-]+|{_STRING}(?=\s*+:))*+)(?>{_STRING}|[0-9.eE+-]+)'
 
 
 def shape(document: Column | str) -> Column:
     """The JSON text with every string and number value blanked, so that documents built alike become equal."""
-    return F.regexp_replace(document, _KEY_OR_VALUE, '"$1"')
+    return F.regexp_replace(document, _UP_TO_VALUE, '$1""')
 
 
 def key_paths(document: Column | str) -> Column:

@@ -7,8 +7,3 @@ from pyspark.sql import functions as F
 def clean_name(text: Column | str) -> Column:
     """Lower-case, drop outer spaces and shorten runs of spaces. Accents and other white space stay."""
     return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
-
-
-def null_if_empty(column: str) -> Column:
-    """The column's text, with null in place of the empty string."""
-    return F.expr(f"nullif({column}, '')")

@@ -13,41 +13,43 @@ _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _DEGREES = "-?[0-9]+(?:[.][0-9]+)?"
 
-TEXT_FORMS = {"date": _DAY, "time": _CLOCK, "datetime": f"{_DAY}T{_CLOCK}Z", "latitude": _DEGREES, "longitude": _DEGREES}
-
-
-def _parse_sql(column: str) -> str:
-    if column not in TEXT_FORMS:
-        return f"nullif({column}, '')"
-    kind = LISTING[column].dataType.simpleString()
-    return rf"CASE WHEN {column} RLIKE r'\A{TEXT_FORMS[column]}\z' THEN try_cast({column} AS {kind}) END"
+TEXT_FORMS = {
+    "date": _DAY,
+    "time": _CLOCK,
+    "datetime": f"{_DAY}T{_CLOCK}Z",
+    "latitude": _DEGREES,
+    "longitude": _DEGREES,
+}
 
 
 def from_text(column: str) -> Column:
     """The typed value of a listing column that holds text; null if the text is empty or outside its form."""
-    return F.expr(_parse_sql(column))
+    if column not in TEXT_FORMS:
+        return F.expr(f"nullif({column}, '')")
+    # The closing Z would have Spark look up a time zone for every row, only to ignore it.
+    text = f"substring({column}, 1, 19)" if column == "datetime" else column
+    kind = LISTING[column].dataType.simpleString()
+    return F.expr(rf"CASE WHEN {column} RLIKE r'\A{TEXT_FORMS[column]}\z' THEN try_cast({text} AS {kind}) END")
 
 
-def to_text(column: str, value: Column) -> Column:
-    """``value``, which has the type of listing column ``column``, as text. Coordinates get six decimals."""
+def to_text_sql(column: str, value: str) -> str:
+    """SQL for ``value``, which has the type of listing column ``column``, as text. Coordinates get six decimals."""
     if column in COORDINATES:
-        return F.when(value.isNotNull(), F.format_string("%.6f", value))
+        return f"if({value} IS NULL, NULL, format_string('%.6f', {value}))"
     if column == "datetime":
-        return F.regexp_replace(value.cast("string"), " ([0-9:]+).*", "T$1Z")
-    return value.cast("string")
+        return f"regexp_replace(CAST({value} AS STRING), ' ([0-9:]+).*', 'T$1Z')"
+    return f"CAST({value} AS STRING)"
 
 
 def with_listing_types(rows: DataFrame) -> DataFrame:
-    """Type the 15 text columns and add ``bad_values``, the list of (column, value) that are outside their form."""
-    findings = ", ".join(
-        f"CASE WHEN {name} != '' AND ({_parse_sql(name)}) IS NULL "
-        f"THEN named_struct('column', '{name}', 'value', {name}) END"
-        for name in TEXT_FORMS
-    )
-    typed = {name: from_text(name) for name in LISTING_COLUMNS}
-    return rows.withColumns({**typed, "bad_values": F.expr(f"array_compact(array({findings}))")})
+    """Give the 15 text columns their types; empty text becomes null.
 
-
-def describe_bad_values() -> Column:
-    """``bad_values`` as a reason such as "bad date, latitude"; null if there are none."""
-    return F.expr("CASE WHEN size(bad_values) > 0 THEN 'bad ' || array_join(bad_values.column, ', ') END")
+    For each column with a text form, ``bad_<column>`` keeps the text if it is outside that form. ``problem`` names
+    those columns, as in "bad date, bad latitude", and is null if there are none.
+    """
+    typed = {name: from_text(name) for name in LISTING_COLUMNS}
+    as_sent = {f"bad_{name}": F.expr(f"nullif({name}, '')") for name in TEXT_FORMS}
+    refused = {f"bad_{name}": F.expr(f"if({name} IS NULL, bad_{name}, NULL)") for name in TEXT_FORMS}
+    problems = ", ".join(f"if(bad_{name} IS NULL, NULL, 'bad {name}')" for name in TEXT_FORMS)
+    problem = F.expr(f"nullif(concat_ws(', ', {problems}), '')")
+    return rows.withColumns(typed | as_sent).withColumns(refused).withColumn("problem", problem)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.operators.grouping import rows_of_keys_having
 from showledger.operators.joins import lookup
-from showledger.storage.scratch import materialize_and_measure
+from showledger.storage.scratch import materialize
 
 
 def links_from_shared_keys(memberships: DataFrame) -> DataFrame:
@@ -12,9 +13,11 @@ def links_from_shared_keys(memberships: DataFrame) -> DataFrame:
 
     Each is linked to the key's smallest node only, so a key with n nodes gives n links and not n squared.
     """
-    keyed = memberships.where("key IS NOT NULL")
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
-    return lookup(keyed, hubs, ["key"], "inner").selectExpr("node AS a", "b")
+    # Most keys have a single node, which numbers tell much faster than keys and nodes themselves would.
+    keyed = memberships.where("key IS NOT NULL").withColumn("digest", F.xxhash64("key"))
+    shared = materialize(rows_of_keys_having(keyed, ["digest"], "count(*) > 1"))
+    hubs = shared.groupBy("digest", "key").agg(F.min("node").alias("b"))
+    return lookup(shared, hubs, ["digest", "key"], "inner").selectExpr("node AS a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,13 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of links never grows, the number of passes is polylogarithmic, and a node with many links only ever meets
     them in a partial aggregate.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root", "true AS moved")
-    while True:
-        distinct = edges.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        edges, found = materialize_and_measure(distinct, n_moved=F.count_if("moved"))
-        if not found["n_moved"]:
-            return edges.drop("moved")
-        edges = _small_star(_large_star(edges))
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = materialize(edges.distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+    return edges
 
 
 def with_root(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,15 +39,20 @@ def with_root(rows: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(rows, connected_components(links), ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that points at a root has any other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, points)")
+    unsettled = F.expr("bool_or(points) AND count(*) > 1 AS unsettled")
+    return ends.groupBy("end").agg(unsettled).where("unsettled").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its root, at that root's smallest neighbour."""
-    above = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("above")).withColumnRenamed("via", "root")
-    return lookup(edges, above, ["root"]).selectExpr("node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved")
+    above = edges.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
+    return lookup(edges, above, ["root"]).selectExpr("node", "coalesce(above, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Where a node points at several roots, keep the smallest and point the others at it."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return lookup(edges, smallest, ["node"]).selectExpr(
-        "if(root = smallest, node, root) AS node", "smallest AS root", "moved OR root != smallest AS moved"
-    )
+    return lookup(edges, smallest, ["node"]).selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")

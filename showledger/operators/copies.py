@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 PORTION = 100_000
 
 
-def in_portions(rows: DataFrame, count: str, at_most: int | None = None, portion: int = PORTION) -> DataFrame:
-    """Share out rows whose ``count`` exceeds a portion over many rows and tasks. ``at_most`` is a known bound."""
-    if at_most is not None and at_most <= portion:
-        return rows
+def repeat_rows(rows: DataFrame, count: str, at_most: int | None = None) -> DataFrame:
+    """Each row, without column ``count``, as often as that column says.
+
+    A count above ``PORTION`` is shared out over many tasks first. A known bound ``at_most`` can save that step.
+    """
+    if at_most is None or at_most > PORTION:
+        rows = rows.where(F.col(count) <= PORTION).union(_in_portions(rows.where(F.col(count) > PORTION), count))
+    return rows.withColumn(count, F.expr(f"explode(array_repeat(0, CAST({count} AS INT)))")).drop(count)
+
+
+def _in_portions(rows: DataFrame, count: str) -> DataFrame:
     # The number of tasks is fixed because adaptive execution would merge partitions that hold so few bytes.
-    portions = (
-        rows.where(f"{count} > {portion}")
-        .withColumn("done", F.expr(f"explode(sequence(0, {count} - 1, {portion}))"))
+    return (
+        rows.withColumn("done", F.expr(f"explode(sequence(0, {count} - 1, {PORTION}))"))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "done")
-        .withColumn(count, F.expr(f"least({count} - done, {portion})"))
+        .withColumn(count, F.expr(f"least({count} - done, {PORTION})"))
         .drop("done")
     )
-    return rows.where(f"{count} <= {portion}").union(portions)
-
-
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as the SQL expression ``times`` says, which ``in_portions`` should have bounded."""
-    return rows.withColumn("copy", F.expr(f"explode(array_repeat(0, CAST({times} AS INT)))")).drop("copy")

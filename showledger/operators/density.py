@@ -27,8 +27,9 @@ def dense_areas(locations: DataFrame, radius_km: float, min_points: int) -> Data
     neighbours of a border point, and null for a point that is alone.
     """
     cell_side = 0.999 * chord_km(radius_km) / math.sqrt(3)
-    placed = locations.withColumn("at", position()).withColumn("node", grid_cell("at", cell_side))
-    points, found = materialize_and_measure(_with_roles(placed, radius_km, min_points), n_others=F.count_if(~F.col("is_scout")))
+    placed = materialize(locations.withColumn("at", position()).withColumn("node", grid_cell("at", cell_side)))
+    points = _with_roles(placed, radius_km, min_points)
+    points, found = materialize_and_measure(points, n_others=F.expr("count_if(NOT is_scout)"))
 
     core = points.where("is_core")
     links = _cell_pairs(core.where("is_scout"), core, radius_km)

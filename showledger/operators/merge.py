@@ -1,28 +1,37 @@
 """The rules by which loads change a type-2 history.
 
-A rule takes the history's current rows and a whole series of loads, and works out the *lifetimes* of the versions
-that the series opens or closes. The result is that of applying the loads one after another, but the history is read
-once and not once per load. ``showledger.storage.history`` then commits it load by load.
-
-Loads are numbered by ``turn`` from 1; turn 0 stands for the history before them.
+A rule takes the history's current rows and a whole series of loads. Its result is that of applying the loads one
+after another, but the history is read once and not once per load. The words used here:
+
+turn
+    A load's number within the series, from 1. Turn 0 stands for the history before the series.
+variant
+    A distinct listing of an id, as ``id`` and the struct ``details``. Loads mostly repeat each other, so all their
+    rows and the current rows of their ids are first reduced to variants, with one figure per turn in an array.
+lifetime
+    Some ``copies`` of a variant that are current from turn ``opened_in`` until turn ``closed_in``, if that is set.
+change
+    What the history has to store: a listing, the ``turn`` that changes it, ``opened_in`` and ``n``. There is one
+    change with n = 1 for each inserted row, and one with n = -copies for each lifetime that ends.
+
+Any further columns of the current rows are handed back, by their minimum, on the changes that close them.
 """
 
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.functions.comparisons import TRACKED_VALUES, contradicts
-from showledger.operators.copies import in_portions
+from showledger.functions.comparisons import DETAILS, contradicts
+from showledger.operators.copies import repeat_rows
 from showledger.operators.joins import lookup
 from showledger.operators.witnesses import MAX_WITNESSES, witnesses
 from showledger.schemas import LISTING_COLUMNS
 from showledger.storage.scratch import materialize, materialize_and_measure
 
-# A lifetime is a listing, its number of copies, the turn that opened it and the one that closed it, if any.
-# ``origin`` is passed through from the current rows, and so is null unless ``opened_in`` is 0.
-LIFETIME_COLUMNS = (*LISTING_COLUMNS, "copies", "origin", "opened_in", "closed_in")
+# A set of turns has to fit the bits of a bigint, and every variant carries a figure per turn.
+MAX_TURNS = 32
 
 
 class Series(NamedTuple):
@@ -30,13 +39,20 @@ class Series(NamedTuple):
 
     rows: DataFrame
     n_turns: int
-    most_rows_per_id: int
+
+    @property
+    def turns(self) -> range:
+        return range(self.n_turns + 1)
+
+    def per_turn(self, template: str) -> Column:
+        """An array with the SQL expression ``template`` for every ``{turn}``."""
+        return F.expr(f"array({', '.join(template.format(turn=turn) for turn in self.turns)})")
 
 
 class Outcome(NamedTuple):
-    """The lifetimes that a series brings about, and the reason for each turn that it rejects."""
+    """The changes that a series brings about, and the reason for each turn that it rejects."""
 
-    lifetimes: DataFrame
+    changes: DataFrame
     rejected: Mapping[int, str]
 
 
@@ -48,25 +64,31 @@ def close_or_insert(current: DataFrame, series: Series) -> Outcome:
     comes back only with the next load that lists it, a value that merely appears or disappears goes unnoticed, and
     an event that is no longer listed stays current.
 
-    Whether one listing contradicts another does not depend on the order of loads, so that is settled first and
+    Whether one listing contradicts another does not depend on the order of the loads, so that is settled first and
     once. What remains of the order is a short walk over the turns of each id.
     """
-    n_turns = series.n_turns
-    listed_earlier = "array_max(slice(copies_in, 1, {turn})) > 0"
-    suspects = _per_turn(f"bool_or(against_in[{{turn}}] > 1 AND {listed_earlier})", n_turns)
-    variants, found = materialize_and_measure(_compare_variants(current, series), suspects=suspects)
+    listed = series.rows.where("id IS NOT NULL").select(*LISTING_COLUMNS, "turn")
+    ids, found = materialize_and_measure(listed.groupBy("id").count(), most_rows=F.max("count"))
+    most_rows = found["most_rows"] or 0
+    variants = _variants(current, listed, ids, series.per_turn("count_if(turn = {turn})").alias("copies_in"))
+    variants, found = materialize_and_measure(
+        _with_contradictions(variants, series, is_crowded=most_rows > MAX_WITNESSES * series.n_turns),
+        in_doubt=series.per_turn("bool_or(against_in[{turn}] > 1 AND array_max(slice(copies_in, 1, {turn})) > 0)"),
+    )
 
-    # Whether a load fails depends on which earlier ones did, so each pass puts at least one more turn right.
-    guess, rejected = {turn for turn, suspect in enumerate(found["suspects"]) if suspect}, {}
-    if guess:
-        while (rejected := _conflicts(variants, n_turns, guess)).keys() != guess:
-            guess = set(rejected)
+    # Whether a load fails depends on which earlier ones did. So each walk puts at least one more turn right, and
+    # the first guess is seldom wrong.
+    guess = {turn for turn in series.turns if found["in_doubt"][turn]}
+    insertions, rejected = _walk(variants, series, skipping=guess)
+    while rejected.keys() != guess:
+        guess = set(rejected)
+        insertions, rejected = _walk(variants, series, skipping=guess)
 
-    lifetimes = _lifetimes(variants, n_turns, rejected).where("opened_in > 0 OR closed_in IS NOT NULL")
-    lifetimes = in_portions(lifetimes.select(*LIFETIME_COLUMNS), "copies", at_most=series.most_rows_per_id)
-    anonymous = series.rows.where(F.isnull("id") & ~F.col("turn").isin(list(rejected)))
-    anonymous = anonymous.selectExpr(*LISTING_COLUMNS, "1L AS copies", "turn AS opened_in")
-    return Outcome(lifetimes.unionByName(anonymous, allowMissingColumns=True), rejected)
+    possible = _possible_lifetimes(lookup(variants, insertions, ["id"]), series, skipping=rejected)
+    changes = _as_changes(possible.where("opened_in = 0 OR array_contains(inserted_in, opened_in)"), most_rows)
+    without_id = series.rows.where(F.isnull("id") & ~F.col("turn").isin(list(rejected)))
+    always_new = without_id.selectExpr(*LISTING_COLUMNS, "turn", "turn AS opened_in", "1L AS n")
+    return Outcome(changes.unionByName(always_new, allowMissingColumns=True), rejected)
 
 
 def close_and_insert(current: DataFrame, series: Series) -> Outcome:
@@ -76,95 +98,119 @@ def close_and_insert(current: DataFrame, series: Series) -> Outcome:
     ignored, so no load is rejected.
     """
     listed = series.rows.where("id IS NOT NULL")
-    known = materialize(counted_versions(_current_rows_of(listed, current)))
-    # An id whose current rows disagree stands as null, which differs from whatever a load brings.
-    before = known.groupBy("id").agg(F.expr("0 AS turn"), F.expr(f"if(count(*) = 1, max({TRACKED_VALUES}), NULL) AS state"))
-    loaded = listed.groupBy("id", "turn").agg(F.expr(f"max_by({TRACKED_VALUES}, row_id) AS state"))
-    in_turn = Window.partitionBy("id").orderBy("turn")
-    versions = (
-        before.union(loaded)
-        .withColumn("state_before", F.lag("state").over(in_turn))
-        .where("turn = 0 OR NOT (state <=> state_before)")
-        .withColumns({"opened_in": F.col("turn"), "closed_in": F.lead("turn").over(in_turn)})
+    variants = _variants(
+        current,
+        listed,
+        listed.select("id").distinct(),
+        F.expr("count_if(turn = 0) AS n_current"),
+        series.per_turn("max(if(turn = {turn}, row_id, NULL))").alias("own_row_in"),
     )
-    endings = versions.where("opened_in = 0 AND closed_in IS NOT NULL").select("id", "opened_in", "closed_in")
-    opened = versions.where("opened_in > 0").selectExpr("id", "state.*", "1L AS copies", "opened_in", "closed_in")
-    return Outcome(lookup(known, endings, ["id"], "inner").unionByName(opened, allowMissingColumns=True), {})
-
+    per_id = variants.groupBy("id").agg(
+        F.expr("count_if(n_current > 0) AS n_current_variants"),
+        series.per_turn("max(own_row_in[{turn}])").alias("used_row_in"),
+    )
+    # At turn 0 and at each turn that lists its id, a variant either is the one version of that id or is not.
+    steps = f"""transform(
+        filter(sequence(0, {series.n_turns}), turn -> turn = 0 OR used_row_in[turn] IS NOT NULL),
+        turn -> named_struct('turn', turn, 'holds', if(
+            turn = 0, n_current > 0 AND n_current_variants = 1, own_row_in[turn] <=> used_row_in[turn])))"""
+    openings = "filter(steps, (step, i) -> if(i = 0, n_current > 0, step.holds AND NOT steps[i - 1].holds))"
+    closings = "filter(steps, step -> step.turn > opened_in AND NOT (step.holds AND held_alone))"
+    lifetimes = (
+        lookup(variants, per_id, ["id"])
+        .withColumn("steps", F.expr(steps))
+        .selectExpr("*", f"inline({openings}) AS (opened_in, held_alone)")
+        .selectExpr("*", f"get({closings}, 0).turn AS closed_in", "if(opened_in = 0, n_current, 1) AS copies")
+    )
+    return Outcome(_as_changes(lifetimes, most_copies=1), {})
 
-def counted_versions(current: DataFrame) -> DataFrame:
-    """The distinct listings among current rows, with ``copies`` and ``origin``."""
-    return current.groupBy(*LISTING_COLUMNS).agg(F.count("*").alias("copies"), F.min("origin").alias("origin"))
 
+def close_all(current: DataFrame) -> DataFrame:
+    """The changes by which a single turn closes the given current rows."""
+    versions = _as_variant_rows(current).groupBy("id", "details").agg(F.expr("-count(*) AS n"), *_handed_back(current))
+    return versions.selectExpr("*", "details.*", "1 AS turn", "0 AS opened_in")
 
-def _current_rows_of(listed: DataFrame, current: DataFrame) -> DataFrame:
-    """The one step whose cost grows with the history; all others see only the ids that the loads list."""
-    return lookup(current.where("id IS NOT NULL"), listed.select("id").distinct(), ["id"], "semi")
 
+def _variants(current: DataFrame, listed: DataFrame, ids: DataFrame, *figures: Column) -> DataFrame:
+    # This join is the one step whose cost grows with the history; all others see only the ids that the loads list.
+    known = lookup(current.where("id IS NOT NULL"), ids, ["id"], "semi").withColumn("turn", F.lit(0))
+    rows = _as_variant_rows(known.unionByName(listed, allowMissingColumns=True))
+    return materialize(rows.groupBy("id", "details").agg(*figures, *_handed_back(current)))
 
-def _compare_variants(current: DataFrame, series: Series) -> DataFrame:
-    """One row per distinct listing, with two counts per turn.
 
-    ``copies_in`` says how many of the turn's rows are this listing, ``against_in`` how many contradict it.
-    Loads mostly repeat each other, so an id seldom has more than one or two variants to compare.
-    """
-    listed = series.rows.where("id IS NOT NULL").select(*LISTING_COLUMNS, "turn")
-    variants = (
-        _current_rows_of(listed, current)
-        .withColumn("turn", F.lit(0))
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(*LISTING_COLUMNS)
-        .agg(F.min("origin").alias("origin"), _per_turn("count_if(turn = {turn})", series.n_turns).alias("copies_in"))
-    )
-    is_crowded = series.most_rows_per_id > MAX_WITNESSES
-    if is_crowded:
-        variants = materialize(variants)
-    # Asking for ``origin`` keeps both sides of the join the same aggregate, so that Spark computes it once.
-    rivals = variants.where(f"origin IS NULL OR array_max(slice(copies_in, 2, {series.n_turns})) > 0")
+def _with_contradictions(variants: DataFrame, series: Series, is_crowded: bool) -> DataFrame:
+    """Add ``against_in``: per turn, whether no row (0), one row (1) or several rows (more) contradict the variant."""
+    rivals = variants.select("id", "details", "copies_in").where(f"array_max(slice(copies_in, 2, {MAX_TURNS})) > 0")
     if is_crowded:
-        per_turn = rivals.selectExpr("*", "posexplode(copies_in) AS (turn, copies)").where("turn > 0 AND copies > 0")
-        rivals = witnesses(per_turn, ["id", "turn"]).drop("turn", "copies").distinct()
-    rivals = rivals.selectExpr("id", f"{TRACKED_VALUES} AS rival", "copies_in AS rival_copies_in")
+        listed = rivals.selectExpr("*", "posexplode(copies_in) AS (turn, copies)").where("turn > 0 AND copies > 0")
+        rivals = witnesses(listed, ["id", "turn"]).select(*rivals.columns).distinct()
+    rivals = rivals.selectExpr("id", "details AS rival", "copies_in AS rival_copies_in")
     return (
-        lookup(variants.alias("own"), rivals, ["id"], condition=contradicts("own", "rival"))
+        lookup(variants, rivals, ["id"], condition=contradicts("details", "rival"))
         .groupBy(*variants.columns)
-        .agg(_per_turn("coalesce(sum(rival_copies_in[{turn}]), 0)", series.n_turns).alias("against_in"))
+        .agg(series.per_turn("coalesce(sum(rival_copies_in[{turn}]), 0)").alias("against_in"))
     )
 
 
-def _lifetimes(variants: DataFrame, n_turns: int, rejected: Collection[int]) -> DataFrame:
-    """The versions that are current at some point, given which turns are rejected."""
-    applied = [turn for turn in range(n_turns + 1) if turn not in rejected]
+def _possible_lifetimes(variants: DataFrame, series: Series, skipping: Collection[int]) -> DataFrame:
+    """For each variant and turn that lists it, the lifetime it would have if that turn did insert it."""
+    applied = [turn for turn in series.turns if turn not in skipping]
     first_against = " ".join(f"WHEN opened_in < {turn} AND against_in[{turn}] > 0 THEN {turn}" for turn in applied)
-    # How long each row would last if its turn did insert it.
-    possible = (
+    return (
         variants.selectExpr("*", "posexplode(copies_in) AS (opened_in, copies)")
-        .where(F.col("opened_in").isin(applied) & F.expr("copies > 0"))
+        .where(f"copies > 0 AND opened_in IN ({', '.join(map(str, applied))})")
         .withColumn("closed_in", F.expr(f"CASE {first_against} END"))
     )
-    # A turn does insert an id's rows if the last of those inserted before was closed by an earlier turn.
-    last_closed = _per_turn(f"max(if(opened_in = {{turn}}, coalesce(closed_in, {n_turns}), NULL))", n_turns)
-    inserting = f"""aggregate(
-        sequence(0, {n_turns}),
-        CAST(array() AS ARRAY<INT>),
-        (turns, turn) -> if(
-            last_closed[turn] IS NOT NULL AND (size(turns) = 0 OR last_closed[element_at(turns, -1)] < turn),
-            array_append(turns, turn),
-            turns)) AS inserting"""
-    walks = possible.groupBy("id").agg(last_closed.alias("last_closed")).selectExpr("id", inserting)
-    return lookup(possible, walks, ["id"], "semi", F.expr("array_contains(inserting, opened_in)"))
-
-
-def _conflicts(variants: DataFrame, n_turns: int, rejected: Collection[int]) -> dict[int, str]:
-    """The turns in which several rows contradict a row that is current then, each with its reason."""
-    in_doubt = variants.where("array_max(against_in) > 1").select("id")
-    lifetimes = _lifetimes(lookup(variants, in_doubt.distinct(), ["id"], "semi"), n_turns, rejected)
-    contested = "against_in[{turn}] > 1 AND opened_in < {turn} AND coalesce(closed_in >= {turn}, true)"
-    [examples] = lifetimes.agg(_per_turn(f"min(if({contested}, id, NULL))", n_turns)).first()
+
+
+def _walk(variants: DataFrame, series: Series, skipping: Collection[int]) -> tuple[DataFrame, dict[int, str]]:
+    """Follow every id through the turns, but for some. Returns the turns that insert each id, and those that fail.
+
+    A turn inserts an id's rows, as a new *generation*, if an earlier turn has closed the last row of the one before.
+    It fails if several of its rows contradict a row that is current then.
+    """
+    failing_bits = " + ".join(
+        f"if(against_in[{turn}] > 1 AND opened_in < {turn} AND {turn} <= until, {1 << turn}L, 0L)"
+        for turn in series.turns
+    )
+    generation = """named_struct(
+        'turn', {turn},
+        'until', max(if(opened_in = {turn}, until, NULL)),
+        'failing_bits', bit_or(if(opened_in = {turn}, failing_bits, 0L)))"""
+    inserted = """aggregate(
+        filter(possible, next -> next.until IS NOT NULL),
+        slice(possible, 1, 0),
+        (so_far, next) -> if(try_element_at(so_far, -1).until >= next.turn, so_far, concat(so_far, array(next))))"""
+    walks = (
+        _possible_lifetimes(variants, series, skipping)
+        .withColumn("until", F.coalesce("closed_in", F.lit(series.n_turns)))
+        .withColumn("failing_bits", F.expr(failing_bits))
+        .groupBy("id")
+        .agg(series.per_turn(generation).alias("possible"))
+        .selectExpr("id", f"{inserted} AS generations")
+        .selectExpr(
+            "id",
+            "generations.turn AS inserted_in",
+            "aggregate(generations.failing_bits, 0L, (some, more) -> some | more) AS failing_bits",
+        )
+    )
+    examples = series.per_turn("min(if(getbit(failing_bits, {turn}) = 1, id, NULL))")
+    walks, found = materialize_and_measure(walks, ids=examples)
     reason = "several rows would close the current row of event {!r}"
-    return {turn: reason.format(event_id) for turn, event_id in enumerate(examples) if event_id is not None}
+    rejected = {turn: reason.format(event_id) for turn, event_id in enumerate(found["ids"]) if event_id is not None}
+    return walks.where("array_max(inserted_in) > 0").select("id", "inserted_in"), rejected
+
+
+def _as_changes(lifetimes: DataFrame, most_copies: int) -> DataFrame:
+    opening_and_closing = "stack(2, opened_in, 1L, copies, closed_in, -copies, 1L) AS (turn, n, n_changes)"
+    changes = lifetimes.selectExpr("*", opening_and_closing).where("turn > 0")
+    return repeat_rows(changes, "n_changes", at_most=most_copies).select("*", "details.*")
+
+
+def _as_variant_rows(rows: DataFrame) -> DataFrame:
+    # Grouping by one struct is much faster than by its fourteen columns.
+    return rows.withColumn("details", F.expr(DETAILS))
 
 
-def _per_turn(template: str, n_turns: int) -> Column:
-    """An array with the SQL expression ``template`` for every ``{turn}`` from 0."""
-    return F.expr(f"array({', '.join(template.format(turn=turn) for turn in range(n_turns + 1))})")
+def _handed_back(current: DataFrame) -> list[Column]:
+    return [F.min(name).alias(name) for name in current.columns if name not in LISTING_COLUMNS]

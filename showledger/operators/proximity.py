@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.dates import epoch_micros
@@ -13,9 +12,11 @@ from showledger.operators.joins import lookup
 from showledger.storage.scratch import materialize, materialize_and_measure
 
 # A cell with more points than this is cut into 4 x 4 x 4 smaller ones, down to a micrometre.
-CROWD = 128
+CROWD = 256
 _CUTS = 4
 _SMALLEST_SIDE_KM = 1e-9
+# With cells this many radii wide, a probe looks into three or four of them on average.
+_RADII_PER_CELL = 4
 
 
 def pairs_within(probes: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
@@ -23,10 +24,9 @@ def pairs_within(probes: DataFrame, points: DataFrame, radius_km: float) -> Data
 
     One of the two sides has to be sparse, with a bounded number of rows in any one place.
     """
-    side = _top_side(radius_km)
-    placed = points.withColumn("grid_cell", grid_cell("other_at", side))
-    near = is_within("at", "other_at", radius_km)
-    return lookup(_in_reachable_cells(probes, side), placed, ["grid_cell"], "inner", near).drop("grid_cell")
+    side = _RADII_PER_CELL * radius_km
+    placed = points.withColumn("cell", grid_cell("other_at", side))
+    return _meet(_in_reachable_cells(probes, radius_km, side), placed, ["cell"], radius_km).drop("cell")
 
 
 def weight_within(
@@ -38,16 +38,17 @@ def weight_within(
     ``crowd``. A fuller cell is cut up; each piece whose bounding box lies wholly inside the radius counts in one
     step, one wholly outside is dropped, and only those on the rim are looked into further.
     """
-    keys, side, reach_squared = [*by, "grid_cell"], _top_side(radius_km), chord_km(radius_km) ** 2
-    frontier = _in_reachable_cells(probes, side)
+    keys, side, reach_squared = [*by, "cell"], _RADII_PER_CELL * radius_km, chord_km(radius_km) ** 2
+    nearest = _squared_length("greatest(low.{axis} - at.{axis}, at.{axis} - high.{axis}, 0D)")
+    farthest = _squared_length("greatest(at.{axis} - low.{axis}, high.{axis} - at.{axis})")
+    frontier = _in_reachable_cells(probes, radius_km, side)
     unsettled = points.selectExpr(*by, "at AS other_at", "weight")
     found = []
     while True:
-        placed = unsettled.withColumn("grid_cell", grid_cell("other_at", side))
+        placed = unsettled.withColumn("cell", grid_cell("other_at", side))
         crowded = placed.groupBy(*keys).count().where(F.col("count") > crowd).select(*keys)
         is_last = side < _SMALLEST_SIDE_KM or crowded.isEmpty()
-        sparse = placed if is_last else lookup(placed, crowded, keys, "anti")
-        found.append(lookup(frontier, sparse, keys, "inner", is_within("at", "other_at", radius_km)))
+        found.append(_meet(frontier, placed if is_last else lookup(placed, crowded, keys, "anti"), keys, radius_km))
         if is_last:
             break
         side /= _CUTS
@@ -55,10 +56,8 @@ def weight_within(
         pieces = unsettled.groupBy(*keys, grid_cell("other_at", side).alias("piece")).agg(
             F.sum("weight").alias("weight"), _corner("min").alias("low"), _corner("max").alias("high")
         )
-        nearest = _squared_length("greatest(low.{0} - at.{0}, at.{0} - high.{0}, 0D)")
-        farthest = _squared_length("greatest(at.{0} - low.{0}, high.{0} - at.{0})")
         touched = lookup(frontier, pieces, keys, "inner", nearest <= reach_squared).select(
-            *probes.columns, "weight", F.col("piece").alias("grid_cell"), (farthest > reach_squared).alias("on_rim")
+            *probes.columns, "weight", F.col("piece").alias("cell"), (farthest > reach_squared).alias("on_rim")
         )
         touched, counted = materialize_and_measure(touched, n_on_rim=F.count_if("on_rim"))
         found.append(touched.where("NOT on_rim"))
@@ -75,40 +74,47 @@ def rows_around(rows: DataFrame, keys: Sequence[str], time: str, reach_micros: i
     The count is a difference of two running totals. Rows are first reduced to one per instant, and a key's timeline
     is cut into stretches that overlap by the reach, so that a busy key is spread over many windows.
     """
-    stretch = 24 * reach_micros
-    stretches = f"explode(sequence(floor((micros - {reach_micros}) / {stretch}), floor((micros + {reach_micros}) / {stretch})))"
-    total_up_to = f"sum(count) OVER (PARTITION BY {', '.join(keys)}, stretch ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    around = f"{total_up_to} {reach_micros - 1} FOLLOWING) - coalesce({total_up_to} {reach_micros} PRECEDING), 0)"
+    micros = F.col("micros")
+
+    def stretch_of(moment: Column) -> Column:
+        return F.floor(moment / (24 * reach_micros))
+
+    def total_up_to(offset: int) -> Column:
+        timeline = Window.partitionBy(*keys, "stretch").orderBy("micros")
+        return F.coalesce(F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    stretches = F.sequence(stretch_of(micros - reach_micros), stretch_of(micros + reach_micros))
     return (
         rows.groupBy(*keys, time)
         .count()
         .withColumn("micros", epoch_micros(time))
-        .withColumn("stretch", F.expr(stretches))
-        .withColumn(name, F.expr(around))
-        .where(f"stretch = floor(micros / {stretch})")
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn(name, total_up_to(reach_micros - 1) - total_up_to(-reach_micros))
+        .where(F.col("stretch") == stretch_of(micros))
         .select(*keys, time, name)
     )
 
 
-def _top_side(radius_km: float) -> float:
-    # A little over the diameter, so that rounding can never put a neighbour two cells away.
-    return 2.001 * chord_km(radius_km)
+def _in_reachable_cells(probes: DataFrame, radius_km: float, side: float) -> DataFrame:
+    """Each probe once for each ``cell`` that the box around its radius touches."""
+    # A little over the radius, so that rounding can never hide a neighbour in the next cell.
+    reach = 1.001 * radius_km
+    cells = probes
+    for axis in AXES:
+        first, last = (f"floor((at.{axis} {sign} {reach!r}D) / {side!r}D)" for sign in "-+")
+        cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+    return cells.select(*probes.columns, F.struct(*AXES).alias("cell"))
 
 
-def _in_reachable_cells(probes: DataFrame, side: float) -> DataFrame:
-    """Each probe once for each of the eight cells around the grid corner nearest to it."""
-    corner = ", ".join(f"floor(at.{axis} / {side!r}D + 0.5D) AS {axis}" for axis in AXES)
-    cells = ", ".join(
-        f"struct({', '.join(f'corner.{axis} - {step} AS {axis}' for axis, step in zip(AXES, steps))})"
-        for steps in product((0, 1), repeat=len(AXES))
-    )
-    cornered = probes.withColumn("corner", F.expr(f"struct({corner})"))
-    return cornered.withColumn("grid_cell", F.expr(f"explode(array({cells}))")).drop("corner")
+def _meet(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
+    # A number as the first key makes the sort for this join several times faster than the structs would.
+    probes, points = (side.withColumn("digest", F.xxhash64(*keys)) for side in (probes, points))
+    return lookup(probes, points, ["digest", *keys], "inner", is_within("at", "other_at", radius_km)).drop("digest")
 
 
 def _corner(extreme: str) -> Column:
-    return F.expr(f"struct({', '.join(f'{extreme}(other_at.{axis}) AS {axis}' for axis in AXES)})")
+    return F.struct(*(F.expr(f"{extreme}(other_at.{axis}) AS {axis}") for axis in AXES))
 
 
 def _squared_length(along_axis: str) -> Column:
-    return F.expr(" + ".join(f"{along_axis.format(axis)} * {along_axis.format(axis)}" for axis in AXES))
+    return F.expr(" + ".join(f"{along_axis} * {along_axis}".format(axis=axis) for axis in AXES))

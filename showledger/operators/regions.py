@@ -31,10 +31,9 @@ def compact_regions(locations: DataFrame, n_regions: int, tolerance: float = 0.0
         rough = KMeans(k=n_regions, seed=_SEED, maxIter=10).fit(vectors).clusterCenters()
         centres = _settle(points, [_on_surface(centre) for centre in rough], n_regions, tolerance)
     places = F.lit([list(coordinates(*centre)) for centre in centres])
-    return (
-        points.withColumn("region", _nearest(centres)["region"])
-        .withColumn("centre", places[F.col("region")])
-        .selectExpr(*locations.columns, "region + 1 AS region_id", "centre[0] AS centre_latitude", "centre[1] AS centre_longitude")
+    assigned = points.withColumn("region", _nearest(centres)["region"]).withColumn("centre", places[F.col("region")])
+    return assigned.selectExpr(
+        *locations.columns, "region + 1 AS region_id", "centre[0] AS centre_latitude", "centre[1] AS centre_longitude"
     )
 
 
@@ -65,10 +64,10 @@ def _settle(points: DataFrame, centres: list[Position], n_regions: int, toleranc
 
 def _nearest(centres: Sequence[Position]) -> Column:
     """The struct (``squared`` distance, ``region``) of the centre nearest to position ``at``."""
-    choices = (
-        f"struct({' + '.join(f'pow(at.{axis} - ({value!r}D), 2)' for axis, value in zip(AXES, centre))} AS squared, {region} AS region)"
-        for region, centre in enumerate(centres)
-    )
+    choices = []
+    for region, centre in enumerate(centres):
+        squared = " + ".join(f"pow(at.{axis} - ({value!r}D), 2)" for axis, value in zip(AXES, centre))
+        choices.append(f"struct({squared} AS squared, {region} AS region)")
     return F.expr(f"array_min(array({', '.join(choices)}))")
 
 

@@ -37,10 +37,7 @@ def similar_pairs(rows: DataFrame, within: Sequence[str], crowd: int = 64) -> Da
     sizes = index.groupBy("key").agg(F.count("*").alias("n"), F.max(F.length("text")).alias("length"))
     crowded = sizes.where(f"n > {crowd} + pow(length, 2) / 2").select("key")
     if not crowded.isEmpty():
-        index, probes = (
-            lookup(side, crowded, ["key"], "anti").unionByName(_by_deletion(lookup(side, crowded, ["key"], "semi"), within))
-            for side in (index, probes)
-        )
+        index, probes = _sharpened(index, crowded, within), _sharpened(probes, crowded, within)
     others = index.withColumnsRenamed({"label": "other_label", "text": "other_text"})
     return (
         lookup(probes, others, [*within, "key"], "inner", F.expr("label != other_label"))
@@ -56,22 +53,24 @@ def similar_pairs(rows: DataFrame, within: Sequence[str], crowd: int = 64) -> Da
 
 
 def _by_segment(rows: DataFrame, within: Sequence[str], ways: Sequence[tuple[int, int, int]]) -> DataFrame:
-    listed = ", ".join(f"struct({shorter} AS shorter, {segment} AS segment, {shift} AS shift)" for shorter, segment, shift in ways)
+    listed = ", ".join(f"{shorter}, {segment}, {shift}" for shorter, segment, shift in ways)
     start, end = f"length * segment DIV {_SEGMENTS}", f"length * (segment + 1) DIV {_SEGMENTS}"
     piece = F.expr(f"substring(text, {start} + shift + 1, {end} - {start})")
     return (
-        rows.selectExpr("*", f"inline(array({listed}))")
+        rows.selectExpr("*", f"stack({len(ways)}, {listed}) AS (shorter, segment, shift)")
         .withColumn("length", F.expr("length(text) - shorter"))
         .where("length >= 0")
         .select(*rows.columns, F.xxhash64(*within, "length", "segment", piece).alias("key"))
     )
 
 
-def _by_deletion(keyed: DataFrame, within: Sequence[str]) -> DataFrame:
-    rows = keyed.drop("key").distinct()
+def _sharpened(keyed: DataFrame, crowded: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Replace the ``crowded`` keys of a text by one key for each way of deleting up to two of its characters."""
+    rows = lookup(keyed, crowded, ["key"], "semi").drop("key").distinct()
     variants = rows.selectExpr("*", "text AS rest", "1 AS place")
     for _ in range(MAX_EDITS):
         # The place just past the end stands for deleting nothing.
         places = variants.withColumn("place", F.expr("explode(sequence(place, length(rest) + 1))"))
         variants = places.withColumn("rest", F.expr("overlay(rest, '', place, 1)"))
-    return variants.select(*rows.columns, F.xxhash64(*within, "rest").alias("key"))
+    by_deletion = variants.select(*rows.columns, F.xxhash64(*within, "rest").alias("key"))
+    return lookup(keyed, crowded, ["key"], "anti").unionByName(by_deletion)

@@ -2,38 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.functions.comparisons import stack_cells
 from showledger.operators.joins import lookup
 from showledger.schemas import TRACKED_COLUMNS
+from showledger.storage.scratch import materialize
 
-_VALUES_PER_COLUMN = 3
-_LISTINGS_PER_VALUE = 2
-MAX_WITNESSES = len(TRACKED_COLUMNS) * _VALUES_PER_COLUMN * _LISTINGS_PER_VALUE
+MAX_WITNESSES = 4 * len(TRACKED_COLUMNS)
 
 
 def witnesses(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MAX_WITNESSES`` of each key's distinct ``listings``, chosen so that nothing is lost to the merge.
+    """At most ``MAX_WITNESSES`` of each key's ``listings``, whose ``details`` differ, with nothing lost to the merge.
 
     The merge only asks whether none, one or several of a load's rows contradict a given listing, and the witnesses
-    give the same answer as all rows. That listing has one value per column. Of three distinct values at least two
-    differ from it, and where there are fewer than three all are kept; two listings per value tell one from several.
+    give the same answer as all rows. If any row contradicts it in some column, then so does the row with the least
+    or with the greatest value there. Choosing those rows a second time, from the rest, tells one from several.
     """
-    crowded = listings.groupBy(*keys).count().where(F.col("count") > MAX_WITNESSES).select(*keys)
-    whole_row = F.struct(*listings.columns).alias("listing")
-    # Spark applies the limit on the row number in every task before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy(*keys, "column_name").orderBy("value"))
-    chosen = (
-        lookup(listings, crowded, keys, "semi")
-        .select(*keys, whole_row, stack_cells(TRACKED_COLUMNS))
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "column_name", "value")
-        .agg(F.array(F.min("listing"), F.max("listing")).alias("holders"))
-        .withColumn("place", place)
-        .where(F.col("place") <= _VALUES_PER_COLUMN)
+    crowded = materialize(listings.groupBy(*keys).count().where(F.col("count") > MAX_WITNESSES).select(*keys))
+    if crowded.isEmpty():
+        return listings
+    crowds = lookup(listings, crowded, keys, "semi")
+    first = materialize(_holders_of_extremes(crowds, keys))
+    second = _holders_of_extremes(lookup(crowds, first, [*keys, "details"], "anti"), keys)
+    return lookup(listings, crowded, keys, "anti").union(first).union(second)
+
+
+def _holders_of_extremes(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    holders = [
+        F.expr(f"{extreme}(listing, details.{name})") for name in TRACKED_COLUMNS for extreme in ("min_by", "max_by")
+    ]
+    return (
+        listings.withColumn("listing", F.struct("*"))
+        .groupBy(*keys)
+        .agg(F.array_compact(F.array(*holders)).alias("holders"))
         .select(F.inline("holders"))
         .distinct()
     )
-    return lookup(listings, crowded, keys, "anti").union(chosen)

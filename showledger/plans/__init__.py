@@ -1,6 +1,6 @@
 """The batch jobs and reports.
 
-Each job is a function of ``(spark, data_dir)``, where ``data_dir`` holds the input tables. Jobs that store
-something also take ``work_dir``: run one again with the same folder and it resumes; leave it out and the job
-works in scratch space. A module ``x_sql`` states the results of module ``x`` as plain DuckDB SQL for the tests.
+Each module begins with its jobs, functions of ``(spark, data_dir, work_dir=None, ...)`` that take their input from
+a ``Warehouse``. Below them follow the steps that do the work, which take DataFrames from any source. A module
+``x_sql`` states the results of module ``x`` as plain DuckDB SQL, for the tests to compare with.
 """

@@ -6,15 +6,36 @@ from pyspark.sql import functions as F
 from showledger.functions.dates import week_start
 from showledger.operators.joins import lookup
 from showledger.operators.ranking import with_rank_and_share
-from showledger.sources.tables import read_current
+from showledger.warehouse import Warehouse
 
 
-def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events and promoters in total and per country, city and venue; ``grain`` says which."""
+def place_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct events and promoters in total and per country, city and venue; the column grain says which."""
+    return roll_up_places(Warehouse(spark, data_dir, work_dir).current())
+
+
+def top_venues_per_city(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, how_many: int = 3
+) -> DataFrame:
+    """The busiest venues of every city, ties included, with their share of the city's events."""
+    return rank_venues(Warehouse(spark, data_dir, work_dir).current()).where(F.col("venue_rank") <= how_many)
+
+
+def city_weekly_trend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Events per city and calendar week, empty weeks included, with the weekly change and a four-week average."""
+    return with_trend(weekly_events_per_city(Warehouse(spark, data_dir, work_dir).current()))
+
+
+def promoter_share_by_city(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each promoter's share of a city's events, and the city's concentration: the sum of the squared shares."""
+    return promoter_shares(Warehouse(spark, data_dir, work_dir).current())
+
+
+def roll_up_places(current: DataFrame) -> DataFrame:
+    """Count exactly at all four grains. Ids and promoters are stacked, so that one shuffle makes both distinct."""
     place = ["country", "city", "venue"]
     members = (
-        read_current(spark, data_dir)
-        .where("id IS NOT NULL AND venue != ''")
+        current.where("id IS NOT NULL AND venue != ''")
         .selectExpr(*place, "stack(2, true, id, false, promotor_id) AS (is_event, member)")
         .where("member IS NOT NULL")
     )
@@ -22,7 +43,7 @@ def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = "element_at(array('venue', 'city', 'country', 'total'), bit_count(grouping_id()) + 1) AS grain"
     distinct_members = members.groupingSets(grains, *grains[-1]).agg(F.expr(grain))
     # A member that counts for nothing gives the total its row even when there are no events.
-    placeholder = spark.sql("SELECT 'total' AS grain")
+    placeholder = current.sparkSession.sql("SELECT 'total' AS grain")
     return (
         distinct_members.unionByName(placeholder, allowMissingColumns=True)
         .groupBy("grain", *place)
@@ -30,16 +51,14 @@ def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_venues_per_city(spark: SparkSession, data_dir: str, how_many: int = 3) -> DataFrame:
-    """The busiest venues of every city, ties included, with their share of the city's events."""
+def rank_venues(current: DataFrame) -> DataFrame:
+    """Every named venue's ``n_events``, and its ``venue_rank`` and ``share`` within its city."""
     counts = (
-        read_current(spark, data_dir)
-        .where("id IS NOT NULL AND city IS NOT NULL AND venue != ''")
+        current.where("id IS NOT NULL AND city IS NOT NULL AND venue != ''")
         .groupBy("city", "venue")
         .agg(F.count_distinct("id").alias("n_events"))
     )
-    ranked = with_rank_and_share(counts, ["city"], "n_events")
-    return ranked.where(F.col("rank") <= how_many).withColumnRenamed("rank", "venue_rank")
+    return with_rank_and_share(counts, ["city"], "n_events").withColumnRenamed("rank", "venue_rank")
 
 
 def weekly_events_per_city(current: DataFrame) -> DataFrame:
@@ -48,13 +67,12 @@ def weekly_events_per_city(current: DataFrame) -> DataFrame:
     return dated.groupBy("city", week_start("date").alias("week_start")).agg(F.count_distinct("id").alias("n_events"))
 
 
-def city_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per city and calendar week, empty weeks included, with the weekly change and a four-week average."""
+def with_trend(weekly: DataFrame) -> DataFrame:
+    """Fill in each city's empty weeks and add the change and the moving average. A window holds a row per week."""
     in_time = Window.partitionBy("city").orderBy("week_start")
     # Each week with events brings along the empty weeks up to the city's next one.
     return (
-        weekly_events_per_city(read_current(spark, data_dir))
-        .withColumn("until", F.coalesce(F.lead("week_start").over(in_time) - 7, "week_start"))
+        weekly.withColumn("until", F.coalesce(F.lead("week_start").over(in_time) - 7, "week_start"))
         .selectExpr("*", "explode(sequence(0, datediff(until, week_start), 7)) AS later")
         .selectExpr("city", "week_start + later AS week_start", "if(later = 0, n_events, 0) AS n_events")
         .withColumn("weekly_change", F.col("n_events") - F.lag("n_events").over(in_time))
@@ -62,18 +80,19 @@ def city_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def promoter_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each promoter's share of a city's events, and the city's concentration: the sum of the squared shares."""
+def promoter_shares(current: DataFrame) -> DataFrame:
+    """Per city and promoter, its events, venues and share. City totals are joined back, since one city can be huge."""
+    id_or_venue = "stack(2, id, NULL, NULL, nullif(venue, '')) AS (id, venue)"
     per_promoter = (
-        read_current(spark, data_dir)
-        .where("id IS NOT NULL AND city IS NOT NULL AND promotor_id IS NOT NULL")
-        .selectExpr("city", "promotor_id AS promotor_name", "stack(2, id, NULL, NULL, nullif(venue, '')) AS (id, venue)")
+        current.where("id IS NOT NULL AND city IS NOT NULL AND promotor_id IS NOT NULL")
+        .selectExpr("city", "promotor_id AS promotor_name", id_or_venue)
         .distinct()
         .groupBy("city", "promotor_name")
         .agg(F.count("id").alias("n_events"), F.count("venue").alias("n_venues"))
     )
     per_city = per_promoter.groupBy("city").agg(
-        F.expr("sum(n_events) AS n_all"), F.expr("sum(pow(n_events, 2)) / pow(sum(n_events), 2) AS city_concentration")
+        F.expr("sum(n_events) AS n_all"),
+        F.expr("sum(pow(n_events, 2)) / pow(sum(n_events), 2) AS city_concentration"),
     )
     shares = lookup(per_promoter, per_city, ["city"])
     return shares.selectExpr(*per_promoter.columns, "n_events / n_all AS share", "city_concentration")

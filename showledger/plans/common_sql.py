@@ -69,9 +69,9 @@ typed_rows AS (
     FROM listing_text t)"""
 
 # History row h and load row s hold different non-null values in some column.
-CONTRADICTS = "({})".format(
-    " OR ".join([*(f"h.{name} != s.{name}" for name in TRACKED_COLUMNS), *(f"(isnan(h.{name}) AND isnan(s.{name}))" for name in COORDINATES)])
-)
+_UNEQUAL = " OR ".join(f"h.{name} != s.{name}" for name in TRACKED_COLUMNS)
+_BOTH_NAN = " OR ".join(f"(isnan(h.{name}) AND isnan(s.{name}))" for name in COORDINATES)
+CONTRADICTS = f"({_UNEQUAL} OR {_BOTH_NAN})"
 
 # ``loads`` and ``load_rows`` for ``merge_fold``, from the staged table.
 STAGED_LOADS = """

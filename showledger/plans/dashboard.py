@@ -1,8 +1,8 @@
 """The dashboard's two reports and the questions next to them.
 
 The reports count *facts*. They can be read off a published star, or worked out straight from the current rows: a
-row stands for (event variants of its id) x (detail sets of its venue name) facts, so multiplying counts gives the
-same figures without numbering or even producing the facts.
+row stands for (event sets of its id) x (venue sets of its venue name) facts, so multiplying counts gives the same
+figures without numbering or even producing the facts.
 """
 
 from datetime import date, timedelta
@@ -12,107 +12,128 @@ from pyspark.sql import functions as F
 
 from showledger.concurrency import side_by_side
 from showledger.functions.dates import week_of_year
-from showledger.functions.text_forms import describe_bad_values, with_listing_types
+from showledger.functions.text_forms import with_listing_types
+from showledger.operators.grouping import rows_of_keys_having
 from showledger.operators.joins import lookup
 from showledger.plans.fetch import HOME_COUNTRY
-from showledger.plans.loading import stage_and_merge, timed_loads
-from showledger.plans.star import EVENTS, VENUES, Dimension, Star, build_star
-from showledger.schemas import LISTING_COLUMNS
+from showledger.plans.ingest import name_runs
+from showledger.plans.loading import merge_stages, rows_of_loads, write_stages
+from showledger.plans.star import EVENTS, VENUES, Star, build_star
 from showledger.sources.pages import flatten_pages
-from showledger.sources.tables import read_current, read_table
-from showledger.storage.history import HistoryTable
-from showledger.storage.scratch import work_folder
+from showledger.sources.tables import scheduled_times
 from showledger.storage.store import Store
+from showledger.warehouse import Warehouse
 
 TODAY = date(2024, 3, 10)
 
 
-def venue_city_report(star: Star) -> DataFrame:
-    """Facts per venue and city in a published star, without those that have no venue name."""
-    per_key = star.fct_events.groupBy(VENUES.key).count().join(star.dim_venue.where("venue != ''"), VENUES.key)
-    return per_key.groupBy("venue", "city").agg(F.sum("count").alias("n_events"))
-
-
-def weekly_report(star: Star) -> DataFrame:
-    """Facts per week of the year in a published star."""
-    per_key = star.fct_events.groupBy(EVENTS.key).count().join(star.dim_event, EVENTS.key, "left")
-    return per_key.groupBy(week_of_year("date").alias("week")).agg(F.sum("count").alias("n_events"))
-
+def pages_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A first deployment in one go: load all fetch runs into a new history, build the star and write both reports.
 
-def publish_reports(star: Star, store: Store) -> DataFrame:
-    """Write both reports and publish them together. Returns them as one table, told apart by ``report``."""
-    tables = side_by_side(store.spark, lambda: store.write(venue_city_report(star)), lambda: store.write(weekly_report(star)))
-    store.commit("publish reports", replace=dict(zip(("venue_city", "weekly"), tables)))
-    venue_city, weekly = (store.read(name).withColumn("report", F.lit(name)) for name in ("venue_city", "weekly"))
-    return venue_city.unionByName(weekly, allowMissingColumns=True).select("report", "venue", "city", "week", "n_events")
+    The runs are staged straight from the pages, under the names of their drops, so ``daily_run`` can take over.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    pages, history = warehouse.pages(), warehouse.history_table(start_empty=True)
+    if runs := history.pending(name_runs(scheduled_times(pages, "run_at"), history)):
+        typed = with_listing_types(flatten_pages(rows_of_loads(pages, runs, "run_at")))
+        merge_stages(history, runs, write_stages(history, typed))
+    star = build_star(history.current_versions(), warehouse.store("star"))
+    return publish_reports(star, warehouse.store("reports"))
 
 
-def pages_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A first deployment in one go: load all fetch runs into a new history, build the star and write both reports."""
-    work_dir = work_folder(spark, work_dir)
-    pages = read_table(spark, data_dir, "listing_pages")
-    history = HistoryTable(spark, f"{work_dir}/history")
-    typed = with_listing_types(flatten_pages(pages)).select(
-        *LISTING_COLUMNS, F.expr("CAST(run_at AS STRING) AS load"), describe_bad_values().alias("problem")
-    )
-    stage_and_merge(history, timed_loads(pages, "run_at"), typed)
-    star = build_star(history.current_versions(), Store(spark, f"{work_dir}/star"))
-    return publish_reports(star, Store(spark, f"{work_dir}/reports"))
+def dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """What follows the day's loads: rebuild the star from the history, and publish both reports from that star."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return publish_reports(build_star(warehouse.current(), warehouse.store("star")), warehouse.store("reports"))
 
 
-def venue_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_city_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How many events take place at each venue in each city."""
-    current = read_current(spark, data_dir)
-    per_name = _rows_per_venue_name(current).where("venue != ''")
-    detail_sets = VENUES.sets(current).groupBy("venue", "city").agg(F.count("*").alias("n_sets"))
-    return lookup(detail_sets, per_name, ["venue"], "inner").selectExpr("venue", "city", "n_sets * facts_per_set AS n_events")
+    return facts_per_venue_and_city(Warehouse(spark, data_dir, work_dir).current())
 
 
-def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How events spread over the weeks of the year. Weeks start on Sunday, and years are not told apart."""
-    current = read_current(spark, data_dir)
-    per_id = _with_variants(current, VENUES).groupBy("id").agg(F.sum("n_variants").alias("facts_per_set"))
-    # All rows without an id share one set of nulls.
-    event_sets = current.selectExpr(*(f"if(id IS NULL, NULL, {name}) AS {name}" for name in EVENTS.columns)).distinct()
-    weeks = event_sets.select("id", week_of_year("date").alias("week"))
-    return lookup(weeks, per_id, ["id"], "inner").groupBy("week").agg(F.sum("facts_per_set").alias("n_events"))
+    return facts_per_week(Warehouse(spark, data_dir, work_dir).current())
 
 
-def top_venues(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
-    """Which venues are the most popular? The largest entries of ``venue_city_counts``, numbered from 1."""
+def top_venues(spark: SparkSession, data_dir: str, work_dir: str | None = None, how_many: int = 10) -> DataFrame:
+    """Which venues are the most popular? The largest entries of the venue and city report, numbered from 1."""
     order = [F.desc("n_events"), "venue", "city"]
-    top = venue_city_counts(spark, data_dir).orderBy(*order).limit(how_many)
+    top = venue_city_counts(spark, data_dir, work_dir).orderBy(*order).limit(how_many)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("venue_rank"), "*")
 
 
-def next_30_days_count(spark: SparkSession, data_dir: str, today: date = TODAY, country: str = HOME_COUNTRY) -> DataFrame:
+def next_30_days_count(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, today: date = TODAY, country: str = HOME_COUNTRY
+) -> DataFrame:
     """How many distinct events take place in the country from today to 30 days later?"""
     upcoming = (F.col("country") == country) & F.col("date").between(today, today + timedelta(days=30))
-    return read_current(spark, data_dir).where(upcoming).agg(F.count_distinct("id").alias("n_events"))
+    return Warehouse(spark, data_dir, work_dir).current().where(upcoming).agg(F.count_distinct("id").alias("n_events"))
 
 
-def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_fanout_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The venue names that inflate the fact table because they come with several sets of details."""
-    current = read_current(spark, data_dir)
-    return (
-        _ambiguous(current, VENUES)
-        .join(_rows_per_venue_name(current), "venue")
-        .selectExpr("venue", "n_variants AS n_details", "n_rows", "n_variants * facts_per_set AS n_facts")
+    return inflating_venue_names(Warehouse(spark, data_dir, work_dir).current())
+
+
+def publish_reports(star: Star, store: Store) -> DataFrame:
+    """Write both reports from a star and publish them together. Returns them as one table, told apart by ``report``."""
+    venue_city, weekly = side_by_side(
+        store.spark, lambda: store.write(venue_city_report(star)), lambda: store.write(weekly_report(star))
+    )
+    store.commit("publish reports", replace={"venue_city": venue_city, "weekly": weekly})
+    first, second = (store.read(name).withColumn("report", F.lit(name)) for name in ("venue_city", "weekly"))
+    return first.unionByName(second, allowMissingColumns=True).select("report", "venue", "city", "week", "n_events")
+
+
+def venue_city_report(star: Star) -> DataFrame:
+    """A star's facts per venue and city, without those that have no venue name."""
+    per_key = star.fct_events.groupBy(VENUES.key).count().join(star.dim_venue.where("venue != ''"), VENUES.key)
+    return per_key.groupBy("venue", "city").agg(F.sum("count").alias("n_events"))
+
+
+def weekly_report(star: Star) -> DataFrame:
+    """A star's facts per week of the year."""
+    per_key = star.fct_events.groupBy(EVENTS.key).count().join(star.dim_event, EVENTS.key, "left")
+    return per_key.groupBy(week_of_year("date").alias("week")).agg(F.sum("count").alias("n_events"))
+
+
+def facts_per_venue_and_city(current: DataFrame) -> DataFrame:
+    """``venue_city_report`` for the star that the current rows would give."""
+    venue_sets = VENUES.sets(current).where("venue != ''").groupBy("venue", "city").agg(F.count("*").alias("n_sets"))
+    counted = lookup(venue_sets, _rows_per_venue_name(current), ["venue"], "inner")
+    return counted.selectExpr("venue", "city", "n_sets * facts_per_set AS n_events")
+
+
+def facts_per_week(current: DataFrame) -> DataFrame:
+    """``weekly_report`` for the star that the current rows would give."""
+    # However many event sets an id has, they fall into at most 55 weeks.
+    event_sets = _sets_of_repeated_ids(current).groupBy("id", week_of_year("date").alias("set_week")).count()
+    week = F.when(F.isnotnull("count"), F.col("set_week")).when(F.isnotnull("id"), week_of_year("date"))
+    per_venue = (
+        lookup(current, event_sets, ["id"])
+        .groupBy("venue", week.alias("week"))
+        .agg(F.expr("sum(coalesce(count, 1)) AS facts_per_set"))
     )
+    venue_sets = VENUES.sets(current).groupBy("venue").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    n_events = F.expr("sum(facts_per_set * coalesce(n_sets, 1)) AS n_events")
+    return lookup(per_venue, venue_sets, ["venue"]).groupBy("week").agg(n_events)
 
 
-def _ambiguous(current: DataFrame, dimension: Dimension) -> DataFrame:
-    """The ids, or venue names, that find more than one dimension row, with that number as ``n_variants``."""
-    variants = dimension.sets(current).groupBy(dimension.found_by).agg(F.count("*").alias("n_variants"))
-    return variants.where("n_variants > 1")
+def inflating_venue_names(current: DataFrame) -> DataFrame:
+    """The names with several sets of details, and their numbers of sets, of current rows and of facts."""
+    names = VENUES.sets(current).groupBy("venue").agg(F.count("*").alias("n_details")).where("n_details > 1")
+    counted = names.join(_rows_per_venue_name(current), "venue")
+    return counted.selectExpr("venue", "n_details", "n_rows", "n_details * facts_per_set AS n_facts")
 
 
-def _with_variants(current: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each row's id and venue name, and ``n_variants``, the factor by which the dimension multiplies the row."""
-    found = lookup(current.select("id", "venue"), _ambiguous(current, dimension), [dimension.found_by])
-    return found.fillna(1, ["n_variants"])
+def _sets_of_repeated_ids(current: DataFrame) -> DataFrame:
+    """An id with a single row has a single event set, so only the others need to be looked at."""
+    return EVENTS.sets(rows_of_keys_having(EVENTS.members(current), ["id"], "count(*) > 1"))
 
 
 def _rows_per_venue_name(current: DataFrame) -> DataFrame:
-    rows = _with_variants(current, EVENTS).groupBy("venue")
-    return rows.agg(F.count("*").alias("n_rows"), F.sum("n_variants").alias("facts_per_set"))
+    event_sets = _sets_of_repeated_ids(current).groupBy("id").count()
+    rows = lookup(current, event_sets, ["id"]).groupBy("venue")
+    return rows.agg(F.count("*").alias("n_rows"), F.expr("sum(coalesce(count, 1)) AS facts_per_set"))

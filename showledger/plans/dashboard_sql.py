@@ -4,12 +4,15 @@ from showledger.plans.common_sql import CURRENT_ROWS, EMPTY_HISTORY, FACTS, RUN_
 
 _VENUE_CITY = "SELECT venue, city, count(*) AS n_events FROM facts WHERE venue != '' GROUP BY venue, city"
 _WEEKLY = "SELECT CAST(strftime(date, '%U') AS BIGINT) AS week, count(*) AS n_events FROM facts GROUP BY week"
+_BOTH_REPORTS = f"""
+SELECT 'venue_city' AS report, venue, city, CAST(NULL AS BIGINT) AS week, n_events FROM ({_VENUE_CITY})
+UNION ALL SELECT 'weekly', NULL, NULL, week, n_events FROM ({_WEEKLY})"""
 
 PAGES_TO_DASHBOARD = f"""
 WITH RECURSIVE {RUN_LOADS}, {merge_fold(EMPTY_HISTORY)},
-current_rows AS (SELECT * FROM merged WHERE is_current), {FACTS}
-SELECT 'venue_city' AS report, venue, city, CAST(NULL AS BIGINT) AS week, n_events FROM ({_VENUE_CITY})
-UNION ALL SELECT 'weekly', NULL, NULL, week, n_events FROM ({_WEEKLY})"""
+current_rows AS (SELECT * FROM merged WHERE is_current), {FACTS} {_BOTH_REPORTS}"""
+
+DASHBOARD_REFRESH = f"WITH {CURRENT_ROWS}, {FACTS} {_BOTH_REPORTS}"
 
 VENUE_CITY_COUNTS = f"WITH {CURRENT_ROWS}, {FACTS} {_VENUE_CITY}"
 

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.dates import hours_between
 from showledger.operators.joins import lookup
-from showledger.sources.tables import read_history
-from showledger.storage.scratch import work_folder
-from showledger.storage.store import Store
+from showledger.warehouse import Warehouse
 
 # 2^14 registers take 16 KB at most and err by 0.8% typically, so 5% is six standard errors away.
 _HLL_PRECISION = 14
@@ -16,47 +14,69 @@ _QUANTILE_ACCURACY = 1000
 # Counts are off by less than 3.5 / _VENUES_TRACKED of all rows, which is 0.04%.
 _VENUES_TRACKED = 10_000
 _FREQUENT_SHARE = 0.0015
+# Every name reported has over 0.1% of the rows, so there cannot be more of them than this.
+_MOST_FREQUENT_VENUES = 1000
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct events per country and month, per country and in total, each within 5%.
 
-    One HyperLogLog sketch is stored per country and month; the coarser rows are unions of those.
+    One small sketch is stored per country and month; the coarser rows are unions of the stored sketches.
     """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    stored = warehouse.store("sketches").publish("monthly_event_ids", sketch_event_ids(warehouse.history()))
+    return estimate_distinct_events(stored)
+
+
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per promoter, how many hours before their start events are first listed: the 10th, 50th and 90th percentile."""
+    return lead_time_quantiles(Warehouse(spark, data_dir, work_dir).history())
+
+
+def approx_frequent_venues(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The venue names that dominate the whole history, with estimated counts."""
+    return frequent_venues(Warehouse(spark, data_dir, work_dir).history())
+
+
+def sketch_event_ids(history: DataFrame) -> DataFrame:
+    """``ids``, a HyperLogLog sketch, per country and month in which versions started."""
     # Ids are hashed first because the sketch would skip an empty one.
-    sketches = (
-        read_history(spark, data_dir)
-        .where("id IS NOT NULL")
+    return (
+        history.where("id IS NOT NULL")
         .groupBy("country", F.expr("trunc(CAST(effective_start_date AS DATE), 'month') AS month_start"))
         .agg(F.hll_sketch_agg(F.xxhash64("id"), _HLL_PRECISION).alias("ids"))
     )
-    stored = Store(spark, f"{work_folder(spark, work_dir)}/sketches").publish("monthly_event_ids", sketches)
+
+
+def estimate_distinct_events(sketches: DataFrame) -> DataFrame:
+    """Read the estimates off the sketches, at the ``grain`` of a month, of a country and of the total."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_events")
     grain = F.expr("if(grouping(month_start) = 0, 'month', 'country') AS grain")
-    by_country = stored.groupingSets([["country", "month_start"], ["country"]], "country", "month_start").agg(grain, estimate)
-    total = stored.agg(F.lit("total").alias("grain"), estimate)
-    return by_country.unionByName(total, allowMissingColumns=True).select("grain", "country", "month_start", "approx_events")
+    by_country = sketches.groupingSets([["country", "month_start"], ["country"]], "country", "month_start")
+    total = sketches.agg(F.lit("total").alias("grain"), estimate)
+    all_grains = by_country.agg(grain, estimate).unionByName(total, allowMissingColumns=True)
+    return all_grains.select("grain", "country", "month_start", "approx_events")
 
 
-def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per promoter, how many hours before their start events are first listed: the 10th, 50th and 90th percentile."""
-    rows = read_history(spark, data_dir).where("id IS NOT NULL")
+def lead_time_quantiles(history: DataFrame) -> DataFrame:
+    """Quantiles, per promoter, of the whole hours between an id's earliest rows and the start that they name."""
+    rows = history.where("id IS NOT NULL")
     first_listed = rows.groupBy("id").agg(F.min("effective_start_date").alias("effective_start_date"))
     lead = F.floor(hours_between("effective_start_date", "datetime"))
+    quantiles = F.percentile_approx(lead, [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
     return (
         lookup(rows.where("datetime IS NOT NULL"), first_listed, first_listed.columns, "semi")
         .groupBy(F.col("promotor_id").alias("promotor_name"))
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx(lead, [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("hours"))
-        .selectExpr("promotor_name", "n_rows", "hours[0] AS p10_hours", "hours[1] AS p50_hours", "hours[2] AS p90_hours")
+        .agg(F.count("*").alias("n_rows"), quantiles.alias("at"))
+        .selectExpr("promotor_name", "n_rows", "at[0] AS p10_hours", "at[1] AS p50_hours", "at[2] AS p90_hours")
     )
 
 
-def approx_frequent_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The venue names that dominate the history, from one pass: all with 0.2% of its rows and none below 0.1%."""
-    candidates = F.expr(f"approx_top_k(venue, 1000, {_VENUES_TRACKED}) AS candidates")
+def frequent_venues(listings: DataFrame) -> DataFrame:
+    """From one pass, all names with 0.2% of the rows that have a name, and none with less than 0.1%."""
+    candidates = F.expr(f"approx_top_k(venue, {_MOST_FREQUENT_VENUES}, {_VENUES_TRACKED}) AS candidates")
     return (
-        read_history(spark, data_dir)
-        .where("venue != ''")
+        listings.where("venue != ''")
         .agg(candidates, F.count("*").alias("total_rows"))
         .select(F.inline("candidates").alias("venue", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * _FREQUENT_SHARE)

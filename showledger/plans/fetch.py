@@ -8,10 +8,9 @@ from showledger.functions.text_forms import from_text
 from showledger.operators.joins import lookup
 from showledger.operators.ranking import greatest_per_key, with_rank_and_share
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.pages import event_type, event_value, explode_pages, flatten_pages, page_events, parse_pages
-from showledger.sources.tables import read_table
-from showledger.storage.scratch import materialize, work_folder
-from showledger.storage.store import Store
+from showledger.sources.pages import event_schema, event_value, explode_pages, flatten_pages, page_events, parse_pages
+from showledger.storage.scratch import materialize, materialize_and_measure
+from showledger.warehouse import Warehouse
 
 # The default search: one country, four weeks ahead.
 HOME_COUNTRY = "Netherlands"
@@ -20,27 +19,64 @@ HORIZON_DAYS = 28
 _SIGHTING_ORDER = ("run_at", "page_id", "position")
 
 
-def listing_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_from_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every event of every readable page as the 15 listing columns, with the text exactly as it was sent."""
-    return flatten_pages(_pages(spark, data_dir)).select("page_id", "position", "run_at", *LISTING_COLUMNS)
+    listing = flatten_pages(Warehouse(spark, data_dir, work_dir).pages())
+    return listing.select("page_id", "position", "run_at", *LISTING_COLUMNS)
 
 
-def horizon_filter(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, days: int = HORIZON_DAYS) -> DataFrame:
-    """The fetched events in ``country`` that start no later than midnight, ``days`` days after their run's day."""
+def horizon_filter(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    country: str = HOME_COUNTRY,
+    days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """The fetched events that fall in the default search: in one country and at most four weeks after the run day."""
+    return events_within_horizon(Warehouse(spark, data_dir, work_dir).pages(), country, days)
+
+
+def fetch_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Pages and events per fetch run, with the signs of a bad one: unreadable or empty pages and missing ids."""
+    return measure_runs(Warehouse(spark, data_dir, work_dir).pages())
+
+
+def paging_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Was each search fetched in full, with a good response for every page from 1 to its first empty page?"""
+    return audit_searches(Warehouse(spark, data_dir, work_dir).pages())
+
+
+def payload_key_census(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Detect drift in the source's schema: per run, how many events carry each JSON key path, and since when."""
+    return count_key_paths(Warehouse(spark, data_dir, work_dir).pages())
+
+
+def enriched_listing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store what the 15 columns leave out, from each event's latest sighting: status, type, prices and all venues."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return warehouse.store("enriched").publish("enriched_listing", latest_event_details(warehouse.pages()))
+
+
+def top_event_types(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Which event types are the most popular? Each event counts once, by its latest sighting on the pages."""
+    return rank_event_types(latest_event_types(Warehouse(spark, data_dir, work_dir).pages()))
+
+
+def events_within_horizon(pages: DataFrame, country: str, days: int) -> DataFrame:
+    """The events in ``country`` that start by ``end_bound``: midnight, ``days`` days after their run's day began."""
     end_bound = F.date_add(F.col("run_at").cast("date"), days).cast("timestamp_ntz")
     return (
-        flatten_pages(_pages(spark, data_dir), ["id", "name", "country", "datetime"])
+        flatten_pages(pages, ["id", "name", "country", "datetime"])
         .withColumns({"datetime": from_text("datetime"), "end_bound": end_bound})
         .where((F.col("country") == country) & F.expr("datetime <= end_bound"))
         .select("page_id", "position", "id", "name", "datetime", "end_bound")
     )
 
 
-def fetch_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages and events per fetch run, with the signs of a bad one: unreadable or empty pages and missing ids."""
-    # A page is counted at its first row, so that one parse serves both the page and the event figures.
+def measure_runs(pages: DataFrame) -> DataFrame:
+    """One row per run. A page is counted at its first row, so one parse serves the page and the event figures."""
     per_id = (
-        explode_pages(_pages(spark, data_dir), event_type(["id"]))
+        explode_pages(pages, event_schema(["id"]))
         .groupBy("run_at", "event.id")
         .agg(
             F.expr("count_if(coalesce(position, 1) = 1) AS n_pages"),
@@ -58,11 +94,11 @@ def fetch_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Was each search fetched in full, with a good response for every page from 1 to its first empty page?"""
+def audit_searches(pages: DataFrame) -> DataFrame:
+    """One row per search. A response is good if its status is 200 and its body is readable."""
     search = ["run_at", "search_id"]
     numbers = materialize(
-        parse_pages(_pages(spark, data_dir), event_type(["id"]))
+        parse_pages(pages, event_schema(["id"]))
         .withColumn("good", F.expr("http_status <=> 200 AND readable"))
         .groupBy(*search, "page_number")
         .agg(
@@ -85,16 +121,17 @@ def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect drift in the source's schema: per run, how many events carry each JSON key path, and since when.
+def count_key_paths(pages: DataFrame) -> DataFrame:
+    """One row per run and key path.
 
     Events are first counted by their shape, which is their JSON without the values. Only the distinct shapes are
     then taken apart in Python.
     """
-    shapes = page_events(_pages(spark, data_dir), "string").groupBy("run_at", shape("event").alias("shape")).count()
+    shapes = page_events(pages, "string").groupBy("run_at", shape("event").alias("shape")).count()
     # Every event also counts under the null path, which so gives the run's total in the same pass.
     path = F.explode(F.array_append(key_paths("shape"), F.lit(None).cast("string"))).alias("path")
-    census = materialize(shapes.select("run_at", "count", path).groupBy("run_at", "path").agg(F.sum("count").alias("n_events")))
+    census = shapes.select("run_at", "count", path).groupBy("run_at", "path").agg(F.sum("count").alias("n_events"))
+    census = materialize(census)
     totals = census.where("path IS NULL").selectExpr("run_at", "n_events AS n_all")
     first_run_at = F.min("run_at").over(Window.partitionBy("path"))
     return lookup(census.where("path IS NOT NULL"), totals, ["run_at"]).select(
@@ -102,8 +139,8 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enriched_listing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store what the 15 columns leave out, from each event's latest sighting: status, type, prices and all venues."""
+def latest_event_details(pages: DataFrame) -> DataFrame:
+    """Per id, what its latest sighting says. Prices span the ranges that are in the currency of the first."""
     currency = event_value("priceRanges", 0, "currency")
     prices = F.filter("event.priceRanges", lambda price: price.currency.eqNullSafe(currency))
     names = F.expr("array_compact(event._embedded.venues.name)")
@@ -117,26 +154,26 @@ def enriched_listing(spark: SparkSession, data_dir: str, work_dir: str | None =
         "n_venues": F.expr("coalesce(array_size(event._embedded.venues), 0)"),
         "venue_names": F.when(F.array_size(names) > 0, F.array_join(names, " | ")),
     }
-    keys = ["name", "dates", "classifications", "priceRanges", "_embedded"]
-    store = Store(spark, f"{work_folder(spark, work_dir)}/enriched")
-    return store.publish("enriched_listing", _latest_sightings(_pages(spark, data_dir), keys, columns))
+    return _latest_sightings(pages, ["name", "dates", "classifications", "priceRanges", "_embedded"], columns)
 
 
-def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which event types are the most popular? Each event counts once, by its latest sighting on the pages."""
-    counts = materialize(event_types(_pages(spark, data_dir)).groupBy("event_type").agg(F.count("*").alias("n_events")))
-    n_all = counts.select(F.sum("n_events")).scalar()
-    ranked = with_rank_and_share(counts.withColumn("typed", F.isnotnull("event_type")), ["typed"], "n_events")
-    return ranked.select(
-        "event_type", "n_events", (F.col("n_events") / n_all).alias("share"), F.expr("if(typed, rank, NULL) AS type_rank")
-    )
-
-
-def event_types(pages: DataFrame) -> DataFrame:
+def latest_event_types(pages: DataFrame) -> DataFrame:
     """``id``, ``event_type`` and ``genre`` as the latest sighting of each event gives them."""
     return _latest_sightings(pages, ["classifications"], _classification())
 
 
+def rank_event_types(events: DataFrame) -> DataFrame:
+    """Events per type, with their share of all. Events without a type have a row and a share, but no rank."""
+    counts = events.groupBy("event_type").agg(F.count("*").alias("n_events"))
+    counts, found = materialize_and_measure(counts, n_all=F.sum("n_events"))
+    return with_rank_and_share(counts.withColumn("typed", F.isnotnull("event_type")), ["typed"], "n_events").select(
+        "event_type",
+        "n_events",
+        (F.col("n_events") / (found["n_all"] or 1)).alias("share"),
+        F.expr("if(typed, rank, NULL) AS type_rank"),
+    )
+
+
 def _classification() -> dict[str, Column]:
     return {
         "event_type": event_value("classifications", 0, "segment", "name"),
@@ -145,11 +182,7 @@ def _classification() -> dict[str, Column]:
 
 
 def _latest_sightings(pages: DataFrame, keys: list[str], columns: dict[str, Column]) -> DataFrame:
-    sightings = page_events(pages, event_type(["id", *keys])).select(
+    sightings = page_events(pages, event_schema(["id", *keys])).select(
         "event.id", *_SIGHTING_ORDER, *(value.alias(name) for name, value in columns.items())
     )
     return greatest_per_key(sightings.where("id IS NOT NULL"), ["id"], _SIGHTING_ORDER).drop(*_SIGHTING_ORDER)
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages")

@@ -4,19 +4,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from showledger.functions.comparisons import DETAILS
 from showledger.functions.dates import instant
 from showledger.operators.joins import lookup
-from showledger.operators.merge import close_and_insert, counted_versions
-from showledger.plans.fetch import event_types
-from showledger.plans.loading import merge_staged, open_history, timed_loads
-from showledger.schemas import LISTING_COLUMNS, TEXT, TRACKED_COLUMNS
-from showledger.sources.tables import local_table, read_current, read_history, read_table, scheduled_times
+from showledger.operators.merge import close_all, close_and_insert
+from showledger.plans.fetch import latest_event_types
+from showledger.plans.loading import load_log, merge_staged, rows_of_loads, timed_loads
+from showledger.schemas import LISTING_COLUMNS, TEXT, schema_of
+from showledger.sources.tables import scheduled_times
 from showledger.storage.history import HistoryTable, LoadReport
-from showledger.storage.scratch import work_folder
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable
+from showledger.warehouse import Warehouse
 
 ROLLBACK_MOMENT = datetime(2024, 2, 1, 12)
 # A load lists every event of its own day and of this many days after it.
@@ -28,52 +28,40 @@ def history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     Returns the resulting history. Loads that were applied or rejected before are passed over.
     """
-    history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    merge_staged(history, _staged(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    merge_staged(history, warehouse.staged())
     return history.read()
 
 
 def history_bootstrap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create the history where there is none, or rebuild a lost one, by replaying all staged loads."""
-    history = HistoryTable(spark, f"{work_folder(spark, work_dir)}/history")
-    merge_staged(history, _staged(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table(start_empty=True)
+    merge_staged(history, warehouse.staged())
     return history.read()
 
 
 def history_merge_versioned(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the staged loads so that a changed event gets its new version at once, changes from or to null too."""
-    history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    merge_staged(history, _staged(spark, data_dir), rule=close_and_insert)
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    merge_staged(history, warehouse.staged(), rule=close_and_insert)
     return history.read()
 
 
 def merge_load_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The audit log of ``history_merge``: what each load brought, inserted and closed, and the current rows after it."""
-    history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    merge_staged(history, _staged(spark, data_dir))
-    n_current, rows = read_current(spark, data_dir).count(), []
-    for report in history.reports().values():
-        n_current += report.n_inserted - report.n_closed
-        rows.append((report.loaded_at, report.status, report.n_rows, report.n_inserted, report.n_closed, n_current))
-    counts = "n_rows bigint, n_inserted bigint, n_closed bigint, n_current bigint"
-    return local_table(spark, rows, f"load_ts timestamp_ntz, status string, {counts}")
+    """Merge the staged loads and return the audit log: what each brought, inserted and closed, or that it failed."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    merge_staged(history, warehouse.staged())
+    return load_log(history).drop("name", "reason")
 
 
 def latest_listing_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table with only the newest listing of each event, and when and how often it was seen."""
-    table = UpsertTable(Store(spark, f"{work_folder(spark, work_dir)}/latest"), "latest_listing", _newest_sighting)
-    staged = _staged(spark, data_dir)
-    sightings = staged.where("id IS NOT NULL").groupBy("load_ts", "id").agg(_newest("row_id"))
-    rows = sightings.selectExpr(
-        "CAST(load_ts AS STRING) AS load", "id", "newest.*", "load_ts AS first_seen", "load_ts AS last_seen", "1L AS n_loads"
-    )
-    pending = [load.name for load in timed_loads(staged, "load_ts") if not table.store.has_committed(load.name)]
-    written = table.store.write_split(rows.where(F.col("load").isin(pending)), by="load")
-    if table.name not in table.store:
-        table.store.commit("create", replace={table.name: written["no load"]})
-    for name in pending:
-        table.store.commit(name, replace=table.upserted(written[name]))
-    return table.read()
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return upsert_latest_listings(warehouse.staged(), warehouse.store("latest"))
 
 
 def expire_vanished_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -81,77 +69,119 @@ def expire_vanished_events(spark: SparkSession, data_dir: str, work_dir: str | N
 
     Returns the resulting history.
     """
-    history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    staged = _staged(spark, data_dir)
-    newest = [LoadReport(f"expiry at {moment}", moment) for moment in scheduled_times(staged, "load_ts")[-1:]]
-    for load in history.pending(newest):
-        day = load.loaded_at.date()
-        upcoming = F.col("date").between(day, day + timedelta(days=LISTED_DAYS_AHEAD)) & F.isnotnull("id")
-        listed = staged.where(F.col("load_ts") == instant(load.loaded_at)).select("id").distinct()
-        vanished = lookup(history.current_versions().where(upcoming), listed, ["id"], "anti")
-        history.apply([load], counted_versions(vanished).selectExpr("*", "0 AS opened_in", "1 AS closed_in"))
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    close_vanished(history, warehouse.staged())
     return history.read()
 
 
 def history_add_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Widen the stored history with ``event_type`` and ``genre``, and fill them for current rows from the pages."""
-    history = open_history(spark, data_dir, work_folder(spark, work_dir))
-    added = StructType().add("event_type", TEXT).add("genre", TEXT)
+    """Widen the stored history with event type and genre, and fill them for current rows from the pages.
+
+    This is a migration: once it has been done, running it again changes nothing.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    added = schema_of(event_type=TEXT, genre=TEXT)
     history.add_columns(added)
-    label = "fill event types"
-    if not history.store.has_committed(label):
+    if not history.store.head.notes.get("types_filled"):
         rows, fillable = history.read(), F.expr("is_current AND id IS NOT NULL")
-        types = event_types(read_table(spark, data_dir, "listing_pages"))
-        filled = lookup(rows.where(fillable).drop(*added.names), types, ["id"])
-        history.rewrite(label, rows.where(~fillable).unionByName(filled))
+        filled = lookup(rows.where(fillable).drop(*added.names), latest_event_types(warehouse.pages()), ["id"])
+        history.rewrite("fill event types", rows.where(~fillable).unionByName(filled), types_filled=True)
     return history.read()
 
 
 def history_rollback(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, moment: datetime = ROLLBACK_MOMENT
 ) -> DataFrame:
-    """Undo all loads after ``moment``: drop the rows they inserted and reopen those they closed."""
-    history = open_history(spark, data_dir, work_folder(spark, work_dir))
+    """Undo all loads after a given moment: drop the rows they inserted and reopen those they closed."""
+    history = Warehouse(spark, data_dir, work_dir).history_table()
     history.roll_back(moment)
     return history.read()
 
 
+def history_consolidation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored history, with the same rows, as one plain table that is quick to read. Run it weekly."""
+    history = Warehouse(spark, data_dir, work_dir).history_table()
+    history.consolidate()
+    return history.read()
+
+
 def history_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a smaller history in which equal listings with overlapping or touching periods are one row."""
-    store = Store(spark, f"{work_folder(spark, work_dir)}/compacted")
-    return store.publish("compacted_history", fold_equal_versions(read_history(spark, data_dir)))
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return warehouse.store("compacted").publish("compacted_history", fold_equal_versions(warehouse.history()))
+
+
+def close_vanished(history: HistoryTable, staged: DataFrame) -> None:
+    """Close, as of the newest load, the events that are dated within its reach but that it does not list."""
+    newest = [LoadReport(f"expiry at {moment}", moment) for moment in scheduled_times(staged, "load_ts")[-1:]]
+    for load in history.pending(newest):
+        day = load.loaded_at.date()
+        upcoming = F.col("date").between(day, day + timedelta(days=LISTED_DAYS_AHEAD)) & F.isnotnull("id")
+        listed = staged.where(F.col("load_ts") == instant(load.loaded_at)).select("id").distinct()
+        history.apply([load], close_all(lookup(history.current_versions().where(upcoming), listed, ["id"], "anti")))
+
+
+def upsert_latest_listings(staged: DataFrame, store: Store) -> DataFrame:
+    """Upsert each load that the stored table has not seen, with one commit per load. Their order does not matter."""
+    table = UpsertTable(store, "latest_listing", _newest_sighting)
+    applied = store.head.notes.get("loads", [])
+    loads = [load for load in timed_loads(staged, "load_ts") if load.name not in applied]
+    sightings = staged.where("id IS NOT NULL").groupBy("id", "load_ts").agg(_newest("row_id"))
+    rows = rows_of_loads(sightings, loads, "load_ts").selectExpr(
+        "load", "id", "newest.*", "load_ts AS first_seen", "load_ts AS last_seen", "1L AS n_loads"
+    )
+    store.create({table.name: rows.drop("load").schema})
+    written = store.write_split(rows, by="load") if loads else {}
+    for load in loads:
+        applied = [*applied, load.name]
+        store.commit(f"upsert {load.name}", replace=table.upserted(written[load.name]), notes={"loads": applied})
+    return table.read()
 
 
 def fold_equal_versions(history: DataFrame) -> DataFrame:
     """Unite the periods of equal listings that overlap or touch; ``n_rows`` counts the rows folded into each.
 
-    Copies are first reduced to one row per start, so the window holds at most one row per load.
+    Most rows have no equal at all. A count of fingerprints finds those, and they go by without being sorted. The
+    others are reduced to one row per start, so a window holds at most one row per load.
     """
-    # Ends are compared as (is endless, time), which puts an endless period after all others.
-    end = "named_struct('endless', effective_end_date IS NULL, 'time', greatest(effective_start_date, effective_end_date))"
-    starts = history.groupBy(*LISTING_COLUMNS, "effective_start_date").agg(
-        F.expr(f"max({end}) AS end"), F.count("*").alias("n_rows")
+    rows = history.selectExpr(
+        f"struct({', '.join(LISTING_COLUMNS)}) AS listing",
+        "effective_start_date AS since",
+        "greatest(effective_start_date, effective_end_date) AS until",
+        "effective_end_date IS NULL AS endless",
+        "1L AS n_rows",
+    ).withColumn("fingerprint", F.xxhash64("listing"))
+    shared = rows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    united = [F.max("until").alias("until"), F.bool_or("endless").alias("endless"), F.sum("n_rows").alias("n_rows")]
+    by_start = Window.partitionBy("fingerprint", "listing").orderBy("since")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.bool_or("endless").over(earlier) | (F.max("until").over(earlier) >= F.col("since"))
+    periods = (
+        lookup(rows, shared, ["fingerprint"], "semi")
+        .groupBy("fingerprint", "listing", "since")
+        .agg(*united)
+        .withColumn("after_gap", ~continues.eqNullSafe(True))
+        .withColumn("period", F.count_if("after_gap").over(by_start))
+        .groupBy("fingerprint", "listing", "period")
+        .agg(F.min("since").alias("since"), *united)
     )
-    by_start = Window.partitionBy(*LISTING_COLUMNS).orderBy("effective_start_date")
-    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    continues = reached >= F.expr("named_struct('endless', false, 'time', effective_start_date)")
     return (
-        starts.withColumn("after_gap", ~continues.eqNullSafe(True))
-        .withColumn("period", F.count_if("after_gap").over(by_start))
-        .groupBy(*LISTING_COLUMNS, "period")
-        .agg(F.min("effective_start_date").alias("start"), F.max("end").alias("end"), F.sum("n_rows").alias("n_rows"))
+        lookup(rows, shared, ["fingerprint"], "anti")
+        .unionByName(periods.drop("period"))
         .selectExpr(
-            *LISTING_COLUMNS,
-            "start AS effective_start_date",
-            "if(end.endless, NULL, end.time) AS effective_end_date",
-            "end.endless AS is_current",
+            "listing.*",
+            "since AS effective_start_date",
+            "if(endless, NULL, until) AS effective_end_date",
+            "endless AS is_current",
             "n_rows",
         )
     )
 
 
 def _newest(order: str) -> Column:
-    return F.max_by(F.struct(*TRACKED_COLUMNS), order).alias("newest")
+    return F.expr(f"max_by({DETAILS}, {order}) AS newest")
 
 
 def _newest_sighting(rows: DataFrame) -> DataFrame:
@@ -163,7 +193,3 @@ def _newest_sighting(rows: DataFrame) -> DataFrame:
         F.sum("n_loads").alias("n_loads"),
     )
     return combined.select("id", "newest.*", "first_seen", "last_seen", "n_loads")
-
-
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staged_events")

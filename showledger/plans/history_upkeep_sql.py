@@ -66,6 +66,8 @@ SELECT {LISTING}, effective_start_date, if(reopened, NULL, effective_end_date) A
 FROM (SELECT *, coalesce(effective_end_date > TIMESTAMP '2024-02-01 12:00:00', false) AS reopened FROM event_history)
 WHERE effective_start_date <= TIMESTAMP '2024-02-01 12:00:00'"""
 
+HISTORY_CONSOLIDATION = "SELECT * FROM event_history"
+
 HISTORY_COMPACTION = f"""
 WITH periods AS (
     SELECT *, dense_rank() OVER (ORDER BY {LISTING}) AS listing, effective_start_date AS since,

@@ -7,83 +7,118 @@ number of loads and not the number of rows that a key holds.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.dates import hours_between
-from showledger.functions.text_forms import to_text
+from showledger.functions.dates import hours_between, is_valid_at
+from showledger.functions.text_forms import to_text_sql
 from showledger.operators.checks import as_check_rows
+from showledger.operators.grouping import aggregate_by, rows_of_keys_having
 from showledger.operators.joins import lookup
 from showledger.schemas import HISTORY_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS
-from showledger.sources.tables import read_current, read_history
+from showledger.warehouse import Warehouse
 
-OUTLOOK_DAYS = 30
 # Days are handled in blocks, one bit of a bigint for each.
 _BLOCK_DAYS = 62
 
 
-def current_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_listing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The latest version of the data: the listing columns of every current row."""
-    return read_current(spark, data_dir).select(*LISTING_COLUMNS)
+    return Warehouse(spark, data_dir, work_dir).current().select(*LISTING_COLUMNS)
 
 
-def listing_as_of(spark: SparkSession, data_dir: str, hours_before: int = 168) -> DataFrame:
+def listing_as_of(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, hours_before: int = 168
+) -> DataFrame:
     """What each event's listing said a week before it was due to start; nulls if it was not listed then."""
-    history = read_history(spark, data_dir).where("id IS NOT NULL")
+    return versions_before_start(Warehouse(spark, data_dir, work_dir).history(), hours_before)
+
+
+def history_change_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The history as a change feed: which column of which event changed, when, from what to what."""
+    return column_changes(Warehouse(spark, data_dir, work_dir).history())
+
+
+def history_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The periods in which an event had no valid version, and so was missing from the reports."""
+    return find_gaps(Warehouse(spark, data_dir, work_dir).history())
+
+
+def history_integrity_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Test the history against the rules of a type-2 table: one row per check, with its number of violations."""
+    return check_history(Warehouse(spark, data_dir, work_dir).history())
+
+
+def rescheduled_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The events whose date was moved: how often, how far in all, and when it last happened."""
+    return date_moves(Warehouse(spark, data_dir, work_dir).history())
+
+
+def daily_outlook_history(spark: SparkSession, data_dir: str, work_dir: str | None = None, days: int = 30) -> DataFrame:
+    """Events and venues of the next 30 days per country, as known at noon on every past load day."""
+    return outlook_per_load_day(Warehouse(spark, data_dir, work_dir).history(), days)
+
+
+def venue_counts_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The listings opened and closed per venue, city and load, and the running number listed."""
+    return running_venue_counts(Warehouse(spark, data_dir, work_dir).history())
+
+
+def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
+    """For each id and current start time, the distinct versions that were valid ``hours_before`` it."""
+    history = history.where("id IS NOT NULL")
+    shown = ["effective_start_date", "name", "date", "time", "venue"]
     probes = (
         history.where("is_current AND datetime IS NOT NULL")
         .selectExpr("id", "datetime AS event_start")
         .distinct()
         .withColumn("as_of", F.expr(f"event_start - INTERVAL {hours_before:d} HOURS"))
     )
-    # Equal versions share their start, so the one that lasts longest stands for all of them.
-    versions = history.groupBy("id", "effective_start_date", "name", "date", "time", "venue").agg(
-        F.expr("if(bool_or(effective_end_date IS NULL), NULL, max(effective_end_date)) AS valid_until")
+    # Of the rows that share a start, the one that lasts longest stands for all.
+    last_end = F.expr("if(bool_or(effective_end_date IS NULL), NULL, max(effective_end_date)) AS effective_end_date")
+    versions = aggregate_by(history, ["id", *shown], last_end)
+    periods = history.groupBy("id", "effective_start_date").agg(last_end)
+    # An outer join could not be split on an id with very many versions. An inner one can, and the probes that find
+    # nothing are told by the id's periods, of which there is one per load at most.
+    listed = lookup(probes, versions, ["id"], "inner", is_valid_at(F.col("as_of")))
+    unlisted = lookup(probes, periods, ["id"], "anti", is_valid_at(F.col("as_of")))
+    return listed.drop("effective_end_date").unionByName(unlisted, allowMissingColumns=True)
+
+
+def column_changes(history: DataFrame) -> DataFrame:
+    """One row per id, start and column that differs from the start before. Rows of one start count by their maximum."""
+    revised = rows_of_keys_having(
+        history.where("id IS NOT NULL"), ["id"], "min(effective_start_date) < max(effective_start_date)"
     )
-    valid = F.expr("effective_start_date <= as_of AND (valid_until IS NULL OR valid_until > as_of)")
-    return lookup(probes, versions, ["id"], condition=valid).drop("valid_until")
-
-
-def history_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history as a change feed: which column of which event changed, when, from what to what."""
-    versions = (
-        read_history(spark, data_dir)
-        .where("id IS NOT NULL")
-        .groupBy("id", F.col("effective_start_date").alias("changed_at"))
-        .agg(F.struct(*(F.max(name).alias(name) for name in TRACKED_COLUMNS)).alias("new"))
+    versions = revised.groupBy("id", F.col("effective_start_date").alias("changed_at")).agg(
+        F.struct(*(F.max(name).alias(name) for name in TRACKED_COLUMNS)).alias("new")
     )
-    changes = [
-        F.when(
-            F.expr(f"NOT (old.{name} <=> new.{name})"),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                to_text(name, F.col(f"old.{name}")).alias("old_value"),
-                to_text(name, F.col(f"new.{name}")).alias("new_value"),
-            ),
-        )
+    changes = ", ".join(
+        f"""if(old.{name} <=> new.{name}, NULL, named_struct(
+            'column_name', '{name}',
+            'old_value', {to_text_sql(name, f"old.{name}")},
+            'new_value', {to_text_sql(name, f"new.{name}")}))"""
         for name in TRACKED_COLUMNS
-    ]
+    )
     return (
         versions.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("changed_at")))
         .where("old IS NOT NULL")
-        .select("id", "changed_at", F.inline(F.array(*changes)))
-        .where("column_name IS NOT NULL")
+        .selectExpr("id", "changed_at", f"inline(array_compact(array({changes})))")
     )
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which an event had no valid version; ``gap_end`` is null if it never came back."""
+def find_gaps(history: DataFrame) -> DataFrame:
+    """One row per id and end at which none of its rows is valid; ``gap_end`` is null if it never came back."""
     # A row adds one to the valid versions at its start and takes it away at its end, unless it never was valid.
-    moments = F.expr(
-        """inline(array(
-            named_struct('at', effective_start_date, 'step', weight, 'is_start', true),
-            named_struct('at', effective_end_date, 'step', -weight, 'is_start', false)))"""
-    )
+    moments = "stack(2, effective_start_date, weight, true, effective_end_date, -weight, false) AS (at, step, is_start)"
     timeline = (
-        read_history(spark, data_dir)
-        .where("id IS NOT NULL")
+        history.where("id IS NOT NULL")
         .withColumn("weight", F.expr("if(effective_end_date <= effective_start_date, 0, 1)"))
-        .select("id", moments)
+        .selectExpr("id", moments)
         .where("at IS NOT NULL")
         .groupBy("id", "at")
-        .agg(F.expr("sum(step) AS step"), F.expr("bool_or(is_start) AS starts"), F.expr("bool_or(NOT is_start) AS ends"))
+        .agg(
+            F.expr("sum(step) AS step"),
+            F.expr("bool_or(is_start) AS starts"),
+            F.expr("bool_or(NOT is_start) AS ends"),
+        )
     )
     in_time = "OVER (PARTITION BY id ORDER BY at)"
     return (
@@ -99,42 +134,40 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the history against the rules of a type-2 table: one row per check, with its number of violations."""
+def check_history(history: DataFrame) -> DataFrame:
+    """Count the rows, and the ids, that break each rule of a type-2 table."""
     row_checks = {
-        "null_id": "if(id IS NULL, copies, 0)",
-        "repeated_row": "copies - 1",
-        "flag_mismatch": "if(is_current != (effective_end_date IS NULL), copies, 0)",
-        "end_not_after_start": "if(effective_end_date <= effective_start_date, copies, 0)",
+        "null_id": "id IS NULL",
+        "flag_mismatch": "is_current != (effective_end_date IS NULL)",
+        "end_not_after_start": "effective_end_date <= effective_start_date",
     }
     id_checks = {"several_current": "n_current > 1", "no_current": "n_current = 0", "overlap": "overlaps"}
     row_totals = [F.sum(name).alias(name) for name in row_checks]
+    id_totals = [F.expr(f"count_if(id IS NOT NULL AND {test}) AS {name}") for name, test in id_checks.items()]
     earlier = "OVER (PARTITION BY id ORDER BY effective_start_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    overlaps = F.expr(f"bool_or(endless) {earlier} OR max(last_end) {earlier} > effective_start_date")
-    return as_check_rows(
-        read_history(spark, data_dir)
-        .groupBy(*HISTORY_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("id", "effective_start_date")
+    validity = (
+        history.groupBy("id", "effective_start_date")
         .agg(
-            *(F.expr(f"sum({violations}) AS {name}") for name, violations in row_checks.items()),
-            F.expr("sum(if(is_current, copies, 0)) AS n_current"),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in row_checks.items()),
+            F.expr("count_if(is_current) AS n_current"),
             F.expr("bool_or(effective_end_date IS NULL) AS endless"),
             F.expr("max(effective_end_date) AS last_end"),
         )
-        .withColumn("overlaps", overlaps)
+        .withColumn("overlaps", F.expr(f"bool_or(endless) {earlier} OR max(last_end) {earlier} > effective_start_date"))
         .groupBy("id")
         .agg(*row_totals, F.sum("n_current").alias("n_current"), F.bool_or("overlaps").alias("overlaps"))
-        .agg(*row_totals, *(F.expr(f"count_if(id IS NOT NULL AND {test}) AS {name}") for name, test in id_checks.items()))
+        .agg(*row_totals, *id_totals)
     )
+    same_start = rows_of_keys_having(history, ["id", "effective_start_date"], "count(*) > 1")
+    copies = aggregate_by(same_start, HISTORY_COLUMNS, F.count("*").alias("copies"))
+    return as_check_rows(validity, copies.selectExpr("sum(copies - 1) AS repeated_row"))
 
 
-def rescheduled_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events whose date was moved: how often, how far in all, and when it last happened."""
+def date_moves(history: DataFrame) -> DataFrame:
+    """One row per id whose date differs between some two successive starts. A move back is a move too."""
     in_time = Window.partitionBy("id").orderBy("effective_start_date")
     return (
-        read_history(spark, data_dir)
-        .where("id IS NOT NULL AND date IS NOT NULL")
+        history.where("id IS NOT NULL AND date IS NOT NULL")
         .groupBy("id", "effective_start_date")
         .agg(F.max("date").alias("date"))
         .withColumn("moved", F.col("date") != F.lag("date").over(in_time))
@@ -146,33 +179,36 @@ def rescheduled_events(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(if(moved, effective_start_date, NULL)) AS last_moved_at"),
         )
         .where("n_moves > 0")
-        .selectExpr(
-            "id", "first_date", "last_date", "n_moves", "datediff(last_date, first_date) AS days_shifted", "last_moved_at"
-        )
+        .withColumn("days_shifted", F.datediff("last_date", "first_date"))
+        .select("id", "first_date", "last_date", "n_moves", "days_shifted", "last_moved_at")
     )
 
 
-def daily_outlook_history(spark: SparkSession, data_dir: str, days: int = OUTLOOK_DAYS) -> DataFrame:
-    """Events and venues of the next 30 days per country, as known at noon on every past load day.
+def outlook_per_load_day(history: DataFrame, days: int) -> DataFrame:
+    """Distinct events and venues within ``days`` days, per country and load day, among the rows valid at its noon.
 
     A row counts on a run of days. Rather than being copied for each of them, it carries the run as a bit mask, and
     the masks of one id or venue are or-ed together, which also makes the counts distinct.
     """
-    history = read_history(spark, data_dir)
-    # The first day whose noon is not before the instant.
-    noon_day = "unix_date(CAST({} + INTERVAL '11:59:59.999999' HOUR TO SECOND AS DATE))"
-    first_day = f"greatest(unix_date(date) - {days:d}, {noon_day.format('effective_start_date')})"
-    last_day = f"least(unix_date(date), {noon_day.format('effective_end_date')} - 1)"
-    bits_below = f"(shiftleft(1L, greatest(least({{}} - block_start, {_BLOCK_DAYS}), 0)) - 1)"
+
+    def first_noon_from(moment: str) -> str:
+        return f"unix_date(CAST({moment} + INTERVAL '11:59:59.999999' HOUR TO SECOND AS DATE))"
+
+    def bits_before(day: str) -> str:
+        return f"(shiftleft(1L, greatest(least({day} - block_start, {_BLOCK_DAYS}), 0)) - 1)"
+
+    first_day = f"greatest(unix_date(date) - {days:d}, {first_noon_from('effective_start_date')}) AS first_day"
+    last_day = f"least(unix_date(date), {first_noon_from('effective_end_date')} - 1) AS last_day"
+    blocks = f"explode(sequence(first_day - pmod(first_day, {_BLOCK_DAYS}), last_day, {_BLOCK_DAYS})) AS block_start"
     masks = (
         history.where("id IS NOT NULL AND date IS NOT NULL")
-        .selectExpr("country", "id", "venue", f"{first_day} AS first_day", f"{last_day} AS last_day")
+        .selectExpr("country", "id", "venue", first_day, last_day)
         .where("first_day <= last_day")
-        .selectExpr("*", f"explode(sequence(first_day - pmod(first_day, {_BLOCK_DAYS}), last_day, {_BLOCK_DAYS})) AS block_start")
+        .selectExpr("*", blocks)
         .selectExpr(
             "country",
             "block_start",
-            f"{bits_below.format('last_day + 1')} - {bits_below.format('first_day')} AS mask",
+            f"{bits_before('last_day + 1')} - {bits_before('first_day')} AS mask",
             "stack(2, true, id, false, nullif(venue, '')) AS (is_event, member)",
         )
         .where("member IS NOT NULL")
@@ -191,12 +227,12 @@ def daily_outlook_history(spark: SparkSession, data_dir: str, days: int = OUTLOO
     return per_day.join(load_days, "load_day", "semi")
 
 
-def venue_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings opened and closed per venue, city and load, and the running number listed."""
+def running_venue_counts(history: DataFrame) -> DataFrame:
+    """Each row adds one to its own venue and city at its start, and takes one away at its end."""
+    moments = "stack(2, effective_start_date, true, effective_end_date, false) AS (load_ts, opens)"
     return (
-        read_history(spark, data_dir)
-        .where("venue != ''")
-        .selectExpr("venue", "city", "stack(2, effective_start_date, true, effective_end_date, false) AS (load_ts, opens)")
+        history.where("venue != ''")
+        .selectExpr("venue", "city", moments)
         .where("load_ts IS NOT NULL")
         .groupBy("venue", "city", "load_ts")
         .agg(F.expr("count_if(opens) AS n_opened"), F.expr("count_if(NOT opens) AS n_closed"))

@@ -5,44 +5,60 @@ from pyspark.sql import functions as F
 
 from showledger.functions.text import clean_name
 from showledger.operators.components import connected_components, links_from_shared_keys, with_root
+from showledger.operators.grouping import distinct_sets
 from showledger.operators.joins import lookup
 from showledger.operators.similar_text import similar_pairs
-from showledger.sources.tables import read_current, read_history
 from showledger.storage.scratch import materialize
+from showledger.warehouse import Warehouse
 
 
-def venue_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of venue names in one city that, case and spacing aside, are at most two edits apart."""
-    names = read_history(spark, data_dir).selectExpr("city", "venue AS label").dropna().distinct()
-    cleaned = materialize(names.withColumn("text", clean_name("label")).where("text != ''"))
-    return similar_pairs(cleaned, ["city"]).withColumnsRenamed({"a": "venue_a", "b": "venue_b"})
+def venue_name_near_matches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Venue names in one city that are probably spellings of each other, and so split the reports."""
+    return near_venue_names(Warehouse(spark, data_dir, work_dir).history())
 
 
-def venue_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_identity_groups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group the entries that describe one venue, following chains of shared names and shared addresses."""
+    return group_venue_entries(Warehouse(spark, data_dir, work_dir).history())
+
+
+def duplicate_event_groups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Map the ids under which one show is listed to the smallest of them, so that it can be counted once."""
+    return group_event_ids(Warehouse(spark, data_dir, work_dir).current())
+
+
+def near_venue_names(listings: DataFrame) -> DataFrame:
+    """All pairs of names in one city that, case and spacing aside, are at most two edits apart."""
+    names = listings.selectExpr("city", "venue AS label").where("city IS NOT NULL AND trim(label) != ''").distinct()
+    cleaned = materialize(names.withColumn("text", clean_name("label")))
+    return similar_pairs(cleaned, ["city"]).withColumnsRenamed({"a": "venue_a", "b": "venue_b"})
+
+
+def group_venue_entries(listings: DataFrame) -> DataFrame:
+    """Give each distinct name, city, postal code and address the smallest name and city of its group, and its size."""
     entry = ["venue", "city", "postal_code", "address"]
-    distinct = read_history(spark, data_dir).where("city IS NOT NULL AND trim(venue) != ''").select(*entry).distinct()
+    distinct = distinct_sets(listings.where("city IS NOT NULL AND trim(venue) != ''"), entry)
     # Entries with the same cleaned name and city start out as one node, so only addresses are left to link.
     name = F.struct(clean_name("venue").alias("venue"), clean_name("city").alias("city"))
     entries = materialize(distinct.withColumn("node", name))
-    addresses = entries.where("postal_code != '' AND address != ''").selectExpr("node", "struct(postal_code, address) AS key")
-    rooted = with_root(entries, links_from_shared_keys(addresses))
-    groups = rooted.groupBy("root").agg(F.min(F.struct("venue", "city")).alias("first"), F.count("*").alias("group_size"))
-    return lookup(rooted, groups, ["root"]).selectExpr(*entry, "first.venue AS group_venue", "first.city AS group_city", "group_size")
-
+    addressed = entries.where("postal_code != '' AND address != ''")
+    links = links_from_shared_keys(addressed.selectExpr("node", "struct(postal_code, address) AS key"))
+    rooted = with_root(entries, links)
+    groups = rooted.groupBy("root").agg(F.expr("min(struct(venue, city)) AS first"), F.expr("count(*) AS group_size"))
+    grouped = lookup(rooted, groups, ["root"])
+    return grouped.selectExpr(*entry, "first.venue AS group_venue", "first.city AS group_city", "group_size")
 
-def duplicate_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the ids under which one show is listed to the smallest of them.
 
-    Ids belong together if they share a link, query string aside, or a name, venue and start, also through chains.
-    """
-    rows = read_current(spark, data_dir).where("id IS NOT NULL").withColumnRenamed("id", "node")
-    no_show = "CAST(NULL AS STRING) AS venue, CAST(NULL AS TIMESTAMP_NTZ) AS datetime"
-    by_link = f"if(link != '', struct(link AS text, {no_show}), NULL)"
-    by_show = "if(name IS NOT NULL AND venue != '' AND datetime IS NOT NULL, struct(trim(lower(name)) AS text, venue, datetime), NULL)"
-    memberships = rows.withColumn("link", F.substring_index("url", "?", 1)).selectExpr("node", f"stack(2, {by_link}, {by_show}) AS key")
+def group_event_ids(current: DataFrame) -> DataFrame:
+    """Ids belong together if they share a link, query string aside, or a name, venue and start, also through chains."""
+    rows = current.where("id IS NOT NULL").selectExpr("*", "id AS node", "substring_index(url, '?', 1) AS link")
+    by_link = "if(link != '', array(link), NULL)"
+    by_show = """if(name IS NOT NULL AND venue != '' AND datetime IS NOT NULL,
+        array(trim(lower(name)), venue, CAST(datetime AS STRING)), NULL)"""
+    memberships = rows.selectExpr("node", f"stack(2, {by_link}, {by_show}) AS key")
 
     merged = connected_components(links_from_shared_keys(memberships))
     sizes = merged.groupBy("root").agg(F.expr("count(*) + 1 AS group_size"))
-    ids = rows.select("node").distinct().join(merged, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
-    return lookup(ids, sizes, ["root"]).selectExpr("node AS id", "root AS group_id", "coalesce(group_size, 1) AS group_size")
+    ids = rows.select("node").distinct().join(merged, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = lookup(ids, sizes, ["root"])
+    return grouped.selectExpr("node AS id", "root AS group_id", "coalesce(group_size, 1) AS group_size")

@@ -4,56 +4,28 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from showledger.functions.dates import instant
-from showledger.plans.loading import load_drops, load_log, open_history
+from showledger.plans.loading import load_drops, load_log, rows_of_loads
 from showledger.sources.drops import drop_hour, drop_name, read_drops
 from showledger.sources.landing import LandingFolder
 from showledger.sources.pages import flatten_pages
-from showledger.sources.snapshot import unpack_snapshot
-from showledger.sources.tables import read_table, scheduled_times
+from showledger.sources.tables import scheduled_times
 from showledger.storage.history import HistoryTable, Load, LoadReport
-from showledger.storage.scratch import work_folder
+from showledger.warehouse import Warehouse
 
 RUN_DAY = date(2024, 3, 21)
 
 
-def land_runs(pages: DataFrame, landing: LandingFolder, runs: Sequence[Load]) -> None:
-    """Flatten the pages of some fetch runs and land them, each run in the drop that bears its name."""
-    if runs:
-        named = pages.withColumn("drop_name", _drop_of_run(runs)).where("drop_name IS NOT NULL")
-        landing.land(flatten_pages(named), sorted({run.name for run in runs}))
-
-
-def ingest_pages(pages: DataFrame, landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
-    """Extract, land and load every fetch run in ``pages`` that the history has not seen, oldest first."""
-    runs = _name_runs(scheduled_times(pages, "run_at"), history)
-    land_runs(pages, landing, [run for run in history.pending(runs) if run.name not in landing])
-    return load_drops(landing, history, runs)
-
-
-def load_due_drops(landing: LandingFolder, history: HistoryTable, run_day: date) -> list[LoadReport]:
-    """Load the drops of ``run_day`` in name order, each as of the time it landed."""
-    due = [Load(landed.name, landed.created_at) for landed in landing.objects() if landed.state(run_day) == "due"]
-    return load_drops(landing, history, due)
-
-
-def load_waiting_drops(landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
-    """Load the unarchived drops of any day in name order, each as of the hour in its name."""
-    return load_drops(landing, history, [Load(drop.name, drop_hour(drop.name)) for drop in landing.waiting_drops()])
-
-
 def daily_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The scheduled run: turn landed pages into CSV drops, merge those into the history and archive them.
 
     Each fetch run is one load at its start time. A run with a badly typed value is rejected whole. Returns the
     resulting history. After a stop anywhere, running it again applies no drop twice and loses none.
     """
-    work_dir = work_folder(spark, work_dir)
-    history = open_history(spark, data_dir, work_dir)
-    ingest_pages(read_table(spark, data_dir, "listing_pages"), LandingFolder(spark, f"{work_dir}/landing"), history)
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    ingest_pages(warehouse.pages(), warehouse.landing(start_empty=True), history)
     return history.read()
 
 
@@ -62,11 +34,11 @@ def extract_to_drops(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Returns the text as read back from the drops, with ``drop_name``. A rerun replaces each drop.
     """
-    pages = read_table(spark, data_dir, "listing_pages")
-    landing = LandingFolder(spark, f"{work_folder(spark, work_dir)}/landing")
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    pages, landing = warehouse.pages(), warehouse.landing(start_empty=True)
     runs = [Load(drop_name(run_at), run_at) for run_at in scheduled_times(pages, "run_at")]
     land_runs(pages, landing, runs)
-    return read_drops(spark, {run.name: landing.path_of(run.name) for run in runs}).drop("splits")
+    return read_drops(spark, landing.path, {run.name for run in runs}).drop("splits")
 
 
 def load_drops_to_history(
@@ -76,8 +48,9 @@ def load_drops_to_history(
 
     Returns the resulting history.
     """
-    landing, history = open_landing_and_history(spark, data_dir, work_dir)
-    load_due_drops(landing, history, run_day)
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    load_due_drops(warehouse.landing(), history, run_day)
     return history.read()
 
 
@@ -86,32 +59,46 @@ def backfill_drops(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     Returns the resulting history. A stopped run resumes at the first unfinished drop.
     """
-    landing, history = open_landing_and_history(spark, data_dir, work_dir)
-    load_waiting_drops(landing, history)
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    load_waiting_drops(warehouse.landing(), history)
     return history.read()
 
 
 def drop_load_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Catch up like ``backfill_drops`` and return the load log: what each drop brought, did, or was refused for."""
-    landing, history = open_landing_and_history(spark, data_dir, work_dir)
-    load_waiting_drops(landing, history)
+    """Catch up on all waiting drops and return the load log: what each drop brought, did, or was refused for."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    load_waiting_drops(warehouse.landing(), history)
     return load_log(history).withColumnRenamed("name", "drop_name")
 
 
-def open_landing_and_history(
-    spark: SparkSession, data_dir: str, work_dir: str | None
-) -> tuple[LandingFolder, HistoryTable]:
-    """The landing folder and the history in ``work_dir``, each set up from the input tables if it is missing."""
-    work_dir = work_folder(spark, work_dir)
-    return unpack_snapshot(spark, data_dir, f"{work_dir}/landing"), open_history(spark, data_dir, work_dir)
+def land_runs(pages: DataFrame, landing: LandingFolder, runs: Sequence[Load]) -> None:
+    """Flatten the pages of some fetch runs and land them, each run in the drop that bears its name."""
+    if runs:
+        named = rows_of_loads(pages, runs, "run_at").withColumnRenamed("load", "drop_name")
+        landing.land(flatten_pages(named), sorted({run.name for run in runs}))
+
+
+def ingest_pages(pages: DataFrame, landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
+    """Extract, land and load every fetch run in ``pages`` that the history has not seen, oldest first."""
+    runs = name_runs(scheduled_times(pages, "run_at"), history)
+    land_runs(pages, landing, [run for run in history.pending(runs) if run.name not in landing])
+    return load_drops(landing, history, runs)
+
+
+def load_due_drops(landing: LandingFolder, history: HistoryTable, run_day: date) -> list[LoadReport]:
+    """Load the drops of ``run_day`` in name order, each as of the time it landed."""
+    due = [Load(landed.name, landed.created_at) for landed in landing.waiting() if landed.state(run_day) == "due"]
+    return load_drops(landing, history, due)
 
 
-def _drop_of_run(runs: Sequence[Load]) -> Column:
-    names = F.create_map(*(part for run in runs for part in (instant(run.loaded_at), F.lit(run.name))))
-    return F.try_element_at(names, F.col("run_at"))
+def load_waiting_drops(landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
+    """Load the unarchived drops of any day in name order, each as of the hour in its name."""
+    return load_drops(landing, history, [Load(drop.name, drop_hour(drop.name)) for drop in landing.waiting_drops()])
 
 
-def _name_runs(run_times: Sequence[datetime], history: HistoryTable) -> list[Load]:
+def name_runs(run_times: Sequence[datetime], history: HistoryTable) -> list[Load]:
     """Give each run a drop of its own. Further runs within one hour are numbered, as in 2024032209H_events.2.csv."""
     reports = history.reports()
     names = {report.loaded_at: name for name, report in reports.items()}

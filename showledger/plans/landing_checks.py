@@ -3,68 +3,91 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from showledger.functions.text_forms import TEXT_FORMS
 from showledger.plans.ingest import RUN_DAY
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.drops import parse_records
-from showledger.sources.snapshot import LandingCopy, records_per_object, unpack_snapshot
-from showledger.sources.tables import local_table, read_table
-from showledger.storage.scratch import work_folder
+from showledger.sources.drops import split_records, with_types
+from showledger.sources.snapshot import LandingCopy, with_record_counts
+from showledger.sources.tables import local_table
 from showledger.storage.store import Store
+from showledger.warehouse import Warehouse
 
 SWEEP_TIME = datetime(2024, 3, 30)
 
 
-def drop_discovery(spark: SparkSession, data_dir: str, work_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
+def drop_discovery(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
     """List the landing folder: is each object archived, due today, missed on an earlier day or ignored?"""
-    landing = unpack_snapshot(spark, data_dir, f"{work_folder(spark, work_dir)}/landing")
-    listing = [(landed.name, landed.state(run_day)) for landed in landing.objects()]
-    return _with_record_counts(local_table(spark, listing, "object_name string, state string"), data_dir)
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    listing = [(landed.name, landed.state(run_day)) for landed in warehouse.landing().objects()]
+    objects = local_table(spark, listing, "object_name string, state string")
+    return with_record_counts(objects, warehouse.table("drop_records"))
 
 
-def landing_retention(spark: SparkSession, data_dir: str, now: datetime = SWEEP_TIME) -> DataFrame:
-    """Remove the objects that are ten days old from a copy of the landing folder, and count what went and stayed."""
+def landing_retention(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = SWEEP_TIME
+) -> DataFrame:
+    """Remove the objects that are ten days old from a copy of the landing folder, and count what went and stayed.
+
+    The copy is the job's own, in scratch space. A landing folder that outlives the job is never swept by it.
+    """
     copy = LandingCopy(spark, data_dir)
     copy.sweep(now)
     left = {landed.name for landed in copy.folder.objects()}
-    listing = [(landed.name, landed.created_at, landed.is_expired(now), landed.name in left) for landed in copy.unpacked]
+    listing = [(item.name, item.created_at, item.is_expired(now), item.name in left) for item in copy.unpacked]
     objects = local_table(spark, listing, "object_name string, created_at timestamp_ntz, expired boolean, kept boolean")
-    return _with_record_counts(objects, data_dir).selectExpr(
-        "object_name", "created_at", "expired", "if(kept, 0, n_records) AS n_removed", "if(kept, n_records, 0) AS n_kept"
+    return with_record_counts(objects, Warehouse(spark, data_dir, work_dir).table("drop_records")).selectExpr(
+        "object_name",
+        "created_at",
+        "expired",
+        "if(kept, 0, n_records) AS n_removed",
+        "if(kept, n_records, 0) AS n_kept",
     )
 
 
 def typed_stage_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load all CSV records into the table ``stage``; bad ones go unchanged to ``quarantine``, with the reason.
+    """Load all CSV records into a typed stage table, setting single bad records aside. Returns the stage."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    store = warehouse.store("stage")
+    stage_records(warehouse.table("drop_records"), store)
+    return store.read("stage")
+
+
+def bad_record_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Explain why drops fail: one row per record with a wrong number of fields, and one per badly typed value."""
+    return record_problems(Warehouse(spark, data_dir, work_dir).table("drop_records"))
+
 
-    Both tables are written in one pass and replaced together. Returns the stage.
+def stage_records(records: DataFrame, store: Store) -> None:
+    """Replace, in one pass and one commit, the table ``stage`` by the good records and ``quarantine`` by the bad.
+
+    A bad record is kept unchanged, with the reason.
     """
-    store = Store(spark, f"{work_folder(spark, work_dir)}/stage")
-    records = parse_records(read_table(spark, data_dir, "drop_records")).selectExpr(
-        "record_id",
-        "object_name",
+    origin = ("record_id", "object_name")
+    rows = with_types(split_records(records)).selectExpr(
+        *origin,
         *LISTING_COLUMNS,
         "problem AS reason",
         "if(problem IS NULL, NULL, record_text) AS record_text",
         "if(problem IS NULL, 'stage', 'quarantine') AS target",
     )
-    written = store.write_split(records, by="target")
+    written = store.write_split(rows, by="target")
     tables = {
-        "stage": written["stage"].select(["record_id", "object_name", *LISTING_COLUMNS]),
-        "quarantine": written["quarantine"].select(["record_id", "object_name", "record_text", "reason"]),
+        "stage": written["stage"].select([*origin, *LISTING_COLUMNS]),
+        "quarantine": written["quarantine"].select([*origin, "record_text", "reason"]),
     }
     store.commit("load stage", replace=tables)
-    return store.read("stage")
 
 
-def bad_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why drops fail: one row per record with a wrong number of fields, and one per badly typed value."""
-    wrong_count = "array(named_struct('column', 'field_count', 'value', CAST(NULL AS STRING)))"
-    problems = F.inline(F.expr(f"if(splits, bad_values, {wrong_count})")).alias("problem", "bad_value")
-    return parse_records(read_table(spark, data_dir, "drop_records")).select("record_id", "object_name", problems)
-
-
-def _with_record_counts(objects: DataFrame, data_dir: str) -> DataFrame:
-    counts = records_per_object(objects.sparkSession, data_dir)
-    return objects.join(counts, "object_name", "left").fillna(0, ["n_records"])
+def record_problems(records: DataFrame) -> DataFrame:
+    """``problem`` is "field_count", or the name of a column whose ``bad_value`` is outside its text form."""
+    bad_values = ", ".join(f"if(splits AND bad_{name} IS NOT NULL, '{name}', NULL), bad_{name}" for name in TEXT_FORMS)
+    problems = f"stack({len(TEXT_FORMS) + 1}, {bad_values}, if(splits, NULL, 'field_count'), NULL)"
+    return (
+        with_types(split_records(records))
+        .drop("problem")
+        .selectExpr("record_id", "object_name", f"{problems} AS (problem, bad_value)")
+        .where("problem IS NOT NULL")
+    )

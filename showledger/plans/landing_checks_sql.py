@@ -21,7 +21,8 @@ FROM (SELECT *, {_N_RECORDS} AS n_records FROM landing_objects o)"""
 TYPED_STAGE_LOAD = f"WITH {RECORD_TEXT}, {TYPED_ROWS} SELECT * EXCLUDE (is_bad) FROM typed_rows WHERE NOT is_bad"
 
 _BAD_VALUES = "\nUNION ALL ".join(
-    f"SELECT record_id, object_name, '{name}', {name} FROM listing_text t WHERE splits AND {name} != '' AND {value} IS NULL"
+    f"SELECT record_id, object_name, '{name}', {name} FROM listing_text t "
+    f"WHERE splits AND {name} != '' AND {value} IS NULL"
     for name, value in TYPED_VALUES.items()
 )
 

@@ -3,119 +3,151 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.comparisons import TRACKED_VALUES, contradicts, stack_cells
+from showledger.functions.comparisons import DETAILS, contradicts
+from showledger.functions.dates import instants
 from showledger.functions.zones import wall_clock
+from showledger.operators.grouping import aggregate_by, rows_of_keys_having
 from showledger.operators.joins import lookup
-from showledger.operators.ranking import greatest_per_key
 from showledger.operators.witnesses import MAX_WITNESSES, witnesses
 from showledger.schemas import COORDINATES, LISTING_COLUMNS, TEXT_COLUMNS, TRACKED_COLUMNS
-from showledger.sources.tables import read_current, read_table
+from showledger.sources.tables import scheduled_times
 from showledger.storage.scratch import materialize
+from showledger.warehouse import Warehouse
 
 _BITS = {name: 1 << place for place, name in enumerate(TRACKED_COLUMNS)}
 
 
-def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ids that a load repeats, and whether they would make it fail against the history as it stands."""
-    staged = _staged(spark, data_dir).where("id IS NOT NULL")
-    per_load = ["load_ts", "id"]
-    repeated = lookup(staged, staged.groupBy(*per_load).count().where("count > 1"), per_load, "semi")
-    variants = materialize(repeated.groupBy("load_ts", *LISTING_COLUMNS).agg(F.count("*").alias("copies")))
-    summary = variants.groupBy(*per_load).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_variants"))
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return repeated_ids(warehouse.staged(), warehouse.current())
+
+
+def null_changes_missed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The updates that the merge loses because a value only appeared (filled) or disappeared (cleared)."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return unnoticed_changes(warehouse.staged(), warehouse.current())
+
+
+def load_to_load_diff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Which events were added, removed or changed between each load and the one before it."""
+    return compare_loads(Warehouse(spark, data_dir, work_dir).staged())
+
+
+def load_column_profile(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Nulls, blanks, distinct values and the longest value per load and column, to see when a field dries up."""
+    return profile_columns(Warehouse(spark, data_dir, work_dir).staged())
+
+
+def load_volume_anomalies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Spot incomplete fetches: each city's rows in every load, zero included, against the city's median."""
+    return judge_city_volumes(Warehouse(spark, data_dir, work_dir).staged())
+
+
+def local_time_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Current events in an unknown zone, or whose local date or time disagrees with their start instant."""
+    return local_time_problems(Warehouse(spark, data_dir, work_dir).current())
+
+
+def repeated_ids(staged: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per load and id with several rows. It ``would_fail`` if two of them contradict one current row."""
+    keys = ["id", "load_ts"]
+    repeated = rows_of_keys_having(staged.where("id IS NOT NULL"), keys, "count(*) > 1")
+    variants = materialize(repeated.groupBy(*keys, F.expr(f"{DETAILS} AS details")).agg(F.count("*").alias("copies")))
+    summary = variants.groupBy(*keys).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_variants"))
 
     is_crowded = not summary.where(F.col("n_variants") > MAX_WITNESSES).isEmpty()
-    rivals = (witnesses(variants, per_load) if is_crowded else variants).selectExpr(*per_load, "copies", f"{TRACKED_VALUES} AS rival")
-    current = lookup(read_current(spark, data_dir), variants.select("id").distinct(), ["id"], "semi")
+    rivals = witnesses(variants, keys) if is_crowded else variants
+    at_stake = lookup(current, variants.select("id").distinct(), ["id"], "semi").selectExpr("id", f"{DETAILS} AS own")
     failing = (
-        lookup(current.selectExpr("id", f"{TRACKED_VALUES} AS own").distinct(), rivals, ["id"], "inner", contradicts("own", "rival"))
-        .groupBy(*per_load, "own")
+        lookup(at_stake.distinct(), rivals, ["id"], "inner", contradicts("own", "details"))
+        .groupBy(*keys, "own")
         .agg(F.sum("copies").alias("n_against"))
-        .groupBy(*per_load)
+        .groupBy(*keys)
         .agg(F.expr("max(n_against) > 1 AS would_fail"))
     )
-    return summary.join(failing, per_load, "left").fillna(False, ["would_fail"])
+    return summary.join(failing, ["load_ts", "id"], "left").fillna(False, ["would_fail"])
 
 
-def null_changes_missed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates that the merge loses because a value only appeared (filled) or disappeared (cleared).
+def unnoticed_changes(staged: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per id, column and direction in which a staged row differs from a current one that it leaves open.
 
-    Two rows count as unchanged if they are equal in the columns that both have filled. To find those without
-    pairing all rows of an id, each row is cut down to the columns it shares with every pattern of nulls that the id
-    has on the other side, and rows that are then equal fall into the same group.
+    The merge takes two rows as unchanged if they are equal in the columns that both have filled. To find those
+    without pairing all rows of an id, each row is cut down to the columns it shares with every pattern of nulls that
+    the id has on the other side, and rows that are then equal fall into the same group.
     """
     filled = " + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
-    current = read_current(spark, data_dir).selectExpr(*LISTING_COLUMNS, "CAST(NULL AS TIMESTAMP_NTZ) AS load_ts")
-    rows = (
-        current.unionByName(_staged(spark, data_dir).drop("row_id"))
-        .where("id IS NOT NULL")
-        .selectExpr("*", "load_ts IS NOT NULL AS is_staged", f"{filled} AS filled")
-    )
+    staged = staged.where("id IS NOT NULL").select("load_ts", *LISTING_COLUMNS)
+    known = lookup(current.select(*LISTING_COLUMNS), staged.select("id").distinct(), ["id"], "semi")
+    rows = staged.unionByName(known, allowMissingColumns=True)
+    rows = rows.selectExpr("*", "load_ts IS NOT NULL AS is_staged", f"{filled} AS filled")
+    rows = materialize(rows_of_keys_having(rows, ["id"], "min(filled) != max(filled)"))
+
     patterns = rows.selectExpr("id", "is_staged AS other_is_staged", "filled AS other_filled").distinct()
-    shared = [f"if((other_filled & {bit}) = 0, NULL, {name}) AS {name}" for name, bit in _BITS.items()]
-    unchanged = (
+    shared = (
         lookup(rows, patterns, ["id"], "inner", F.expr("is_staged != other_is_staged AND filled != other_filled"))
         .selectExpr(
             "id",
             "load_ts",
             "if(is_staged, other_filled, filled) AS before",
             "if(is_staged, filled, other_filled) AS after",
-            *shared,
+            *(f"if((other_filled & {bit}) = 0, NULL, {name}) AS {name}" for name, bit in _BITS.items()),
         )
         .where(" AND ".join(f"NOT isnan({name})" for name in COORDINATES))
-        .groupBy("before", "after", *LISTING_COLUMNS)
-        .agg(F.collect_set("load_ts").alias("loads"), F.expr("bool_or(load_ts IS NULL) AS in_history"))
-        .where("in_history")
     )
+    unchanged = aggregate_by(
+        shared,
+        ["before", "after", *LISTING_COLUMNS],
+        F.collect_set("load_ts").alias("loads"),
+        F.expr("bool_or(load_ts IS NULL) AS in_history"),
+    ).where("in_history")
     columns = ", ".join(f"'{name}', {bit}" for name, bit in _BITS.items())
+    direction = "if((after & bit) = 0, 'cleared', 'filled') AS direction"
     return (
         unchanged.selectExpr("id", "before", "after", "loads", f"stack({len(_BITS)}, {columns}) AS (column_name, bit)")
         .where("((before ^ after) & bit) != 0")
-        .selectExpr("id", "column_name", "if((after & bit) = 0, 'cleared', 'filled') AS direction", "explode(loads) AS load_ts")
+        .selectExpr("id", "column_name", direction, "explode(loads) AS load_ts")
         .groupBy("id", "column_name", "direction")
         .agg(F.min("load_ts").alias("first_load_ts"), F.count_distinct("load_ts").alias("n_loads"))
     )
 
 
-def load_to_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which events were added, removed or changed between each load and the one before it."""
-    staged = _staged(spark, data_dir)
+def compare_loads(staged: DataFrame) -> DataFrame:
+    """Each sighting of an id looks at the load before it and the one after it, so that no loads are joined."""
     per_id = Window.partitionBy("id").orderBy("load_ts")
-    sightings = (
-        greatest_per_key(staged.where("id IS NOT NULL"), ["id", "load_ts"], ["row_id"])
-        .selectExpr("id", "load_ts", f"{TRACKED_VALUES} AS new")
-        .withColumns(
-            {
-                "old": F.lag("new").over(per_id),
-                "seen_before": F.lag("load_ts").over(per_id),
-                "seen_next": F.lead("load_ts").over(per_id),
-            }
-        )
-        .withColumn("loads", _load_times(staged))
-        .withColumn("place", F.expr("CAST(array_position(loads, load_ts) AS INT) - 1"))
-        .withColumns({"load_before": F.expr("get(loads, place - 1)"), "load_next": F.expr("get(loads, place + 1)")})
-    )
+    loads = _load_times(staged)
+    place = F.array_position(loads, F.col("load_ts")).cast("int") - 1
+    neighbours = {
+        "old": F.lag("new").over(per_id),
+        "is_added": ~F.lag("load_ts").over(per_id).eqNullSafe(F.get(loads, place - 1)),
+        "is_removed": ~F.lead("load_ts").over(per_id).eqNullSafe(F.get(loads, place + 1)),
+        "next_load_ts": F.get(loads, place + 1),
+    }
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in TRACKED_COLUMNS)
-    on_arrival = "CASE WHEN NOT (seen_before <=> load_before) THEN 'added' WHEN old != new THEN 'changed' END"
     findings = f"""stack(2,
         load_ts, on_arrival, if(on_arrival = 'changed', concat_ws(',', {differing}), NULL),
-        load_next, if(seen_next <=> load_next, NULL, 'removed'), NULL) AS (found_at, change_type, changed_columns)"""
+        next_load_ts, if(is_removed, 'removed', NULL), NULL) AS (found_at, change_type, changed_columns)"""
     return (
-        sightings.withColumn("on_arrival", F.expr(on_arrival))
+        staged.where("id IS NOT NULL")
+        .groupBy("id", "load_ts")
+        .agg(F.expr(f"max_by({DETAILS}, row_id) AS new"))
+        .withColumns(neighbours)
+        .withColumn("on_arrival", F.expr("CASE WHEN is_added THEN 'added' WHEN old != new THEN 'changed' END"))
         .selectExpr("id", findings)
         .where("change_type IS NOT NULL")
         .selectExpr("found_at AS load_ts", "id", "change_type", "changed_columns")
     )
 
 
-def load_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values and the longest value per load and column, to see when a field dries up."""
-    text = F.when(F.col("column_name").isin(*TEXT_COLUMNS), F.col("value"))
+def profile_columns(staged: DataFrame) -> DataFrame:
+    """One row per load and listing column. The columns are stacked as text, so one shuffle counts them all."""
+    # Adding zero turns -0.0 into 0.0, which is the same value but other text.
+    values = {name: f"{name} + 0.0D" if name in COORDINATES else name for name in LISTING_COLUMNS}
+    cells = ", ".join(f"'{name}', CAST({value} AS STRING)" for name, value in values.items())
+    stacked = staged.selectExpr("load_ts", f"stack({len(values)}, {cells}) AS (column_name, value)")
     return (
-        _staged(spark, data_dir)
-        .select("load_ts", stack_cells(LISTING_COLUMNS))
-        .groupBy("load_ts", "column_name", "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("text", text)
+        aggregate_by(stacked, stacked.columns, F.count("*").alias("n"))
+        .withColumn("text", F.when(F.col("column_name").isin(*TEXT_COLUMNS), F.col("value")))
         .groupBy("load_ts", "column_name")
         .agg(
             F.expr("sum(n) AS n_rows"),
@@ -127,11 +159,12 @@ def load_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot incomplete fetches: each city's rows in every load, zero included, against the city's median."""
-    staged = _staged(spark, data_dir)
-    verdict = "CASE WHEN n_rows < median_rows / 2 THEN 'low' WHEN n_rows > median_rows * 2 THEN 'high' ELSE 'normal' END"
-    median = "(ranked[(size(ranked) - 1) DIV 2] + ranked[size(ranked) DIV 2]) / 2"
+def judge_city_volumes(staged: DataFrame) -> DataFrame:
+    """One row per load and city: low below half of the city's median, high above twice that, else normal."""
+    series = "transform(loads, t -> struct(t AS load_ts, coalesce(try_element_at(seen, t), 0) AS n_rows)) AS series"
+    median = "(ranked[(size(ranked) - 1) DIV 2] + ranked[size(ranked) DIV 2]) / 2 AS median_rows"
+    verdict = """CASE WHEN n_rows < median_rows / 2 THEN 'low' WHEN n_rows > median_rows * 2 THEN 'high'
+        ELSE 'normal' END"""
     # A city's map and arrays have one entry per load.
     return (
         staged.where("city IS NOT NULL")
@@ -140,23 +173,22 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("city")
         .agg(F.expr("map_from_entries(collect_list(struct(load_ts, n))) AS seen"))
         .withColumn("loads", _load_times(staged))
-        .selectExpr("city", "transform(loads, t -> struct(t AS load_ts, coalesce(try_element_at(seen, t), 0) AS n_rows)) AS series")
+        .selectExpr("city", series)
         .withColumn("ranked", F.sort_array("series.n_rows"))
-        .selectExpr("city", f"{median} AS median_rows", "series")
+        .selectExpr("city", median, "series")
         .selectExpr("city", "median_rows", "inline(series)")
         .selectExpr("load_ts", "city", "n_rows", "median_rows", f"{verdict} AS verdict")
     )
 
 
-def local_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current events in an unknown zone, or whose local date or time disagrees with their start instant."""
+def local_time_problems(listings: DataFrame) -> DataFrame:
+    """The distinct statements of time that have a ``problem``, with the date and time that the instant implies."""
     stated = ["date", "time", "timezone", "datetime"]
     problem = """CASE WHEN expected_date IS NULL THEN 'unknown_zone'
         WHEN expected_date != date THEN 'wrong_date' WHEN expected_time != time THEN 'wrong_time' END"""
     return (
-        read_current(spark, data_dir)
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in stated))
-        .withColumn("local", wall_clock(spark, "datetime", "timezone"))
+        listings.where(" AND ".join(f"{name} IS NOT NULL" for name in stated))
+        .withColumn("local", wall_clock(listings.sparkSession, "datetime", "timezone"))
         .withColumn("expected_date", F.expr("CAST(local AS DATE)"))
         .withColumn("expected_time", F.expr("left(substring_index(CAST(local AS STRING), ' ', -1), 8)"))
         .selectExpr("id", *stated, f"{problem} AS problem", "expected_date", "expected_time")
@@ -167,8 +199,4 @@ def local_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_times(staged: DataFrame) -> Column:
     """All load times as one ascending array."""
-    return staged.select(F.sort_array(F.collect_set("load_ts"))).scalar()
-
-
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staged_events")
+    return instants(scheduled_times(staged, "load_ts"))

@@ -1,90 +1,95 @@
 """Taking a series of loads into the stored history: stage, check, merge, commit. All loading jobs share this."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.functions.dates import instant
-from showledger.operators.merge import Outcome, Series, close_or_insert
-from showledger.sources.drops import checked_records, read_drops
+from showledger.concurrency import side_by_side
+from showledger.functions.dates import instant, instants
+from showledger.operators.merge import MAX_TURNS, Outcome, Series, close_or_insert
+from showledger.schemas import LISTING_COLUMNS
+from showledger.sources.drops import drops_with_unclosed_quote, read_drops, with_types
 from showledger.sources.landing import LandingFolder
-from showledger.sources.tables import local_table, scheduled_times, table_path
+from showledger.sources.tables import local_table
 from showledger.storage.history import HistoryTable, Load, LoadReport
 from showledger.storage.parquet import ParquetTable
 
 log = logging.getLogger(__name__)
 
 Rule = Callable[[DataFrame, Series], Outcome]
-AfterEach = Callable[[LoadReport], None] | None
+# The typed rows of each load, by its name. A load without rows maps to an empty table.
+Stages = defaultdict[str, ParquetTable]
 
-# A rule carries a count per load on every row, so a long backlog is taken in series of this many loads.
-LOADS_PER_PASS = 32
 
+def timed_loads(rows: DataFrame, time: str) -> list[LoadReport]:
+    """One load per value of column ``time``, with its number of rows, oldest first. Each is named after its time."""
+    sizes = sorted(rows.groupBy(time).count().collect())
+    return [LoadReport(str(moment), moment, n_rows) for moment, n_rows in sizes]
 
-class _Profile(NamedTuple):
-    n_rows: int = 0
-    most_rows_per_id: int = 0
-    n_bad: int = 0
-    problem: str | None = None
 
-    @property
-    def reason(self) -> str | None:
-        return f"{self.n_bad} bad record(s), for example: {self.problem}" if self.n_bad else None
+def rows_of_loads(rows: DataFrame, loads: Sequence[Load], time: str) -> DataFrame:
+    """The rows whose column ``time`` is the time of one of ``loads``, with that load's name as ``load``."""
+    times = [load.loaded_at for load in loads]
+    name = F.get(_names(loads), F.array_position(instants(times), F.col(time)).cast("int") - 1)
+    return rows.where(F.col(time).isin(*map(instant, times))).withColumn("load", name)
 
 
-def open_history(spark: SparkSession, data_dir: str, work_dir: str) -> HistoryTable:
-    """The history stored in ``work_dir``. If there is none yet, it starts from the input table ``event_history``."""
-    return HistoryTable(spark, f"{work_dir}/history", start_from=table_path(data_dir, "event_history"))
+def merge_staged(history: HistoryTable, staged: DataFrame, rule: Rule = close_or_insert) -> list[LoadReport]:
+    """Apply each ``load_ts`` of a stored table of typed rows as one load, oldest first, unless it was before."""
+    loads = history.pending(timed_loads(staged, "load_ts"))
+    return _merge(history, loads, rows_of_loads(staged, loads, "load_ts"), rule)
 
 
-def timed_loads(rows: DataFrame, time: str) -> list[Load]:
-    """One load per value of column ``time``, oldest first, named as Spark casts that value to text."""
-    times = scheduled_times(rows, time)
-    return [Load(moment.isoformat(" ", "microseconds").rstrip("0").rstrip("."), moment) for moment in times]
+def write_stages(history: HistoryTable, rows: DataFrame) -> Stages:
+    """Parse loads once, into a stage each. ``rows`` has the typed listing columns, ``load`` and ``problem``."""
+    return history.store.write_split(rows.selectExpr(*LISTING_COLUMNS, "load", "problem", "load AS stage"), by="stage")
 
 
-def merge_staged(
-    history: HistoryTable, staged: DataFrame, rule: Rule = close_or_insert, after_each: AfterEach = None
+def merge_stages(
+    history: HistoryTable,
+    loads: Sequence[Load],
+    stages: Stages,
+    unreadable: Collection[str] = (),
+    after_each: Callable[[LoadReport], None] | None = None,
 ) -> list[LoadReport]:
-    """Apply each ``load_ts`` of a stored table of typed rows as one load, oldest first, unless it was before."""
-    loads = history.pending(timed_loads(staged, "load_ts"))
-    if not loads:
-        return []
-    recent = staged.where(F.col("load_ts") >= instant(loads[0].loaded_at))
-    rows = recent.selectExpr("*", "CAST(load_ts AS STRING) AS load", "CAST(NULL AS STRING) AS problem")
-    return _merge(history, loads, rows, rule, after_each)
+    """Apply freshly staged loads in order.
 
+    A load is rejected whole if one of its rows has a problem or if it is named as ``unreadable``; later loads go on.
+    """
+    rows = reduce(ParquetTable.plus, (stages[load.name] for load in loads)).read(history.spark)
+    tallies = defaultdict(Counter)
+    for name, problem, n_rows in rows.groupBy("load", "problem").count().collect():
+        tallies[name][problem] = n_rows
+    checked = []
+    for load in loads:
+        tally = tallies[load.name]
+        reasons = [f"{tally[problem]} record(s) with {problem}" for problem in sorted(filter(None, tally))]
+        if load.name in unreadable:
+            reasons.append("a quote is never closed")
+        checked.append(LoadReport(load.name, load.loaded_at, tally.total(), reason="; ".join(reasons) or None))
+    return _merge(history, checked, rows, close_or_insert, stages, after_each)
 
-def stage_and_merge(
-    history: HistoryTable, loads: Sequence[Load], rows: DataFrame, after_each: AfterEach = None
-) -> list[LoadReport]:
-    """Parse the pending ones of ``loads`` once, into a stage each, and apply them in order.
 
-    ``rows`` has the typed listing columns, the name of their ``load``, and ``problem``. One row with a problem gets
-    its whole load rejected; later loads go on.
-    """
-    loads = history.pending(loads)
-    if not loads:
-        return []
-    wanted = rows.where(F.col("load").isin([load.name for load in loads]))
-    stages = history.store.write_split(wanted.withColumn("stage", F.col("load")), by="stage")
-    staged = reduce(ParquetTable.plus, (stages[load.name] for load in loads)).read(history.spark)
-    return _merge(history, loads, staged, close_or_insert, after_each, stages)
+def stage_drops(history: HistoryTable, records: DataFrame) -> Stages:
+    """Type and stage the records of drops."""
+    return write_stages(history, with_types(records).withColumnRenamed("drop_name", "load"))
 
 
 def load_drops(
-    landing: LandingFolder, history: HistoryTable, loads: Sequence[Load], records: DataFrame | None = None
+    landing: LandingFolder, history: HistoryTable, loads: Sequence[Load], stages: Stages | None = None
 ) -> list[LoadReport]:
     """Merge the drops that ``loads`` name, archive those applied and set aside those rejected.
 
     A drop is moved only after its commit. If an earlier run stopped between the two, the drop is moved now and not
-    loaded again. ``records`` are the drops' records if a stream has already read them.
+    loaded again. ``stages`` is given if a stream has already read the drops.
     """
+    spark = history.spark
 
     def file_away(report: LoadReport) -> None:
         if report.reason:
@@ -96,53 +101,49 @@ def load_drops(
     for load in loads:
         if load.name in settled and load.name in landing:
             file_away(settled[load.name])
-    paths = {load.name: landing.path_of(load.name) for load in history.pending(loads)}
-    log.info("found %d drop(s) to load in %s", len(paths), landing.path)
-    if not paths:
+    loads = history.pending(loads)
+    names = [load.name for load in loads]
+    log.info("found %d drop(s) to load in %s", len(names), landing.path)
+    if not names:
         return []
-    typed = checked_records(read_drops(history.spark, paths) if records is None else records, paths)
-    return stage_and_merge(history, loads, typed.withColumnRenamed("drop_name", "load"), file_away)
+    staged, unreadable = side_by_side(
+        spark,
+        lambda: stage_drops(history, read_drops(spark, landing.path, names)) if stages is None else stages,
+        lambda: drops_with_unclosed_quote(spark, landing.path, names),
+    )
+    return merge_stages(history, loads, staged, unreadable, after_each=file_away)
 
 
 def load_log(history: HistoryTable) -> DataFrame:
-    """The history's record of loads as a table: one row per applied or rejected load."""
-    rows = [
-        (report.name, report.loaded_at, report.status, report.reason, report.n_rows, report.n_inserted, report.n_closed)
-        for report in history.reports().values()
-    ]
-    outcome = "name string, load_ts timestamp_ntz, status string, reason string"
-    return local_table(history.spark, rows, f"{outcome}, n_rows bigint, n_inserted bigint, n_closed bigint")
+    """The history's record of loads as a table. ``n_current`` is the number of current rows after the load."""
+    rows, n_current = [], history.count_current()
+    for report in reversed(history.reports().values()):
+        outcome = (report.name, report.loaded_at, report.status, report.reason)
+        rows.append((*outcome, report.n_rows, report.n_inserted, report.n_closed, n_current))
+        n_current -= report.n_inserted - report.n_closed
+    columns = """name string, load_ts timestamp_ntz, status string, reason string,
+        n_rows bigint, n_inserted bigint, n_closed bigint, n_current bigint"""
+    return local_table(history.spark, reversed(rows), columns)
 
 
 def _merge(
     history: HistoryTable,
-    loads: Sequence[Load],
+    loads: Sequence[LoadReport],
     rows: DataFrame,
     rule: Rule,
-    after_each: AfterEach,
     stages: Mapping[str, ParquetTable] | None = None,
+    after_each: Callable[[LoadReport], None] | None = None,
 ) -> list[LoadReport]:
-    found, reports = _profiles(rows), []
-    for series in batched(loads, LOADS_PER_PASS):
-        turns = [(turn, load, found.get(load.name, _Profile())) for turn, load in enumerate(series, 1)]
-        sound = [None if profile.n_bad else load.name for _, load, profile in turns]
-        numbered = rows.withColumn("turn", F.array_position(F.lit(sound).cast("array<string>"), F.col("load")).cast("int"))
-        most_rows_per_id = max(profile.most_rows_per_id for _, _, profile in turns)
-        outcome = rule(history.current_versions(), Series(numbered.where("turn > 0"), len(series), most_rows_per_id))
-        judged = [
-            LoadReport(load.name, load.loaded_at, profile.n_rows, reason=profile.reason or outcome.rejected.get(turn))
-            for turn, load, profile in turns
-        ]
-        reports += history.apply(judged, outcome.lifetimes, stages, after_each)
+    """Apply those of ``loads`` that have no reason against them yet. A long backlog is taken in several series."""
+    reports = []
+    for series in batched(loads, MAX_TURNS):
+        sound = rows.where(F.col("load").isin([load.name for load in series if not load.reason]))
+        numbered = sound.withColumn("turn", F.array_position(_names(series), F.col("load")).cast("int"))
+        changes, rejected = rule(history.current_versions(), Series(numbered, len(series)))
+        judged = [replace(load, reason=load.reason or rejected.get(turn)) for turn, load in enumerate(series, 1)]
+        reports += history.apply(judged, changes, stages, after_each)
     return reports
 
 
-def _profiles(rows: DataFrame) -> Mapping[str, _Profile]:
-    """What has to be known of each load before it is merged."""
-    per_load = (
-        rows.groupBy("load", "id", "problem")
-        .agg(F.count("*").alias("n"))
-        .groupBy("load")
-        .agg(F.sum("n"), F.expr("max(if(id IS NULL, 0, n))"), F.expr("sum(if(problem IS NULL, 0, n))"), F.min("problem"))
-    )
-    return {load: _Profile(*figures) for load, *figures in per_load.collect()}
+def _names(loads: Sequence[Load]) -> Column:
+    return F.lit([load.name for load in loads]).cast("array<string>")

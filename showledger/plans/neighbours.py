@@ -6,54 +6,70 @@ from pyspark.sql import functions as F
 from showledger.functions.dates import MICROS_PER_HOUR
 from showledger.functions.geo import is_usable, position, usable_locations
 from showledger.operators.density import dense_areas
+from showledger.operators.grouping import distinct_sets, rows_of_keys_having
 from showledger.operators.joins import lookup
 from showledger.operators.proximity import rows_around, weight_within
 from showledger.operators.regions import compact_regions
-from showledger.sources.tables import read_current
 from showledger.storage.scratch import materialize
+from showledger.warehouse import Warehouse
 
 
-def venue_schedule_clashes(spark: SparkSession, data_dir: str, hours: int = 2) -> DataFrame:
+def venue_schedule_clashes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, hours: int = 2
+) -> DataFrame:
     """The bookings that start less than two hours from another event at the same venue, and how many those are."""
+    return clashing_bookings(Warehouse(spark, data_dir, work_dir).current(), hours)
+
+
+def nearby_same_day_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, radius_km: float = 2.0
+) -> DataFrame:
+    """Each event's competition: other events on its day within two kilometres, and those on the very same spot."""
+    return count_competitors(Warehouse(spark, data_dir, work_dir).current(), radius_km)
+
+
+def venue_districts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, radius_km: float = 0.5, min_neighbours: int = 3
+) -> DataFrame:
+    """Entertainment districts: areas where venue locations lie densely, each named by its smallest core point."""
+    locations = usable_locations(Warehouse(spark, data_dir, work_dir).current())
+    return dense_areas(locations, radius_km, min_neighbours + 1).selectExpr(
+        *locations.columns, "point_role", "area.latitude AS district_latitude", "area.longitude AS district_longitude"
+    )
+
+
+def venue_regions(spark: SparkSession, data_dir: str, work_dir: str | None = None, n_regions: int = 12) -> DataFrame:
+    """Divide all venue locations into compact regions for regional reports."""
+    return compact_regions(usable_locations(Warehouse(spark, data_dir, work_dir).current()), n_regions)
+
+
+def clashing_bookings(current: DataFrame, hours: int) -> DataFrame:
+    """``n_clashes`` is the number of bookings around one at its venue, less those of its own event. No pairs form."""
     booking = ["id", "venue", "city", "datetime"]
-    bookings = read_current(spark, data_dir).select(*booking).dropna().where("venue != ''").distinct()
-    reach = hours * MICROS_PER_HOUR
-    at_venue = rows_around(bookings, ["venue", "city"], "datetime", reach, "n_around")
-    same_event = rows_around(bookings, ["id", "venue", "city"], "datetime", reach, "n_own")
-    counted = lookup(same_event, at_venue, ["venue", "city", "datetime"])
-    return counted.selectExpr(*booking, "n_around - n_own AS n_clashes").where("n_clashes > 0")
+    booked = current.where("id IS NOT NULL AND venue != '' AND city IS NOT NULL AND datetime IS NOT NULL")
+    bookings, reach = distinct_sets(booked, booking), hours * MICROS_PER_HOUR
+    at_venue = rows_around(bookings, ["venue", "city"], "datetime", reach, "n_around").where("n_around > 1")
+    booked_twice = distinct_sets(rows_of_keys_having(booked, ["id"], "min(datetime) < max(datetime)"), booking)
+    own = rows_around(booked_twice, ["id", "venue", "city"], "datetime", reach, "n_own")
+    counted = lookup(lookup(bookings, at_venue, ["datetime", "venue", "city"], "inner"), own, booking)
+    return counted.selectExpr(*booking, "n_around - coalesce(n_own, 1) AS n_clashes").where("n_clashes > 0")
 
 
-def nearby_same_day_events(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
-    """Each event's competition: other events on its day within two kilometres, and those on the very same spot.
+def count_competitors(current: DataFrame, radius_km: float) -> DataFrame:
+    """For each distinct id, date and usable position: ``n_nearby`` and ``n_same_spot``.
 
     Events are counted per day and spot before any distance is measured. An event listed at several spots must not
     count as its own competitor, so the same search also runs within each such event and is subtracted.
     """
-    spot = ["date", "latitude", "longitude"]
-    current = read_current(spark, data_dir).where(is_usable()).where("id IS NOT NULL AND date IS NOT NULL")
-    entries = current.select("id", *spot).distinct()
-    scattered = entries.groupBy("id", "date").count().where("count > 1").drop("count")
+    spot = ["latitude", "longitude", "date"]
+    entries = distinct_sets(current.where(is_usable()).where("id IS NOT NULL AND date IS NOT NULL"), ["id", *spot])
     all_events = entries.groupBy(*spot).agg(F.count("*").alias("weight"))
-    own = lookup(entries, scattered, ["id", "date"], "semi").withColumn("weight", F.lit(1))
+    own = rows_of_keys_having(entries, ["id", "date"], "count(*) > 1").withColumn("weight", F.lit(1))
     spots = materialize(own.unionByName(all_events, allowMissingColumns=True).withColumn("at", position()))
 
     near = weight_within(spots.withColumnRenamed("weight", "n_here"), spots, radius_km, by=["id", "date"])
     all_near = near.where("id IS NULL").selectExpr(*spot, "n_here", "weight AS n_near")
     own_near = near.where("id IS NOT NULL").selectExpr("id", *spot, "weight AS n_own")
     return lookup(lookup(entries, all_near, spot), own_near, ["id", *spot]).selectExpr(
-        "id", *spot, "n_near - coalesce(n_own, 1) AS n_nearby", "n_here - 1 AS n_same_spot"
+        "id", "date", "latitude", "longitude", "n_near - coalesce(n_own, 1) AS n_nearby", "n_here - 1 AS n_same_spot"
     )
-
-
-def venue_districts(spark: SparkSession, data_dir: str, radius_km: float = 0.5, min_neighbours: int = 3) -> DataFrame:
-    """Entertainment districts: areas where venue locations lie densely, each named by its smallest core point."""
-    areas = dense_areas(usable_locations(read_current(spark, data_dir)), radius_km, min_neighbours + 1)
-    return areas.selectExpr(
-        "latitude", "longitude", "point_role", "area.latitude AS district_latitude", "area.longitude AS district_longitude"
-    )
-
-
-def venue_regions(spark: SparkSession, data_dir: str, n_regions: int = 12) -> DataFrame:
-    """Divide all venue locations into compact regions for regional reports."""
-    return compact_regions(usable_locations(read_current(spark, data_dir)), n_regions)

@@ -5,24 +5,23 @@ multiplies its rows in the fact table. The dashboard's figures are defined on th
 ``fact_fanout_audit`` shows where it happens and ``fact_without_fanout`` builds the alternative.
 """
 
-from __future__ import annotations
-
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.concurrency import side_by_side
-from showledger.functions.dates import instant
+from showledger.functions.dates import instant, is_valid_at
 from showledger.operators.checks import as_check_rows
+from showledger.operators.grouping import aggregate_by, distinct_sets
 from showledger.operators.joins import lookup
 from showledger.operators.keys import with_dense_key
 from showledger.operators.ranking import greatest_per_key
 from showledger.schemas import EVENT_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS, VENUE_COLUMNS
-from showledger.sources.tables import read_current, read_history
-from showledger.storage.scratch import materialize, work_folder
+from showledger.storage.scratch import materialize_and_measure
 from showledger.storage.store import Store
+from showledger.warehouse import Warehouse
 
 OLD_DIMENSION_MOMENT = datetime(2023, 9, 1, 12)
 
@@ -44,7 +43,7 @@ class Dimension(NamedTuple):
 
     def sets(self, rows: DataFrame) -> DataFrame:
         """The distinct sets of details in ``rows``."""
-        return self.members(rows).select(*self.columns).distinct()
+        return distinct_sets(self.members(rows), self.columns)
 
     def build(self, rows: DataFrame) -> DataFrame:
         """The dimension of ``rows``: their sets of details, numbered from 1."""
@@ -63,7 +62,7 @@ class Star(NamedTuple):
     fct_events: DataFrame
 
     @classmethod
-    def published_in(cls, store: Store) -> Star:
+    def published_in(cls, store: Store) -> Self:
         return cls(*(store.read(table) for table in cls._fields))
 
     def joined(self) -> DataFrame:
@@ -71,6 +70,66 @@ class Star(NamedTuple):
         return lookup(lookup(self.fct_events, self.dim_event, [EVENTS.key]), self.dim_venue, [VENUES.key])
 
 
+def star_schema_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild and publish the star from the history. Returns each fact with its event and venue details."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return build_star(warehouse.current(), warehouse.store("star")).joined()
+
+
+def dim_event(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build the event dimension on its own: the distinct current event details with a dense surrogate key.
+
+    It is stored apart from the star, whose facts would not match its new keys.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return warehouse.store(EVENTS.table).publish(EVENTS.table, EVENTS.build(warehouse.current()))
+
+
+def dim_venue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build the venue dimension on its own: the distinct current venue details with a dense surrogate key.
+
+    It is stored apart from the star, whose facts would not match its new keys.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return warehouse.store(VENUES.table).publish(VENUES.table, VENUES.build(warehouse.current()))
+
+
+def fct_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild the star and return its facts, with the id and venue name that their keys stand for."""
+    facts = star_schema_build(spark, data_dir, work_dir)
+    return facts.select("fct_event_sk", EVENTS.key, VENUES.key, "promotor_name", "id", "venue")
+
+
+def star_key_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Test the keys of the published star: are they unique, never null, and found in their dimensions?
+
+    The star is built first if none is published yet.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    store = warehouse.store("star")
+    return check_star(Star.published_in(store) if "fct_events" in store else build_star(warehouse.current(), store))
+
+
+def fact_without_fanout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build a fact table with exactly one row per event, from its newest current row and with its own venue details."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return build_one_fact_per_event(warehouse.current(), warehouse.store("star_by_event"))
+
+
+def dim_venue_stable_keys(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, old_moment: datetime = OLD_DIMENSION_MOMENT
+) -> DataFrame:
+    """Refresh the venue dimension by upsert, so that keys already handed out never change.
+
+    If no dimension is stored yet, it is first built from the rows that were valid at ``old_moment``.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    store = warehouse.store("stable_venues")
+    if VENUES.table not in store:
+        refresh_venues(warehouse.history().where(is_valid_at(instant(old_moment))), store)
+    return refresh_venues(warehouse.current(), store)
+
+
 def build_star(current: DataFrame, store: Store) -> Star:
     """Rebuild all three tables from the current rows and publish them in one commit.
 
@@ -88,6 +147,21 @@ def build_star(current: DataFrame, store: Store) -> Star:
     return Star.published_in(store)
 
 
+def build_one_fact_per_event(current: DataFrame, store: Store) -> DataFrame:
+    """Publish, with their venue dimension, facts that find their venue by all its details and not just its name.
+
+    The facts carry all their listing columns, so that an event without a venue name still has its city and address.
+    """
+    rows = EVENTS.members(current).select(*LISTING_COLUMNS, "effective_start_date")
+    newest = greatest_per_key(rows, ["id"], ["effective_start_date", *TRACKED_COLUMNS])
+    events = with_dense_key(newest.drop("effective_start_date"), "fct_event_sk")
+    venues = store.write(VENUES.build(events))
+    facts = lookup(events, venues.read(store.spark), VENUE_COLUMNS)
+    facts = facts.selectExpr("fct_event_sk", VENUES.key, "promotor_id AS promotor_name", *EVENT_COLUMNS, *VENUE_COLUMNS)
+    store.commit("build facts", replace={VENUES.table: venues, "fct_events": store.write(facts)})
+    return store.read("fct_events")
+
+
 def check_star(star: Star) -> DataFrame:
     """Count the violations of each key property that the star is meant to have."""
 
@@ -117,79 +191,23 @@ def refresh_venues(rows: DataFrame, store: Store) -> DataFrame:
     Details that were missing get the next free keys and the status new; stored ones are kept, or retired if
     ``rows`` lacks them. The first refresh stores the dimension. Repeating a refresh changes nothing.
     """
-    fresh = VENUES.members(rows).groupBy(*VENUE_COLUMNS).agg(F.max("date").alias("last_date"))
-    layout = [VENUES.key, *VENUE_COLUMNS, "status", "last_date"]
+    fresh = aggregate_by(VENUES.members(rows), VENUE_COLUMNS, F.max("date").alias("fresh_date"))
     if VENUES.table not in store:
-        return store.publish(VENUES.table, with_dense_key(fresh.withColumn("status", F.lit("kept")), VENUES.key).select(*layout))
-    stored = store.read(VENUES.table)
-    last_key = stored.agg(F.max(VENUES.key)).first()[0] or 0
-    both = stored.unionByName(fresh.withColumnRenamed("last_date", "fresh_date"), allowMissingColumns=True)
-    matched = materialize(
-        both.groupBy(*VENUE_COLUMNS).agg(
-            *(F.max(name).alias(name) for name in (VENUES.key, "last_date", "fresh_date")),
-            F.expr("bool_or(status IS NULL) AS is_fresh"),
-            F.expr("bool_and(coalesce(status, 'new') = 'new') AS is_new"),
-        ).withColumns(
-            {
-                "status": F.expr("CASE WHEN NOT is_fresh THEN 'retired' WHEN is_new THEN 'new' ELSE 'kept' END"),
-                "last_date": F.expr("if(is_fresh, fresh_date, last_date)"),
-            }
-        ).select(*layout)
+        first = fresh.selectExpr(*VENUE_COLUMNS, "'kept' AS status", "fresh_date AS last_date")
+        return store.publish(VENUES.table, with_dense_key(first, VENUES.key))
+    matched = aggregate_by(
+        store.read(VENUES.table).unionByName(fresh, allowMissingColumns=True),
+        VENUE_COLUMNS,
+        *(F.max(name).alias(name) for name in (VENUES.key, "last_date", "fresh_date")),
+        F.expr("bool_or(status IS NULL) AS is_fresh"),
+        F.expr("bool_and(coalesce(status, 'new') = 'new') AS is_new"),
+    ).selectExpr(
+        VENUES.key,
+        *VENUE_COLUMNS,
+        "CASE WHEN NOT is_fresh THEN 'retired' WHEN is_new THEN 'new' ELSE 'kept' END AS status",
+        "if(is_fresh, fresh_date, last_date) AS last_date",
     )
-    added = with_dense_key(matched.where(F.isnull(VENUES.key)).drop(VENUES.key), VENUES.key, after=last_key)
+    matched, found = materialize_and_measure(matched, last_key=F.max(VENUES.key))
+    unkeyed = matched.where(F.isnull(VENUES.key)).drop(VENUES.key)
+    added = with_dense_key(unkeyed, VENUES.key, after=found["last_key"] or 0)
     return store.publish(VENUES.table, matched.where(F.isnotnull(VENUES.key)).unionByName(added))
-
-
-def star_schema_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild and publish the star from the history. Returns each fact with its event and venue details."""
-    return build_star(read_current(spark, data_dir), _store(spark, work_dir, "star")).joined()
-
-
-def dim_event(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the event dimension on its own: the distinct current event details with a dense surrogate key."""
-    return _store(spark, work_dir, EVENTS.table).publish(EVENTS.table, EVENTS.build(read_current(spark, data_dir)))
-
-
-def dim_venue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the venue dimension on its own: the distinct current venue details with a dense surrogate key."""
-    return _store(spark, work_dir, VENUES.table).publish(VENUES.table, VENUES.build(read_current(spark, data_dir)))
-
-
-def fct_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the star and return its facts, with the id and venue name that their keys stand for."""
-    facts = star_schema_build(spark, data_dir, work_dir)
-    return facts.select("fct_event_sk", EVENTS.key, VENUES.key, "promotor_name", "id", "venue")
-
-
-def star_key_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the star and test its keys: are they unique, never null, and found in their dimensions?"""
-    return check_star(build_star(read_current(spark, data_dir), _store(spark, work_dir, "star")))
-
-
-def fact_without_fanout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build a fact table with exactly one row per event, from its newest current row and with its own venue details."""
-    store = _store(spark, work_dir, "star_by_event")
-    current = read_current(spark, data_dir).where("id IS NOT NULL").select(*LISTING_COLUMNS, "effective_start_date")
-    newest = greatest_per_key(current, ["id"], ["effective_start_date", *TRACKED_COLUMNS])
-    events = with_dense_key(newest.drop("effective_start_date"), "fct_event_sk")
-    venues = store.write(VENUES.build(events))
-    facts = lookup(events, venues.read(spark), VENUE_COLUMNS)
-    facts = store.write(facts.selectExpr("fct_event_sk", VENUES.key, "promotor_id AS promotor_name", *EVENT_COLUMNS))
-    store.commit("build facts", replace={VENUES.table: venues, "fct_events": facts})
-    return lookup(store.read("fct_events"), store.read(VENUES.table), [VENUES.key])
-
-
-def dim_venue_stable_keys(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, old_moment: datetime = OLD_DIMENSION_MOMENT
-) -> DataFrame:
-    """Refresh the venue dimension by upsert. If none is stored, it is first built as of ``old_moment``."""
-    store = _store(spark, work_dir, "stable_venues")
-    if VENUES.table not in store:
-        then = instant(old_moment)
-        valid = (F.col("effective_start_date") <= then) & (F.isnull("effective_end_date") | (F.col("effective_end_date") > then))
-        refresh_venues(read_history(spark, data_dir).where(valid), store)
-    return refresh_venues(read_current(spark, data_dir), store)
-
-
-def _store(spark: SparkSession, work_dir: str | None, name: str) -> Store:
-    return Store(spark, f"{work_folder(spark, work_dir)}/{name}")

@@ -5,133 +5,152 @@ Every stored row carries a signed count ``n``, and a refresh appends only differ
 - a dimension row counts the current rows that have its details; ``present`` sums to 1 while there are any;
 - ``links`` counts the current rows per id, venue name and promoter, which is all that facts depend on;
 - a fact row counts the equal facts.
+
+A difference is tagged, as ``changed_by``, with the commit of the history that caused it. So the differences of a
+whole backlog of loads are worked out together, and yet the star gets one commit for each.
 """
 
+from collections import defaultdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from showledger.concurrency import side_by_side
-from showledger.operators.copies import in_portions, repeat_rows
+from showledger.operators.copies import repeat_rows
 from showledger.operators.joins import lookup
-from showledger.plans.loading import merge_staged, open_history
+from showledger.plans.loading import merge_staged
 from showledger.plans.star import EVENTS, VENUES, Dimension, Star
 from showledger.schemas import LISTING, LISTING_COLUMNS
-from showledger.sources.tables import read_table
 from showledger.storage.history import HistoryTable
-from showledger.storage.parquet import ParquetTable, measured
-from showledger.storage.scratch import work_folder
+from showledger.storage.parquet import ParquetTable, measured, united
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable, add_up
+from showledger.warehouse import Warehouse
 
-_LINK = ("id", "venue", "promotor_id")
-_FACT = (EVENTS.key, VENUES.key, "promotor_id")
+# The key columns and the counts of each table.
 _LAYOUT = {
     EVENTS.table: ((EVENTS.key, *EVENTS.columns), ("n", "present")),
     VENUES.table: ((VENUES.key, *VENUES.columns), ("n", "present")),
-    "links": (_LINK, ("n",)),
-    "fct_events": (_FACT, ("n",)),
+    "links": (("id", "venue", "promotor_id"), ("n",)),
+    "fct_events": ((EVENTS.key, VENUES.key, "promotor_id"), ("n",)),
 }
 
+# One table's written differences, by the number of the commit that caused them.
+_Differences = defaultdict[str, ParquetTable]
+
+
+def star_incremental_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build the star once, then merge the staged loads and update the star for each of them.
+
+    Returns each fact with its event and venue details. Apart from the keys, that equals a full rebuild.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    star = IncrementalStar(history, warehouse.store("incremental_star"))
+    star.refresh()
+    merge_staged(history, warehouse.staged())
+    star.refresh()
+    return star.read().joined()
+
 
 class IncrementalStar:
-    """The star stored at ``path``, which follows ``history``."""
+    """The star in ``store``, which follows ``history``."""
 
-    def __init__(self, history: HistoryTable, path: str):
+    def __init__(self, history: HistoryTable, store: Store):
         self._history = history
-        self._spark = history.spark
-        self._store = Store(history.spark, path)
-        self._tables = {name: UpsertTable(self._store, name, add_up(*counts)) for name, (_, counts) in _LAYOUT.items()}
-        if "links" not in self._store:
-            empty = {name: ParquetTable(_schema(*keys, *counts)) for name, (keys, counts) in _LAYOUT.items()}
-            self._store.commit("create", replace=empty, notes={"history_commit": 0, EVENTS.key: 0, VENUES.key: 0})
+        self._store = store
+        self._tables = {name: UpsertTable(store, name, add_up(*counts)) for name, (_, counts) in _LAYOUT.items()}
+        store.create({name: _schema(*keys, *counts) for name, (keys, counts) in _LAYOUT.items()})
 
     def read(self) -> Star:
         events, venues = (self._tables[dimension.table].read().drop("n", "present") for dimension in (EVENTS, VENUES))
-        facts = repeat_rows(in_portions(self._tables["fct_events"].read(), "n"), "n").drop("n")
+        facts = repeat_rows(self._tables["fct_events"].read(), "n")
         return Star(events, venues, facts.withColumnRenamed("promotor_id", "promotor_name"))
 
     def refresh(self) -> None:
-        """Take in, with one commit, whatever has happened to the history since the last refresh."""
-        seen, newest = self._store.head.notes["history_commit"], self._history.store.head.number
+        """Take in every commit that the history has made since the last refresh."""
+        seen, newest = self._store.head.notes.get("history_commit", 0), self._history.store.head.number
         if seen == newest:
             return
-        feed = self._history.changes_since(seen)
-        # Without a feed, as on the first build or after a rollback, the current rows are set against all stored.
-        in_full = feed is None
-        if in_full:
-            feed = self._history.current_versions().selectExpr(*LISTING_COLUMNS, "1L AS n")
+        feed, commits, replaced_by = self._history.changes_since(seen), range(seen + 1, newest + 1), None
+        if feed is None:
+            # On the first build, or after a rewrite of the history, its current rows replace all that is stored.
+            feed = self._history.current_versions().selectExpr(*LISTING_COLUMNS, f"{newest}L AS changed_by", "1L AS n")
+            commits, replaced_by = [newest], newest
+        spark = self._store.spark
         (events, last_event_key), (venues, last_venue_key), links = side_by_side(
-            self._spark,
-            partial(self._write_dimension_changes, EVENTS, feed, in_full),
-            partial(self._write_dimension_changes, VENUES, feed, in_full),
-            lambda: self._store.write(self._net_changes("links", _LINK, feed, in_full)),
+            spark,
+            partial(self._write_dimension, EVENTS, feed, replaced_by),
+            partial(self._write_dimension, VENUES, feed, replaced_by),
+            lambda: self._write(self._net_changes("links", _LAYOUT["links"][0], feed, replaced_by)),
         )
-        facts = self._store.write(self._fact_changes(*(table.read(self._spark) for table in (links, events, venues))))
-        tables = {}
-        for name, changes in zip(_LAYOUT, (events, venues, links, facts)):
-            tables |= self._tables[name].upserted(changes)
-        notes = {"history_commit": newest, EVENTS.key: last_event_key, VENUES.key: last_venue_key}
-        self._store.commit("refresh", replace=tables, notes=notes)
-
-    def _net_changes(self, table: str, columns: tuple[str, ...], feed: DataFrame, in_full: bool) -> DataFrame:
-        changes = feed.select(*columns, "n")
-        if in_full:
-            changes = changes.union(self._store.read(table).selectExpr(*columns, "-n"))
+        facts = self._write(self._fact_changes(*(united(part).read(spark) for part in (links, events, venues))))
+        for commit in commits:
+            tables = {}
+            for table, differences in zip(self._tables.values(), (events, venues, links, facts), strict=True):
+                tables |= table.upserted(differences[str(commit)])
+            notes = {"history_commit": commit, EVENTS.key: last_event_key, VENUES.key: last_venue_key}
+            self._store.commit("refresh", replace=tables, notes=notes)
+
+    def _write(self, changes: DataFrame) -> _Differences:
+        return self._store.write_split(changes.withColumn("commit", F.col("changed_by")), by="commit")
+
+    def _net_changes(self, table: str, columns: tuple[str, ...], feed: DataFrame, replaced_by: int | None) -> DataFrame:
+        changes = feed.select(*columns, "changed_by", "n")
+        if replaced_by:
+            changes = changes.union(self._store.read(table).selectExpr(*columns, f"{replaced_by}L", "-n"))
         return add_up("n")(changes)
 
-    def _write_dimension_changes(self, dimension: Dimension, feed: DataFrame, in_full: bool) -> tuple[ParquetTable, int]:
+    def _write_dimension(
+        self, dimension: Dimension, feed: DataFrame, replaced_by: int | None
+    ) -> tuple[_Differences, int]:
         """Write the dimension's differences; also returns the greatest key handed out so far."""
-        key, columns, last_key = dimension.key, dimension.columns, self._store.head.notes[dimension.key]
-        changes = self._net_changes(dimension.table, columns, dimension.members(feed), in_full)
-        stored = lookup(self._store.read(dimension.table), changes.drop("n"), columns, "semi")
-        # Each task numbers its new rows in a range of its own, which leaves gaps but needs no second pass.
-        rows = (
-            stored.selectExpr(*columns, key, "n AS n_before", "0L AS n")
-            .union(changes.selectExpr(*columns, "NULL", "0L", "n"))
-            .groupBy(*columns)
-            .agg(F.max(key).alias(key), F.sum("n_before").alias("n_before"), F.sum("n").alias("n"))
-            .selectExpr(
-                f"coalesce({key}, {last_key + 1} + monotonically_increasing_id()) AS {key}",
-                *columns,
-                "n",
-                "CAST(n_before + n > 0 AS BIGINT) - CAST(n_before > 0 AS BIGINT) AS present",
+        key, columns, last_key = dimension.key, dimension.columns, self._store.head.notes.get(dimension.key, 0)
+        changes = self._net_changes(dimension.table, columns, dimension.members(feed), replaced_by)
+        # Each writing task numbers its new rows in a range of its own, which leaves gaps but needs no second pass.
+        fresh_key = F.monotonically_increasing_id() + (last_key + 1)
+        if replaced_by and not last_key:
+            rows = changes.select("*", fresh_key.alias(key), F.expr("1L AS present"))
+        else:
+            stored = lookup(self._store.read(dimension.table), changes.select(*columns), columns, "semi")
+            # A window holds a row per stored folder and per new commit. Stored rows, untagged, come first.
+            so_far = Window.partitionBy(*columns).orderBy("changed_by")
+            rows = (
+                stored.drop("present")
+                .unionByName(changes, allowMissingColumns=True)
+                .withColumn("n_after", F.sum("n").over(so_far))
+                .withColumn(key, F.coalesce(key, fresh_key))
+                .withColumn(key, F.min(key).over(Window.partitionBy(*columns)))
+                .withColumn("present", F.expr("CAST(n_after > 0 AS BIGINT) - CAST(n_after - n > 0 AS BIGINT)"))
+                .where("changed_by IS NOT NULL")
+                .drop("n_after")
             )
-        )
         rows, observation = measured(rows, last_key=F.max(key))
-        return self._store.write(rows), max(observation.get["last_key"] or 0, last_key)
+        return self._write(rows), max(observation.get["last_key"] or 0, last_key)
 
     def _fact_changes(self, new_links: DataFrame, new_events: DataFrame, new_venues: DataFrame) -> DataFrame:
         """The change of links x events x venues by the product rule: one term for the change of each factor."""
-        links, events, venues = (self._store.read(name) for name in ("links", EVENTS.table, VENUES.table))
-        by_links = _times(new_links, EVENTS, events.union(new_events), "left")
+        links, events, venues = (
+            self._store.read(name).withColumn("changed_by", F.lit(0)) for name in ("links", EVENTS.table, VENUES.table)
+        )
+        by_links = _times(new_links, EVENTS, events.unionByName(new_events), "left")
         by_events = _times(links, EVENTS, new_events, "inner")
+        by_either = _times(by_links.unionByName(by_events), VENUES, venues.unionByName(new_venues), "left")
         by_venues = _times(_times(links, VENUES, new_venues, "inner"), EVENTS, events, "left")
-        changes = _times(by_links.union(by_events), VENUES, venues.union(new_venues), "left").unionByName(by_venues)
-        return add_up("n")(changes.select(*_FACT, "n"))
-
-
-def star_incremental_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the star once, then merge the staged loads and update the star after each.
-
-    Returns each fact with its event and venue details. Apart from the keys, that equals a full rebuild.
-    """
-    work_dir = work_folder(spark, work_dir)
-    history = open_history(spark, data_dir, work_dir)
-    star = IncrementalStar(history, f"{work_dir}/incremental_star")
-    star.refresh()
-    staged = read_table(spark, data_dir, "staged_events")
-    merge_staged(history, staged, after_each=lambda report: report.reason or star.refresh())
-    return star.read().joined()
+        return add_up("n")(by_either.unionByName(by_venues).select(*_LAYOUT["fct_events"][0], "changed_by", "n"))
 
 
 def _times(rows: DataFrame, dimension: Dimension, entries: DataFrame, how: str) -> DataFrame:
-    """Give counted rows their keys in a dimension, multiplying the signed counts."""
-    entries = entries.where("present != 0").select(dimension.found_by, dimension.key, "present")
-    product = F.expr(f"n * if({dimension.found_by} IS NULL, 1, coalesce(present, 0))")
-    return lookup(rows, entries, [dimension.found_by], how).withColumn("n", product).drop("present")
+    """Give counted rows their keys in a dimension. The counts multiply, and the later of the two commits applies."""
+    name = dimension.found_by
+    entries = entries.where("present != 0").selectExpr(name, dimension.key, "present", "changed_by AS entered_by")
+    product = {
+        "n": F.expr(f"n * if({name} IS NULL, 1, coalesce(present, 0))"),
+        "changed_by": F.greatest("changed_by", "entered_by"),
+    }
+    return lookup(rows, entries, [name], how).withColumns(product).drop("present", "entered_by")
 
 
 def _schema(*columns: str) -> StructType:

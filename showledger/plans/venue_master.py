@@ -9,18 +9,19 @@ A *variant* is a distinct set of venue details in the history. Variants describe
 Each part of the record is then voted on by the history's rows, and wrong coordinates are repaired.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.functions.geo import is_usable, is_within, position
 from showledger.functions.text import clean_name
 from showledger.operators.components import links_from_shared_keys, with_root
+from showledger.operators.grouping import aggregate_by
 from showledger.operators.joins import lookup
 from showledger.operators.similar_text import similar_pairs
-from showledger.schemas import VENUE_COLUMNS
-from showledger.sources.tables import read_history
-from showledger.storage.scratch import materialize, work_folder
+from showledger.schemas import COORDINATES, VENUE_COLUMNS
+from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
+from showledger.warehouse import Warehouse
 
 # Coordinates further than this from the middle of their city are taken to be wrong.
 _CITY_RADIUS_KM = 50.0
@@ -45,39 +46,38 @@ def venue_master_records(spark: SparkSession, data_dir: str, work_dir: str | Non
     ``former_name`` and ``former_address`` are set if the venue was renamed or has moved, and ``coordinate_source``
     tells whether its position is as listed, repaired, or only the middle of its city.
     """
-    return _publish(spark, data_dir, work_dir).read("venue_master")
+    return _publish(Warehouse(spark, data_dir, work_dir)).read("venue_master")
 
 
 def venue_master_crosswalk(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ``master_id`` of every set of venue details in the history, to join any listing to its trusted venue."""
-    return _publish(spark, data_dir, work_dir).read("venue_crosswalk")
+    return _publish(Warehouse(spark, data_dir, work_dir)).read("venue_crosswalk")
 
 
 def resolve_variants(history: DataFrame) -> DataFrame:
     """The variants that have a name, with ``master_id``, ``n_rows``, ``first_seen`` and ``last_seen``."""
     # Without a city, a name alone says too little: namesakes elsewhere must stay apart.
-    place = F.coalesce(F.nullif(clean_name("city"), F.lit("")), F.to_json(F.struct("country", "postal_code", "address")))
-    variants = materialize(
-        history.where("trim(venue) != ''")
-        .groupBy(*VENUE_COLUMNS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("effective_start_date").alias("first_seen"),
-            F.max("effective_start_date").alias("last_seen"),
-        )
-        .withColumn("node", F.struct(clean_name("venue").alias("name"), place.alias("place")))
+    whereabouts = F.to_json(F.struct("country", "postal_code", "address"))
+    place = F.coalesce(F.nullif(clean_name("city"), F.lit("")), whereabouts)
+    sightings = aggregate_by(
+        history.where("trim(venue) != ''"),
+        VENUE_COLUMNS,
+        F.count("*").alias("n_rows"),
+        F.min("effective_start_date").alias("first_seen"),
+        F.max("effective_start_date").alias("last_seen"),
     )
+    node = F.struct(clean_name("venue").alias("name"), place.alias("place"))
+    variants = materialize(sightings.withColumn("node", node))
     addresses = (
         variants.withColumn("street", clean_name("address"))
         .where("street != ''")
         .selectExpr("node", "street", "stack(2, node.place, nullif(trim(postal_code), '')) AS area")
         .selectExpr("node", "if(area IS NULL, NULL, struct(area, street)) AS key")
     )
-    # "Hall 1" and "Hall 2" are one edit apart, but no misspellings of each other: the digits have to agree.
     stems = (
         variants.where("trim(postal_code) != ''")
         .selectExpr("postal_code", "node AS label", "substring_index(node.name, ',', 1) AS text")
-        .withColumn("digits", F.regexp_replace("text", "[^0-9]", ""))
+        .withColumn("digits", _digits("text"))
         .where("length(text) > 5")
         .distinct()
     )
@@ -89,7 +89,8 @@ def master_records(variants: DataFrame) -> DataFrame:
     """One record per ``master_id`` of the resolved variants."""
     chosen = materialize(_vote(variants))
     # The postal code and position are taken from the newest variant that has them, at the chosen address if any does.
-    ranked = lookup(_with_repaired_position(variants), chosen.selectExpr("master_id", "address AS chosen"), ["master_id"])
+    addresses = chosen.selectExpr("master_id", "address AS chosen")
+    ranked = lookup(_with_repaired_position(variants), addresses, ["master_id"])
     merit = "address <=> chosen, last_seen, n_rows"
     details = ranked.groupBy("master_id").agg(
         F.expr(f"max(if(trim(postal_code) != '', struct({merit}, postal_code), NULL)).postal_code AS postal_code"),
@@ -101,7 +102,7 @@ def master_records(variants: DataFrame) -> DataFrame:
     )
     return chosen.join(details, "master_id").selectExpr(
         "master_id",
-        *(f"spot.{name}" if name in ("latitude", "longitude") else name for name in VENUE_COLUMNS),
+        *(f"spot.{name}" if name in COORDINATES else name for name in VENUE_COLUMNS),
         "spot.source AS coordinate_source",
         "former_venue AS former_name",
         "former_address",
@@ -119,27 +120,28 @@ def _vote(variants: DataFrame) -> DataFrame:
     was last seen is a real change, and wins instead.
     """
     ballot = ["master_id", "part"]
-    parts = ", ".join(f"'{name}', {name}" for name in _VOTED)
     tally = (
-        variants.selectExpr("master_id", "n_rows", "first_seen", "last_seen", f"stack({len(_VOTED)}, {parts}) AS (part, value)")
+        variants.unpivot(["master_id", "n_rows", "first_seen", "last_seen"], list(_VOTED), "part", "value")
         .withColumn("value", F.regexp_replace(F.trim("value"), " {2,}", " "))
         .where("value != ''")
         .groupBy(*ballot, "value")
         .agg(F.sum("n_rows").alias("votes"), F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
     )
     commonest = tally.groupBy(*ballot).agg(F.expr("max(struct(votes, until, value, since)) AS usual"))
-    is_other = (F.col("votes") >= _MIN_SIGHTINGS) & F.expr("levenshtein(lower(value), lower(usual.value), 2) < 0")
-    is_other &= F.expr("substring_index(value, ',', 1) != substring_index(usual.value, ',', 1)")
+    is_respelt = F.expr("levenshtein(lower(value), lower(usual.value), 2) >= 0")
+    is_side_room = F.expr("substring_index(value, ',', 1) = substring_index(usual.value, ',', 1)")
+    is_same = (is_respelt & (_digits("value") == _digits("usual.value"))) | is_side_room
     outcome = (
         lookup(tally, commonest, ballot)
-        .withColumn("is_other", is_other)
+        .withColumn("is_other", ~is_same & (F.col("votes") >= _MIN_SIGHTINGS))
         .groupBy(*ballot)
         .agg(
             F.expr("max(usual.value) AS usual"),
             F.expr("max(if(is_other AND since > usual.until, struct(until, votes, value), NULL)).value AS successor"),
             F.expr("max(if(is_other AND until < usual.since, struct(until, votes, value), NULL)).value AS forerunner"),
         )
-        .selectExpr(*ballot, "coalesce(successor, usual) AS value", "if(successor IS NULL, forerunner, usual) AS former")
+        .withColumn("value", F.coalesce("successor", "usual"))
+        .withColumn("former", F.expr("if(successor IS NULL, forerunner, usual)"))
     )
     return outcome.groupBy("master_id").agg(
         *(F.expr(f"max(if(part = '{name}', value, NULL)) AS {name}") for name in _VOTED),
@@ -155,26 +157,30 @@ def _with_repaired_position(variants: DataFrame) -> DataFrame:
         .select("place", "latitude", "longitude")
         .distinct()
         .groupBy("place")
-        .agg(F.count("*").alias("n"), *(F.percentile_approx(name, 0.5).alias(f"mid_{name}") for name in ("latitude", "longitude")))
+        .agg(F.count("*").alias("n"), *(F.percentile_approx(name, 0.5).alias(f"mid_{name}") for name in COORDINATES))
         .where(F.col("n") >= _MIN_CITY_LOCATIONS)
         .withColumn("middle", position("mid_latitude", "mid_longitude"))
     )
     readings = {f"reading_{place}": position(*pair) for place, pair in enumerate(_REPAIRS.values())}
-    spots = [
-        F.when(
-            is_usable(latitude, longitude) & F.coalesce(is_within(reading, "middle", _CITY_RADIUS_KM), F.lit(True)),
-            F.expr(f"struct(round({latitude}, 7) AS latitude, round({longitude}, 7) AS longitude, '{source}' AS source)"),
-        )
-        for reading, (source, (latitude, longitude)) in zip(readings, _REPAIRS.items())
-    ]
-    fallback = F.expr("if(middle IS NULL, NULL, struct(mid_latitude AS latitude, mid_longitude AS longitude, 'city centre' AS source))")
+    spots = []
+    for reading, (source, (latitude, longitude)) in zip(readings, _REPAIRS.items(), strict=True):
+        is_in_city = F.coalesce(is_within(reading, "middle", _CITY_RADIUS_KM), F.lit(True))
+        spot = f"struct(round({latitude}, 7) AS latitude, round({longitude}, 7) AS longitude, '{source}' AS source)"
+        spots.append(F.when(is_usable(latitude, longitude) & is_in_city, F.expr(spot)))
+    city_centre = F.expr("struct(mid_latitude AS latitude, mid_longitude AS longitude, 'city centre' AS source)")
+    fallback = F.when(F.isnotnull("middle"), city_centre)
     located = lookup(placed, centres, ["place"]).withColumns(readings)
     return located.select(*variants.columns, F.coalesce(*spots, fallback).alias("spot"))
 
 
-def _publish(spark: SparkSession, data_dir: str, work_dir: str | None) -> Store:
-    store = Store(spark, f"{work_folder(spark, work_dir)}/venue_master")
-    crosswalk = store.write(resolve_variants(read_history(spark, data_dir)))
-    records = store.write(master_records(crosswalk.read(spark)))
+def _digits(text: str) -> Column:
+    """Spellings of one name agree in these: "Hall 1" and "Hall 2" are one edit apart, but no typos of each other."""
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _publish(warehouse: Warehouse) -> Store:
+    store = warehouse.store("venue_master")
+    crosswalk = store.write(resolve_variants(warehouse.history()))
+    records = store.write(master_records(crosswalk.read(store.spark)))
     store.commit("resolve venues", replace={"venue_crosswalk": crosswalk, "venue_master": records})
     return store

@@ -18,19 +18,20 @@ TEXT = StringType()
 INSTANT = TimestampNTZType()
 
 
-def _schema(*parts: StructType, **columns: DataType) -> StructType:
+def schema_of(*parts: StructType, **columns: DataType) -> StructType:
+    """The columns of ``parts``, followed by the named ones."""
     inherited = [field for part in parts for field in part]
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
 # ``time`` is text (HH:mm:ss) because Spark's CSV source has no time type; it compares and sorts like one.
-EVENT = _schema(id=TEXT, name=TEXT, url=TEXT, date=DateType(), time=TEXT, timezone=TEXT, datetime=INSTANT)
-VENUE = _schema(
+EVENT = schema_of(id=TEXT, name=TEXT, url=TEXT, date=DateType(), time=TEXT, timezone=TEXT, datetime=INSTANT)
+VENUE = schema_of(
     venue=TEXT, city=TEXT, country=TEXT, postal_code=TEXT, latitude=DoubleType(), longitude=DoubleType(), address=TEXT
 )
 # ``promotor_id`` holds the promoter's name; existing drops and tables fix the column's spelling.
-LISTING = _schema(EVENT, VENUE, promotor_id=TEXT)
-HISTORY = _schema(LISTING, effective_start_date=INSTANT, effective_end_date=INSTANT, is_current=BooleanType())
+LISTING = schema_of(EVENT, VENUE, promotor_id=TEXT)
+HISTORY = schema_of(LISTING, effective_start_date=INSTANT, effective_end_date=INSTANT, is_current=BooleanType())
 
 EVENT_COLUMNS = tuple(EVENT.names)
 VENUE_COLUMNS = tuple(VENUE.names)
@@ -42,7 +43,7 @@ TEXT_COLUMNS = tuple(field.name for field in LISTING if field.dataType == TEXT)
 COORDINATES = ("latitude", "longitude")
 
 INPUT_TABLES = {
-    "listing_pages": _schema(
+    "listing_pages": schema_of(
         page_id=LongType(),
         run_at=INSTANT,
         search_id=LongType(),
@@ -51,9 +52,9 @@ INPUT_TABLES = {
         http_status=IntegerType(),
         body=TEXT,
     ),
-    "landing_objects": _schema(object_name=TEXT, created_at=INSTANT, header_line=TEXT),
-    "drop_records": _schema(record_id=LongType(), object_name=TEXT, record_text=TEXT),
-    "staged_events": _schema(_schema(row_id=LongType(), load_ts=INSTANT), LISTING),
+    "landing_objects": schema_of(object_name=TEXT, created_at=INSTANT, header_line=TEXT),
+    "drop_records": schema_of(record_id=LongType(), object_name=TEXT, record_text=TEXT),
+    "staged_events": schema_of(schema_of(row_id=LongType(), load_ts=INSTANT), LISTING),
     "event_history": HISTORY,
-    "event_type_labels": _schema(id=TEXT, event_type=TEXT),
+    "event_type_labels": schema_of(id=TEXT, event_type=TEXT),
 }

@@ -5,22 +5,21 @@ it, a folder of part files that each start with the header.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.functions.text_forms import describe_bad_values, with_listing_types
+from showledger.functions.text_forms import with_listing_types
 from showledger.schemas import LISTING_COLUMNS
+from showledger.storage.files import FileSystem, literally
 
 # A drop is named after the day and hour of its run, such as 2024032109H_events.csv.
 NAME_SUFFIX = "H_events.csv"
-_NAME_PATTERN = "[0-9]{10}" + re.escape(NAME_SUFFIX)
 HEADER = ",".join(LISTING_COLUMNS)
 # Quoted line breaks keep Spark from splitting a CSV file, so large drops are written in parts of this size.
-RECORDS_PER_PART = 250_000
+RECORDS_PER_PART = 100_000
 
 # Quotes are escaped by doubling them, a backslash is plain text and nothing is trimmed.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -34,10 +33,10 @@ _FILE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unsplit",
 }
-# Possessive quantifiers keep the match linear and its stack flat on fields of any length.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING_COLUMNS) - 1}}}\z"
+# Atomic groups keep the match linear and its stack flat on fields of any length.
+_QUOTED_TEXT = '(?>[^"]*)(?>""[^"]*)*+'
+_FIELD = f'(?>"{_QUOTED_TEXT}"|[^",]*)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING_COLUMNS) - 1}}}+\z"
 
 
 def drop_name(run_at: datetime) -> str:
@@ -46,7 +45,7 @@ def drop_name(run_at: datetime) -> str:
 
 def drop_hour(name: str) -> datetime | None:
     """The hour that a drop is named after; None unless the whole name is a drop name with a real date and hour."""
-    if not re.fullmatch(_NAME_PATTERN, name):
+    if not re.fullmatch("[0-9]{10}" + re.escape(NAME_SUFFIX), name):
         return None
     try:
         return datetime(int(name[:4]), int(name[4:6]), int(name[6:8]), int(name[8:10]))
@@ -60,74 +59,68 @@ def write_drop_parts(listing: DataFrame, folder: str, by: str) -> None:
     writer.options(**_DIALECT, header=True, emptyValue="", maxRecordsPerFile=RECORDS_PER_PART).csv(folder)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Split and type column ``record_text``.
+def read_drops(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """The records of some drops in ``folder``: ``drop_name``, the listing columns as text, and ``splits``.
 
-    Adds the typed listing columns, ``splits`` (it has exactly 15 fields), ``bad_values`` and ``problem``, the
-    reason why the record is bad or else null.
+    ``splits`` says whether the record has exactly 15 fields. Fields bind by position, whatever the header says.
     """
-    fields = F.from_csv("record_text", _TEXT_SCHEMA, _DIALECT)
-    # A generator, unlike a projection, keeps Spark from copying the parse into each filter on its fields.
-    return _checked(records.select("*", F.col("record_text").rlike(_RECORD).alias("splits"), F.inline(F.array(fields))))
-
-
-def read_drops(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The records of drops, given as name and path: ``drop_name``, the listing columns as text and ``splits``."""
-    reader = spark.read.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS)
-    if not paths:
-        return _from_file(reader.csv([]), F.lit(""))
-    return reduce(DataFrame.union, (_from_file(reader.csv(_literally(path)), F.lit(name)) for name, path in paths.items()))
+    records = spark.read.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).csv(_paths(folder, names))
+    return _from_files(records, folder)
 
 
 def stream_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_drops``, as a stream of the drops that land directly in ``folder``.
+    """Like ``read_drops``, as a stream of the drops that land in ``folder``.
 
     Triggers are not capped and a drop appears by one rename, so each micro-batch holds whole drops.
     """
-    pattern = f"{_literally(folder)}/{'[0-9]' * 10}{NAME_SUFFIX}"
+    pattern = f"{literally(folder)}/{'[0-9]' * 10}{NAME_SUFFIX}"
     # By default the source passes over files that are a week older than the newest one it has seen.
     records = spark.readStream.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS, maxFileAge="36500d").csv(pattern)
-    return _from_file(records, F.regexp_extract("_metadata.file_path", f".*/({_NAME_PATTERN})(?:/|$)", 1))
+    return _from_files(records, folder)
 
 
-def checked_records(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Type the ``records`` read from the drops at ``paths``: ``drop_name``, the listing columns and ``problem``."""
-    checked = _checked(records).select("drop_name", *LISTING_COLUMNS, "problem")
-    return checked.unionByName(_unclosed_quotes(records.sparkSession, paths), allowMissingColumns=True)
-
-
-def _from_file(records: DataFrame, name: Column) -> DataFrame:
-    return records.select(name.alias("drop_name"), *LISTING_COLUMNS, F.expr("unsplit IS NULL AS splits"))
+def split_records(records: DataFrame) -> DataFrame:
+    """Add the listing columns as text, and ``splits``, to rows that each hold one CSV record in ``record_text``."""
+    fields = F.from_csv("record_text", _TEXT_SCHEMA, _DIALECT)
+    splits = F.col("record_text").rlike(_RECORD)
+    # A generator, unlike a projection, keeps Spark from copying the parse into each filter on its fields.
+    return records.select("*", splits.alias("splits"), F.inline(F.array(fields)))
 
 
-def _checked(fields: DataFrame) -> DataFrame:
-    problem = F.when(F.col("splits"), describe_bad_values()).otherwise("wrong number of fields")
-    return with_listing_types(fields).withColumn("problem", problem)
+def with_types(records: DataFrame) -> DataFrame:
+    """Type split records as ``with_listing_types`` does. Not having 15 fields is a ``problem`` too."""
+    return with_listing_types(records).withColumn("problem", F.expr("if(splits, problem, 'wrong number of fields')"))
 
 
-def _unclosed_quotes(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One problem per file that opens a quote and never closes it.
+def drops_with_unclosed_quote(spark: SparkSession, folder: str, names: Collection[str]) -> set[str]:
+    """Those of the named drops in which some file opens a quote and never closes it.
 
     Spark's reader runs on into the next records without a word, and may well end up with 15 fields. In a sound
     file, the lines with an odd number of quotes come in pairs, of which the second ends a quoted field.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    lines = reduce(
-        DataFrame.union,
-        (
-            reader.text(_literally(path)).select(F.lit(name).alias("drop_name"), "_metadata.file_path", "value")
-            for name, path in paths.items()
-        ),
-    )
-    return (
-        lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    ends_a_field = F.col("value").rlike(f'^{_QUOTED_TEXT}"(?:,|$)')
+    damaged = (
+        spark.read.text(_paths(folder, names), recursiveFileLookup=True)
+        .where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+        .select(_drop_of_file(spark, folder), "_metadata.file_path", "value")
         .groupBy("drop_name", "file_path")
-        .agg(F.count("*").alias("n_odd"), F.count_if(F.col("value").rlike(f'^{_QUOTED_TEXT}"(?:,|$)')).alias("n_closing"))
+        .agg(F.count("*").alias("n_odd"), F.count_if(ends_a_field).alias("n_closing"))
         .where("n_odd % 2 = 1 OR 2 * n_closing < n_odd")
-        .select("drop_name", F.lit("unclosed quote").alias("problem"))
     )
+    return {row.drop_name for row in damaged.select("drop_name").distinct().collect()}
+
+
+def _paths(folder: str, names: Collection[str]) -> list[str]:
+    return [literally(f"{folder}/{name}") for name in names]
+
+
+def _from_files(records: DataFrame, folder: str) -> DataFrame:
+    splits = F.expr("unsplit IS NULL AS splits")
+    return records.select(_drop_of_file(records.sparkSession, folder), *LISTING_COLUMNS, splits)
 
 
-def _literally(path: str) -> str:
-    """Escape what Spark would take for a pattern in a path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _drop_of_file(spark: SparkSession, folder: str) -> Column:
+    """``drop_name`` for the file being read: its path below ``folder``, up to the drop's folder if it is a part."""
+    below = F.substring_index("_metadata.file_path", f"{FileSystem(spark, folder).url_path(folder)}/", -1)
+    name = F.concat(F.substring_index(F.concat(below, F.lit("/")), ".csv/", 1), F.lit(".csv"))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("drop_name")

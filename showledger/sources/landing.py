@@ -22,7 +22,7 @@ REJECTED = "rejected/"
 REPLACED = "replaced/"
 RETENTION = timedelta(days=10)
 
-_INCOMING = "_incoming"
+_INCOMING = "_incoming/"
 # Tells a folder of part files, which is one object, from a folder of objects.
 _PARTS_MARKER = "_SUCCESS"
 
@@ -70,16 +70,20 @@ class LandingFolder:
         """All objects, those in subfolders too, in name order."""
         return sorted(self._walk(self.path), key=lambda landed: landed.name)
 
+    def waiting(self) -> list[LandedObject]:
+        """The objects that have not been filed away, in name order. However large the archive, it is not listed."""
+        return sorted(self._walk(self.path, skip=(ARCHIVE, REJECTED, REPLACED)), key=lambda landed: landed.name)
+
     def waiting_drops(self) -> list[LandedObject]:
-        """The drops of any day that have not been filed away, in name order."""
-        return [landed for landed in self.objects() if drop_hour(landed.name)]
+        """The waiting objects that are named like a drop, of any day."""
+        return [landed for landed in self.waiting() if drop_hour(landed.name)]
 
     def land(self, listing: DataFrame, names: Sequence[str]) -> None:
         """Write one drop per name from the rows whose ``drop_name`` it is; a name without rows gets only a header.
 
         Drops are written out of sight and appear by one rename each. A drop of the same name is set aside.
         """
-        incoming = f"{self.path}/{_INCOMING}/{uuid.uuid4().hex}"
+        incoming = self.path_of(_INCOMING + uuid.uuid4().hex)
         self._files.make_temporary_folder(incoming)
         write_drop_parts(listing, f"{incoming}/parts", by="drop_name")
         for name in names:
@@ -94,6 +98,7 @@ class LandingFolder:
             self._files.move(written, self.path_of(name))
             if name not in self or self._files.size(self.path_of(name)) != size:
                 raise OSError(f"drop {name} did not land whole in {self.path}")
+        self._files.remove_temporary(incoming)
 
     def archive(self, name: str) -> None:
         self._file_away(name, ARCHIVE)
@@ -111,12 +116,12 @@ class LandingFolder:
         candidates = (f"{path}.{copy}" if copy else path for copy in count())
         return next(candidate for candidate in candidates if not self._files.exists(candidate))
 
-    def _walk(self, folder: str) -> Iterator[LandedObject]:
+    def _walk(self, folder: str, skip: Sequence[str] = ()) -> Iterator[LandedObject]:
         for entry in self._files.entries(folder):
             name = entry.path.removeprefix(f"{self.path}/")
             if not entry.is_folder or self._files.exists(f"{entry.path}/{_PARTS_MARKER}"):
                 yield LandedObject(name, entry.path, self._arrivals.get(name, entry.modified_at))
-            elif name != _INCOMING:
+            elif f"{name}/" not in (_INCOMING, *skip):
                 yield from self._walk(entry.path)
 
 

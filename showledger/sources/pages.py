@@ -59,14 +59,14 @@ def event_value(*path: str | int) -> Column:
     return F.expr(value)
 
 
-def event_type(keys: Iterable[str]) -> str:
+def event_schema(keys: Iterable[str]) -> str:
     """The declared type of an event reduced to some of its keys."""
     return f"struct<{', '.join(f'{key}: {EVENT_KEYS[key]}' for key in dict.fromkeys(keys))}>"
 
 
-def listing_event_type(columns: Sequence[str] = LISTING_COLUMNS) -> str:
+def listing_event_schema(columns: Sequence[str] = LISTING_COLUMNS) -> str:
     """The event type that covers the given listing columns."""
-    return event_type(LISTING_PATHS[name][0] for name in columns)
+    return event_schema(LISTING_PATHS[name][0] for name in columns)
 
 
 def _parse_body(event: str) -> Column:
@@ -80,7 +80,7 @@ def _parse_body(event: str) -> Column:
 def parse_pages(pages: DataFrame, event: str) -> DataFrame:
     """Add ``readable`` (the whole body is one JSON object) and ``events`` (empty unless the page lists some).
 
-    ``event`` is the type of the list's elements: one from ``event_type``, or "string" for their JSON text.
+    ``event`` is the type of the list's elements: one from ``event_schema``, or "string" for their JSON text.
     """
     listed = F.expr("get(parsed, 0)._embedded.events")
     if event != "string":
@@ -89,7 +89,8 @@ def parse_pages(pages: DataFrame, event: str) -> DataFrame:
         listed = F.coalesce(listed, F.transform(texts, lambda text: F.from_json(text, event)))
     readable = F.expr("get(parsed, 0) IS NOT NULL AND get(parsed, 1).end_marker <=> octet_length(body)")
     events = F.coalesce(F.when(readable, listed), F.array())
-    return pages.withColumn("parsed", _parse_body(event)).withColumns({"readable": readable, "events": events}).drop("parsed")
+    parsed = pages.withColumn("parsed", _parse_body(event))
+    return parsed.withColumns({"readable": readable, "events": events}).drop("parsed")
 
 
 def explode_pages(pages: DataFrame, event: str) -> DataFrame:
@@ -116,4 +117,4 @@ def with_listing_text(events: DataFrame, columns: Sequence[str] = LISTING_COLUMN
 
 def flatten_pages(pages: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """One row per event of a readable page: the page's columns, ``position`` and the listing columns as text."""
-    return with_listing_text(page_events(pages, listing_event_type(columns)), columns)
+    return with_listing_text(page_events(pages, listing_event_schema(columns)), columns)

@@ -15,14 +15,15 @@ from showledger.sources.drops import HEADER, RECORDS_PER_PART
 from showledger.sources.landing import RETENTION, LandingFolder, as_one_object
 from showledger.sources.tables import read_table
 from showledger.storage.files import FileSystem
-from showledger.storage.scratch import scratch_folder
+from showledger.storage.scratch import scratch_path
 
 _FOLDER_KEY = "sha2(object_name, 256) AS folder_key"
 
 
-def records_per_object(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``object_name`` and ``n_records`` for the objects that hold records."""
-    return read_table(spark, data_dir, "drop_records").groupBy("object_name").agg(F.count("*").alias("n_records"))
+def with_record_counts(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``n_records`` to rows that have an ``object_name``."""
+    counts = records.groupBy("object_name").agg(F.count("*").alias("n_records"))
+    return objects.join(counts, "object_name", "left").fillna(0, ["n_records"])
 
 
 def unpack_snapshot(spark: SparkSession, data_dir: str, path: str) -> LandingFolder:
@@ -44,6 +45,7 @@ def unpack_snapshot(spark: SparkSession, data_dir: str, path: str) -> LandingFol
                 files.write_text(target, (item.header_line or "") + "\n")
             files.set_modified_at(target, item.created_at)
         files.move(f"{draft}/objects", path)
+        files.remove_temporary(draft)
     return LandingFolder(spark, path, arrivals={item.object_name: item.created_at for item in listing})
 
 
@@ -51,30 +53,31 @@ class LandingCopy:
     """A job's own copy of a landing folder, unpacked into scratch space. Only such a copy is ever swept."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.folder = unpack_snapshot(spark, data_dir, f"{scratch_folder(spark)}/landing")
+        own_folder = scratch_path(spark)
+        self._files = FileSystem(spark, own_folder)
+        self._files.make_temporary_folder(own_folder)
+        self.folder = unpack_snapshot(spark, data_dir, f"{own_folder}/landing")
         self.unpacked = self.folder.objects()
-        self._files = FileSystem(spark, self.folder.path)
 
     def sweep(self, now: datetime, retention: timedelta = RETENTION) -> None:
         """Remove the unpacked objects that have reached the retention age."""
         for landed in self.unpacked:
             if landed.is_expired(now, retention):
-                self._files.remove(landed.path)
+                self._files.remove_temporary(landed.path)
 
 
 def _write_parts(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write every listed object's records as part files of bounded size, each below the object's header."""
-    objects = (
-        read_table(spark, data_dir, "landing_objects")
-        .join(records_per_object(spark, data_dir), "object_name")
-        .selectExpr("object_name", "header_line", _FOLDER_KEY, f"ceil(n_records / {RECORDS_PER_PART}) AS n_parts")
+    records = read_table(spark, data_dir, "drop_records")
+    objects = with_record_counts(read_table(spark, data_dir, "landing_objects"), records).selectExpr(
+        "object_name", "header_line", _FOLDER_KEY, f"ceil(n_records / {RECORDS_PER_PART}) AS n_parts"
     )
     # CSV readers skip blank lines, so neither a header nor a record may be written as one.
     header = F.when(F.trim("header_line") != "", F.col("header_line")).otherwise(HEADER)
     record = F.expr("""if(record_text = '', '""', record_text)""")
     is_first = F.row_number().over(Window.partitionBy("folder_key", "part").orderBy("record_id")) == 1
     (
-        lookup(read_table(spark, data_dir, "drop_records"), objects, ["object_name"], "inner")
+        lookup(records, objects, ["object_name"], "inner")
         .withColumn("part", F.expr("pmod(xxhash64(record_id), n_parts)"))
         .select("folder_key", "part", F.concat_ws("\n", F.when(is_first, header), record).alias("lines"))
         .write.partitionBy("folder_key", "part")

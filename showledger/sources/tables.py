@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showledger.schemas import INPUT_TABLES
+from showledger.storage.files import FileSystem
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,21 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored version of every listing."""
-    return read_table(spark, data_dir, "event_history")
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return FileSystem(spark, data_dir).exists(table_path(data_dir, name))
 
 
-def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's current rows. The flag alone decides, not the effective dates."""
-    return read_history(spark, data_dir).where("is_current")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """An input table as a stream of the files in it. ``options`` go to Spark's file source."""
-    # The file source refuses the path of a single file but takes any pattern, here one with a single choice.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of its files, oldest first. By default a micro-batch takes all that are new."""
+    # Left to itself, the source passes over files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The source refuses the path of a single file but takes any pattern, here one with a single choice.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def scheduled_times(rows: DataFrame, column: str) -> list[datetime]:

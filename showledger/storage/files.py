@@ -1,5 +1,6 @@
 """Listing and moving files on whichever Hadoop file system holds them."""
 
+import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -19,16 +20,26 @@ class Entry:
     modified_at: datetime
 
 
+def literally(path: str) -> str:
+    """Escape what Spark's readers would take for a pattern in a path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """The file system that holds ``location``. It handles names and small notes; rows go through Spark."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary: list[str] = []
 
     def absolute(self, path: str) -> str:
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def url_path(self, path: str) -> str:
+        """The path as it stands in the file URLs that Spark reports: absolute, escaped and without the scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().getRawPath()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -56,6 +67,7 @@ class FileSystem:
             raise FileExistsError(folder)
         self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
+        self._temporary.append(self.absolute(folder))
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -83,6 +95,8 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Remove a file or folder. Only for what the calling job has written itself during this run."""
+    def remove_temporary(self, path: str) -> None:
+        """Remove a temporary folder that this very object has made, or something inside it. Nothing else can be."""
+        if not any(f"{self.absolute(path)}/".startswith(f"{folder}/") for folder in self._temporary):
+            raise PermissionError(f"{path} was not made by this job")
         self._hadoop.delete(self._path(path), True)

@@ -1,10 +1,12 @@
 """The stored type-2 history.
 
-A load touches a sliver of the history, so it never rewrites it. It appends the rows it opens to the table
-``versions`` and the rows it closes to the table ``closures``; reading puts the two together. ``consolidate``
-folds the closures in when they have piled up.
+A load touches a sliver of the history, so it never rewrites it. It appends the rows it inserts to the table
+``versions`` and those it closes to the table ``closures``; reading joins the two. ``consolidate`` folds the
+closures in when they have piled up.
 """
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -13,11 +15,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from showledger.functions.dates import instant
-from showledger.operators.copies import repeat_rows
-from showledger.schemas import HISTORY, LISTING_COLUMNS
+from showledger.schemas import HISTORY, LISTING_COLUMNS, schema_of
 from showledger.storage.files import FileSystem
 from showledger.storage.parquet import Measures, ParquetTable, measured
 from showledger.storage.store import Store
@@ -26,9 +27,8 @@ log = logging.getLogger(__name__)
 
 # ``opened_by`` is the number of the commit that inserted a row, null for rows that came in by a rewrite. A closure
 # names a listing and that number, and so cannot reach an equal row that a later load inserts.
-_OPENED_BY = StructField("opened_by", LongType())
-_CLOSURES = StructType([*HISTORY, _OPENED_BY, StructField("copies", LongType())])
 _VERSION = f"struct({', '.join(LISTING_COLUMNS)}, opened_by)"
+_CHANGES = schema_of(HISTORY, opened_by=LongType(), changed_by=LongType(), n=LongType())
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,19 @@ class LoadReport(Load):
     def status(self) -> str:
         return "rejected" if self.reason else "applied"
 
+    def as_note(self) -> dict[str, Any]:
+        return {**asdict(self), "loaded_at": self.loaded_at.isoformat()}
+
+    @classmethod
+    def from_note(cls, note: Mapping[str, Any]) -> LoadReport:
+        return cls(**{**note, "loaded_at": datetime.fromisoformat(note["loaded_at"])})
+
 
 class HistoryTable:
     """The history stored at ``path``, which is created if it is missing.
 
     A new history is empty, or starts from the Parquet table ``start_from``. That table is read where it lies and is
-    neither copied nor changed; it has to stay in place until the history is first consolidated or rewritten.
+    neither copied nor changed; it has to stay as it is until the history is first consolidated or rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, start_from: str | None = None):
@@ -65,28 +72,24 @@ class HistoryTable:
         self.store = Store(spark, path)
         if "versions" not in self.store:
             folders = (FileSystem(spark, start_from).absolute(start_from),) if start_from else ()
-            self._start_over("create", ParquetTable(HISTORY, folders))
+            self._start_over("create", ParquetTable(HISTORY, folders), loads=[])
 
     def read(self) -> DataFrame:
         """One row per stored version."""
         return self._versions().drop("opened_by")
 
     def current_versions(self) -> DataFrame:
-        """What a merge rule looks at: the current listings, each with the ``origin`` that ``apply`` needs back."""
-        origin = "struct(effective_start_date, opened_by) AS origin"
-        return self._versions().where("is_current").selectExpr(*LISTING_COLUMNS, origin)
+        """What a merge rule looks at: the current listings, with the two columns that ``apply`` needs back."""
+        return self._versions().where("is_current").select(*LISTING_COLUMNS, "effective_start_date", "opened_by")
+
+    def count_current(self) -> int:
+        """The number of current rows, which takes no join."""
+        opened = self.store.read("versions").where("is_current").selectExpr("1L AS n")
+        return opened.union(self.store.read("closures").select("n")).agg(F.sum("n")).first()[0] or 0
 
     def reports(self) -> dict[str, LoadReport]:
         """The lasting record of applied and rejected loads, by name and oldest first, less those rolled back."""
-        reports = {}
-        for commit in self.store.log():
-            if noted := commit.notes.get("load"):
-                loaded_at = datetime.fromisoformat(noted["loaded_at"])
-                reports[noted["name"]] = LoadReport(**{**noted, "loaded_at": loaded_at})
-            elif moment := commit.notes.get("rolled_back_to"):
-                kept_until = datetime.fromisoformat(moment)
-                reports = {name: report for name, report in reports.items() if report.loaded_at <= kept_until}
-        return reports
+        return {note["name"]: LoadReport.from_note(note) for note in self.store.head.notes["loads"]}
 
     def pending(self, loads: Sequence[Load]) -> list[Load]:
         """Those of ``loads`` that have been neither applied nor rejected."""
@@ -96,27 +99,31 @@ class HistoryTable:
     def apply(
         self,
         loads: Sequence[LoadReport],
-        lifetimes: DataFrame,
+        changes: DataFrame,
         stages: Mapping[str, ParquetTable] | None = None,
         after_each: Callable[[LoadReport], None] | None = None,
     ) -> list[LoadReport]:
-        """Store the ``lifetimes`` that a merge rule found for a series of loads, with one commit per load.
+        """Store the ``changes`` that a merge rule found for a series of loads, with one commit per load.
 
         Each commit also records its load, completed by the rows inserted and closed, and makes the load's rows the
         table ``stage`` if ``stages`` is given. A rejected load changes no rows.
         """
-        written, totals = self._write_changes(loads, lifetimes)
+        written, totals = self._write_changes(loads, changes)
+        oldest_closed = min(filter(None, (self._oldest_closed(), totals["oldest_closed"])), default=None)
         reports = []
         for turn, load in enumerate(loads, 1):
-            report = replace(load, n_inserted=totals[f"inserted_{turn}"], n_closed=totals[f"closed_{turn}"])
-            noted = {**asdict(report), "loaded_at": report.loaded_at.isoformat()}
+            report = replace(load, n_inserted=totals[f"inserted_{turn}"], n_closed=totals[f"closed_{turn}"] or 0)
             self.store.commit(
                 f"{report.status} {report.name}",
                 replace=None if stages is None else {"stage": stages[load.name]},
                 append={table: written[f"{table}_{turn}"] for table in ("versions", "closures")},
-                notes={"load": noted, **self._reach_note(totals[f"oldest_closed_{turn}"])},
+                notes={
+                    "loads": [*self.store.head.notes["loads"], report.as_note()],
+                    "oldest_closed": oldest_closed and oldest_closed.isoformat(),
+                },
             )
-            log.info("%s %s", report.status, report)
+            outcome = report.reason or f"{report.n_inserted} inserted, {report.n_closed} closed"
+            log.info("%s %s with %d row(s): %s", report.status, report.name, report.n_rows, outcome)
             reports.append(report)
             if after_each:
                 after_each(report)
@@ -125,15 +132,14 @@ class HistoryTable:
     def changes_since(self, commit: int) -> DataFrame | None:
         """The listings that became current (``n`` above zero) or ceased to be after the commit of that number.
 
-        None if the history was created or rewritten in the meantime, so that its changes are not known.
+        ``changed_by`` is the number of the commit that did it. None if the history was created or rewritten in the
+        meantime, so that its changes are not known.
         """
-        commits = self.store.log()
-        if any(later.notes.get("rewritten") for later in commits[commit:]):
+        if commit < self.store.head.notes["rewritten_by"]:
             return None
-        then, now = commits[commit - 1].tables, self.store.head.tables
-        added = (folder for name in ("versions", "closures") for folder in now[name].folders[len(then[name].folders) :])
-        changes = ParquetTable(_CLOSURES, tuple(added)).read(self.spark)
-        return changes.selectExpr(*LISTING_COLUMNS, "if(is_current, 1, -copies) AS n")
+        then, now = self.store.at(commit).tables, self.store.head.tables
+        versions, closures = (now[name].folders[len(then[name].folders) :] for name in ("versions", "closures"))
+        return ParquetTable(_CHANGES, versions + closures).read(self.spark).select(*LISTING_COLUMNS, "changed_by", "n")
 
     def roll_back(self, moment: datetime) -> None:
         """Restore the history as it stood at ``moment``. The loads undone can then be applied again."""
@@ -143,22 +149,26 @@ class HistoryTable:
             "is_current": closed_later | F.col("is_current"),
         }
         restored = self.read().where(F.col("effective_start_date") <= instant(moment)).withColumns(reopened)
-        self._start_over("roll back", self.store.write(restored), {"rolled_back_to": moment.isoformat()})
+        kept = [report.as_note() for report in self.reports().values() if report.loaded_at <= moment]
+        self._start_over("roll back", self.store.write(restored), loads=kept)
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table without touching its files: rows already stored read with nulls in the new columns."""
         versions = self.store.head.tables["versions"]
         if new := [field for field in columns if field.name not in versions.schema.names]:
             widened = ParquetTable(StructType([*versions.schema, *new]), versions.folders)
-            self.store.commit("add columns", replace={"versions": widened}, notes=self._reach_note())
+            self.store.commit("add columns", replace={"versions": widened})
 
-    def rewrite(self, label: str, rows: DataFrame) -> None:
+    def rewrite(self, label: str, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows, wholly or not at all."""
-        self._start_over(label, self.store.write(rows))
+        self._start_over(label, self.store.write(rows), **notes)
 
     def consolidate(self) -> None:
-        """Rewrite the history as one plain table, so that reading it needs no join until the next load."""
-        self.rewrite("consolidate", self.read())
+        """Rewrite the history as one plain table, so that reading it needs no join until the next load.
+
+        Within each file, rows are put in the order that lets scans skip closed and old ones.
+        """
+        self.rewrite("consolidate", self.read().sortWithinPartitions("is_current", "effective_start_date"))
 
     def _versions(self) -> DataFrame:
         versions = self.store.read("versions")
@@ -169,44 +179,46 @@ class HistoryTable:
         in_reach = F.col("is_current") & (F.col("effective_start_date") >= instant(oldest_closed))
         # Joining on the whole version rather than the id spreads an id with many versions over all tasks.
         closures = self.store.read("closures").selectExpr(f"{_VERSION} AS closed", "effective_end_date AS closed_at")
-        ends = {"effective_end_date": F.coalesce("closed_at", "effective_end_date"), "is_current": F.isnull("closed_at")}
-        recent = versions.where(in_reach).join(closures, F.expr(f"{_VERSION} = closed"), "left").withColumns(ends)
+        recent = (
+            versions.where(in_reach)
+            .join(closures, F.expr(f"{_VERSION} = closed"), "left")
+            .withColumn("effective_end_date", F.coalesce("closed_at", "effective_end_date"))
+            .withColumn("is_current", F.isnull("closed_at"))
+        )
         return versions.where(~in_reach).union(recent.drop("closed", "closed_at"))
 
-    def _write_changes(self, loads: Sequence[Load], lifetimes: DataFrame) -> tuple[Mapping[str, ParquetTable], Measures]:
+    def _write_changes(self, loads: Sequence[Load], changes: DataFrame) -> tuple[Mapping[str, ParquetTable], Measures]:
         """Write, in one pass, the tables ``versions_<turn>`` and ``closures_<turn>``, and count their rows."""
-        times = ", ".join(f"TIMESTAMP_NTZ'{load.loaded_at}'" for load in loads)
-        changes = (
-            lifetimes.selectExpr("*", "stack(2, opened_in, true, closed_in, false) AS (turn, is_current)")
-            .where("turn > 0")
-            .selectExpr(
-                *LISTING_COLUMNS,
-                f"array(origin.effective_start_date, {times})[opened_in] AS effective_start_date",
-                f"if(is_current, NULL, array({times})[turn - 1]) AS effective_end_date",
-                "is_current",
-                f"if(opened_in = 0, origin.opened_by, {self.store.head.number} + opened_in) AS opened_by",
-                "copies",
-                "if(is_current, 'versions_', 'closures_') || turn AS target",
-            )
+        load_times = ", ".join(f"TIMESTAMP_NTZ'{load.loaded_at}'" for load in loads)
+        time_of = f"array(effective_start_date, {load_times})"
+        last_commit = f"{self.store.head.number}L"
+        rows = changes.selectExpr(
+            *LISTING_COLUMNS,
+            f"{time_of}[opened_in] AS effective_start_date",
+            f"if(n < 0, {time_of}[turn], NULL) AS effective_end_date",
+            "n > 0 AS is_current",
+            f"if(opened_in = 0, opened_by, {last_commit} + opened_in) AS opened_by",
+            f"{last_commit} + turn AS changed_by",
+            "n",
+            "turn",
+            "if(n > 0, 'versions_', 'closures_') || turn AS target",
         )
-        totals = {}
+        totals = {"oldest_closed": F.expr("min(if(n < 0, effective_start_date, NULL))")}
         for turn in range(1, len(loads) + 1):
-            totals[f"inserted_{turn}"] = F.expr(f"count_if(target = 'versions_{turn}')")
-            totals[f"closed_{turn}"] = F.expr(f"coalesce(sum(if(target = 'closures_{turn}', copies, 0)), 0)")
-            totals[f"oldest_closed_{turn}"] = F.expr(f"min(if(target = 'closures_{turn}', effective_start_date, NULL))")
-        rows, observation = measured(repeat_rows(changes, "if(is_current, copies, 1)"), **totals)
-        return self.store.write_split(rows, by="target"), observation.get
+            totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
+            totals[f"closed_{turn}"] = F.expr(f"sum(if(turn = {turn} AND n < 0, -n, 0))")
+        rows, observation = measured(rows, **totals)
+        return self.store.write_split(rows.drop("turn"), by="target"), observation.get
 
     def _oldest_closed(self) -> datetime | None:
-        """The earliest start of any row in ``closures``."""
-        noted = self.store.head.notes.get("oldest_closed")
-        return datetime.fromisoformat(noted) if noted else None
-
-    def _reach_note(self, newly_closed: datetime | None = None) -> dict[str, str]:
-        starts = [start for start in (self._oldest_closed(), newly_closed) if start]
-        return {"oldest_closed": min(starts).isoformat()} if starts else {}
-
-    def _start_over(self, label: str, rows: ParquetTable, notes: Mapping[str, Any] | None = None) -> None:
-        versions = ParquetTable(StructType([*rows.schema, _OPENED_BY]), rows.folders)
-        tables = {"versions": versions, "closures": ParquetTable(_CLOSURES)}
-        self.store.commit(label, replace=tables, notes={"rewritten": True, **(notes or {})})
+        """No row that ``closures`` names starts earlier than this."""
+        noted = self.store.head.notes["oldest_closed"]
+        return noted and datetime.fromisoformat(noted)
+
+    def _start_over(self, label: str, rows: ParquetTable, **notes: Any) -> None:
+        tables = {
+            "versions": ParquetTable(schema_of(rows.schema, opened_by=LongType()), rows.folders),
+            "closures": ParquetTable(_CHANGES),
+        }
+        notes |= {"rewritten_by": self.store.head.number + 1, "oldest_closed": None}
+        self.store.commit(label, replace=tables, notes=notes)

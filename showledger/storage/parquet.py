@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from showledger.storage.files import FileSystem
+from showledger.storage.files import FileSystem, literally
 
 Measures = dict[str, Any]
 
@@ -25,7 +26,7 @@ class ParquetTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.folders:
-            return spark.read.schema(self.schema).parquet(*self.folders)
+            return spark.read.schema(self.schema).parquet(*map(literally, self.folders))
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
         return spark.sql(f"SELECT {nulls} WHERE false")
 
@@ -55,6 +56,11 @@ def write_parquet_split(rows: DataFrame, folder: str, by: str) -> defaultdict[st
     return tables
 
 
+def united(tables: defaultdict[str, ParquetTable]) -> ParquetTable:
+    """All tables of one ``write_parquet_split`` as one."""
+    return reduce(ParquetTable.plus, tables.values(), tables.default_factory())
+
+
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates to ``rows`` that Spark evaluates while writing them, saving a second pass."""
     observation = Observation()

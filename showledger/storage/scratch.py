@@ -9,29 +9,18 @@ from showledger.storage.files import FileSystem
 from showledger.storage.parquet import Measures, measured, write_parquet
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="showledger-"))
-    return context.getCheckpointDir()
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path below ``spark.checkpoint.dir``. Only in local mode may that setting be missing."""
+    return f"{_shared_folder(spark).rstrip('/')}/showledger-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/showledger-{uuid.uuid4().hex}"
+    folder = scratch_path(spark)
     FileSystem(spark, folder).make_temporary_folder(folder)
     return folder
 
 
-def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """Where a job keeps what it stores: ``work_dir`` if one was given, else scratch space."""
-    return work_dir or scratch_folder(spark)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back.
 
@@ -45,3 +34,14 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     """Like ``materialize``, and evaluate aggregates over the rows in the same pass."""
     rows, observation = measured(rows, **aggregates)
     return materialize(rows), observation.get
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="showledger-"))
+    return context.getCheckpointDir()

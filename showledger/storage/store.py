@@ -4,15 +4,13 @@ Plain Parquet has no transactions, yet a load must enter the history wholly or n
 be seen beside another build's keys. So jobs write to new folders first and then publish them by renaming one
 small JSON file into place::
 
-    <root>/data/<random>/        written once, never changed
-    <root>/commits/00000007.json which folders make up each table, and what this commit did
+    <root>/data/<random>/           written once, never changed
+    <root>/commits/00000007.json    which folders make up each table, and the job's notes on its progress
 
 A job that stops before the rename has changed nothing. Nothing is ever overwritten or removed, so a reader keeps
 the state it started with. One job at a time may write to a store; a second one fails at its commit.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
 from collections import defaultdict
@@ -38,32 +36,35 @@ class Commit:
 
 
 class Store:
-    """The tables below ``root``, which change together."""
+    """The tables below ``root``, which change together. ``head`` is the newest commit seen or made."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
-        self._commits = {0: Commit()}
-        published = [entry.name for entry in self._files.entries(f"{self.root}/commits") if entry.name.endswith(".json")]
-        self.head = self._load(int(published[-1].removesuffix(".json")) if published else 0)
+        names = (entry.name for entry in self._files.entries(f"{self.root}/commits"))
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self.head = self.at(max(numbers)) if numbers else Commit()
 
     def __contains__(self, table: str) -> bool:
         return table in self.head.tables
 
     def read(self, table: str) -> DataFrame:
-        """The table as of the newest commit that this object has seen or made."""
         if table not in self:
             raise LookupError(f"no table {table!r} has been published in {self.root}")
         return self.head.tables[table].read(self.spark)
 
-    def log(self) -> list[Commit]:
-        """All commits, oldest first."""
-        return [self._load(number) for number in range(1, self.head.number + 1)]
-
-    def has_committed(self, label: str) -> bool:
-        """Whether the step called ``label`` is already done."""
-        return any(commit.label == label for commit in self.log())
+    def at(self, number: int) -> Commit:
+        """The commit of that number."""
+        stored = json.loads(self._files.read_text(self._commit_path(number)))
+        tables = {
+            name: ParquetTable(
+                StructType.fromJson(table["schema"]),
+                tuple(_swap_prefix(folder, "./", f"{self.root}/") for folder in table["folders"]),
+            )
+            for name, table in stored["tables"].items()
+        }
+        return Commit(number, stored["label"], tables, stored["notes"])
 
     def write(self, rows: DataFrame) -> ParquetTable:
         """Write rows that stay invisible until a commit names them."""
@@ -81,21 +82,35 @@ class Store:
         append: Mapping[str, ParquetTable] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace some tables and append to others in one step. ``notes`` must be fit for JSON."""
+        """Replace some tables, append to others and update some notes, all in one step. The rest stays as it is."""
         tables = {**self.head.tables, **(replace or {})}
         for name, addition in (append or {}).items():
-            tables[name] = tables[name].plus(addition) if name in tables else addition
-        commit = Commit(self.head.number + 1, label, tables, notes or {})
+            tables[name] = tables[name].plus(addition)
+        commit = Commit(self.head.number + 1, label, tables, {**self.head.notes, **(notes or {})})
         draft = f"{self.root}/commits/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, self._encode(commit))
         self._files.move(draft, self._commit_path(commit.number))
-        self.head = self._commits[commit.number] = commit
+        self.head = commit
+
+    def create(self, schemas: Mapping[str, StructType]) -> None:
+        """Publish those of the tables that are missing, without rows."""
+        if missing := {name: ParquetTable(schema) for name, schema in schemas.items() if name not in self}:
+            self.commit("create", replace=missing)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in full and return it as stored."""
         self.commit(f"publish {table}", replace={table: self.write(rows)})
         return self.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the newest commit does not need, for whoever looks after the storage."""
+        in_use = {
+            folder.removeprefix(f"{self.root}/data/").split("/")[0]
+            for table in self.head.tables.values()
+            for folder in table.folders
+        }
+        return [entry.path for entry in self._files.entries(f"{self.root}/data") if entry.name not in in_use]
+
     def _new_folder(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
 
@@ -113,19 +128,6 @@ class Store:
         }
         return json.dumps({"label": commit.label, "notes": commit.notes, "tables": tables})
 
-    def _load(self, number: int) -> Commit:
-        if number not in self._commits:
-            stored = json.loads(self._files.read_text(self._commit_path(number)))
-            tables = {
-                name: ParquetTable(
-                    StructType.fromJson(table["schema"]),
-                    tuple(_swap_prefix(folder, "./", f"{self.root}/") for folder in table["folders"]),
-                )
-                for name, table in stored["tables"].items()
-            }
-            self._commits[number] = Commit(number, stored["label"], tables, stored["notes"])
-        return self._commits[number]
-
 
 def _swap_prefix(path: str, old: str, new: str) -> str:
     return new + path.removeprefix(old) if path.startswith(old) else path

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.operators.grouping import aggregate_by
 from showledger.operators.ranking import greatest_per_key
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.store import Store
@@ -24,15 +25,14 @@ class UpsertTable:
     combine: Callable[[DataFrame], DataFrame]
     max_folders: int = 16
 
-    def read(self, among: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """One row per key. ``among`` picks some keys first, so that only their rows are combined."""
-        return self.combine(among(self.store.read(self.name)))
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self.combine(self.store.read(self.name))
 
     def upserted(self, rows: DataFrame | ParquetTable) -> dict[str, ParquetTable]:
         """The table with ``rows`` upserted, to be published with ``Store.commit(replace=...)``."""
-        table = rows if isinstance(rows, ParquetTable) else self.store.write(rows)
-        if self.name in self.store:
-            table = self.store.head.tables[self.name].plus(table)
+        addition = rows if isinstance(rows, ParquetTable) else self.store.write(rows)
+        table = self.store.head.tables[self.name].plus(addition)
         if len(table.folders) > self.max_folders:
             table = self.store.write(self.combine(table.read(self.store.spark)))
         return {self.name: table}
@@ -48,6 +48,6 @@ def add_up(*counts: str) -> Callable[[DataFrame], DataFrame]:
 
     def combine(rows: DataFrame) -> DataFrame:
         keys = [name for name in rows.columns if name not in counts]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts)).where(f"{counts[0]} != 0")
+        return aggregate_by(rows, keys, *(F.sum(name).alias(name) for name in counts)).where(f"{counts[0]} != 0")
 
     return combine

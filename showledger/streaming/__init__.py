@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each keeps a checkpoint and publishes every micro-batch exactly once."""
+"""Structured Streaming jobs. Each keeps a checkpoint and publishes every micro-batch exactly once.
+
+A job works through what has arrived and returns its table. Given ``every``, an interval such as "5 minutes", it
+keeps running instead. No job has a watermark: a row counts however late it arrives.
+"""

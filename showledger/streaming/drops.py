@@ -1,15 +1,23 @@
 """Watching the landing folder."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.plans.ingest import open_landing_and_history
-from showledger.plans.loading import load_drops
+from showledger.plans.loading import load_drops, stage_drops
 from showledger.sources.drops import read_drops, stream_drops
 from showledger.sources.landing import LandingFolder
 from showledger.storage.history import HistoryTable, Load
 from showledger.streaming.runner import run
+from showledger.warehouse import Warehouse
+
+
+def stream_drops_to_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Watch the landing folder and merge each drop exactly once, in order of arrival. Returns the history."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    history = warehouse.history_table()
+    watch_landing(warehouse.landing(), history, every)
+    return history.read()
 
 
 def watch_landing(landing: LandingFolder, history: HistoryTable, every: str | None = None) -> None:
@@ -20,21 +28,15 @@ def watch_landing(landing: LandingFolder, history: HistoryTable, every: str | No
     """
     spark = history.spark
 
-    def in_arrival_order(with_records: Collection[str]) -> list[Load]:
-        # A drop without records leaves no trace in a micro-batch, and one that is already settled may not come again.
-        known = {*with_records, *history.reports()}
-        ready = (drop for drop in landing.waiting_drops() if drop.name in known or read_drops(spark, {drop.name: drop.path}).isEmpty())
-        return [Load(drop.name, drop.created_at) for drop in sorted(ready, key=lambda drop: (drop.created_at, drop.name))]
-
     def merge(records: DataFrame, _batch_id: int) -> None:
-        names = [row.drop_name for row in records.select("drop_name").distinct().collect()]
-        load_drops(landing, history, in_arrival_order(names), records)
+        stages = stage_drops(history, records)
+        # A drop without records leaves no trace in a micro-batch, and one that is settled may not come again.
+        known = {*stages, *history.reports()}
+        ready = [
+            Load(drop.name, drop.created_at)
+            for drop in landing.waiting_drops()
+            if drop.name in known or read_drops(spark, landing.path, [drop.name]).isEmpty()
+        ]
+        load_drops(landing, history, sorted(ready, key=lambda load: (load.loaded_at, load.name)), stages)
 
     run(stream_drops(spark, landing.path).writeStream.foreachBatch(merge), f"{history.store.root}/checkpoint", every)
-
-
-def stream_drops_to_history(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Watch the landing folder and merge each drop exactly once, in order of arrival. Returns the history."""
-    landing, history = open_landing_and_history(spark, data_dir, work_dir)
-    watch_landing(landing, history, every)
-    return history.read()

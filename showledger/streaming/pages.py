@@ -1,36 +1,50 @@
-"""Streams over the landed pages. None has a watermark: a page counts however late it lands."""
+"""Streams over the landed pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.functions.text_forms import describe_bad_values, with_listing_types
+from showledger.functions.text_forms import with_listing_types
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.pages import event_type, explode_pages, listing_event_type, parse_pages, with_listing_text
-from showledger.sources.tables import stream_table
+from showledger.sources.pages import event_schema, explode_pages, listing_event_schema, parse_pages, with_listing_text
 from showledger.storage.parquet import ParquetTable
-from showledger.storage.scratch import work_folder
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable, keep_greatest
 from showledger.streaming.runner import run_into_store
+from showledger.warehouse import Warehouse
 
 _ORIGIN = ("page_id", "position", "run_at")
 _TARGETS = {"listing": (*_ORIGIN, *LISTING_COLUMNS), "quarantine": (*_ORIGIN, "reason", "content")}
 
 
-def stream_pages_to_listing(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Append the typed events of pages to the table ``listing`` as they land, and return that table.
+def stream_pages_to_listing(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Turn pages into typed listing rows as they land, setting aside what cannot be read. Returns all those rows."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return append_listings(warehouse.stream("listing_pages"), warehouse.store("page_listing"), every)
+
+
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Monitor the fetch: pages, failures, throttled requests and events per ten minutes."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return track_fetch_health(warehouse.stream("listing_pages"), warehouse.store("fetch_health"), every)
+
+
+def append_listings(pages: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+    """Append the typed events of a stream of pages to the table ``listing``.
 
     Unreadable pages and badly typed events go to the table ``quarantine``, with the reason, in the same commit.
     """
-    store = Store(spark, f"{work_folder(spark, work_dir)}/page_listing")
     events = (
-        explode_pages(stream_table(spark, data_dir, "listing_pages"), listing_event_type())
+        explode_pages(pages, listing_event_schema())
         .where("position IS NOT NULL OR NOT readable")
         .withColumn("as_sent", F.col("event"))
     )
     rows = (
         with_listing_types(with_listing_text(events))
-        .withColumn("reason", F.when(F.col("readable"), describe_bad_values()).otherwise("unreadable page"))
+        .withColumn("reason", F.expr("if(readable, problem, 'unreadable page')"))
         .selectExpr(
             *_TARGETS["listing"],
             "reason",
@@ -43,16 +57,17 @@ def stream_pages_to_listing(spark: SparkSession, data_dir: str, work_dir: str |
         written = store.write_split(batch, by="target")
         return {name: store.head.tables[name].plus(written[name]) for name in _TARGETS}
 
-    run_into_store(rows, store, {name: rows.select(*columns).schema for name, columns in _TARGETS.items()}, append, every)
+    store.create({name: rows.select(*columns).schema for name, columns in _TARGETS.items()})
+    run_into_store(rows, store, append, every)
     return store.read("listing")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Pages, failures, throttled requests and events per ten minutes of fetching. The state is 144 rows a day."""
-    store = Store(spark, f"{work_folder(spark, work_dir)}/fetch_health")
+def track_fetch_health(pages: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+    """Keep the table ``fetch_health`` up to date from a stream of pages. The state grows by 144 rows a day."""
+    # A window's figures only ever grow, so its newest row is the one with the most pages.
     table = UpsertTable(store, "fetch_health", keep_greatest(["window_start"], order=["n_pages"]))
     windows = (
-        parse_pages(stream_table(spark, data_dir, "listing_pages"), event_type(["id"]))
+        parse_pages(pages, event_schema(["id"]))
         .groupBy(F.window("fetched_at", "10 minutes").start.alias("window_start"))
         .agg(
             F.expr("count(*) AS n_pages"),
@@ -61,5 +76,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, work_dir: str | None
             F.expr("sum(size(events)) AS n_events"),
         )
     )
-    run_into_store(windows, store, {table.name: windows.schema}, table.upserted, every)
+    store.create({table.name: windows.schema})
+    run_into_store(windows, store, table.upserted, every)
     return table.read()

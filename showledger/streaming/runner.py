@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.store import Store
@@ -21,25 +20,22 @@ def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) ->
 
 
 def run_into_store(
-    rows: DataFrame,
-    store: Store,
-    tables: Mapping[str, StructType],
-    update: Callable[[DataFrame], Mapping[str, ParquetTable]],
-    every: str | None = None,
+    rows: DataFrame, store: Store, update: Callable[[DataFrame], Mapping[str, ParquetTable]], every: str | None = None
 ) -> None:
-    """Publish, for every micro-batch of ``rows``, the new state of ``tables`` that ``update`` has written.
+    """Publish, for every micro-batch of ``rows``, the new state of the tables that ``update`` has written.
 
     The batch's number is part of the commit. Spark hands over a batch again if it stopped before noting it as done;
     such a batch is recognised and changes nothing.
     """
-    if not store.head.number:
-        store.commit("create", replace={name: ParquetTable(schema) for name, schema in tables.items()})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if store.head.notes.get("batch_id") == batch_id:
+        published = store.head.notes.get("batch_id", -1)
+        if batch_id == published + 1:
+            store.commit(f"batch {batch_id}", replace=update(batch), notes={"batch_id": batch_id})
+        elif batch_id == published:
             # Spark saves the state of the operators above only while the batch is being read.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(f"batch {batch_id}", replace=update(batch), notes={"batch_id": batch_id})
+            raise RuntimeError(f"{store.root} is at batch {published}, but its checkpoint is at batch {batch_id}")
 
     run(rows.writeStream.outputMode("update").foreachBatch(publish), f"{store.root}/checkpoint", every)

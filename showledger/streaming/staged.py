@@ -1,105 +1,145 @@
-"""Streams over the staged rows. None has a watermark: a row counts however late it arrives."""
+"""Streams over the staged rows.
+
+Spark's operators for custom state, and its streaming ``dropDuplicates``, send all rows of a key to one task. So the
+state here is kept either by an aggregate or in a stored table; both let each task reduce its own rows first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType
 
-from showledger.functions.comparisons import comparable_text
+from showledger.operators.grouping import aggregate_by
 from showledger.operators.joins import lookup
 from showledger.operators.ranking import greatest_per_key
 from showledger.plans.star import VENUES
-from showledger.schemas import LISTING, LISTING_COLUMNS, VENUE_COLUMNS
-from showledger.sources.tables import read_current, stream_table
+from showledger.schemas import INSTANT, LISTING, LISTING_COLUMNS, TEXT, VENUE_COLUMNS, schema_of
 from showledger.storage.parquet import ParquetTable
-from showledger.storage.scratch import materialize, work_folder
+from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable, add_up, keep_greatest
-from showledger.streaming.runner import run, run_into_store
+from showledger.streaming.runner import run_into_store
+from showledger.warehouse import Warehouse
 
 _WATCHED = ("date", "time", "venue")
+_ALERT = schema_of(id=TEXT, load_ts=INSTANT, column_name=TEXT, old_value=TEXT, new_value=TEXT)
+_COUNT = schema_of(venue=TEXT, city=TEXT, n_events=LongType())
+
+
+def stream_distinct_listings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Pass on each listing only the first time it is seen, though daily loads repeat it for weeks."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return append_unseen(warehouse.stream("staged_events"), warehouse.store("distinct_listings"), every)
+
 
+def stream_change_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Raise an alert as soon as a newer load shows an event on another date, at another time or at another venue."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return raise_alerts(warehouse.stream("staged_events"), warehouse.store("change_alerts"), every)
+
+
+def stream_venue_city_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Live counts of events per venue and city. An event counts where its newest row puts it, and moves with it."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return track_venue_counts(warehouse.stream("staged_events"), warehouse.store("live_venue_counts"), every)
 
-def stream_distinct_listings(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Pass on each listing only the first time it is seen. The state is one SHA-256 digest per distinct listing."""
-    folder = f"{work_folder(spark, work_dir)}/distinct_listings"
-    digest = F.unhex(F.sha2(F.to_json(F.array(*map(comparable_text, LISTING_COLUMNS))), 256))
-    listings = stream_table(spark, data_dir, "staged_events").select(*LISTING_COLUMNS, digest.alias("digest"))
-    new = listings.dropDuplicates(["digest"]).drop("digest")
-    run(new.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint", every)
-    return spark.read.schema(LISTING).parquet(f"{folder}/rows")
 
+def stream_unknown_venues(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Queue the venue details that arrive in loads but that no current history row has."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    store = warehouse.store("unknown_venues")
+    return queue_unknown_venues(warehouse.stream("staged_events"), warehouse.current(), store, every)
 
-def stream_change_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Raise an alert as soon as a newer load shows an event on another date, at another time or at another venue.
 
-    Files have to land in ``row_id`` order. A row from a load that is not newer than all earlier rows of its event is
-    passed over. Each event's last accepted row is stored, and published in the same commit as the alerts.
+def append_unseen(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+    """Append each listing of a stream to the table ``listings`` once."""
+    # In a stream the current time is that of the micro-batch, and it stays the same when the batch is repeated.
+    sightings = staged.withColumn("batch_time", F.current_timestamp())
+    listings = aggregate_by(sightings, LISTING_COLUMNS, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+    def append(batch: DataFrame) -> dict[str, ParquetTable]:
+        return {"listings": store.head.tables["listings"].plus(store.write(batch.where("is_new").drop("is_new")))}
+
+    store.create({"listings": LISTING})
+    run_into_store(listings, store, append, every)
+    return store.read("listings")
+
+
+def raise_alerts(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+    """Append to the table ``alerts`` from a stream whose files land in ``row_id`` order.
+
+    A row from a load that is not newer than all earlier rows of its event is passed over. Each event's last
+    accepted row is stored, and published in the same commit as the alerts.
     """
-    store = Store(spark, f"{work_folder(spark, work_dir)}/change_alerts")
     # An event's last accepted row is the first row of its newest load, so earlier rows have the higher priority.
-    rows = stream_table(spark, data_dir, "staged_events").where("id IS NOT NULL")
-    rows = rows.selectExpr("id", "load_ts", "~row_id AS priority", *_WATCHED)
+    rows = staged.where("id IS NOT NULL").selectExpr("id", "load_ts", "~row_id AS priority", *_WATCHED)
     accepted = UpsertTable(store, "last_accepted", keep_greatest(["id"], order=["load_ts", "priority"]))
 
     def update(batch: DataFrame) -> dict[str, ParquetTable]:
         written = store.write(greatest_per_key(batch, ["id", "load_ts"], ["priority"]))
-        arrived = written.read(spark)
-        earlier = accepted.read(lambda stored: lookup(stored, arrived.select("id"), ["id"], "semi"))
+        arrived = written.read(store.spark)
+        earlier = accepted.combine(lookup(store.read(accepted.name), arrived.select("id"), ["id"], "semi"))
         alerts = store.write(_alerts(earlier.union(arrived)))
         return {**accepted.upserted(written), "alerts": store.head.tables["alerts"].plus(alerts)}
 
-    alert = StructType.fromDDL("id string, load_ts timestamp_ntz, column_name string, old_value string, new_value string")
-    run_into_store(rows, store, {accepted.name: rows.schema, "alerts": alert}, update, every)
+    store.create({accepted.name: rows.schema, "alerts": _ALERT})
+    run_into_store(rows, store, update, every)
     return store.read("alerts")
 
 
-def stream_venue_city_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Live counts of events per venue and city. An event counts where its newest row puts it, and moves with it."""
-    store = Store(spark, f"{work_folder(spark, work_dir)}/live_venue_counts")
-    rows = stream_table(spark, data_dir, "staged_events").where("id IS NOT NULL").select("id", "load_ts", "row_id", "venue", "city")
+def track_venue_counts(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+    """Keep the table ``venue_city_counts`` up to date: an event that moves takes one from its old place."""
+    rows = staged.where("id IS NOT NULL").select("id", "load_ts", "row_id", "venue", "city")
     places = UpsertTable(store, "event_places", keep_greatest(["id"], order=["load_ts", "row_id"]))
     counts = UpsertTable(store, "venue_city_counts", add_up("n_events"))
+    place = "struct(load_ts, row_id, venue, city)"
+    move = "stack(2, before.venue, before.city, -1L, after.venue, after.city, 1L) AS (venue, city, n_events)"
 
     def update(batch: DataFrame) -> dict[str, ParquetTable]:
         written = store.write(places.combine(batch))
-        arrived = written.read(spark)
-        earlier = lookup(store.read(places.name), arrived.select("id"), ["id"], "semi")
-        place = "struct(load_ts, row_id, venue, city)"
+        arrived = written.read(store.spark)
         moves = (
-            earlier.selectExpr("id", f"{place} AS before", f"{place} AS after")
+            lookup(store.read(places.name), arrived.select("id"), ["id"], "semi")
+            .selectExpr("id", f"{place} AS before", f"{place} AS after")
             .union(arrived.selectExpr("id", "NULL", place))
             .groupBy("id")
             .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-            .selectExpr("stack(2, before.venue, before.city, -1L, after.venue, after.city, 1L) AS (venue, city, n_events)")
+            .selectExpr(move)
+            .where("venue != ''")
         )
-        return {**counts.upserted(counts.combine(moves.where("venue != ''"))), **places.upserted(written)}
+        return {**counts.upserted(counts.combine(moves)), **places.upserted(written)}
 
-    count = StructType.fromDDL("venue string, city string, n_events bigint")
-    run_into_store(rows, store, {places.name: rows.schema, counts.name: count}, update, every)
+    store.create({places.name: rows.schema, counts.name: _COUNT})
+    run_into_store(rows, store, update, every)
     return counts.read()
 
 
-def stream_unknown_venues(spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None) -> DataFrame:
-    """Queue the venue details that arrive in loads but that no current history row has.
+def queue_unknown_venues(staged: DataFrame, current: DataFrame, store: Store, every: str | None = None) -> DataFrame:
+    """Keep the table ``unknown_venues`` up to date with the details that ``current`` lacks.
 
     ``name_known`` marks those under a name already in use, which would multiply facts once they are merged.
     """
-    store = Store(spark, f"{work_folder(spark, work_dir)}/unknown_venues")
     queue = UpsertTable(store, "unknown_venues", keep_greatest(VENUE_COLUMNS, order=["n_rows"]))
-    known = materialize(VENUES.sets(read_current(spark, data_dir)))
+    known = materialize(VENUES.sets(current))
     names = known.selectExpr("venue", "true AS name_known").distinct()
     # Counting comes before the joins, so that a busy venue reaches them as a single row.
-    sightings = (
-        VENUES.members(stream_table(spark, data_dir, "staged_events"))
-        .groupBy(*VENUE_COLUMNS)
-        .agg(F.min("load_ts").alias("first_load_ts"), F.count("*").alias("n_rows"))
+    sightings = aggregate_by(
+        VENUES.members(staged), VENUE_COLUMNS, F.min("load_ts").alias("first_load_ts"), F.count("*").alias("n_rows")
     )
 
     def unknown(counted: DataFrame) -> DataFrame:
         marked = lookup(lookup(counted, known, VENUE_COLUMNS, "anti"), names, ["venue"])
         return marked.selectExpr(*VENUE_COLUMNS, "name_known IS NOT NULL AS name_known", "first_load_ts", "n_rows")
 
-    run_into_store(sightings, store, {queue.name: unknown(sightings).schema}, lambda batch: queue.upserted(unknown(batch)), every)
+    store.create({queue.name: unknown(sightings).schema})
+    run_into_store(sightings, store, lambda batch: queue.upserted(unknown(batch)), every)
     return queue.read()
 
 

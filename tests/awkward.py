@@ -32,15 +32,18 @@ _TEXTS = [
     "🎶 夜",
     "long " * 900,
 ]
+_SPRING_DAYS = [date(2024, 3, 1) + timedelta(n) for n in range(0, 48, 3)]
+# This time does not exist in the zone that the tests' session runs in.
+_SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
+_SPELLINGS = ["Mill Hall", "mill  hall ", "Mill Hal", "Mill Halls", "Möll Hall"]
 _CHOICES = {
     "name": [*_TEXTS, "Quiet Quartet", " QUIET QUARTET"],
-    "url": ["", "?x", "https://a.example/1", "https://a.example/1?ref=2", *(f"https://a.example/{n}" for n in range(60))],
-    "date": [date(2023, 1, 1), date(2023, 12, 31), date(2024, 1, 6), *(date(2024, 3, 1) + timedelta(n) for n in range(0, 48, 3))],
+    "url": ["", "?x", "https://a.example/1?ref=2", *(f"https://a.example/{n}" for n in (1, *range(60)))],
+    "date": [date(2023, 1, 1), date(2023, 12, 31), date(2024, 1, 6), *_SPRING_DAYS],
     "time": ["00:00:00", "02:30:00", "03:30:00", "20:00:00", "23:59:59"],
     "timezone": ["Europe/Amsterdam", "europe/amsterdam", "Europe/London", "UTC", "+01:00", "Mars/Olympus", "EST", ""],
-    # 02:30 on 10 March does not exist in the zone that the tests' session runs in.
-    "datetime": [datetime(2024, 3, 10, 2, 30) + timedelta(minutes=n) for n in (-180, -119, 0, 120, 239, 10_080, 30_210)],
-    "venue": ["", " ", "Mill Hall", "mill  hall ", "Mill Hal", "Mill Halls", "Möll Hall", "A", "🎶B", "Dome", "two\nlines"],
+    "datetime": [_SKIPPED_TIME + timedelta(minutes=n) for n in (-180, -119, 0, 120, 239, 10_080, 30_210)],
+    "venue": ["", " ", *_SPELLINGS, "A", "🎶B", "Dome", "two\nlines"],
     "city": ["Overdam", "OVERDAM", "Nederloo", ""],
     "country": ["Netherlands", "Netherlands", "netherlands", "Belgium"],
     "postal_code": ["0123 AB", "00042", ""],
@@ -88,13 +91,14 @@ def awkward_rows(seed, n_ids=40):
     """Rows for every input table, by table name."""
     source = _Source(seed, n_ids)
     objects, records = source.landing()
+    labels = [{"id": f"e{n}", "event_type": ("Music", "Sports", "")[n % 3]} for n in range(0, n_ids + 9, 2)]
     return {
         "event_history": source.history(),
         "staged_events": source.staged(),
         "listing_pages": source.pages(),
         "landing_objects": objects,
         "drop_records": records,
-        "event_type_labels": [{"id": f"e{n}", "event_type": ("Music", "Sports", "")[n % 3]} for n in range(0, n_ids + 9, 2)],
+        "event_type_labels": labels,
     }
 
 
@@ -106,7 +110,8 @@ class _Source:
 
     def altered(self, row, n_columns):
         columns = self.random.sample(sorted(_CHOICES), n_columns)
-        return {**row, **{name: None if self.random.random() < 0.3 else self.random.choice(_CHOICES[name]) for name in columns}}
+        changes = {name: None if self.random.random() < 0.3 else self.random.choice(_CHOICES[name]) for name in columns}
+        return {**row, **changes}
 
     def sighting(self, event_id):
         return self.altered(self.usual.get(event_id) or listing(event_id), self.random.choice([0, 0, 0, 1, 1, 2]))
@@ -149,10 +154,12 @@ class _Source:
 
         event = json_event(row)
         event["_embedded"]["venues"] += some([{"name": "Annex"}, {"name": None}, {"name": ""}, None]) or []
-        event["classifications"] = some([{"segment": {"name": name}, "genre": {"name": "Jazz"}} for name in ("Music", "Sports", "", None)])
-        event["priceRanges"] = some([{"currency": "EUR", "min": 5, "max": 9.5}, {"currency": "EUR", "min": 2.5}, {"max": 70}])
+        kinds = [{"segment": {"name": name}, "genre": {"name": "Jazz"}} for name in ("Music", "Sports", "", None)]
+        prices = [{"currency": "EUR", "min": 5, "max": 9.5}, {"currency": "EUR", "min": 2.5}, {"max": 70}]
+        event["classifications"], event["priceRanges"] = some(kinds), some(prices)
         event["dates"]["status"] = self.random.choice([None, {"code": "onsale"}])
-        return {**event, self.random.choice(["info", 'we"ird: 1', "a.b", "é\\"]): self.random.choice([None, -1.5e3, '":', [[{"b": 1}]]])}
+        odd_key = self.random.choice(["info", 'we"ird: 1', "a.b", "é\\"])
+        return {**event, odd_key: self.random.choice([None, -1.5e3, '":', [[{"b": 1}]]])}
 
     def pages(self):
         runs = {
@@ -165,7 +172,8 @@ class _Source:
         pages = []
         for run_at, rows in runs.items():
             chunks = [[self.event(row) for row in rows[start : start + 7]] for start in range(0, len(rows), 7)]
-            bodies = [json.dumps({"_embedded": {"events": events}}, indent=self.random.choice([None, 1])) for events in chunks]
+            documents = [{"_embedded": {"events": events}} for events in chunks]
+            bodies = [json.dumps(document, indent=self.random.choice([None, 1])) for document in documents]
             for body in bodies + (_ODD_BODIES if run_at == day(22) else _ODD_BODIES[5:9]):
                 pages.append(
                     {
@@ -205,6 +213,6 @@ class _Source:
         }
         texts = [(name, text) for name, (_, _, content) in objects.items() for text in content] + [("unlisted", whole)]
         return (
-            [{"object_name": name, "created_at": at, "header_line": header} for name, (at, header, _) in objects.items()],
-            [{"record_id": number, "object_name": name, "record_text": text} for number, (name, text) in enumerate(texts)],
+            [dict(object_name=name, created_at=at, header_line=header) for name, (at, header, _) in objects.items()],
+            [dict(record_id=number, object_name=name, record_text=text) for number, (name, text) in enumerate(texts)],
         )

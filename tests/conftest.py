@@ -25,8 +25,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,12 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["medium_tables", "awkward_tables", "empty_tables"])
+def tables(request):
+    """In turn, a folder of ordinary input tables, of very odd ones, and of ones without rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def work_dir(tmp_path):
     return str(tmp_path / "work")

@@ -2,8 +2,10 @@
 
 import json
 import math
+import os
 from collections import Counter
-from datetime import date, datetime
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -90,6 +92,28 @@ def page(page_id, run_at, listings=(), **changes):
     return {**place, "fetched_at": run_at, "http_status": 200, "body": body, **changes}
 
 
+def frame(spark, table, rows):
+    """Rows as a DataFrame with the columns of an input table."""
+    schema = INPUT_TABLES[table]
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def write_drop(folder, name, listings, landed_at=None):
+    """Land a drop as some other program would. A listing may also be given as the text of its record."""
+    records = [row if isinstance(row, str) else csv_record(row) for row in listings]
+    path = Path(folder) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in [",".join(LISTING_COLUMNS), *records]).encode())
+    if landed_at:
+        os.utime(path, (0, landed_at.replace(tzinfo=UTC).timestamp()))
+
+
+def visible_files(folder):
+    """The paths below a folder, without checksum files."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file() and not path.name.startswith("."))
+    return sorted(str(path.relative_to(folder)) for path in files)
+
+
 def append_rows(folder, table, rows):
     """Add one more file to an input table, as a new arrival would."""
     target = Path(folder) / f"{table}.parquet"
@@ -110,7 +134,8 @@ def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             path = Path(data_dir) / f"{table}.parquet"
-            connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -136,6 +161,33 @@ def assert_same_rows(actual, expected):
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+def without(rows, *columns):
+    return [{name: value for name, value in row.items() if name not in columns} for row in rows_of(rows)]
+
+
+def kilometres(one, other):
+    """The great-circle distance between two (latitude, longitude) pairs."""
+    (north, east), (other_north, other_east) = map(math.radians, one), map(math.radians, other)
+    across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across)))
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the time of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def assert_dense(values, first=1):
     values = sorted(values)
     assert values == list(range(first, first + len(values)))

@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Iterator, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.catalog import JOBS, options_of
 from showledger.session import build_session
+from showledger.sources.landing import LandingFolder
 from showledger.storage.files import FileSystem
 from showledger.storage.store import Store
 from showledger.views import register_views
@@ -42,17 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
             )
     sql = _with_common_options(commands.add_parser("sql", help="Query the history and the published star in SQL."))
     sql.add_argument("statement")
-    unused = commands.add_parser("unused", help="Print the data folders that no newest commit needs any more.")
+    unused = commands.add_parser("unused", help="Print the superseded data folders and expired landed objects.")
     unused.add_argument("--work-dir", required=True)
     return parser
 
 
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.command == "unused":
-        for entry in FileSystem(spark, arguments.work_dir).entries(arguments.work_dir):
-            store = Store(spark, entry.path)
-            for folder in store.unused_folders() if store.head.number else []:
-                print(folder)
+        for path in _unused_paths(spark, arguments.work_dir):
+            print(path)
     elif arguments.command == "sql":
         register_views(Warehouse(spark, arguments.data_dir, arguments.work_dir))
         _hand_over(spark.sql(arguments.statement), arguments)
@@ -62,6 +61,17 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _hand_over(job(spark, arguments.data_dir, arguments.work_dir, **options), arguments)
 
 
+def _unused_paths(spark: SparkSession, work_dir: str) -> Iterator[str]:
+    """Jobs never delete what an earlier run has stored. This is what may go once no job or reader is running."""
+    for entry in FileSystem(spark, work_dir).entries(work_dir):
+        if (store := Store(spark, entry.path)).head.number:
+            yield from store.unused_folders()
+    now = datetime.now(UTC).replace(tzinfo=None)
+    for landed in LandingFolder(spark, f"{work_dir}/landing").objects():
+        if landed.is_expired(now):
+            yield landed.path
+
+
 def _with_common_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--data-dir", required=True, help="folder with the input tables")
     command.add_argument("--work-dir", help="folder for what jobs store; without it nothing is kept")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from showledger.functions.comparisons import DETAILS, contradicts
 from showledger.operators.copies import repeat_rows
 from showledger.operators.joins import lookup
-from showledger.operators.witnesses import MAX_WITNESSES, witnesses
+from showledger.operators.stand_ins import MAX_STAND_INS, stand_ins
 from showledger.schemas import LISTING_COLUMNS
 from showledger.storage.scratch import materialize, materialize_and_measure
 
@@ -72,7 +72,7 @@ def close_or_insert(current: DataFrame, series: Series) -> Outcome:
     most_rows = found["most_rows"] or 0
     variants = _variants(current, listed, ids, series.per_turn("count_if(turn = {turn})").alias("copies_in"))
     variants, found = materialize_and_measure(
-        _with_contradictions(variants, series, is_crowded=most_rows > MAX_WITNESSES * series.n_turns),
+        _with_contradictions(variants, series, is_crowded=most_rows > MAX_STAND_INS * series.n_turns),
         in_doubt=series.per_turn("bool_or(against_in[{turn}] > 1 AND array_max(slice(copies_in, 1, {turn})) > 0)"),
     )
 
@@ -118,6 +118,7 @@ def close_and_insert(current: DataFrame, series: Series) -> Outcome:
     closings = "filter(steps, step -> step.turn > opened_in AND NOT (step.holds AND held_alone))"
     lifetimes = (
         lookup(variants, per_id, ["id"])
+        .where("n_current = 0 OR n_current_variants > 1 OR own_row_in != used_row_in")
         .withColumn("steps", F.expr(steps))
         .selectExpr("*", f"inline({openings}) AS (opened_in, held_alone)")
         .selectExpr("*", f"get({closings}, 0).turn AS closed_in", "if(opened_in = 0, n_current, 1) AS copies")
@@ -143,7 +144,8 @@ def _with_contradictions(variants: DataFrame, series: Series, is_crowded: bool)
     rivals = variants.select("id", "details", "copies_in").where(f"array_max(slice(copies_in, 2, {MAX_TURNS})) > 0")
     if is_crowded:
         listed = rivals.selectExpr("*", "posexplode(copies_in) AS (turn, copies)").where("turn > 0 AND copies > 0")
-        rivals = witnesses(listed, ["id", "turn"]).select(*rivals.columns).distinct()
+        copies_in = series.per_turn("sum(if(turn = {turn}, copies, 0))").alias("copies_in")
+        rivals = stand_ins(listed, ["id", "turn"]).groupBy("id", "details").agg(copies_in)
     rivals = rivals.selectExpr("id", "details AS rival", "copies_in AS rival_copies_in")
     return (
         lookup(variants, rivals, ["id"], condition=contradicts("details", "rival"))

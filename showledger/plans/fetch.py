@@ -21,7 +21,7 @@ _SIGHTING_ORDER = ("run_at", "page_id", "position")
 
 def listing_from_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every event of every readable page as the 15 listing columns, with the text exactly as it was sent."""
-    listing = flatten_pages(Warehouse(spark, data_dir, work_dir).pages())
+    listing = flatten_pages(Warehouse(spark, data_dir, work_dir).pages(spread=True))
     return listing.select("page_id", "position", "run_at", *LISTING_COLUMNS)
 
 
@@ -33,33 +33,33 @@ def horizon_filter(
     days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """The fetched events that fall in the default search: in one country and at most four weeks after the run day."""
-    return events_within_horizon(Warehouse(spark, data_dir, work_dir).pages(), country, days)
+    return events_within_horizon(Warehouse(spark, data_dir, work_dir).pages(spread=True), country, days)
 
 
 def fetch_run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pages and events per fetch run, with the signs of a bad one: unreadable or empty pages and missing ids."""
-    return measure_runs(Warehouse(spark, data_dir, work_dir).pages())
+    return measure_runs(Warehouse(spark, data_dir, work_dir).pages(spread=True))
 
 
 def paging_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Was each search fetched in full, with a good response for every page from 1 to its first empty page?"""
-    return audit_searches(Warehouse(spark, data_dir, work_dir).pages())
+    return audit_searches(Warehouse(spark, data_dir, work_dir).pages(spread=True))
 
 
 def payload_key_census(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Detect drift in the source's schema: per run, how many events carry each JSON key path, and since when."""
-    return count_key_paths(Warehouse(spark, data_dir, work_dir).pages())
+    return count_key_paths(Warehouse(spark, data_dir, work_dir).pages(spread=True))
 
 
 def enriched_listing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store what the 15 columns leave out, from each event's latest sighting: status, type, prices and all venues."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return warehouse.store("enriched").publish("enriched_listing", latest_event_details(warehouse.pages()))
+    return warehouse.store("enriched").publish("enriched_listing", latest_event_details(warehouse.pages(spread=True)))
 
 
 def top_event_types(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Which event types are the most popular? Each event counts once, by its latest sighting on the pages."""
-    return rank_event_types(latest_event_types(Warehouse(spark, data_dir, work_dir).pages()))
+    return rank_event_types(latest_event_types(Warehouse(spark, data_dir, work_dir).pages(spread=True)))
 
 
 def events_within_horizon(pages: DataFrame, country: str, days: int) -> DataFrame:

@@ -51,13 +51,13 @@ def typed_stage_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Load all CSV records into a typed stage table, setting single bad records aside. Returns the stage."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     store = warehouse.store("stage")
-    stage_records(warehouse.table("drop_records"), store)
+    stage_records(warehouse.records(), store)
     return store.read("stage")
 
 
 def bad_record_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Explain why drops fail: one row per record with a wrong number of fields, and one per badly typed value."""
-    return record_problems(Warehouse(spark, data_dir, work_dir).table("drop_records"))
+    return record_problems(Warehouse(spark, data_dir, work_dir).records())
 
 
 def stage_records(records: DataFrame, store: Store) -> None:

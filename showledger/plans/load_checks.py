@@ -1,5 +1,7 @@
 """Checks on staged loads and on current listings, to be read before or beside the merge."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from showledger.functions.dates import instants
 from showledger.functions.zones import wall_clock
 from showledger.operators.grouping import aggregate_by, rows_of_keys_having
 from showledger.operators.joins import lookup
-from showledger.operators.witnesses import MAX_WITNESSES, witnesses
+from showledger.operators.stand_ins import stand_ins
 from showledger.schemas import COORDINATES, LISTING_COLUMNS, TEXT_COLUMNS, TRACKED_COLUMNS
 from showledger.sources.tables import scheduled_times
 from showledger.storage.scratch import materialize
 from showledger.warehouse import Warehouse
 
 _BITS = {name: 1 << place for place, name in enumerate(TRACKED_COLUMNS)}
+# The columns in which two listings are least likely to agree by chance.
+_TELLING = ("name", "url", "datetime")
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,8 +60,7 @@ def repeated_ids(staged: DataFrame, current: DataFrame) -> DataFrame:
     variants = materialize(repeated.groupBy(*keys, F.expr(f"{DETAILS} AS details")).agg(F.count("*").alias("copies")))
     summary = variants.groupBy(*keys).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_variants"))
 
-    is_crowded = not summary.where(F.col("n_variants") > MAX_WITNESSES).isEmpty()
-    rivals = witnesses(variants, keys) if is_crowded else variants
+    rivals = stand_ins(variants, keys)
     at_stake = lookup(current, variants.select("id").distinct(), ["id"], "semi").selectExpr("id", f"{DETAILS} AS own")
     failing = (
         lookup(at_stake.distinct(), rivals, ["id"], "inner", contradicts("own", "details"))
@@ -72,39 +75,28 @@ def repeated_ids(staged: DataFrame, current: DataFrame) -> DataFrame:
 def unnoticed_changes(staged: DataFrame, current: DataFrame) -> DataFrame:
     """One row per id, column and direction in which a staged row differs from a current one that it leaves open.
 
-    The merge takes two rows as unchanged if they are equal in the columns that both have filled. To find those
-    without pairing all rows of an id, each row is cut down to the columns it shares with every pattern of nulls that
-    the id has on the other side, and rows that are then equal fall into the same group.
+    The merge takes two rows as unchanged if they are equal in the columns that both have filled. Such rows are
+    brought into one group without ever being paired: first by the telling columns, which leaves small groups however
+    many rows an id has, and then by the others.
     """
-    filled = " + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
     staged = staged.where("id IS NOT NULL").select("load_ts", *LISTING_COLUMNS)
     known = lookup(current.select(*LISTING_COLUMNS), staged.select("id").distinct(), ["id"], "semi")
-    rows = staged.unionByName(known, allowMissingColumns=True)
-    rows = rows.selectExpr("*", "load_ts IS NOT NULL AS is_staged", f"{filled} AS filled")
-    rows = materialize(rows_of_keys_having(rows, ["id"], "min(filled) != max(filled)"))
-
-    patterns = rows.selectExpr("id", "is_staged AS other_is_staged", "filled AS other_filled").distinct()
-    shared = (
-        lookup(rows, patterns, ["id"], "inner", F.expr("is_staged != other_is_staged AND filled != other_filled"))
-        .selectExpr(
-            "id",
-            "load_ts",
-            "if(is_staged, other_filled, filled) AS before",
-            "if(is_staged, filled, other_filled) AS after",
-            *(f"if((other_filled & {bit}) = 0, NULL, {name}) AS {name}" for name, bit in _BITS.items()),
-        )
-        .where(" AND ".join(f"NOT isnan({name})" for name in COORDINATES))
+    rows = staged.unionByName(known, allowMissingColumns=True).withColumn("filled", _filled(TRACKED_COLUMNS))
+    mixed = materialize(rows_of_keys_having(rows, ["id"], "min(filled) != max(filled)"))
+    grouped = mixed.selectExpr("*", "load_ts IS NOT NULL AS is_staged", "struct(id, 0 AS before, 0 AS after) AS group")
+    for names in (_TELLING, [name for name in TRACKED_COLUMNS if name not in _TELLING]):
+        grouped = _split_groups(grouped, names)
+    unchanged = (
+        grouped.where("group.before != group.after")
+        .groupBy("group")
+        .agg(F.collect_set("load_ts").alias("loads"), F.expr("bool_or(NOT is_staged) AS in_history"))
+        .where("in_history")
+        .select("group.id", "group.before", "group.after", "loads")
     )
-    unchanged = aggregate_by(
-        shared,
-        ["before", "after", *LISTING_COLUMNS],
-        F.collect_set("load_ts").alias("loads"),
-        F.expr("bool_or(load_ts IS NULL) AS in_history"),
-    ).where("in_history")
     columns = ", ".join(f"'{name}', {bit}" for name, bit in _BITS.items())
     direction = "if((after & bit) = 0, 'cleared', 'filled') AS direction"
     return (
-        unchanged.selectExpr("id", "before", "after", "loads", f"stack({len(_BITS)}, {columns}) AS (column_name, bit)")
+        unchanged.selectExpr("*", f"stack({len(_BITS)}, {columns}) AS (column_name, bit)")
         .where("((before ^ after) & bit) != 0")
         .selectExpr("id", "column_name", direction, "explode(loads) AS load_ts")
         .groupBy("id", "column_name", "direction")
@@ -197,6 +189,31 @@ def local_time_problems(listings: DataFrame) -> DataFrame:
     )
 
 
+def _filled(names: Sequence[str]) -> Column:
+    """A bit for each of the columns that is not null."""
+    return F.expr(" + ".join(f"if({name} IS NULL, 0, {_BITS[name]})" for name in names))
+
+
+def _split_groups(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Split each ``group`` so that its staged and current rows also agree in those of ``names`` that both have filled.
+
+    A row enters one new group for each pattern of nulls that the other side has in its old one. The group notes the
+    values that the two sides share, and the columns filled ``before`` (in the history) and ``after``.
+    """
+    rows = rows.withColumns({"filled": _filled(names), "digest": F.xxhash64("group")})
+    others = rows.selectExpr("digest", "group", "NOT is_staged AS is_staged", "filled AS other_filled").distinct()
+    shared = {name: f"if((other_filled & {_BITS[name]}) = 0, NULL, {name})" for name in names}
+    group = f"""struct(
+        id,
+        group.before + if(is_staged, other_filled, filled) AS before,
+        group.after + if(is_staged, filled, other_filled) AS after,
+        struct(group, {", ".join(shared.values())}) AS shared)"""
+    paired = lookup(rows, others, ["digest", "group", "is_staged"], "inner")
+    for name in set(COORDINATES) & set(names):
+        paired = paired.where(f"NOT isnan({shared[name]})")
+    return paired.withColumn("group", F.expr(group)).drop("other_filled")
+
+
 def _load_times(staged: DataFrame) -> Column:
     """All load times as one ascending array."""
     return instants(scheduled_times(staged, "load_ts"))

@@ -48,7 +48,7 @@ LISTING_PATHS = {
     "promotor_id": ("promoter", "name"),
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
 
 def event_value(*path: str | int) -> Column:
@@ -69,28 +69,26 @@ def listing_event_schema(columns: Sequence[str] = LISTING_COLUMNS) -> str:
     return event_schema(LISTING_PATHS[name][0] for name in columns)
 
 
-def _parse_body(event: str) -> Column:
-    # from_json stops at the end of the first value and salvages what it can of a broken one. So the body is parsed
-    # as the first element of a list: the marker after it is reached only if the whole body is exactly one value.
-    wrapped = F.expr("""concat('[', body, ',{"end_marker":', octet_length(body), '}]')""")
-    page = f"struct<_embedded: struct<events: array<{event}>>, end_marker: int>"
-    return F.from_json(wrapped, f"array<{page}>", _STRICT_JSON)
-
-
 def parse_pages(pages: DataFrame, event: str) -> DataFrame:
     """Add ``readable`` (the whole body is one JSON object) and ``events`` (empty unless the page lists some).
 
     ``event`` is the type of the list's elements: one from ``event_schema``, or "string" for their JSON text.
     """
-    listed = F.expr("get(parsed, 0)._embedded.events")
+    parsed = F.col("parsed")
+    listed = _page(parsed)["_embedded"]["events"]
     if event != "string":
         # One element that is no object voids the typed list; only then are the elements parsed one by one.
-        texts = F.get(_parse_body("string"), 0)["_embedded"]["events"]
+        texts = _page(_parse_body("string"))["_embedded"]["events"]
         listed = F.coalesce(listed, F.transform(texts, lambda text: F.from_json(text, event)))
-    readable = F.expr("get(parsed, 0) IS NOT NULL AND get(parsed, 1).end_marker <=> octet_length(body)")
-    events = F.coalesce(F.when(readable, listed), F.array())
-    parsed = pages.withColumn("parsed", _parse_body(event))
-    return parsed.withColumns({"readable": readable, "events": events}).drop("parsed")
+    # Spark reads on after a value of the wrong type, but also after broken syntax inside a declared key. If it met
+    # either, a second look that declares no keys tells which.
+    readable = _is_whole(parsed) & (parsed["trouble"].isNull() | _is_whole(_parse_body()))
+    return (
+        pages.withColumn("parsed", _parse_body(event))
+        .withColumn("readable", readable)
+        .withColumn("events", F.coalesce(F.when(F.col("readable"), listed), F.array()))
+        .drop("parsed")
+    )
 
 
 def explode_pages(pages: DataFrame, event: str) -> DataFrame:
@@ -118,3 +116,19 @@ def with_listing_text(events: DataFrame, columns: Sequence[str] = LISTING_COLUMN
 def flatten_pages(pages: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """One row per event of a readable page: the page's columns, ``position`` and the listing columns as text."""
     return with_listing_text(page_events(pages, listing_event_schema(columns)), columns)
+
+
+def _parse_body(event: str | None = None) -> Column:
+    # from_json stops at the end of the first value and ignores what follows. So the body is parsed as the first
+    # element of a list: the marker after it comes second only if the whole body is exactly one value.
+    wrapped = F.expr("""concat('{"values":[', body, ',{"end_marker":', octet_length(body), '}]}')""")
+    declared = f"_embedded: struct<events: array<{event}>>," if event else ""
+    return F.from_json(wrapped, f"values array<struct<{declared} end_marker: int>>, trouble string", _STRICT_JSON)
+
+
+def _page(parsed: Column) -> Column:
+    return F.get(parsed["values"], 0)
+
+
+def _is_whole(parsed: Column) -> Column:
+    return _page(parsed).isNotNull() & F.get(parsed["values"], 1)["end_marker"].eqNullSafe(F.octet_length("body"))

@@ -9,7 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showledger.schemas import INPUT_TABLES
-from showledger.storage.files import FileSystem
+from showledger.storage.files import FileSystem, literally
+
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(literally(table_path(data_dir, name)))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of JSON or CSV text, spread over all cores if its files are too small to be.
+
+    Such text packs tenfold and is slow to parse, so a table that Spark would give to one task is still worth many.
+    """
+    rows, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = FileSystem(spark, data_dir).size(table_path(data_dir, name)) < n_cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(n_cores, rows.columns[0]) if is_small else rows
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -32,7 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The source refuses the path of a single file but takes any pattern, here one with a single choice.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(literally(data_dir), f"{{{name}}}"))
 
 
 def scheduled_times(rows: DataFrame, column: str) -> list[datetime]:

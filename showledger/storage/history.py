@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 # names a listing and that number, and so cannot reach an equal row that a later load inserts.
 _VERSION = f"struct({', '.join(LISTING_COLUMNS)}, opened_by)"
 _CHANGES = schema_of(HISTORY, opened_by=LongType(), changed_by=LongType(), n=LongType())
+# Listings stop changing once the event is over, so most rows lie before all closures in one of these columns and
+# need not be joined. The earliest values among the closures are noted with each commit, as text.
+_AGEING = ("effective_start_date", "date")
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,8 @@ class HistoryTable:
         table ``stage`` if ``stages`` is given. A rejected load changes no rows.
         """
         written, totals = self._write_changes(loads, changes)
-        oldest_closed = min(filter(None, (self._oldest_closed(), totals["oldest_closed"])), default=None)
+        earliest = self.store.head.notes["earliest_closed"]
+        earliest = {name: min(filter(None, (earliest.get(name), totals[name])), default=None) for name in _AGEING}
         reports = []
         for turn, load in enumerate(loads, 1):
             report = replace(load, n_inserted=totals[f"inserted_{turn}"], n_closed=totals[f"closed_{turn}"] or 0)
@@ -117,10 +121,7 @@ class HistoryTable:
                 f"{report.status} {report.name}",
                 replace=None if stages is None else {"stage": stages[load.name]},
                 append={table: written[f"{table}_{turn}"] for table in ("versions", "closures")},
-                notes={
-                    "loads": [*self.store.head.notes["loads"], report.as_note()],
-                    "oldest_closed": oldest_closed and oldest_closed.isoformat(),
-                },
+                notes={"loads": [*self.store.head.notes["loads"], report.as_note()], "earliest_closed": earliest},
             )
             outcome = report.reason or f"{report.n_inserted} inserted, {report.n_closed} closed"
             log.info("%s %s with %d row(s): %s", report.status, report.name, report.n_rows, outcome)
@@ -172,16 +173,18 @@ class HistoryTable:
 
     def _versions(self) -> DataFrame:
         versions = self.store.read("versions")
-        oldest_closed = self._oldest_closed()
-        if oldest_closed is None:
+        if not self.store.head.tables["closures"].folders:
             return versions
-        # Listings stop changing once the event is over, so most of the history is too old to need the join.
-        in_reach = F.col("is_current") & (F.col("effective_start_date") >= instant(oldest_closed))
-        # Joining on the whole version rather than the id spreads an id with many versions over all tasks.
+        in_reach = F.col("is_current")
+        for name, earliest in self.store.head.notes["earliest_closed"].items():
+            if earliest:
+                in_reach &= F.isnull(name) | (F.col(name) >= F.lit(earliest).cast(HISTORY[name].dataType))
+        # Joining on the whole version rather than the id spreads an id with many versions over all tasks. The hash
+        # in front of it only speeds up the sort.
         closures = self.store.read("closures").selectExpr(f"{_VERSION} AS closed", "effective_end_date AS closed_at")
         recent = (
             versions.where(in_reach)
-            .join(closures, F.expr(f"{_VERSION} = closed"), "left")
+            .join(closures, F.expr(f"xxhash64({_VERSION}) = xxhash64(closed) AND {_VERSION} = closed"), "left")
             .withColumn("effective_end_date", F.coalesce("closed_at", "effective_end_date"))
             .withColumn("is_current", F.isnull("closed_at"))
         )
@@ -203,22 +206,17 @@ class HistoryTable:
             "turn",
             "if(n > 0, 'versions_', 'closures_') || turn AS target",
         )
-        totals = {"oldest_closed": F.expr("min(if(n < 0, effective_start_date, NULL))")}
+        totals = {name: F.expr(f"CAST(min(if(n < 0, {name}, NULL)) AS STRING)") for name in _AGEING}
         for turn in range(1, len(loads) + 1):
             totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
             totals[f"closed_{turn}"] = F.expr(f"sum(if(turn = {turn} AND n < 0, -n, 0))")
         rows, observation = measured(rows, **totals)
         return self.store.write_split(rows.drop("turn"), by="target"), observation.get
 
-    def _oldest_closed(self) -> datetime | None:
-        """No row that ``closures`` names starts earlier than this."""
-        noted = self.store.head.notes["oldest_closed"]
-        return noted and datetime.fromisoformat(noted)
-
     def _start_over(self, label: str, rows: ParquetTable, **notes: Any) -> None:
         tables = {
             "versions": ParquetTable(schema_of(rows.schema, opened_by=LongType()), rows.folders),
             "closures": ParquetTable(_CHANGES),
         }
-        notes |= {"rewritten_by": self.store.head.number + 1, "oldest_closed": None}
+        notes |= {"rewritten_by": self.store.head.number + 1, "earliest_closed": {}}
         self.store.commit(label, replace=tables, notes=notes)

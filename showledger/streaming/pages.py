@@ -21,7 +21,7 @@ def stream_pages_to_listing(
 ) -> DataFrame:
     """Turn pages into typed listing rows as they land, setting aside what cannot be read. Returns all those rows."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return append_listings(warehouse.stream("listing_pages"), warehouse.store("page_listing"), every)
+    return append_listings(warehouse.page_stream(), warehouse.store("page_listing"), every)
 
 
 def stream_fetch_health(
@@ -29,7 +29,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Monitor the fetch: pages, failures, throttled requests and events per ten minutes."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return track_fetch_health(warehouse.stream("listing_pages"), warehouse.store("fetch_health"), every)
+    return track_fetch_health(warehouse.page_stream(), warehouse.store("fetch_health"), every)
 
 
 def append_listings(pages: DataFrame, store: Store, every: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def stream_distinct_listings(
 ) -> DataFrame:
     """Pass on each listing only the first time it is seen, though daily loads repeat it for weeks."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return append_unseen(warehouse.stream("staged_events"), warehouse.store("distinct_listings"), every)
+    return append_unseen(warehouse.staged_stream(), warehouse.store("distinct_listings"), every)
 
 
 def stream_change_alerts(
@@ -38,7 +38,7 @@ def stream_change_alerts(
 ) -> DataFrame:
     """Raise an alert as soon as a newer load shows an event on another date, at another time or at another venue."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return raise_alerts(warehouse.stream("staged_events"), warehouse.store("change_alerts"), every)
+    return raise_alerts(warehouse.staged_stream(), warehouse.store("change_alerts"), every)
 
 
 def stream_venue_city_counts(
@@ -46,7 +46,7 @@ def stream_venue_city_counts(
 ) -> DataFrame:
     """Live counts of events per venue and city. An event counts where its newest row puts it, and moves with it."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return track_venue_counts(warehouse.stream("staged_events"), warehouse.store("live_venue_counts"), every)
+    return track_venue_counts(warehouse.staged_stream(), warehouse.store("live_venue_counts"), every)
 
 
 def stream_unknown_venues(
@@ -55,7 +55,7 @@ def stream_unknown_venues(
     """Queue the venue details that arrive in loads but that no current history row has."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     store = warehouse.store("unknown_venues")
-    return queue_unknown_venues(warehouse.stream("staged_events"), warehouse.current(), store, every)
+    return queue_unknown_venues(warehouse.staged_stream(), warehouse.current(), store, every)
 
 
 def append_unseen(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.sources.landing import LandingFolder
+from showledger.sources.page_files import read_page_files, stream_page_files
 from showledger.sources.snapshot import unpack_snapshot
-from showledger.sources.tables import has_table, read_table, stream_table, table_path
+from showledger.sources.tables import has_table, read_for_parsing, read_table, stream_table, table_path
 from showledger.storage.files import FileSystem
 from showledger.storage.history import HistoryTable
 from showledger.storage.scratch import scratch_folder
@@ -17,6 +18,7 @@ class Warehouse:
     """Two folders, on any file system that Spark can reach::
 
         <data_dir>/<table>.parquet    the input tables, which no job changes
+        <data_dir>/page_files         optional: responses as JSON files, in place of the table listing_pages
         <work_dir>/landing            the landing folder
         <work_dir>/history            the stored history
         <work_dir>/<name>             the other stores, such as the star and the reports
@@ -29,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
         self._lasting_dir = work_dir
+        self._page_folder = f"{data_dir}/page_files"
 
     @cached_property
     def work_dir(self) -> str:
@@ -38,18 +41,30 @@ class Warehouse:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        """An input table as a stream of the files that land in it."""
-        return stream_table(self.spark, self.data_dir, name)
+    def pages(self, spread: bool = False) -> DataFrame:
+        """The landed search responses. Ask to ``spread`` them if parsing is all of the work."""
+        if self._has_page_files():
+            return read_page_files(self.spark, self._page_folder)
+        return (read_for_parsing if spread else read_table)(self.spark, self.data_dir, "listing_pages")
 
-    def pages(self) -> DataFrame:
-        """The landed search responses."""
-        return self.table("listing_pages")
+    def page_stream(self) -> DataFrame:
+        """The search responses as they land."""
+        if self._has_page_files():
+            return stream_page_files(self.spark, self._page_folder)
+        return stream_table(self.spark, self.data_dir, "listing_pages")
+
+    def records(self) -> DataFrame:
+        """The CSV records of the landing folder's snapshot, to be parsed."""
+        return read_for_parsing(self.spark, self.data_dir, "drop_records")
 
     def staged(self) -> DataFrame:
         """The typed rows that await the merge."""
         return self.table("staged_events")
 
+    def staged_stream(self) -> DataFrame:
+        """The typed rows as they are staged."""
+        return stream_table(self.spark, self.data_dir, "staged_events")
+
     def history(self) -> DataFrame:
         """Every version of every listing: the stored history, or the input table as long as none is stored."""
         path = self._lasting_dir and f"{self._lasting_dir}/history"
@@ -75,3 +90,6 @@ class Warehouse:
 
     def store(self, name: str) -> Store:
         return Store(self.spark, f"{self.work_dir}/{name}")
+
+    def _has_page_files(self) -> bool:
+        return FileSystem(self.spark, self.data_dir).exists(self._page_folder)

@@ -3,18 +3,20 @@
 import math
 import random
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
+from showledger.functions.comparisons import DETAILS
 from showledger.operators import copies
 from showledger.operators.merge import MAX_TURNS
-from showledger.operators.witnesses import MAX_WITNESSES
+from showledger.operators.stand_ins import MAX_STAND_INS, stand_ins
 from showledger.plans.history_upkeep import history_merge, history_merge_versioned
 from showledger.plans.load_checks import merge_conflicts
 from showledger.plans.load_checks_sql import MERGE_CONFLICTS
 from showledger.warehouse import Warehouse
-from tests.brute_force import merge_one_by_one, version_one_by_one
-from tests.support import assert_same_rows, day, listing, rows_of, run_sql, staged, version, write_tables
+from tests.brute_force import contradicts, merge_one_by_one, version_one_by_one
+from tests.support import assert_same_rows, day, frame, listing, rows_of, run_sql, staged, version, write_tables
 
 # Per id: the changes in its current rows, in its rows of the loads on days 2 and 3, and the rows expected in the end.
 CASES = {
@@ -122,7 +124,7 @@ def test_a_group_of_copies_larger_than_a_portion_is_inserted_and_closed_whole(ch
 
 def crowded_loads():
     """Loads that list one id in very many ways, of which none, two and then one contradict a row without a link."""
-    crowd = [listing("hot", url=f"https://listings.example/{n}") for n in range(3 * MAX_WITNESSES)]
+    crowd = [listing("hot", url=f"https://listings.example/{n}") for n in range(6 * MAX_STAND_INS)]
     late, early = {**crowd[20], "time": "23:00:00"}, {**crowd[21], "time": "08:00:00"}
     return [
         (day(2), crowd),
@@ -142,3 +144,27 @@ def test_conflicts_of_an_id_with_very_many_listings_are_found_exactly(spark, tmp
     conflicts = rows_of(merge_conflicts(spark, data_dir))
     assert_same_rows(conflicts, run_sql(MERGE_CONFLICTS, data_dir))
     assert {row["load_ts"] for row in conflicts if row["would_fail"]} == {day(3), day(4)}
+
+
+def test_stand_ins_give_every_listing_the_same_verdict_as_the_crowd(spark):
+    chance = random.Random(7)
+    values = {"name": ["A", "B", "C", None], "city": ["X", "Y", None], "latitude": [1.0, 2.0, math.nan, None]}
+    crowds = {}
+    for event_id in map(str, range(40)):
+        usual = {name: chance.choice(choices) for name, choices in values.items()}
+        crowds[event_id] = [listing(event_id, url=f"link {n}", **usual) for n in range(2 * MAX_STAND_INS)]
+        for name in chance.choices(list(values), k=chance.randrange(5)):
+            chance.choice(crowds[event_id][20:23])[name] = chance.choice(values[name])
+    rows = frame(spark, "event_history", [row for crowd in crowds.values() for row in crowd])
+    found = rows_of(stand_ins(rows.selectExpr("id", f"{DETAILS} AS details", "1L AS copies"), ["id"]))
+
+    verdicts = set()
+    for event_id, crowd in crowds.items():
+        own = [row for row in found if row["id"] == event_id]
+        assert len(own) <= 7
+        for choice in product(*values.values()):
+            probe = listing(url=None, **dict(zip(values, choice)))
+            verdict = min(2, sum(contradicts(probe, row) for row in crowd))
+            assert min(2, sum(row["copies"] for row in own if contradicts(probe, row["details"]))) == verdict
+            verdicts.add(verdict)
+    assert verdicts == {0, 1, 2}

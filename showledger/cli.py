@@ -20,27 +20,48 @@ _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: dat
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("showledger").setLevel(logging.INFO)
-    run_command(build_session(arguments.master), arguments)
+    run_command(build_session(arguments.master, dict(arguments.conf)), arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """Parse a command. One that works on a lasting folder has to state its days and moments itself."""
+    parser = _build_parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command in JOBS and arguments.work_dir:
+        for option in options_of(JOBS[arguments.command]):
+            if option.annotation in (date, datetime) and option.name not in arguments:
+                parser.error(f"{_flag(option)} is required together with --work-dir")
+    return arguments
+
+
+def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.command == "unused":
+        for path in _unused_paths(spark, arguments.work_dir):
+            print(path)
+    elif arguments.command == "sql":
+        register_views(Warehouse(spark, arguments.data_dir, arguments.work_dir))
+        _hand_over(spark.sql(arguments.statement), arguments)
+    else:
+        job = JOBS[arguments.command]
+        options = {option.name: getattr(arguments, option.name, option.default) for option in options_of(job)}
+        _hand_over(job(spark, arguments.data_dir, arguments.work_dir, **options), arguments)
+
+
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("showledger", description="A Spark warehouse for live-event listings.")
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = _with_common_options(commands.add_parser(name, help=summary, description=description))
         for option in options_of(job):
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(option.annotation, str),
-                default=option.default,
-                help="default: %(default)s",
-            )
+            kind, hint = _OPTION_TYPES.get(option.annotation, str), f"default: {option.default}"
+            command.add_argument(_flag(option), type=kind, default=argparse.SUPPRESS, help=hint)
     sql = _with_common_options(commands.add_parser("sql", help="Query the history and the published star in SQL."))
     sql.add_argument("statement")
     unused = commands.add_parser("unused", help="Print the superseded data folders and expired landed objects.")
@@ -48,19 +69,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.command == "unused":
-        for path in _unused_paths(spark, arguments.work_dir):
-            print(path)
-    elif arguments.command == "sql":
-        register_views(Warehouse(spark, arguments.data_dir, arguments.work_dir))
-        _hand_over(spark.sql(arguments.statement), arguments)
-    else:
-        job = JOBS[arguments.command]
-        options = {option.name: getattr(arguments, option.name) for option in options_of(job)}
-        _hand_over(job(spark, arguments.data_dir, arguments.work_dir, **options), arguments)
-
-
 def _unused_paths(spark: SparkSession, work_dir: str) -> Iterator[str]:
     """Jobs never delete what an earlier run has stored. This is what may go once no job or reader is running."""
     for entry in FileSystem(spark, work_dir).entries(work_dir):
@@ -80,6 +88,10 @@ def _with_common_options(command: argparse.ArgumentParser) -> argparse.ArgumentP
     return command
 
 
+def _flag(option: inspect.Parameter) -> str:
+    return f"--{option.name.replace('_', '-')}"
+
+
 def _hand_over(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -1,20 +1,17 @@
 """How two listings of one event are compared."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from showledger.schemas import COORDINATES, TRACKED_COLUMNS
 
 # SQL for a listing without its id as one value, in which null equals null and NaN equals NaN.
 DETAILS = f"struct({', '.join(TRACKED_COLUMNS)})"
 
 
-def contradicts(left: str, right: str) -> Column:
-    """True if the details in columns ``left`` and ``right`` hold different values in some field.
+def contradicts(left: str, right: str) -> str:
+    """SQL that is true if the details in columns ``left`` and ``right`` hold different values in some field.
 
     This is SQL's three-valued inequality, so a null contradicts nothing and the result may be null. NaN follows
     IEEE 754 and differs from itself, which Spark's own comparison would not say.
     """
     unequal = [f"{left}.{name} != {right}.{name}" for name in TRACKED_COLUMNS]
     both_nan = [f"(isnan({left}.{name}) AND isnan({right}.{name}))" for name in COORDINATES]
-    return F.expr(" OR ".join(unequal + both_nan))
+    return f"({' OR '.join(unequal + both_nan)})"

@@ -1,7 +1,7 @@
 """The rules by which loads change a type-2 history.
 
 A rule takes the history's current rows and a whole series of loads. Its result is that of applying the loads one
-after another, but the history is read once and not once per load. The words used here:
+after another, but the work on the history is done once and not once per load. The words used here:
 
 turn
     A load's number within the series, from 1. Turn 0 stands for the history before the series.
@@ -14,24 +14,34 @@ change
     What the history has to store: a listing, the ``turn`` that changes it, ``opened_in`` and ``n``. There is one
     change with n = 1 for each inserted row, and one with n = -copies for each lifetime that ends.
 
-Any further columns of the current rows are handed back, by their minimum, on the changes that close them.
+Say an event is current with the name A, and three loads list it as A, B and B. Under the standard rule::
+
+    variant   copies_in      against_in     lifetime
+    A         [1, 1, 0, 0]   [-, 0, 1, 1]   opened_in 0, closed_in 2
+    B         [0, 0, 1, 1]   [-, 1, 0, 0]   opened_in 3, since turn 2 still found a current row
+
+The current rows have the listing columns and ``effective_start_date``. That column and any further ones are handed
+back, by their minimum, on the changes that close those rows.
 """
 
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_before
 from showledger.functions.comparisons import DETAILS, contradicts
 from showledger.operators.copies import repeat_rows
 from showledger.operators.joins import lookup
-from showledger.operators.stand_ins import MAX_STAND_INS, stand_ins
+from showledger.operators.stand_ins import stand_ins
 from showledger.schemas import LISTING_COLUMNS
 from showledger.storage.scratch import materialize, materialize_and_measure
 
 # A set of turns has to fit the bits of a bigint, and every variant carries a figure per turn.
 MAX_TURNS = 32
+# Up to this many rows of one id are compared with each other directly, in one task.
+CROWD = 256
 
 
 class Series(NamedTuple):
@@ -67,14 +77,14 @@ def close_or_insert(current: DataFrame, series: Series) -> Outcome:
     Whether one listing contradicts another does not depend on the order of the loads, so that is settled first and
     once. What remains of the order is a short walk over the turns of each id.
     """
-    listed = series.rows.where("id IS NOT NULL").select(*LISTING_COLUMNS, "turn")
-    ids, found = materialize_and_measure(listed.groupBy("id").count(), most_rows=F.max("count"))
-    most_rows = found["most_rows"] or 0
-    variants = _variants(current, listed, ids, series.per_turn("count_if(turn = {turn})").alias("copies_in"))
-    variants, found = materialize_and_measure(
-        _with_contradictions(variants, series, is_crowded=most_rows > MAX_STAND_INS * series.n_turns),
-        in_doubt=series.per_turn("bool_or(against_in[{turn}] > 1 AND array_max(slice(copies_in, 1, {turn})) > 0)"),
-    )
+    rows, most_rows = _rows_at_stake(current, series)
+    figures = [series.per_turn("count_if(turn = {turn})").alias("copies_in"), *_handed_back(current)]
+    if most_rows <= CROWD:
+        variants = _compared_directly(_variants(rows.repartition("id"), *figures), series)
+    else:
+        variants = _compared_with_stand_ins(materialize(_variants(rows, *figures)), series)
+    in_doubt = series.per_turn("bool_or(against_in[{turn}] > 1 AND array_max(slice(copies_in, 1, {turn})) > 0)")
+    variants, found = materialize_and_measure(variants, in_doubt=in_doubt)
 
     # Whether a load fails depends on which earlier ones did. So each walk puts at least one more turn right, and
     # the first guess is seldom wrong.
@@ -97,14 +107,10 @@ def close_and_insert(current: DataFrame, series: Series) -> Outcome:
     Null counts as a value. Of an id's rows in a load only that with the greatest ``row_id`` is used and null ids are
     ignored, so no load is rejected.
     """
-    listed = series.rows.where("id IS NOT NULL")
-    variants = _variants(
-        current,
-        listed,
-        listed.select("id").distinct(),
-        F.expr("count_if(turn = 0) AS n_current"),
-        series.per_turn("max(if(turn = {turn}, row_id, NULL))").alias("own_row_in"),
-    )
+    rows, _ = _rows_at_stake(current, series)
+    own_row_in = series.per_turn("max(if(turn = {turn}, row_id, NULL))").alias("own_row_in")
+    n_current = F.expr("count_if(turn = 0) AS n_current")
+    variants = materialize(_variants(rows, own_row_in, n_current, *_handed_back(current)))
     per_id = variants.groupBy("id").agg(
         F.expr("count_if(n_current > 0) AS n_current_variants"),
         series.per_turn("max(own_row_in[{turn}])").alias("used_row_in"),
@@ -128,27 +134,64 @@ def close_and_insert(current: DataFrame, series: Series) -> Outcome:
 
 def close_all(current: DataFrame) -> DataFrame:
     """The changes by which a single turn closes the given current rows."""
-    versions = _as_variant_rows(current).groupBy("id", "details").agg(F.expr("-count(*) AS n"), *_handed_back(current))
-    return versions.selectExpr("*", "details.*", "1 AS turn", "0 AS opened_in")
+    variants = _variants(current, F.expr("-count(*) AS n"), *_handed_back(current))
+    return variants.selectExpr("*", "details.*", "1 AS turn", "0 AS opened_in")
 
 
-def _variants(current: DataFrame, listed: DataFrame, ids: DataFrame, *figures: Column) -> DataFrame:
-    # This join is the one step whose cost grows with the history; all others see only the ids that the loads list.
-    known = lookup(current.where("id IS NOT NULL"), ids, ["id"], "semi").withColumn("turn", F.lit(0))
-    rows = _as_variant_rows(known.unionByName(listed, allowMissingColumns=True))
-    return materialize(rows.groupBy("id", "details").agg(*figures, *_handed_back(current)))
+def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, int]:
+    """The load rows that have an id and, as turn 0, the current rows of those ids. Also the most that one id has.
 
+    Only the first step sees the whole history, and of that just three narrow columns.
+    """
+    listed = series.rows.where("id IS NOT NULL")
+    stored = current.where("id IS NOT NULL").withColumn("turn", F.lit(0))
+    oldest = [F.expr(f"min(if(turn = 0, {name}, NULL)) AS {name}") for name in AGEING_COLUMNS]
+    ids = (
+        stored.unionByName(listed, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.count("*").alias("n_rows"), F.max("turn").alias("last_turn"), *oldest)
+        .where("last_turn > 0")
+    )
+    ids, found = materialize_and_measure(ids, most_rows=F.max("n_rows"), **earliest_values())
+    known = lookup(stored.where(is_not_before(found)), ids.select("id"), ["id"], "semi")
+    return known.unionByName(listed, allowMissingColumns=True), found["most_rows"] or 0
+
+
+def _variants(rows: DataFrame, *figures: Column) -> DataFrame:
+    return rows.groupBy("id", F.expr(f"{DETAILS} AS details")).agg(*figures)
+
+
+def _handed_back(current: DataFrame) -> list[Column]:
+    return [F.min(name).alias(name) for name in current.columns if name not in LISTING_COLUMNS]
 
-def _with_contradictions(variants: DataFrame, series: Series, is_crowded: bool) -> DataFrame:
-    """Add ``against_in``: per turn, whether no row (0), one row (1) or several rows (more) contradict the variant."""
-    rivals = variants.select("id", "details", "copies_in").where(f"array_max(slice(copies_in, 2, {MAX_TURNS})) > 0")
-    if is_crowded:
-        listed = rivals.selectExpr("*", "posexplode(copies_in) AS (turn, copies)").where("turn > 0 AND copies > 0")
-        copies_in = series.per_turn("sum(if(turn = {turn}, copies, 0))").alias("copies_in")
-        rivals = stand_ins(listed, ["id", "turn"]).groupBy("id", "details").agg(copies_in)
-    rivals = rivals.selectExpr("id", "details AS rival", "copies_in AS rival_copies_in")
+
+def _compared_directly(variants: DataFrame, series: Series) -> DataFrame:
+    """Add ``against_in``, the number of each turn's rows that contradict the variant, where no id is crowded.
+
+    Most ids are listed just as they are stored. Nothing can happen to those, and they are left out.
+    """
+    rivals = F.collect_list(F.struct("details", "copies_in")).over(Window.partitionBy("id"))
+    against_in = f"""aggregate(
+        filter(rivals, rival -> {contradicts("details", "rival.details")}),
+        array_repeat(0L, {len(series.turns)}),
+        (totals, rival) -> zip_with(totals, rival.copies_in, (total, copies) -> total + copies)) AS against_in"""
+    return (
+        variants.withColumn("rivals", rivals)
+        .where(f"size(rivals) > 1 OR copies_in[0] = 0 OR {contradicts('details', 'details')}")
+        .selectExpr(*variants.columns, against_in)
+    )
+
+
+def _compared_with_stand_ins(variants: DataFrame, series: Series) -> DataFrame:
+    """Add ``against_in`` however crowded an id is. It is exact up to one, and otherwise some greater number."""
+    listed = variants.selectExpr("*", "posexplode(copies_in) AS (turn, copies)").where("turn > 0 AND copies > 0")
+    rivals = (
+        stand_ins(listed, ["id", "turn"])
+        .groupBy("id", F.col("details").alias("rival"))
+        .agg(series.per_turn("sum(if(turn = {turn}, copies, 0))").alias("rival_copies_in"))
+    )
     return (
-        lookup(variants, rivals, ["id"], condition=contradicts("details", "rival"))
+        lookup(variants, rivals, ["id"], condition=F.expr(contradicts("details", "rival")))
         .groupBy(*variants.columns)
         .agg(series.per_turn("coalesce(sum(rival_copies_in[{turn}]), 0)").alias("against_in"))
     )
@@ -175,24 +218,21 @@ def _walk(variants: DataFrame, series: Series, skipping: Collection[int]) -> tup
         f"if(against_in[{turn}] > 1 AND opened_in < {turn} AND {turn} <= until, {1 << turn}L, 0L)"
         for turn in series.turns
     )
-    generation = """named_struct(
-        'turn', {turn},
-        'until', max(if(opened_in = {turn}, until, NULL)),
-        'failing_bits', bit_or(if(opened_in = {turn}, failing_bits, 0L)))"""
     inserted = """aggregate(
-        filter(possible, next -> next.until IS NOT NULL),
+        possible,
         slice(possible, 1, 0),
-        (so_far, next) -> if(try_element_at(so_far, -1).until >= next.turn, so_far, concat(so_far, array(next))))"""
+        (so_far, next) -> if(try_element_at(so_far, -1).until >= next.opened_in, so_far, so_far || array(next)))"""
     walks = (
         _possible_lifetimes(variants, series, skipping)
-        .withColumn("until", F.coalesce("closed_in", F.lit(series.n_turns)))
-        .withColumn("failing_bits", F.expr(failing_bits))
+        .withColumn("until", F.expr(f"coalesce(closed_in, {series.n_turns})"))
+        .groupBy("id", "opened_in")
+        .agg(F.expr("max(until) AS until"), F.expr(f"bit_or({failing_bits}) AS failing_bits"))
         .groupBy("id")
-        .agg(series.per_turn(generation).alias("possible"))
+        .agg(F.expr("sort_array(collect_list(struct(opened_in, until, failing_bits))) AS possible"))
         .selectExpr("id", f"{inserted} AS generations")
         .selectExpr(
             "id",
-            "generations.turn AS inserted_in",
+            "generations.opened_in AS inserted_in",
             "aggregate(generations.failing_bits, 0L, (some, more) -> some | more) AS failing_bits",
         )
     )
@@ -207,12 +247,3 @@ def _as_changes(lifetimes: DataFrame, most_copies: int) -> DataFrame:
     opening_and_closing = "stack(2, opened_in, 1L, copies, closed_in, -copies, 1L) AS (turn, n, n_changes)"
     changes = lifetimes.selectExpr("*", opening_and_closing).where("turn > 0")
     return repeat_rows(changes, "n_changes", at_most=most_copies).select("*", "details.*")
-
-
-def _as_variant_rows(rows: DataFrame) -> DataFrame:
-    # Grouping by one struct is much faster than by its fourteen columns.
-    return rows.withColumn("details", F.expr(DETAILS))
-
-
-def _handed_back(current: DataFrame) -> list[Column]:
-    return [F.min(name).alias(name) for name in current.columns if name not in LISTING_COLUMNS]

@@ -71,14 +71,15 @@ def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
         .distinct()
         .withColumn("as_of", F.expr(f"event_start - INTERVAL {hours_before:d} HOURS"))
     )
-    # Of the rows that share a start, the one that lasts longest stands for all.
+    # Of the rows that show the same, the one that lasts longest stands for all.
     last_end = F.expr("if(bool_or(effective_end_date IS NULL), NULL, max(effective_end_date)) AS effective_end_date")
     versions = aggregate_by(history, ["id", *shown], last_end)
-    periods = history.groupBy("id", "effective_start_date").agg(last_end)
-    # An outer join could not be split on an id with very many versions. An inner one can, and the probes that find
-    # nothing are told by the id's periods, of which there is one per load at most.
-    listed = lookup(probes, versions, ["id"], "inner", is_valid_at(F.col("as_of")))
-    unlisted = lookup(probes, periods, ["id"], "anti", is_valid_at(F.col("as_of")))
+    # A probe is tried only against its id's periods, whose number the loads bound. The versions then join by equality,
+    # so every pair that forms is a result.
+    period = ["id", "effective_start_date", "effective_end_date"]
+    periods, was_valid = history.select(*period).distinct(), is_valid_at(F.col("as_of"))
+    listed = lookup(lookup(probes, periods, ["id"], "inner", was_valid), versions, period, "inner")
+    unlisted = lookup(probes, periods, ["id"], "anti", was_valid)
     return listed.drop("effective_end_date").unionByName(unlisted, allowMissingColumns=True)
 
 

@@ -63,7 +63,7 @@ def repeated_ids(staged: DataFrame, current: DataFrame) -> DataFrame:
     rivals = stand_ins(variants, keys)
     at_stake = lookup(current, variants.select("id").distinct(), ["id"], "semi").selectExpr("id", f"{DETAILS} AS own")
     failing = (
-        lookup(at_stake.distinct(), rivals, ["id"], "inner", contradicts("own", "details"))
+        lookup(at_stake.distinct(), rivals, ["id"], "inner", F.expr(contradicts("own", "details")))
         .groupBy(*keys, "own")
         .agg(F.sum("copies").alias("n_against"))
         .groupBy(*keys)

@@ -168,7 +168,7 @@ def check_star(star: Star) -> DataFrame:
     def repeated(table: DataFrame, column: str, check: str) -> DataFrame:
         return table.groupBy(column).count().select(F.count_if(F.col("count") > 1).alias(check))
 
-    def references(dimension: DataFrame, key: str) -> DataFrame:
+    def unmatched(dimension: DataFrame, key: str) -> DataFrame:
         facts = star.fct_events.selectExpr(key, "1 AS n_facts", "false AS known")
         uses = facts.union(dimension.selectExpr(key, "0", "true")).groupBy(key)
         return uses.agg(F.sum("n_facts").alias("n_facts"), F.bool_or("known").alias("known")).selectExpr(
@@ -180,8 +180,8 @@ def check_star(star: Star) -> DataFrame:
         repeated(star.fct_events, "fct_event_sk", "fct_event_sk_unique"),
         repeated(star.dim_event, "id", "dim_event_id_unique"),
         repeated(star.dim_venue, "venue", "dim_venue_name_unique"),
-        references(star.dim_event, EVENTS.key),
-        references(star.dim_venue, VENUES.key),
+        unmatched(star.dim_event, EVENTS.key),
+        unmatched(star.dim_venue, VENUES.key),
     )
 
 

@@ -4,7 +4,7 @@ A *variant* is a distinct set of venue details in the history. Variants describe
 
 - the same name in the same city, case and spacing aside, which follows a move;
 - the same address with the same postal code or in the same city, which follows a new name; or
-- the same postal code and nearly the same name before any comma, which catches typos and side rooms.
+- the same postal code or position and nearly the same name before any comma, which catches typos and side rooms.
 
 Each part of the record is then voted on by the history's rows, and wrong coordinates are repaired.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from showledger.functions.geo import is_usable, is_within, position
 from showledger.functions.text import clean_name
 from showledger.operators.components import links_from_shared_keys, with_root
-from showledger.operators.grouping import aggregate_by
+from showledger.operators.grouping import aggregate_by, rows_of_keys_having
 from showledger.operators.joins import lookup
 from showledger.operators.similar_text import similar_pairs
 from showledger.schemas import COORDINATES, VENUE_COLUMNS
@@ -29,6 +29,8 @@ _CITY_RADIUS_KM = 50.0
 _MIN_CITY_LOCATIONS = 3
 # A new name or address replaces the usual one once it has been seen this often.
 _MIN_SIGHTINGS = 2
+# In a shorter name, two edits make another name and not a typo.
+_MIN_TYPO_LENGTH = 6
 
 # The ways in which coordinates go wrong, each with its repair, in the order they are tried.
 _REPAIRS = {
@@ -74,14 +76,16 @@ def resolve_variants(history: DataFrame) -> DataFrame:
         .selectExpr("node", "street", "stack(2, node.place, nullif(trim(postal_code), '')) AS area")
         .selectExpr("node", "if(area IS NULL, NULL, struct(area, street)) AS key")
     )
+    spot = F.when(is_usable(), F.concat_ws(" ", *COORDINATES))
     stems = (
-        variants.where("trim(postal_code) != ''")
-        .selectExpr("postal_code", "node AS label", "substring_index(node.name, ',', 1) AS text")
+        variants.withColumn("area", F.explode(F.array(F.trim("postal_code"), spot)))
+        .selectExpr("area", "node AS label", "substring_index(node.name, ',', 1) AS text")
+        .where(f"area != '' AND length(text) >= {_MIN_TYPO_LENGTH}")
         .withColumn("digits", _digits("text"))
-        .where("length(text) > 5")
         .distinct()
     )
-    links = links_from_shared_keys(addresses).union(similar_pairs(stems, ["postal_code", "digits"]).select("a", "b"))
+    rivals = materialize(rows_of_keys_having(stems, ["area"], "count(*) > 1"))
+    links = links_from_shared_keys(addresses).union(similar_pairs(rivals, ["area", "digits"]).select("a", "b"))
     return with_root(variants, links).selectExpr("md5(to_json(root)) AS master_id", *variants.drop("node").columns)
 
 

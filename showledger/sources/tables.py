@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from showledger.schemas import INPUT_TABLES
 from showledger.storage.files import FileSystem, literally
 
+# A stream takes a backlog in batches of this size, which bounds the work that a stop can undo.
+BATCH_BYTES = 256 << 30
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -37,12 +39,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return FileSystem(spark, data_dir).exists(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its files, oldest first. By default a micro-batch takes all that are new."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream of its files, oldest first. Without ``batch_bytes`` a batch takes all new ones."""
     # Left to itself, the source passes over files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The source refuses the path of a single file but takes any pattern, here one with a single choice.
     return reader.parquet(table_path(literally(data_dir), f"{{{name}}}"))
 

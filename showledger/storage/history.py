@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_before
 from showledger.functions.dates import instant
 from showledger.schemas import HISTORY, LISTING_COLUMNS, schema_of
 from showledger.storage.files import FileSystem
@@ -29,9 +30,6 @@ log = logging.getLogger(__name__)
 # names a listing and that number, and so cannot reach an equal row that a later load inserts.
 _VERSION = f"struct({', '.join(LISTING_COLUMNS)}, opened_by)"
 _CHANGES = schema_of(HISTORY, opened_by=LongType(), changed_by=LongType(), n=LongType())
-# Listings stop changing once the event is over, so most rows lie before all closures in one of these columns and
-# need not be joined. The earliest values among the closures are noted with each commit, as text.
-_AGEING = ("effective_start_date", "date")
 
 
 @dataclass(frozen=True)
@@ -112,8 +110,8 @@ class HistoryTable:
         table ``stage`` if ``stages`` is given. A rejected load changes no rows.
         """
         written, totals = self._write_changes(loads, changes)
-        earliest = self.store.head.notes["earliest_closed"]
-        earliest = {name: min(filter(None, (earliest.get(name), totals[name])), default=None) for name in _AGEING}
+        noted = self.store.head.notes["earliest_closed"]
+        earliest = {name: min(filter(None, (noted.get(name), totals[name])), default=None) for name in AGEING_COLUMNS}
         reports = []
         for turn, load in enumerate(loads, 1):
             report = replace(load, n_inserted=totals[f"inserted_{turn}"], n_closed=totals[f"closed_{turn}"] or 0)
@@ -175,10 +173,7 @@ class HistoryTable:
         versions = self.store.read("versions")
         if not self.store.head.tables["closures"].folders:
             return versions
-        in_reach = F.col("is_current")
-        for name, earliest in self.store.head.notes["earliest_closed"].items():
-            if earliest:
-                in_reach &= F.isnull(name) | (F.col(name) >= F.lit(earliest).cast(HISTORY[name].dataType))
+        in_reach = F.col("is_current") & is_not_before(self.store.head.notes["earliest_closed"])
         # Joining on the whole version rather than the id spreads an id with many versions over all tasks. The hash
         # in front of it only speeds up the sort.
         closures = self.store.read("closures").selectExpr(f"{_VERSION} AS closed", "effective_end_date AS closed_at")
@@ -206,7 +201,7 @@ class HistoryTable:
             "turn",
             "if(n > 0, 'versions_', 'closures_') || turn AS target",
         )
-        totals = {name: F.expr(f"CAST(min(if(n < 0, {name}, NULL)) AS STRING)") for name in _AGEING}
+        totals = earliest_values(among="n < 0")
         for turn in range(1, len(loads) + 1):
             totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
             totals[f"closed_{turn}"] = F.expr(f"sum(if(turn = {turn} AND n < 0, -n, 0))")

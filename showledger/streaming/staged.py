@@ -38,7 +38,8 @@ def stream_change_alerts(
 ) -> DataFrame:
     """Raise an alert as soon as a newer load shows an event on another date, at another time or at another venue."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return raise_alerts(warehouse.staged_stream(), warehouse.store("change_alerts"), every)
+    # Files that were written side by side have no order among them, so a batch takes all that have landed.
+    return raise_alerts(warehouse.staged_stream(batch_bytes=None), warehouse.store("change_alerts"), every)
 
 
 def stream_venue_city_counts(
@@ -73,7 +74,7 @@ def append_unseen(staged: DataFrame, store: Store, every: str | None = None) ->
 
 
 def raise_alerts(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:
-    """Append to the table ``alerts`` from a stream whose files land in ``row_id`` order.
+    """Append to the table ``alerts`` from a stream whose batches follow each other in ``row_id`` order.
 
     A row from a load that is not newer than all earlier rows of its event is passed over. Each event's last
     accepted row is stored, and published in the same commit as the alerts.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showledger.sources.landing import LandingFolder
 from showledger.sources.page_files import read_page_files, stream_page_files
 from showledger.sources.snapshot import unpack_snapshot
-from showledger.sources.tables import has_table, read_for_parsing, read_table, stream_table, table_path
+from showledger.sources.tables import BATCH_BYTES, has_table, read_for_parsing, read_table, stream_table, table_path
 from showledger.storage.files import FileSystem
 from showledger.storage.history import HistoryTable
 from showledger.storage.scratch import scratch_folder
@@ -61,9 +61,9 @@ class Warehouse:
         """The typed rows that await the merge."""
         return self.table("staged_events")
 
-    def staged_stream(self) -> DataFrame:
+    def staged_stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """The typed rows as they are staged."""
-        return stream_table(self.spark, self.data_dir, "staged_events")
+        return stream_table(self.spark, self.data_dir, "staged_events", batch_bytes)
 
     def history(self) -> DataFrame:
         """Every version of every listing: the stored history, or the input table as long as none is stored."""

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from showledger.catalog import JOBS
-from showledger.cli import build_parser, run_command
+from showledger.cli import parse_arguments, run_command
 from tests.support import append_rows, assert_same_rows, day, listing, page, write_tables
 
 VENUE_REPORT = """
@@ -17,16 +17,27 @@ SELECT week_of_year(date) AS week, count(*) AS n_events FROM fct_events LEFT JOI
 GROUP BY 1"""
 
 
-def test_a_jobs_own_parameters_become_typed_options():
-    parse = build_parser().parse_args
-    assert parse(["load_drops_to_history", "--data-dir", "d", "--run-day", "2025-01-31"]).run_day == date(2025, 1, 31)
-    assert parse(["history_rollback", "--data-dir", "d", "--moment", "2024-03-05T06:00"]).moment == day(5, 6)
-    assert parse(["top_venues", "--data-dir", "d"]).how_many == 10
+@pytest.mark.parametrize(
+    ("job", "option", "text", "value"),
+    [
+        ("next_30_days_count", "today", "2025-01-31", date(2025, 1, 31)),
+        ("history_rollback", "moment", "2024-03-05T06:00", day(5, 6)),
+        ("horizon_filter", "days", "7", 7),
+    ],
+)
+def test_a_jobs_own_parameters_become_typed_options(job, option, text, value):
+    assert getattr(parse_arguments([job, "--data-dir", "input", f"--{option}", text]), option) == value
+
+
+def test_a_stored_history_is_not_rolled_back_to_a_default_moment(capsys):
+    with pytest.raises(SystemExit):
+        parse_arguments(["history_rollback", "--data-dir", "input", "--work-dir", "warehouse"])
+    assert "--moment is required" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["--help"])
+        parse_arguments(["--help"])
     listed = capsys.readouterr().out
     assert all(name in listed and inspect.getdoc(job) for name, job in JOBS.items())
 
@@ -38,7 +49,7 @@ def test_a_first_deployment_and_the_day_after(spark, tmp_path, work_dir, capsys)
     def run(*words):
         output = tmp_path / f"output {len(list(tmp_path.iterdir()))}"
         places = ["--data-dir", data_dir, "--work-dir", work_dir, "--output", str(output)]
-        run_command(spark, build_parser().parse_args([*words, *places]))
+        run_command(spark, parse_arguments([*words, *places]))
         return spark.read.parquet(str(output))
 
     assert_same_rows(run("pages_to_dashboard"), run("pages_to_dashboard"))
@@ -54,7 +65,7 @@ def test_a_first_deployment_and_the_day_after(spark, tmp_path, work_dir, capsys)
     assert_same_rows(run("sql", WEEK_REPORT), weeks)
 
     capsys.readouterr()
-    run_command(spark, build_parser().parse_args(["unused", "--work-dir", work_dir]))
+    run_command(spark, parse_arguments(["unused", "--work-dir", work_dir]))
     unused, in_use = capsys.readouterr().out.split(), spark.table("fct_events").inputFiles()[0]
     assert any("/star/" in folder for folder in unused)
     assert not any(folder.rsplit("/", 1)[-1] in in_use for folder in unused)

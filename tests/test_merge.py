@@ -2,13 +2,13 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
 
 from showledger.functions.comparisons import DETAILS
-from showledger.operators import copies
+from showledger.operators import copies, merge
 from showledger.operators.merge import MAX_TURNS
 from showledger.operators.stand_ins import MAX_STAND_INS, stand_ins
 from showledger.plans.history_upkeep import history_merge, history_merge_versioned
@@ -100,6 +100,20 @@ def test_a_series_equals_its_loads_one_by_one(check_merge, seed, n_loads):
     check_merge(*random_loads(seed, n_loads))
 
 
+@pytest.mark.parametrize("seed", [2, 3])
+def test_the_way_for_crowded_ids_gives_the_same_for_any_id(check_merge, monkeypatch, seed):
+    monkeypatch.setattr(merge, "CROWD", 0)
+    monkeypatch.setattr("showledger.operators.stand_ins.MAX_STAND_INS", 1)
+    check_merge(*random_loads(seed, 9))
+
+
+def test_old_rows_and_rows_without_a_date_are_still_found(check_merge):
+    old, undated = {"date": date(2001, 1, 1)}, {"date": None}
+    history = [version("old", datetime(2000, 1, 1), **old), version("undated", **undated), version("recent")]
+    history += [version("unlisted", datetime(1999, 1, 1), **old)]
+    check_merge(history, [(day(2), [listing(event_id, name="B") for event_id in ("old", "undated", "recent")])])
+
+
 @pytest.mark.parametrize(("seed", "n_loads"), [(5, 9), (6, MAX_TURNS + 3)])
 def test_a_versioned_series_equals_its_loads_one_by_one(spark, tmp_path, seed, n_loads):
     history, loads = random_loads(seed, n_loads)

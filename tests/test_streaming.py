@@ -58,7 +58,7 @@ def test_a_count_moves_with_its_event_and_a_late_row_does_not_move_it_back(spark
     for row in support.staged(*loads):
         append_rows(tmp_path, "staged_events", [row])
     store = Store(spark, work_dir)
-    counts = staged.track_venue_counts(stream_table(spark, str(tmp_path), "staged_events", files_per_batch=1), store)
+    counts = staged.track_venue_counts(stream_table(spark, str(tmp_path), "staged_events", batch_bytes=1), store)
     assert rows_of(counts) == [{"venue": "Barn", "city": "Overdam", "n_events": 1}]
     assert store.head.notes["batch_id"] == 2
 

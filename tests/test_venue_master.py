@@ -26,6 +26,7 @@ def records(spark, tmp_path_factory):
         *seen(range(1, 6), "Wandering Tent", 3),
         *seen([7, 8], "Wandering Tent", 4),
         *seen([1, 2], "Mirror Club", 5, latitude=4.25, longitude=52.505),
+        *seen([3], "Mirror Club, attic", 5, latitude=4.25, longitude=52.505, postal_code=None, address=None),
         *seen([1, 2], "Comma Cellar", 6, latitude=525.06),
         *seen([1, 2], "Nowhere Barn", 7, latitude=0.0, longitude=0.0),
         *seen([1], "Studio 1", 8),

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows of one key may be compared with each other directly, in one task.
+CROWD = 256
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None

@@ -33,15 +33,13 @@ from pyspark.sql import functions as F
 from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_before
 from showledger.functions.comparisons import DETAILS, contradicts
 from showledger.operators.copies import repeat_rows
-from showledger.operators.joins import lookup
+from showledger.operators.joins import CROWD, lookup
 from showledger.operators.stand_ins import stand_ins
 from showledger.schemas import LISTING_COLUMNS
 from showledger.storage.scratch import materialize, materialize_and_measure
 
 # A set of turns has to fit the bits of a bigint, and every variant carries a figure per turn.
 MAX_TURNS = 32
-# Up to this many rows of one id are compared with each other directly, in one task.
-CROWD = 256
 
 
 class Series(NamedTuple):

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from showledger.functions.dates import epoch_micros
 from showledger.functions.geo import AXES, chord_km, grid_cell, is_within
-from showledger.operators.joins import lookup
+from showledger.operators.joins import CROWD, lookup
 from showledger.storage.scratch import materialize, materialize_and_measure
 
-# A cell with more points than this is cut into 4 x 4 x 4 smaller ones, down to a micrometre.
-CROWD = 256
+# A crowded cell is cut into 4 x 4 x 4 smaller ones, down to a micrometre.
 _CUTS = 4
 _SMALLEST_SIDE_KM = 1e-9
 # With cells this many radii wide, a probe looks into three or four of them on average.

@@ -11,7 +11,7 @@ from showledger.functions.dates import hours_between, is_valid_at
 from showledger.functions.text_forms import to_text_sql
 from showledger.operators.checks import as_check_rows
 from showledger.operators.grouping import aggregate_by, rows_of_keys_having
-from showledger.operators.joins import lookup
+from showledger.operators.joins import CROWD, lookup
 from showledger.schemas import HISTORY_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS
 from showledger.warehouse import Warehouse
 
@@ -64,6 +64,9 @@ def venue_counts_incremental(spark: SparkSession, data_dir: str, work_dir: str |
 def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
     """For each id and current start time, the distinct versions that were valid ``hours_before`` it."""
     history = history.where("id IS NOT NULL")
+    is_crowded = history.groupBy("id").count().agg(F.max("count") > CROWD).first()[0]
+    if not is_crowded:
+        history = history.repartition("id")
     shown = ["effective_start_date", "name", "date", "time", "venue"]
     probes = (
         history.where("is_current AND datetime IS NOT NULL")
@@ -73,12 +76,16 @@ def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
     )
     # Of the rows that show the same, the one that lasts longest stands for all.
     last_end = F.expr("if(bool_or(effective_end_date IS NULL), NULL, max(effective_end_date)) AS effective_end_date")
-    versions = aggregate_by(history, ["id", *shown], last_end)
+    versions = history.groupBy("id", *shown).agg(last_end)
+    was_valid = is_valid_at(F.col("as_of"))
+    if not is_crowded:
+        versions = versions.withColumnRenamed("id", "version_id")
+        return probes.join(versions, F.expr("id = version_id") & was_valid, "left").select(*probes.columns, *shown)
+
     # A probe is tried only against its id's periods, whose number the loads bound. The versions then join by equality,
     # so every pair that forms is a result.
-    period = ["id", "effective_start_date", "effective_end_date"]
-    periods, was_valid = history.select(*period).distinct(), is_valid_at(F.col("as_of"))
-    listed = lookup(lookup(probes, periods, ["id"], "inner", was_valid), versions, period, "inner")
+    periods = history.select("id", "effective_start_date", "effective_end_date").distinct()
+    listed = lookup(lookup(probes, periods, ["id"], "inner", was_valid), versions, periods.columns, "inner")
     unlisted = lookup(probes, periods, ["id"], "anti", was_valid)
     return listed.drop("effective_end_date").unionByName(unlisted, allowMissingColumns=True)
 

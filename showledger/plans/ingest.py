@@ -99,14 +99,15 @@ def load_waiting_drops(landing: LandingFolder, history: HistoryTable) -> list[Lo
 
 
 def name_runs(run_times: Sequence[datetime], history: HistoryTable) -> list[Load]:
-    """Give each run a drop of its own. Further runs within one hour are numbered, as in 2024032209H_events.2.csv."""
-    reports = history.reports()
-    names = {report.loaded_at: name for name, report in reports.items()}
-    taken = set(reports)
-    for run_at in run_times:
-        if run_at not in names:
+    """Give each run a drop of its own. Further runs within one hour are numbered, as in 2024032209H_events.2.csv.
+
+    The names are noted with the history, so a run is known as loaded whichever job has loaded its drop.
+    """
+    names = dict(history.store.head.notes.get("drop_of_run", {}))
+    if unnamed := [run_at for run_at in run_times if str(run_at) not in names]:
+        for run_at in unnamed:
             plain = drop_name(run_at)
             candidates = (plain.replace(".csv", f".{copy}.csv") if copy > 1 else plain for copy in count(1))
-            names[run_at] = next(name for name in candidates if name not in taken)
-            taken.add(names[run_at])
-    return [Load(names[run_at], run_at) for run_at in run_times]
+            names[str(run_at)] = next(name for name in candidates if name not in names.values())
+        history.store.commit("name runs", notes={"drop_of_run": names})
+    return [Load(names[str(run_at)], run_at) for run_at in run_times]

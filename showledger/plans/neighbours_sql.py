@@ -1,6 +1,8 @@
 """The results of ``neighbours`` as DuckDB SQL."""
 
-_USABLE = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)"
+# NaN is ruled out by name: Parquet's statistics leave it out, so DuckDB may take the range tests as always true.
+_USABLE = """abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT isnan(latitude + longitude)
+    AND NOT (latitude = 0 AND longitude = 0)"""
 # The haversine distance between a and b.
 _KILOMETRES = """2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.latitude - b.latitude) / 2), 2)
     + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2))))"""

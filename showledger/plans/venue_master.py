@@ -3,7 +3,7 @@
 A *variant* is a distinct set of venue details in the history. Variants describe the same venue if they have
 
 - the same name in the same city, case and spacing aside, which follows a move;
-- the same address with the same postal code or in the same city, which follows a new name; or
+- the same numbered address with the same postal code or in the same city, which follows a new name; or
 - the same postal code or position and nearly the same name before any comma, which catches typos and side rooms.
 
 Each part of the record is then voted on by the history's rows, and wrong coordinates are repaired.
@@ -70,22 +70,7 @@ def resolve_variants(history: DataFrame) -> DataFrame:
     )
     node = F.struct(clean_name("venue").alias("name"), place.alias("place"))
     variants = materialize(sightings.withColumn("node", node))
-    addresses = (
-        variants.withColumn("street", clean_name("address"))
-        .where("street != ''")
-        .selectExpr("node", "street", "stack(2, node.place, nullif(trim(postal_code), '')) AS area")
-        .selectExpr("node", "if(area IS NULL, NULL, struct(area, street)) AS key")
-    )
-    spot = F.when(is_usable(), F.concat_ws(" ", *COORDINATES))
-    stems = (
-        variants.withColumn("area", F.explode(F.array(F.trim("postal_code"), spot)))
-        .selectExpr("area", "node AS label", "substring_index(node.name, ',', 1) AS text")
-        .where(f"area != '' AND length(text) >= {_MIN_TYPO_LENGTH}")
-        .withColumn("digits", _digits("text"))
-        .distinct()
-    )
-    rivals = materialize(rows_of_keys_having(stems, ["area"], "count(*) > 1"))
-    links = links_from_shared_keys(addresses).union(similar_pairs(rivals, ["area", "digits"]).select("a", "b"))
+    links = _links(variants)
     return with_root(variants, links).selectExpr("md5(to_json(root)) AS master_id", *variants.drop("node").columns)
 
 
@@ -117,6 +102,27 @@ def master_records(variants: DataFrame) -> DataFrame:
     )
 
 
+def _links(variants: DataFrame) -> DataFrame:
+    """Links between the nodes that share an address, or nearly the same name in one area."""
+    # An address without a house number, such as "to be announced", may be shared by any number of venues.
+    addresses = (
+        variants.withColumn("text", clean_name("address"))
+        .where(_digits("text") != "")
+        .selectExpr("node", "text", "stack(2, node.place, trim(postal_code)) AS area")
+    )
+    spot = F.when(is_usable(), F.concat_ws(" ", *COORDINATES))
+    stems = (
+        variants.withColumn("area", F.explode(F.array(F.trim("postal_code"), spot)))
+        .selectExpr("node", "substring_index(node.name, ',', 1) AS text", "area")
+        .where(f"area != '' AND length(text) >= {_MIN_TYPO_LENGTH}")
+    )
+    equal = addresses.union(stems).where("area != ''").selectExpr("node", "struct(area, text) AS key")
+    # Equal names are linked already, so one of each is enough to compare.
+    spellings = stems.groupBy("area", "text").agg(F.min("node").alias("label")).withColumn("digits", _digits("text"))
+    spellings = materialize(rows_of_keys_having(spellings, ["area"], "count(*) > 1"))
+    return links_from_shared_keys(equal).union(similar_pairs(spellings, ["area", "digits"]).select("a", "b"))
+
+
 def _vote(variants: DataFrame) -> DataFrame:
     """Per venue, the trusted value of each voted column and, as ``former_<column>``, the one it took over from.
 

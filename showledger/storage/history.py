@@ -205,7 +205,8 @@ class HistoryTable:
         for turn in range(1, len(loads) + 1):
             totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
             totals[f"closed_{turn}"] = F.expr(f"sum(if(turn = {turn} AND n < 0, -n, 0))")
-        rows, observation = measured(rows, **totals)
+        # Changes are few, but come from many tasks. Without the rebalancing, each would write a tiny file per table.
+        rows, observation = measured(rows.hint("rebalance"), **totals)
         return self.store.write_split(rows.drop("turn"), by="target"), observation.get
 
     def _start_over(self, label: str, rows: ParquetTable, **notes: Any) -> None:

@@ -16,6 +16,9 @@ from showledger.storage.files import FileSystem, literally
 
 Measures = dict[str, Any]
 
+# Nothing reads a folder before its write has returned, so a _SUCCESS file would only be one more to create.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -41,13 +44,13 @@ class ParquetTable:
 
 def write_parquet(rows: DataFrame, folder: str) -> ParquetTable:
     """Write ``rows`` to a folder that must not exist yet."""
-    rows.write.parquet(folder)
+    rows.write.options(**_NO_MARKER).parquet(folder)
     return ParquetTable(rows.schema, (folder,))
 
 
 def write_parquet_split(rows: DataFrame, folder: str, by: str) -> defaultdict[str, ParquetTable]:
     """Write, in one pass, one table for each value of column ``by``. Other values map to an empty table."""
-    rows.write.partitionBy(by).parquet(folder)
+    rows.write.options(**_NO_MARKER).partitionBy(by).parquet(folder)
     schema = rows.drop(by).schema
     tables = defaultdict(lambda: ParquetTable(schema))
     for entry in FileSystem(rows.sparkSession, folder).entries(folder):

@@ -40,7 +40,7 @@ HISTORY = [version("a")]
 RUNS = [
     (day(22), [listing("a", name="B"), listing("b", name='two\nlines, "quoted"'), listing(None)]),
     (day(23), [listing("c"), listing("d", date="2024-02-30")]),
-    (day(24), [listing("a", name="B"), listing(None)]),
+    (day(24) + timedelta(seconds=40), [listing("a", name="B"), listing(None)]),
 ]
 AFTER_RUNS = merge_one_by_one(HISTORY, [RUNS[0], RUNS[2]])[0]
 FILED_AWAY = [
@@ -81,7 +81,7 @@ def test_the_daily_run_files_drops_away_reports_and_goes_on_next_day(spark, data
     [
         pytest.param(FileSystem, "size", 3, id="between landing two drops"),
         pytest.param(LandingFolder, "archive", 1, id="between commit and archive"),
-        pytest.param(Store, "commit", 4, id="before the last commit"),
+        pytest.param(Store, "commit", 5, id="before the last commit"),
     ],
 )
 def test_a_restart_applies_no_drop_twice_and_loses_none(spark, data_dir, work_dir, monkeypatch, owner, method, call):
@@ -92,6 +92,15 @@ def test_a_restart_applies_no_drop_twice_and_loses_none(spark, data_dir, work_di
     assert [landed.name for landed in LandingFolder(spark, f"{work_dir}/landing").objects()] == FILED_AWAY
 
 
+def test_drops_that_a_backfill_took_over_are_not_extracted_again(spark, data_dir, work_dir, landing, monkeypatch):
+    stop_at(monkeypatch, ingest, "load_drops", call=1)
+    with pytest.raises(Stopped):
+        ingest.daily_run(spark, data_dir, work_dir)
+    backfilled = rows_of(ingest.backfill_drops(spark, data_dir, work_dir))
+    assert_same_rows(ingest.daily_run(spark, data_dir, work_dir), backfilled)
+    assert visible_files(landing) == FILED_AWAY
+
+
 def test_a_drop_is_plain_csv_and_a_rerun_replaces_it(spark, data_dir, work_dir, landing):
     ingest.extract_to_drops(spark, data_dir, work_dir)
     with open(landing / "2024032200H_events.csv", newline="") as drop:

@@ -29,8 +29,8 @@ def records(spark, tmp_path_factory):
         *seen([3], "Mirror Club, attic", 5, latitude=4.25, longitude=52.505, postal_code=None, address=None),
         *seen([1, 2], "Comma Cellar", 6, latitude=525.06),
         *seen([1, 2], "Nowhere Barn", 7, latitude=0.0, longitude=0.0),
-        *seen([1], "Studio 1", 8),
-        *seen([1], "Studio 2", 8, address="Quay 8b"),
+        *seen([1], "Studio 1", 8, address="to be announced"),
+        *seen([1], "Studio 2", 8, address="to be announced"),
         *seen([1], "Lantern Theatre", 9, city="Nederloo"),
         *seen([1], " ", 10),
     ]

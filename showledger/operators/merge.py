@@ -142,17 +142,16 @@ def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, int]:
     Only the first step sees the whole history, and of that just three narrow columns.
     """
     listed = series.rows.where("id IS NOT NULL")
-    stored = current.where("id IS NOT NULL").withColumn("turn", F.lit(0))
+
+    def with_stored_rows(ids: DataFrame, among: Column) -> DataFrame:
+        stored = lookup(current.where(F.isnotnull("id") & among), ids, ["id"], "semi")
+        return stored.withColumn("turn", F.lit(0)).unionByName(listed, allowMissingColumns=True)
+
+    rows = with_stored_rows(listed.select("id").distinct(), among=F.lit(True))
     oldest = [F.expr(f"min(if(turn = 0, {name}, NULL)) AS {name}") for name in AGEING_COLUMNS]
-    ids = (
-        stored.unionByName(listed, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.count("*").alias("n_rows"), F.max("turn").alias("last_turn"), *oldest)
-        .where("last_turn > 0")
-    )
+    ids = rows.groupBy("id").agg(F.count("*").alias("n_rows"), *oldest)
     ids, found = materialize_and_measure(ids, most_rows=F.max("n_rows"), **earliest_values())
-    known = lookup(stored.where(is_not_before(found)), ids.select("id"), ["id"], "semi")
-    return known.unionByName(listed, allowMissingColumns=True), found["most_rows"] or 0
+    return with_stored_rows(ids.select("id"), among=is_not_before(found)), found["most_rows"] or 0
 
 
 def _variants(rows: DataFrame, *figures: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Looking after the landing folder: what is in it, what is wrong with it and what may go."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from showledger.functions.text_forms import TEXT_FORMS
 from showledger.plans.ingest import RUN_DAY
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.drops import split_records, with_types
+from showledger.sources.drops import read_drops, split_records, with_types
+from showledger.sources.landing import LandingFolder
 from showledger.sources.snapshot import LandingCopy, with_record_counts
 from showledger.sources.tables import local_table
 from showledger.storage.store import Store
@@ -21,9 +23,10 @@ def drop_discovery(
 ) -> DataFrame:
     """List the landing folder: is each object archived, due today, missed on an earlier day or ignored?"""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    listing = [(landed.name, landed.state(run_day)) for landed in warehouse.landing().objects()]
-    objects = local_table(spark, listing, "object_name string, state string")
-    return with_record_counts(objects, warehouse.table("drop_records"))
+    landing = warehouse.landing()
+    states = {landed.name: landed.state(run_day) for landed in landing.objects()}
+    objects = local_table(spark, states.items(), "object_name string, state string")
+    return with_record_counts(objects, _landed_records(warehouse, landing, states))
 
 
 def landing_retention(
@@ -91,3 +94,17 @@ def record_problems(records: DataFrame) -> DataFrame:
         .selectExpr("record_id", "object_name", f"{problems} AS (problem, bad_value)")
         .where("problem IS NOT NULL")
     )
+
+
+def _landed_records(warehouse: Warehouse, landing: LandingFolder, names: Iterable[str]) -> DataFrame:
+    """The ``object_name`` of every record in a landing folder.
+
+    A snapshot knows where its records end even after an unclosed quote. CSV files that did not come from one are read.
+    """
+    records = local_table(warehouse.spark, [], "object_name string")
+    if landing.arrivals:
+        records = warehouse.table("drop_records").select("object_name")
+    if others := [name for name in names if name.endswith(".csv") and name not in landing.arrivals]:
+        read = read_drops(warehouse.spark, landing.path, others).select("drop_name")
+        records = records.where(~records.object_name.isin(others)).union(read)
+    return records

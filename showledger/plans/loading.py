@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
@@ -14,7 +14,7 @@ from showledger.concurrency import side_by_side
 from showledger.functions.dates import instant, instants
 from showledger.operators.merge import MAX_TURNS, Outcome, Series, close_or_insert
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.drops import drops_with_unclosed_quote, read_drops, with_types
+from showledger.sources.drops import quoting_problems, read_drops, with_types
 from showledger.sources.landing import LandingFolder
 from showledger.sources.tables import local_table
 from showledger.storage.history import HistoryTable, Load, LoadReport
@@ -55,12 +55,12 @@ def merge_stages(
     history: HistoryTable,
     loads: Sequence[Load],
     stages: Stages,
-    unreadable: Collection[str] = (),
+    unreadable: Mapping[str, str] | None = None,
     after_each: Callable[[LoadReport], None] | None = None,
 ) -> list[LoadReport]:
     """Apply freshly staged loads in order.
 
-    A load is rejected whole if one of its rows has a problem or if it is named as ``unreadable``; later loads go on.
+    A load is rejected whole if one of its rows has a problem or if ``unreadable`` gives a reason; later loads go on.
     """
     rows = reduce(ParquetTable.plus, (stages[load.name] for load in loads)).read(history.spark)
     tallies = defaultdict(Counter)
@@ -70,8 +70,8 @@ def merge_stages(
     for load in loads:
         tally = tallies[load.name]
         reasons = [f"{tally[problem]} record(s) with {problem}" for problem in sorted(filter(None, tally))]
-        if load.name in unreadable:
-            reasons.append("a quote is never closed")
+        if unreadable and load.name in unreadable:
+            reasons.append(unreadable[load.name])
         checked.append(LoadReport(load.name, load.loaded_at, tally.total(), reason="; ".join(reasons) or None))
     return _merge(history, checked, rows, close_or_insert, stages, after_each)
 
@@ -109,7 +109,7 @@ def load_drops(
     staged, unreadable = side_by_side(
         spark,
         lambda: stage_drops(history, read_drops(spark, landing.path, names)) if stages is None else stages,
-        lambda: drops_with_unclosed_quote(spark, landing.path, names),
+        lambda: quoting_problems(spark, landing.path, names),
     )
     return merge_stages(history, loads, staged, unreadable, after_each=file_away)
 

@@ -5,10 +5,10 @@ it, a folder of part files that each start with the header.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.text_forms import with_listing_types
@@ -37,6 +37,8 @@ _FILE_OPTIONS = {
 _QUOTED_TEXT = '(?>[^"]*)(?>""[^"]*)*+'
 _FIELD = f'(?>"{_QUOTED_TEXT}"|[^",]*)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING_COLUMNS) - 1}}}+\z"
+# Any number of fields, of which the last may be a quoted one that goes on in the next line.
+_LINE = rf'\A(?:{_FIELD},)*+(?:{_FIELD}|"{_QUOTED_TEXT})\z'
 
 
 def drop_name(run_at: datetime) -> str:
@@ -92,22 +94,37 @@ def with_types(records: DataFrame) -> DataFrame:
     return with_listing_types(records).withColumn("problem", F.expr("if(splits, problem, 'wrong number of fields')"))
 
 
-def drops_with_unclosed_quote(spark: SparkSession, folder: str, names: Collection[str]) -> set[str]:
-    """Those of the named drops in which some file opens a quote and never closes it.
+def quoting_problems(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, str]:
+    """What is wrong, by name, with those of the drops in which some quote is never closed or is out of place.
 
-    Spark's reader runs on into the next records without a word, and may well end up with 15 fields. In a sound
-    file, the lines with an odd number of quotes come in pairs, of which the second ends a quoted field.
+    Spark's reader passes over both without a word, and may well end up with 15 fields. Here each line is judged
+    twice, as starting outside a quoted field and inside one. The number of quotes before it tells which applies.
     """
-    ends_a_field = F.col("value").rlike(f'^{_QUOTED_TEXT}"(?:,|$)')
-    damaged = (
-        spark.read.text(_paths(folder, names), recursiveFileLookup=True)
-        .where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-        .select(_drop_of_file(spark, folder), "_metadata.file_path", "value")
-        .groupBy("drop_name", "file_path")
-        .agg(F.count("*").alias("n_odd"), F.count_if(ends_a_field).alias("n_closing"))
-        .where("n_odd % 2 = 1 OR 2 * n_closing < n_odd")
+    quoted = spark.read.text(_paths(folder, names), recursiveFileLookup=True).where(F.col("value").contains('"'))
+    lines = quoted.select(
+        _drop_of_file(spark, folder),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        F.expr("""octet_length(value) - octet_length(replace(value, '"')) AS n_quotes"""),
+        F.col("value").rlike(_LINE).alias("fits_outside"),
+        F.concat(F.lit('"'), "value").rlike(_LINE).alias("fits_inside"),
+    )
+    blocks = _joined_up(lines, ["drop_name", "file_path", "file_block_start"], order="line")
+    files = _joined_up(blocks, ["drop_name", "file_path"], order="file_block_start")
+    problem = F.expr("if(bool_or(n_quotes % 2 = 1), 'a quote is never closed', 'a quote is out of place')")
+    return dict(files.where("n_quotes % 2 = 1 OR NOT fits_outside").groupBy("drop_name").agg(problem).collect())
+
+
+def _joined_up(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Judge each key's successive pieces of text as one. A window holds one block's lines, or one file's blocks."""
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    turned = pieces.withColumn("turned", (F.sum("n_quotes").over(so_far) - F.col("n_quotes")) % 2 == 1)
+    return turned.groupBy(*keys).agg(
+        F.expr("sum(n_quotes) AS n_quotes"),
+        F.expr("bool_and(if(turned, fits_inside, fits_outside)) AS fits_outside"),
+        F.expr("bool_and(if(turned, fits_outside, fits_inside)) AS fits_inside"),
     )
-    return {row.drop_name for row in damaged.select("drop_name").distinct().collect()}
 
 
 def _paths(folder: str, names: Collection[str]) -> list[str]:

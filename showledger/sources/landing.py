@@ -58,7 +58,7 @@ class LandingFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
-        self._arrivals = arrivals or {}
+        self.arrivals = arrivals or {}
 
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self.path_of(name))
@@ -120,7 +120,7 @@ class LandingFolder:
         for entry in self._files.entries(folder):
             name = entry.path.removeprefix(f"{self.path}/")
             if not entry.is_folder or self._files.exists(f"{entry.path}/{_PARTS_MARKER}"):
-                yield LandedObject(name, entry.path, self._arrivals.get(name, entry.modified_at))
+                yield LandedObject(name, entry.path, self.arrivals.get(name, entry.modified_at))
             elif f"{name}/" not in (_INCOMING, *skip):
                 yield from self._walk(entry.path)
 

@@ -5,6 +5,8 @@ The damaged records and pages in here are made up for the tests.
 
 import csv
 import logging
+import random
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -29,6 +31,7 @@ from tests.support import (
     page,
     rows_of,
     run_sql,
+    settings,
     stop_at,
     version,
     visible_files,
@@ -158,6 +161,42 @@ def test_only_the_days_drops_are_loaded_into_a_new_history_and_the_rest_by_a_bac
     ]
 
 
+def test_a_drop_with_a_quote_out_of_place_is_rejected(spark, tmp_path, work_dir, landing):
+    sound = csv_record(listing())
+    for hour, name in enumerate(['a "b" c', '"a" b', 'a""b', '"a\n""b"",\nc"']):
+        write_drop(landing, f"202405020{hour}H_events.csv", [sound.replace("Quiet Quartet", name)])
+    log = ingest.drop_load_log(spark, str(tmp_path / "nothing"), work_dir)
+    assert [row.status for row in log.collect()] == ["rejected", "rejected", "rejected", "applied"]
+    assert all("a quote is out of place" in row.reason for row in log.where("status = 'rejected'").collect())
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "16"])
+def test_quoting_is_judged_as_if_each_file_were_read_whole(spark, tmp_path, block_bytes):
+    chance, pieces = random.Random(5), ['"a",', '"a\n,""b""\n",', '"\n\n"\n', '"",', "a,", "\n"] * 4 + ['"', "a", '""']
+    texts = {f"{number}.csv": "".join(chance.choices(pieces, k=9)) for number in range(30)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    field = '(?:"(?:[^"]|"")*"|[^",\n]*)'
+    damaged = {name for name, text in texts.items() if not re.fullmatch(f"{field}(?:[,\n]{field})*", text)}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        problems = drops.quoting_problems(spark, str(tmp_path), texts)
+    assert problems.keys() == damaged != texts.keys()
+    assert set(problems.values()) == {"a quote is never closed", "a quote is out of place"}
+
+
+@pytest.mark.parametrize("with_snapshot", [False, True])
+def test_discovery_counts_the_records_of_newly_landed_files(spark, awkward_tables, work_dir, landing, with_snapshot):
+    data_dir = awkward_tables if with_snapshot else f"{work_dir}/nothing"
+    before = rows_of(landing_checks.drop_discovery(spark, data_dir, work_dir))
+    write_drop(landing, "2024032122H_events.csv", [listing(name="two\nlines"), "too,short"])
+    write_drop(landing, "archive/2024010100H_events.csv", [listing()] * 3)
+    added = [
+        {"object_name": "2024032122H_events.csv", "state": "due", "n_records": 2},
+        {"object_name": "archive/2024010100H_events.csv", "state": "archived", "n_records": 3},
+    ]
+    assert_same_rows(landing_checks.drop_discovery(spark, data_dir, work_dir), before + added)
+
+
 def test_stage_and_quarantine_together_are_the_input(spark, awkward_tables, work_dir):
     for _ in range(2):
         good = {row["record_id"] for row in rows_of(landing_checks.typed_stage_load(spark, awkward_tables, work_dir))}

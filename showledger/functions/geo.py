@@ -37,10 +37,14 @@ def chord_km(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
 
 
+def squared_chord(one: str, other: str) -> Column:
+    """The square of the straight distance between the positions in two columns."""
+    return F.expr(" + ".join(f"({one}.{axis} - {other}.{axis}) * ({one}.{axis} - {other}.{axis})" for axis in AXES))
+
+
 def is_within(one: str, other: str, radius_km: float) -> Column:
     """Whether the positions in two columns are at most ``radius_km`` apart on a great circle."""
-    squares = " + ".join(f"({one}.{axis} - {other}.{axis}) * ({one}.{axis} - {other}.{axis})" for axis in AXES)
-    return F.expr(f"{squares} <= {chord_km(radius_km) ** 2!r}D")
+    return squared_chord(one, other) <= chord_km(radius_km) ** 2
 
 
 def grid_cell(at: str, side_km: float) -> Column:

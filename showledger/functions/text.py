@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def clean_name(text: Column | str) -> Column:
     """Lower-case, drop outer spaces and shorten runs of spaces. Accents and other white space stay."""
     return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
+
+
+def digits_of(text: Column | str) -> Column:
+    """Spellings of one name agree in these: "Hall 1" and "Hall 2" are one edit apart, but no typos of each other."""
+    return F.regexp_replace(text, "[^0-9]", "")

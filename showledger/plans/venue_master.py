@@ -1,52 +1,41 @@
 """One trusted record per real venue.
 
-A *variant* is a distinct set of venue details in the history. Variants describe the same venue if they have
-
-- the same name in the same city, case and spacing aside, which follows a move;
-- the same numbered address with the same postal code or in the same city, which follows a new name; or
-- the same postal code or position and nearly the same name before any comma, which catches typos and side rooms.
-
-Each part of the record is then voted on by the history's rows, and wrong coordinates are repaired.
+``venue_matching`` finds the sets of details that describe one venue. Each part of its record is then voted on by the
+history's rows, and ``venue_places`` repairs wrong coordinates and fills in a missing city or country.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.functions.geo import is_usable, is_within, position
-from showledger.functions.text import clean_name
-from showledger.operators.components import links_from_shared_keys, with_root
-from showledger.operators.grouping import aggregate_by, rows_of_keys_having
+from showledger.concurrency import side_by_side
+from showledger.functions.text import digits_of
 from showledger.operators.joins import lookup
-from showledger.operators.similar_text import similar_pairs
+from showledger.plans.identity import group_event_ids
+from showledger.plans.venue_matching import resolve_variants, sightings
+from showledger.plans.venue_places import (
+    city_centres,
+    with_nearest_city,
+    with_place_and_country,
+    with_repaired_position,
+)
 from showledger.schemas import COORDINATES, VENUE_COLUMNS
 from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
 from showledger.warehouse import Warehouse
 
-# Coordinates further than this from the middle of their city are taken to be wrong.
-_CITY_RADIUS_KM = 50.0
-# The middle of a city is trusted once this many distinct locations agree on it.
-_MIN_CITY_LOCATIONS = 3
 # A new name or address replaces the usual one once it has been seen this often.
 _MIN_SIGHTINGS = 2
-# In a shorter name, two edits make another name and not a typo.
-_MIN_TYPO_LENGTH = 6
-
-# The ways in which coordinates go wrong, each with its repair, in the order they are tried.
-_REPAIRS = {
-    "listed": ("latitude", "longitude"),
-    "swapped": ("longitude", "latitude"),
-    "latitude rescaled": ("latitude / 10", "longitude"),
-    "longitude rescaled": ("latitude", "longitude / 10"),
-}
 _VOTED = ("venue", "city", "country", "address")
+# Side rooms have entrances of their own, and a name all in one case marks a careless entry.
+_IS_PROPER = "NOT contains(venue, ',') AND venue NOT IN (lower(venue), upper(venue))"
 
 
 def venue_master_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Resolve misspelt, renamed, moved and wrongly located venues into one record each.
 
-    ``former_name`` and ``former_address`` are set if the venue was renamed or has moved, and ``coordinate_source``
-    tells whether its position is as listed, repaired, or only the middle of its city.
+    ``former_name`` and ``former_address`` are set if the venue was renamed or has moved. ``coordinate_source`` tells
+    whether its position is as listed, repaired, or only the middle of its city, and ``city_source`` whether its city
+    is as listed or follows from its position.
     """
     return _publish(Warehouse(spark, data_dir, work_dir)).read("venue_master")
 
@@ -56,99 +45,93 @@ def venue_master_crosswalk(spark: SparkSession, data_dir: str, work_dir: str | N
     return _publish(Warehouse(spark, data_dir, work_dir)).read("venue_crosswalk")
 
 
-def resolve_variants(history: DataFrame) -> DataFrame:
-    """The variants that have a name, with ``master_id``, ``n_rows``, ``first_seen`` and ``last_seen``."""
-    # Without a city, a name alone says too little: namesakes elsewhere must stay apart.
-    whereabouts = F.to_json(F.struct("country", "postal_code", "address"))
-    place = F.coalesce(F.nullif(clean_name("city"), F.lit("")), whereabouts)
-    sightings = aggregate_by(
-        history.where("trim(venue) != ''"),
-        VENUE_COLUMNS,
-        F.count("*").alias("n_rows"),
-        F.min("effective_start_date").alias("first_seen"),
-        F.max("effective_start_date").alias("last_seen"),
-    )
-    node = F.struct(clean_name("venue").alias("name"), place.alias("place"))
-    variants = materialize(sightings.withColumn("node", node))
-    links = _links(variants)
-    return with_root(variants, links).selectExpr("md5(to_json(root)) AS master_id", *variants.drop("node").columns)
+def trusted_venue_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The venue and city report without its distortions: each show counts once, at its real venue.
+
+    The dashboard's report splits a venue over its spellings, credits it with the events of its namesakes, and counts
+    a show once per id and per repeated row. ``n_ids`` and ``n_listings`` tell how much was folded into ``n_shows``.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    current = warehouse.current()
+    store, shows = side_by_side(spark, lambda: _publish(warehouse), lambda: group_event_ids(current))
+    return shows_per_venue(current, shows, store.read("venue_crosswalk"), store.read("venue_master"))
 
 
 def master_records(variants: DataFrame) -> DataFrame:
     """One record per ``master_id`` of the resolved variants."""
-    chosen = materialize(_vote(variants))
+    variants = with_place_and_country(variants)
+    chosen, centres = side_by_side(
+        variants.sparkSession, lambda: materialize(_vote(variants)), lambda: materialize(city_centres(variants))
+    )
     # The postal code and position are taken from the newest variant that has them, at the chosen address if any does.
     addresses = chosen.selectExpr("master_id", "address AS chosen")
-    ranked = lookup(_with_repaired_position(variants), addresses, ["master_id"])
+    ranked = lookup(with_repaired_position(variants, centres), addresses, ["master_id"])
     merit = "address <=> chosen, last_seen, n_rows"
     details = ranked.groupBy("master_id").agg(
         F.expr(f"max(if(trim(postal_code) != '', struct({merit}, postal_code), NULL)).postal_code AS postal_code"),
         F.expr(f"max(if(spot IS NULL, NULL, struct(spot.source != 'city centre', {merit}, spot))).spot AS spot"),
         F.count("*").alias("n_variants"),
-        F.sum("n_rows").alias("n_rows"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+        *sightings(),
     )
-    return chosen.join(details, "master_id").selectExpr(
+    records = chosen.join(details, "master_id").selectExpr(
         "master_id",
         *(f"spot.{name}" if name in COORDINATES else name for name in VENUE_COLUMNS),
-        "spot.source AS coordinate_source",
         "former_venue AS former_name",
         "former_address",
         "n_variants",
         "n_rows",
         "first_seen",
         "last_seen",
+        "spot.source AS coordinate_source",
     )
+    return with_nearest_city(materialize(records), centres)
 
 
-def _links(variants: DataFrame) -> DataFrame:
-    """Links between the nodes that share an address, or nearly the same name in one area."""
-    # An address without a house number, such as "to be announced", may be shared by any number of venues.
-    addresses = (
-        variants.withColumn("text", clean_name("address"))
-        .where(_digits("text") != "")
-        .selectExpr("node", "text", "stack(2, node.place, trim(postal_code)) AS area")
-    )
-    spot = F.when(is_usable(), F.concat_ws(" ", *COORDINATES))
-    stems = (
-        variants.withColumn("area", F.explode(F.array(F.trim("postal_code"), spot)))
-        .selectExpr("node", "substring_index(node.name, ',', 1) AS text", "area")
-        .where(f"area != '' AND length(text) >= {_MIN_TYPO_LENGTH}")
+def shows_per_venue(current: DataFrame, shows: DataFrame, crosswalk: DataFrame, masters: DataFrame) -> DataFrame:
+    """Per master record, the distinct shows, distinct ids and rows among the current rows that have an id."""
+    venues = crosswalk.select("master_id", *VENUE_COLUMNS)
+    per_id = lookup(current.where("id IS NOT NULL"), venues, VENUE_COLUMNS, "inner").groupBy("master_id", "id").count()
+    counts = (
+        lookup(per_id, shows, ["id"], "inner")
+        .groupBy("master_id")
+        .agg(
+            F.count_distinct("group_id").alias("n_shows"),
+            F.count("*").alias("n_ids"),
+            F.sum("count").alias("n_listings"),
+        )
     )
-    equal = addresses.union(stems).where("area != ''").selectExpr("node", "struct(area, text) AS key")
-    # Equal names are linked already, so one of each is enough to compare.
-    spellings = stems.groupBy("area", "text").agg(F.min("node").alias("label")).withColumn("digits", _digits("text"))
-    spellings = materialize(rows_of_keys_having(spellings, ["area"], "count(*) > 1"))
-    return links_from_shared_keys(equal).union(similar_pairs(spellings, ["area", "digits"]).select("a", "b"))
+    return masters.select("master_id", "venue", "city").join(counts, "master_id")
 
 
 def _vote(variants: DataFrame) -> DataFrame:
     """Per venue, the trusted value of each voted column and, as ``former_<column>``, the one it took over from.
 
     Values in use side by side are spellings, and the commonest wins. A value that only appeared after the commonest
-    was last seen is a real change, and wins instead.
+    was last seen is a real change, and wins instead. Rows under a proper name outvote any number of others.
     """
     ballot = ["master_id", "part"]
     tally = (
-        variants.unpivot(["master_id", "n_rows", "first_seen", "last_seen"], list(_VOTED), "part", "value")
+        variants.withColumn("n_proper", F.expr(f"if({_IS_PROPER}, n_rows, 0)"))
+        .unpivot(["master_id", "n_proper", "n_rows", "first_seen", "last_seen"], list(_VOTED), "part", "value")
         .withColumn("value", F.regexp_replace(F.trim("value"), " {2,}", " "))
         .where("value != ''")
         .groupBy(*ballot, "value")
-        .agg(F.sum("n_rows").alias("votes"), F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
+        .agg(F.sum("n_proper").alias("n_proper"), *sightings())
     )
-    commonest = tally.groupBy(*ballot).agg(F.expr("max(struct(votes, until, value, since)) AS usual"))
+    usual = tally.groupBy(*ballot).agg(F.expr("max(struct(n_proper, n_rows, last_seen, value, first_seen)) AS usual"))
     is_respelt = F.expr("levenshtein(lower(value), lower(usual.value), 2) >= 0")
     is_side_room = F.expr("substring_index(value, ',', 1) = substring_index(usual.value, ',', 1)")
-    is_same = (is_respelt & (_digits("value") == _digits("usual.value"))) | is_side_room
+    is_same = (is_respelt & (digits_of("value") == digits_of("usual.value"))) | is_side_room
+    is_attested = F.expr("if(usual.n_proper > 0, n_proper, n_rows)") >= _MIN_SIGHTINGS
+    candidate = "struct(last_seen, n_rows, value)"
     outcome = (
-        lookup(tally, commonest, ballot)
-        .withColumn("is_other", ~is_same & (F.col("votes") >= _MIN_SIGHTINGS))
+        lookup(tally, usual, ballot)
+        .withColumn("is_other", ~is_same & is_attested)
         .groupBy(*ballot)
         .agg(
             F.expr("max(usual.value) AS usual"),
-            F.expr("max(if(is_other AND since > usual.until, struct(until, votes, value), NULL)).value AS successor"),
-            F.expr("max(if(is_other AND until < usual.since, struct(until, votes, value), NULL)).value AS forerunner"),
+            F.expr(f"max(if(is_other AND first_seen > usual.last_seen, {candidate}, NULL)).value AS successor"),
+            F.expr(f"max(if(is_other AND last_seen < usual.first_seen, {candidate}, NULL)).value AS forerunner"),
         )
         .withColumn("value", F.coalesce("successor", "usual"))
         .withColumn("former", F.expr("if(successor IS NULL, forerunner, usual)"))
@@ -159,35 +142,6 @@ def _vote(variants: DataFrame) -> DataFrame:
     )
 
 
-def _with_repaired_position(variants: DataFrame) -> DataFrame:
-    """Add ``spot``: the first reading of the coordinates that lies in the variant's city, else the city's middle."""
-    placed = variants.withColumn("place", clean_name("city"))
-    centres = (
-        placed.where(is_usable() & (F.col("place") != ""))
-        .select("place", "latitude", "longitude")
-        .distinct()
-        .groupBy("place")
-        .agg(F.count("*").alias("n"), *(F.percentile_approx(name, 0.5).alias(f"mid_{name}") for name in COORDINATES))
-        .where(F.col("n") >= _MIN_CITY_LOCATIONS)
-        .withColumn("middle", position("mid_latitude", "mid_longitude"))
-    )
-    readings = {f"reading_{place}": position(*pair) for place, pair in enumerate(_REPAIRS.values())}
-    spots = []
-    for reading, (source, (latitude, longitude)) in zip(readings, _REPAIRS.items(), strict=True):
-        is_in_city = F.coalesce(is_within(reading, "middle", _CITY_RADIUS_KM), F.lit(True))
-        spot = f"struct(round({latitude}, 7) AS latitude, round({longitude}, 7) AS longitude, '{source}' AS source)"
-        spots.append(F.when(is_usable(latitude, longitude) & is_in_city, F.expr(spot)))
-    city_centre = F.expr("struct(mid_latitude AS latitude, mid_longitude AS longitude, 'city centre' AS source)")
-    fallback = F.when(F.isnotnull("middle"), city_centre)
-    located = lookup(placed, centres, ["place"]).withColumns(readings)
-    return located.select(*variants.columns, F.coalesce(*spots, fallback).alias("spot"))
-
-
-def _digits(text: str) -> Column:
-    """Spellings of one name agree in these: "Hall 1" and "Hall 2" are one edit apart, but no typos of each other."""
-    return F.regexp_replace(text, "[^0-9]", "")
-
-
 def _publish(warehouse: Warehouse) -> Store:
     store = warehouse.store("venue_master")
     crosswalk = store.write(resolve_variants(warehouse.history()))

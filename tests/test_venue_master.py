@@ -1,8 +1,10 @@
 """Master records for a made-up town whose venues are misspelt, renamed, moved and misplaced on purpose."""
 
+from datetime import timedelta
+
 import pytest
 
-from showledger.plans.venue_master import venue_master_crosswalk, venue_master_records
+from showledger.plans.venue_master import trusted_venue_counts, venue_master_crosswalk, venue_master_records
 from showledger.schemas import VENUE_COLUMNS
 from showledger.warehouse import Warehouse
 from tests.support import assert_same_rows, day, rows_of, run_sql, version, write_tables
@@ -11,7 +13,7 @@ from tests.support import assert_same_rows, day, rows_of, run_sql, version, writ
 def seen(days, venue, number, **changes):
     """Rows of a venue on some days, by default at its own address, postal code and position."""
     place = {"address": f"Quay {number}", "postal_code": f"10{number} AB", "latitude": 52.5 + number / 1000}
-    return [version(start=day(n), venue=venue, **{**place, **changes}) for n in days]
+    return [version(start=day(1) + timedelta(n - 1), venue=venue, **{**place, **changes}) for n in days]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,73 @@ def test_numbered_rooms_and_namesakes_elsewhere_stay_apart(records):
     assert {("Studio 1", "Overdam"), ("Studio 2", "Overdam"), ("Lantern Theatre", "Nederloo")} < records.keys()
 
 
+@pytest.fixture(scope="module")
+def harder_records(spark, tmp_path_factory):
+    nowhere = {"postal_code": None, "latitude": None, "longitude": None}
+    abroad = {"country": "Norway", "longitude": 25.0}
+    history = [
+        *seen([1, 50, 90], "Corner Cafe", 1),
+        *seen([2, 80], "Corner Cafe", 2),
+        *seen(range(1, 7), "Tram Shed", 3),
+        *seen(range(10, 15), "Night Market", 3, address="Back Lane 9"),
+        *seen(range(1, 7), "Upper Floor", 4, address="Tower 1"),
+        *seen(range(2, 8), "Basement Bar", 4, address="Tower 2"),
+        *seen([1], "Bell Church", 5),
+        *seen([2, 3, 4], "Bell Church, crypt", 5, address="Side Door 1", **nowhere),
+        *seen([2, 3, 4], "BELL CHURCH", 5),
+        *seen([1], "Lost Loft", 6, city=None, country=None),
+        *seen([1], "Far Farm", 7, city=None, latitude=40.0),
+        *seen([1], "Stateless Stage", 8, country=None, latitude=4.25, longitude=52.508),
+        *(row for number in (11, 12, 13) for row in seen([1], f"Fjord {number}", number, **abroad)),
+    ]
+    data_dir = write_tables(tmp_path_factory.mktemp("harder"), event_history=history)
+    return {(row["venue"], row["address"]): row for row in rows_of(venue_master_records(spark, data_dir))}
+
+
+@pytest.mark.parametrize(
+    ("venue", "address", "expected"),
+    [
+        ("Corner Cafe", "Quay 1", {"n_rows": 3}),
+        ("Corner Cafe", "Quay 2", {"n_rows": 2}),
+        ("Night Market", "Back Lane 9", {"former_name": "Tram Shed", "former_address": "Quay 3"}),
+        ("Upper Floor", "Tower 1", {"n_variants": 1}),
+        ("Bell Church", "Quay 5", {"n_variants": 3, "former_address": None, "city_source": "listed"}),
+        ("Lost Loft", "Quay 6", {"city": "Overdam", "country": "Netherlands", "city_source": "nearest city"}),
+        ("Far Farm", "Quay 7", {"city": None, "city_source": None}),
+        ("Stateless Stage", "Quay 8", {"country": "Netherlands", "coordinate_source": "swapped"}),
+        ("Fjord 11", "Quay 11", {"country": "Norway", "longitude": 25.0, "coordinate_source": "listed"}),
+    ],
+)
+def test_namesakes_successors_and_missing_places(harder_records, venue, address, expected):
+    assert {name: harder_records[venue, address][name] for name in expected} == expected
+
+
+def test_each_show_counts_once_at_its_real_venue(spark, tmp_path):
+    elsewhere = {"city": "Nederloo", "postal_code": "9", "address": "Dike 2", "latitude": 51.0}
+    history = [
+        *[version("a")] * 2,
+        version("a again", venue="MILL HALL"),
+        version("b", name="B", url="b", venue="Mill Hal"),
+        version("closed", end=day(2), name="C", url="c"),
+        version(None),
+        version("unnamed", name="D", url="d", venue=""),
+        version("e", name="E", url="e", **elsewhere),
+    ]
+    counts = trusted_venue_counts(spark, write_tables(tmp_path, event_history=history))
+    expected = [
+        {"venue": "Mill Hall", "city": "Overdam", "n_shows": 2, "n_ids": 3, "n_listings": 4},
+        {"venue": "Mill Hall", "city": "Nederloo", "n_shows": 1, "n_ids": 1, "n_listings": 1},
+    ]
+    assert_same_rows(counts.drop("master_id"), expected)
+
+
+def test_the_trusted_counts_lose_and_repeat_no_listing(spark, tables):
+    counts = rows_of(trusted_venue_counts(spark, tables))
+    listings = run_sql("FROM event_history WHERE is_current AND id IS NOT NULL AND trim(venue, ' ') != ''", tables)
+    assert sum(row["n_listings"] for row in counts) == len(listings)
+    assert all(0 < row["n_shows"] <= row["n_ids"] <= row["n_listings"] for row in counts)
+
+
 def test_every_named_set_of_details_leads_to_one_record(spark, tables, work_dir):
     crosswalk = venue_master_crosswalk(spark, tables, work_dir)
     named = f"SELECT {', '.join(VENUE_COLUMNS)}, count(*) AS n_rows FROM event_history WHERE trim(venue, ' ') != ''"

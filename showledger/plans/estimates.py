@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from showledger.functions.dates import hours_between
 from showledger.operators.joins import lookup
+from showledger.storage.summaries import follow_history
+from showledger.storage.upserts import UpsertTable
 from showledger.warehouse import Warehouse
 
 # 2^14 registers take 16 KB at most and err by 0.8% typically, so 5% is six standard errors away.
@@ -21,11 +23,12 @@ _MOST_FREQUENT_VENUES = 1000
 def approx_distinct_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct events per country and month, per country and in total, each within 5%.
 
-    One small sketch is stored per country and month; the coarser rows are unions of the stored sketches.
+    One small sketch is stored per country and month; the coarser rows are unions of the stored sketches. A later
+    run adds only the rows that were inserted since.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
-    stored = warehouse.store("sketches").publish("monthly_event_ids", sketch_event_ids(warehouse.history()))
-    return estimate_distinct_events(stored)
+    table = UpsertTable(warehouse.store("sketches"), "monthly_event_ids", _unite_sketches)
+    return estimate_distinct_events(follow_history(warehouse.history_table(), table, sketch_event_ids))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -38,12 +41,12 @@ def approx_frequent_venues(spark: SparkSession, data_dir: str, work_dir: str | N
     return frequent_venues(Warehouse(spark, data_dir, work_dir).history())
 
 
-def sketch_event_ids(history: DataFrame) -> DataFrame:
-    """``ids``, a HyperLogLog sketch, per country and month in which versions started."""
+def sketch_event_ids(changes: DataFrame) -> DataFrame:
+    """``ids``, a HyperLogLog sketch, per country and month in which some changes of the history open rows."""
     # Ids are hashed first because the sketch would skip an empty one.
     return (
-        history.where("id IS NOT NULL")
-        .groupBy("country", F.expr("trunc(CAST(effective_start_date AS DATE), 'month') AS month_start"))
+        changes.where("n > 0 AND id IS NOT NULL")
+        .groupBy("country", F.expr("trunc(CAST(changed_at AS DATE), 'month') AS month_start"))
         .agg(F.hll_sketch_agg(F.xxhash64("id"), _HLL_PRECISION).alias("ids"))
     )
 
@@ -81,3 +84,7 @@ def frequent_venues(listings: DataFrame) -> DataFrame:
         .select(F.inline("candidates").alias("venue", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * _FREQUENT_SHARE)
     )
+
+
+def _unite_sketches(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("country", "month_start").agg(F.hll_union_agg("ids").alias("ids"))

@@ -101,7 +101,7 @@ def history_rollback(
 
 
 def history_consolidation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored history, with the same rows, as one plain table that is quick to read. Run it weekly."""
+    """Fold the loads' changes into the history's recent months, so that it is quick to read. Run it weekly."""
     history = Warehouse(spark, data_dir, work_dir).history_table()
     history.consolidate()
     return history.read()

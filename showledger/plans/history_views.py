@@ -13,6 +13,8 @@ from showledger.operators.checks import as_check_rows
 from showledger.operators.grouping import aggregate_by, rows_of_keys_having
 from showledger.operators.joins import CROWD, lookup
 from showledger.schemas import HISTORY_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS
+from showledger.storage.summaries import follow_history
+from showledger.storage.upserts import UpsertTable
 from showledger.warehouse import Warehouse
 
 # Days are handled in blocks, one bit of a bigint for each.
@@ -57,8 +59,15 @@ def daily_outlook_history(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def venue_counts_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The listings opened and closed per venue, city and load, and the running number listed."""
-    return running_venue_counts(Warehouse(spark, data_dir, work_dir).history())
+    """The listings opened and closed per venue, city and load, and the running number listed.
+
+    The counts are stored, and a later run adds only what the loads since then have inserted and closed.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    table = UpsertTable(warehouse.store("venue_counts"), "venue_turnover", _add_up_turnover)
+    turnover = follow_history(warehouse.history_table(), table, venue_turnover)
+    so_far = Window.partitionBy("venue", "city").orderBy("load_ts")
+    return turnover.withColumn("n_listed", F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far))
 
 
 def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
@@ -235,14 +244,11 @@ def outlook_per_load_day(history: DataFrame, days: int) -> DataFrame:
     return per_day.join(load_days, "load_day", "semi")
 
 
-def running_venue_counts(history: DataFrame) -> DataFrame:
-    """Each row adds one to its own venue and city at its start, and takes one away at its end."""
-    moments = "stack(2, effective_start_date, true, effective_end_date, false) AS (load_ts, opens)"
-    return (
-        history.where("venue != ''")
-        .selectExpr("venue", "city", moments)
-        .where("load_ts IS NOT NULL")
-        .groupBy("venue", "city", "load_ts")
-        .agg(F.expr("count_if(opens) AS n_opened"), F.expr("count_if(NOT opens) AS n_closed"))
-        .withColumn("n_listed", F.expr("sum(n_opened - n_closed) OVER (PARTITION BY venue, city ORDER BY load_ts)"))
-    )
+def venue_turnover(changes: DataFrame) -> DataFrame:
+    """The rows that some changes of the history open and close, per named venue, city and load time."""
+    figures = ["changed_at AS load_ts", "greatest(n, 0) AS n_opened", "greatest(-n, 0) AS n_closed"]
+    return _add_up_turnover(changes.where("venue != ''").selectExpr("venue", "city", *figures))
+
+
+def _add_up_turnover(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("venue", "city", "load_ts").agg(*(F.sum(name).alias(name) for name in ("n_opened", "n_closed")))

@@ -100,6 +100,7 @@ def load_drops(
     settled = history.reports()
     for load in loads:
         if load.name in settled and load.name in landing:
+            log.warning("%s was %s before and is not loaded again", load.name, settled[load.name].status)
             file_away(settled[load.name])
     loads = history.pending(loads)
     names = [load.name for load in loads]

@@ -29,9 +29,10 @@ def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
 def _as_pages(files: DataFrame) -> DataFrame:
     name, run, search, number = (F.regexp_extract("_metadata.file_path", _PATH, group) for group in range(4))
     modified_at = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ'1970-01-01')"
-    return files.where(name != "").select(
+    run_at = F.regexp_replace(run, "(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    return files.where(run_at.isNotNull()).select(
         F.xxhash64(name).alias("page_id"),
-        F.to_timestamp_ntz(run, F.lit("yyyyMMdd'T'HHmmss")).alias("run_at"),
+        run_at.alias("run_at"),
         search.try_cast("bigint").alias("search_id"),
         number.try_cast("int").alias("page_number"),
         F.expr(modified_at).alias("fetched_at"),

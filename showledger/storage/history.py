@@ -2,7 +2,8 @@
 
 A load touches a sliver of the history, so it never rewrites it. It appends the rows it inserts to the table
 ``versions`` and those it closes to the table ``closures``; reading joins the two. ``consolidate`` folds the
-closures in when they have piled up.
+closures in when they have piled up. It files rows by the month of their start, and from then on rewrites only the
+months in which something can have been closed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from itertools import filterfalse
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_
 from showledger.functions.dates import instant
 from showledger.schemas import HISTORY, LISTING_COLUMNS, schema_of
 from showledger.storage.files import FileSystem
-from showledger.storage.parquet import Measures, ParquetTable, measured
+from showledger.storage.parquet import Measures, ParquetTable, measured, split_value, united
 from showledger.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,7 @@ log = logging.getLogger(__name__)
 # names a listing and that number, and so cannot reach an equal row that a later load inserts.
 _VERSION = f"struct({', '.join(LISTING_COLUMNS)}, opened_by)"
 _CHANGES = schema_of(HISTORY, opened_by=LongType(), changed_by=LongType(), n=LongType())
+_MONTH = "start_month"
 
 
 @dataclass(frozen=True)
@@ -131,14 +134,22 @@ class HistoryTable:
     def changes_since(self, commit: int) -> DataFrame | None:
         """The listings that became current (``n`` above zero) or ceased to be after the commit of that number.
 
-        ``changed_by`` is the number of the commit that did it. None if the history was created or rewritten in the
-        meantime, so that its changes are not known.
+        ``changed_at`` is the time of the load that did it and ``changed_by`` the number of its commit. None if the
+        changes are not known: the history was created or rewritten since, or they were folded in by a consolidation.
         """
-        if commit < self.store.head.notes["rewritten_by"]:
+        notes = self.store.head.notes
+        if commit < notes["known_since"]:
             return None
-        then, now = self.store.at(commit).tables, self.store.head.tables
+        then, now = self.store.at(max(commit, notes["rewritten_by"])).tables, self.store.head.tables
         versions, closures = (now[name].folders[len(then[name].folders) :] for name in ("versions", "closures"))
-        return ParquetTable(_CHANGES, versions + closures).read(self.spark).select(*LISTING_COLUMNS, "changed_by", "n")
+        changes = ParquetTable(_CHANGES, versions + closures).read(self.spark)
+        changed_at = "if(n > 0, effective_start_date, effective_end_date) AS changed_at"
+        return changes.selectExpr(*LISTING_COLUMNS, changed_at, "changed_by", "n")
+
+    def all_changes(self) -> DataFrame:
+        """The whole history as changes: each row with n = 1 at its start and, if it has one, n = -1 at its end."""
+        moments = "stack(2, effective_start_date, 1L, effective_end_date, -1L) AS (changed_at, n)"
+        return self.read().selectExpr(*LISTING_COLUMNS, moments).where("changed_at IS NOT NULL")
 
     def roll_back(self, moment: datetime) -> None:
         """Restore the history as it stood at ``moment``. The loads undone can then be applied again."""
@@ -163,14 +174,34 @@ class HistoryTable:
         self._start_over(label, self.store.write(rows), **notes)
 
     def consolidate(self) -> None:
-        """Rewrite the history as one plain table, so that reading it needs no join until the next load.
+        """Make the history one plain table, so that reading it needs no join until the next load.
 
-        Within each file, rows are put in the order that lets scans skip closed and old ones.
+        Months before the earliest start of a newly closed row keep their files. Within each new file, rows are put in
+        the order that lets scans skip closed and old ones.
         """
-        self.rewrite("consolidate", self.read().sortWithinPartitions("is_current", "effective_start_date"))
+        head = self.store.head
+        versions, earliest = head.tables["versions"], head.notes["earliest_closed"].get("effective_start_date")
+
+        def is_settled(folder: str) -> bool:
+            month = split_value(folder, _MONTH)
+            return month is not None and (earliest is None or month < earliest[: len(month)])
+
+        settled = ParquetTable(versions.schema, tuple(filter(is_settled, versions.folders)))
+        unsettled = ParquetTable(versions.schema, tuple(filterfalse(is_settled, versions.folders)))
+        if unsettled.folders:
+            rows = (
+                self._with_closures(unsettled.read(self.spark))
+                .drop("opened_by")
+                .withColumn(_MONTH, F.expr("substring_index(CAST(effective_start_date AS STRING), '-', 2)"))
+                .sortWithinPartitions(_MONTH, "is_current", "effective_start_date")
+            )
+            written = united(self.store.write_split(rows, by=_MONTH))
+            self._start_over("consolidate", written.plus(settled), known_since=head.number)
 
     def _versions(self) -> DataFrame:
-        versions = self.store.read("versions")
+        return self._with_closures(self.store.read("versions"))
+
+    def _with_closures(self, versions: DataFrame) -> DataFrame:
         if not self.store.head.tables["closures"].folders:
             return versions
         in_reach = F.col("is_current") & is_not_before(self.store.head.notes["earliest_closed"])
@@ -214,5 +245,6 @@ class HistoryTable:
             "versions": ParquetTable(schema_of(rows.schema, opened_by=LongType()), rows.folders),
             "closures": ParquetTable(_CHANGES),
         }
-        notes |= {"rewritten_by": self.store.head.number + 1, "earliest_closed": {}}
+        number = self.store.head.number + 1
+        notes = {"rewritten_by": number, "known_since": number, "earliest_closed": {}, **notes}
         self.store.commit(label, replace=tables, notes=notes)

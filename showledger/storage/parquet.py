@@ -54,11 +54,17 @@ def write_parquet_split(rows: DataFrame, folder: str, by: str) -> defaultdict[st
     schema = rows.drop(by).schema
     tables = defaultdict(lambda: ParquetTable(schema))
     for entry in FileSystem(rows.sparkSession, folder).entries(folder):
-        if entry.name.startswith(f"{by}="):
-            tables[unquote(entry.name.removeprefix(f"{by}="))] = ParquetTable(schema, (entry.path,))
+        if (value := split_value(entry.path, by)) is not None:
+            tables[value] = ParquetTable(schema, (entry.path,))
     return tables
 
 
+def split_value(folder: str, by: str) -> str | None:
+    """The value of column ``by`` for which ``write_parquet_split`` wrote a folder; None for any other folder."""
+    name = folder.rpartition("/")[2]
+    return unquote(name.removeprefix(f"{by}=")) if name.startswith(f"{by}=") else None
+
+
 def united(tables: defaultdict[str, ParquetTable]) -> ParquetTable:
     """All tables of one ``write_parquet_split`` as one."""
     return reduce(ParquetTable.plus, tables.values(), tables.default_factory())

@@ -104,12 +104,13 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest commit does not need, for whoever looks after the storage."""
-        in_use = {
-            folder.removeprefix(f"{self.root}/data/").split("/")[0]
-            for table in self.head.tables.values()
-            for folder in table.folders
-        }
-        return [entry.path for entry in self._files.entries(f"{self.root}/data") if entry.name not in in_use]
+        in_use = {folder for table in self.head.tables.values() for folder in table.folders}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        unused = []
+        for entry in self._files.entries(f"{self.root}/data"):
+            parts = self._files.entries(entry.path) if entry.path in partly_in_use else [entry]
+            unused += [part.path for part in parts if part.path not in in_use]
+        return unused
 
     def _new_folder(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"

@@ -1,6 +1,6 @@
 """The stored history over several runs: stops, replays, rollbacks and migrations."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -54,6 +54,7 @@ def after(loads):
         upkeep.latest_listing_upsert,
         upkeep.expire_vanished_events,
         upkeep.history_add_columns,
+        upkeep.history_consolidation,
     ],
 )
 def test_a_second_run_changes_nothing(spark, data_dir, work_dir, job):
@@ -94,6 +95,21 @@ def test_a_consolidated_history_has_the_same_rows_and_stands_alone(spark, data_d
     assert_same_rows(upkeep.history_merge(spark, data_dir, work_dir), after(LOADS))
 
 
+def test_a_later_consolidation_rewrites_only_the_months_that_loads_reached(spark, tmp_path, work_dir):
+    january, february = datetime(2024, 1, 31, 23), datetime(2024, 2, 9)
+    history = [version("old", january), version("a", february), version("a"), version("b")]
+    data_dir = write_tables(tmp_path / "data", event_history=history, staged_events=staged(*LOADS))
+    before = set(upkeep.history_consolidation(spark, data_dir, work_dir).inputFiles())
+    upkeep.history_merge(spark, data_dir, work_dir)
+    consolidated = upkeep.history_consolidation(spark, data_dir, work_dir)
+    assert_same_rows(consolidated, merge_one_by_one(history, LOADS)[0])
+    assert [path.split("/")[-2] for path in before & set(consolidated.inputFiles())] == ["start_month=2024-01"]
+
+    unused = Warehouse(spark, data_dir, work_dir).store("history").unused_folders()
+    assert sum("start_month=" in folder for folder in unused) == 2
+    assert not any(folder.split(work_dir)[1] in path for folder in unused for path in consolidated.inputFiles())
+
+
 def test_a_widened_history_reads_nulls_at_first_and_goes_on_taking_loads(spark, data_dir, work_dir, monkeypatch):
     stop_at(monkeypatch, HistoryTable, "rewrite", call=1)
     with pytest.raises(Stopped):

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pytest
 
-from showledger.plans import ingest, landing_checks
+from showledger.plans import history_upkeep, ingest, landing_checks
 from showledger.plans.ingest_sql import BACKFILL_DROPS
 from showledger.schemas import LISTING_COLUMNS
 from showledger.sources import drops, snapshot
@@ -161,6 +161,19 @@ def test_only_the_days_drops_are_loaded_into_a_new_history_and_the_rest_by_a_bac
     ]
 
 
+def test_a_mended_drop_is_loaded_once_its_rejection_is_rolled_back(spark, tmp_path, work_dir, landing, caplog):
+    no_tables, name = str(tmp_path / "nothing"), "2024030200H_events.csv"
+    write_drop(landing, name, [listing(date="2024-02-30")])
+    ingest.backfill_drops(spark, no_tables, work_dir)
+    write_drop(landing, name, [listing()])
+    assert ingest.backfill_drops(spark, no_tables, work_dir).isEmpty()
+    assert f"{name} was rejected before" in caplog.text
+
+    history_upkeep.history_rollback(spark, no_tables, work_dir, moment=day(1))
+    write_drop(landing, name, [listing()])
+    assert_same_rows(ingest.backfill_drops(spark, no_tables, work_dir), [version(start=day(2))])
+
+
 def test_a_drop_with_a_quote_out_of_place_is_rejected(spark, tmp_path, work_dir, landing):
     sound = csv_record(listing())
     for hour, name in enumerate(['a "b" c', '"a" b', 'a""b', '"a\n""b"",\nc"']):
@@ -172,7 +185,8 @@ def test_a_drop_with_a_quote_out_of_place_is_rejected(spark, tmp_path, work_dir,
 
 @pytest.mark.parametrize("block_bytes", ["128m", "16"])
 def test_quoting_is_judged_as_if_each_file_were_read_whole(spark, tmp_path, block_bytes):
-    chance, pieces = random.Random(5), ['"a",', '"a\n,""b""\n",', '"\n\n"\n', '"",', "a,", "\n"] * 4 + ['"', "a", '""']
+    chance = random.Random(5)
+    pieces = ['"a",', '"a\n,""b""\n",', '"\n\n"\n', '"",', "a,", "\n"] * 4 + ['"', "a", '""']
     texts = {f"{number}.csv": "".join(chance.choices(pieces, k=9)) for number in range(30)}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)

@@ -12,12 +12,7 @@ from showledger.functions.text import digits_of
 from showledger.operators.joins import lookup
 from showledger.plans.identity import group_event_ids
 from showledger.plans.venue_matching import resolve_variants, sightings
-from showledger.plans.venue_places import (
-    city_centres,
-    with_nearest_city,
-    with_place_and_country,
-    with_repaired_position,
-)
+from showledger.plans.venue_places import city_centres, with_nearest_city, with_repaired_position, with_usual_city
 from showledger.schemas import COORDINATES, VENUE_COLUMNS
 from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
@@ -59,7 +54,7 @@ def trusted_venue_counts(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def master_records(variants: DataFrame) -> DataFrame:
     """One record per ``master_id`` of the resolved variants."""
-    variants = with_place_and_country(variants)
+    variants = with_usual_city(variants)
     chosen, centres = side_by_side(
         variants.sparkSession, lambda: materialize(_vote(variants)), lambda: materialize(city_centres(variants))
     )

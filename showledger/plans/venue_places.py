@@ -7,7 +7,6 @@ from showledger.functions.geo import is_usable, is_within, position, squared_cho
 from showledger.functions.text import clean_name
 from showledger.operators.joins import lookup
 from showledger.operators.proximity import pairs_within
-from showledger.operators.ranking import greatest_per_key
 from showledger.schemas import COORDINATES
 
 # Coordinates further than this from the middle of their city are taken to be wrong.
@@ -25,29 +24,34 @@ _REPAIRS = {
     "longitude rescaled": ("latitude", "longitude / 10"),
 }
 # Cities of one name in two countries are two cities.
-_CITY = ["place", "country"]
+_CITY = ["city", "country"]
 
 
-def with_place_and_country(variants: DataFrame) -> DataFrame:
-    """Add ``place``, the cleaned city, and fill in a missing country with the one that the place mostly has."""
+def with_usual_city(variants: DataFrame) -> DataFrame:
+    """Spell each city, in case and spacing, as most of its rows do, and fill in a missing country with theirs."""
     placed = variants.withColumns({"place": clean_name("city"), "country": F.expr("nullif(trim(country), '')")})
-    countries = _commonest(placed.where("place != '' AND country IS NOT NULL"), ["place"], "country")
-    filled = lookup(placed, countries.withColumnRenamed("country", "usual"), ["place"])
-    return filled.withColumn("country", F.coalesce("country", "usual")).drop("usual")
+    usual = (
+        placed.where("place != ''")
+        .groupBy("place", F.trim("city").alias("city"), "country")
+        .agg(F.sum("n_rows").alias("votes"))
+        .groupBy("place")
+        .agg(F.expr("max(struct(country IS NOT NULL, votes, city, country)) AS usual"))
+    )
+    repaired = {"city": F.col("usual.city"), "country": F.coalesce("country", "usual.country")}
+    return lookup(placed, usual, ["place"]).withColumns(repaired).select(*variants.columns)
 
 
 def city_centres(variants: DataFrame) -> DataFrame:
-    """Per place and country: its usual spelling ``city_name`` and the median of its locations, as ``middle``."""
-    located = variants.where(is_usable() & (F.col("place") != ""))
-    middles = (
-        located.select(*_CITY, *COORDINATES)
+    """Per city and country, the median of its locations, as coordinates and as the position ``middle``."""
+    return (
+        variants.where(is_usable() & F.isnotnull("city"))
+        .select(*_CITY, *COORDINATES)
         .distinct()
         .groupBy(*_CITY)
         .agg(F.count("*").alias("n"), *(F.percentile_approx(name, 0.5).alias(f"mid_{name}") for name in COORDINATES))
         .where(F.col("n") >= _MIN_CITY_LOCATIONS)
         .withColumn("middle", position("mid_latitude", "mid_longitude"))
     )
-    return lookup(middles, _commonest(located.withColumn("city_name", F.trim("city")), _CITY, "city_name"), _CITY)
 
 
 def with_repaired_position(variants: DataFrame, centres: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def with_repaired_position(variants: DataFrame, centres: DataFrame) -> DataFrame
 def with_nearest_city(records: DataFrame, centres: DataFrame) -> DataFrame:
     """Give the records without a city the nearest one of their country. ``city_source`` says which got theirs so."""
     probes = records.where(F.isnull("city") & is_usable()).select("master_id", "country", position().alias("at"))
-    cities = centres.selectExpr("middle AS other_at", "city_name", "country AS city_country")
+    cities = centres.selectExpr("middle AS other_at", "city AS city_name", "country AS city_country")
     nearest = (
         pairs_within(probes, cities, _ADOPTION_RADIUS_KM)
         .where("coalesce(country = city_country, true)")
@@ -80,9 +84,3 @@ def with_nearest_city(records: DataFrame, centres: DataFrame) -> DataFrame:
         "city_source": F.when(F.isnotnull("city"), "listed").when(F.isnotnull("nearest"), "nearest city"),
     }
     return records.join(nearest, "master_id", "left").withColumns(filled).drop("nearest")
-
-
-def _commonest(variants: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Per key, the value of ``column`` that the most rows have."""
-    votes = variants.groupBy(*keys, column).agg(F.sum("n_rows").alias("votes"))
-    return greatest_per_key(votes, keys, ["votes"]).drop("votes")

@@ -71,7 +71,7 @@ def harder_records(spark, tmp_path_factory):
         *seen([2, 80], "Corner Cafe", 2),
         *seen(range(1, 7), "Tram Shed", 3),
         *seen(range(10, 15), "Night Market", 3, address="Back Lane 9"),
-        *seen(range(1, 7), "Upper Floor", 4, address="Tower 1"),
+        *seen(range(1, 7), "Upper Floor", 4, address="Tower 1", city=" OVERDAM"),
         *seen(range(2, 8), "Basement Bar", 4, address="Tower 2"),
         *seen([1], "Bell Church", 5),
         *seen([2, 3, 4], "Bell Church, crypt", 5, address="Side Door 1", **nowhere),
@@ -91,7 +91,7 @@ def harder_records(spark, tmp_path_factory):
         ("Corner Cafe", "Quay 1", {"n_rows": 3}),
         ("Corner Cafe", "Quay 2", {"n_rows": 2}),
         ("Night Market", "Back Lane 9", {"former_name": "Tram Shed", "former_address": "Quay 3"}),
-        ("Upper Floor", "Tower 1", {"n_variants": 1}),
+        ("Upper Floor", "Tower 1", {"n_variants": 1, "city": "Overdam"}),
         ("Bell Church", "Quay 5", {"n_variants": 3, "former_address": None, "city_source": "listed"}),
         ("Lost Loft", "Quay 6", {"city": "Overdam", "country": "Netherlands", "city_source": "nearest city"}),
         ("Far Farm", "Quay 7", {"city": None, "city_source": None}),

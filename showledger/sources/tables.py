@@ -26,12 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of JSON or CSV text, spread over all cores if its files are too small to be.
+    """An input table of JSON or CSV text, spread over all cores if its files are too small to be."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    Such text packs tenfold and is slow to parse, so a table that Spark would give to one task is still worth many.
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the ``rows`` read from ``path`` to all cores if they are too few bytes for Spark to do so.
+
+    Text packs well and is slow to parse, so a table that Spark would give to one task is still worth many.
     """
-    rows, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = FileSystem(spark, data_dir).size(table_path(data_dir, name)) < n_cores * _SMALLEST_SPLIT_BYTES
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    is_small = FileSystem(spark, path).size(path) < n_cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(n_cores, rows.columns[0]) if is_small else rows
 
 

@@ -100,3 +100,4 @@ class FileSystem:
         if not any(f"{self.absolute(path)}/".startswith(f"{folder}/") for folder in self._temporary):
             raise PermissionError(f"{path} was not made by this job")
         self._hadoop.delete(self._path(path), True)
+        self._hadoop.cancelDeleteOnExit(self._path(path))

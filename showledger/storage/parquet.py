@@ -42,9 +42,9 @@ class ParquetTable:
         return ParquetTable(StructType([self.schema[name] for name in columns]), self.folders)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> ParquetTable:
+def write_parquet(rows: DataFrame, folder: str, options: dict[str, str] | None = None) -> ParquetTable:
     """Write ``rows`` to a folder that must not exist yet."""
-    rows.write.options(**_NO_MARKER).parquet(folder)
+    rows.write.options(**_NO_MARKER, **(options or {})).parquet(folder)
     return ParquetTable(rows.schema, (folder,))
 
 

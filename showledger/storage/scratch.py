@@ -1,33 +1,53 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from showledger.storage.files import FileSystem
 from showledger.storage.parquet import Measures, measured, write_parquet
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path below ``spark.checkpoint.dir``. Only in local mode may that setting be missing."""
-    return f"{_shared_folder(spark).rstrip('/')}/showledger-{uuid.uuid4().hex}"
+    """An unused path below ``spark.checkpoint.dir`` or, where that is not set, in the session's warehouse folder."""
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return f"{shared.rstrip('/')}/showledger-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, empty folder in scratch space. It lasts as long as the enclosing ``scratch_scope``, or the application."""
     folder = scratch_path(spark)
-    FileSystem(spark, folder).make_temporary_folder(folder)
+    files = FileSystem(spark, folder)
+    files.make_temporary_folder(folder)
+    if removals := _removals.get():
+        removals.callback(files.remove_temporary, folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. No DataFrame on them may outlive it."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def materialize(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, written with the Parquet ``options``, and read that back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    return write_parquet(rows, f"{scratch_folder(spark)}/rows").read(spark)
+    return write_parquet(rows, f"{scratch_folder(spark)}/rows", options).read(spark)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Measures]:
@@ -36,12 +56,8 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return materialize(rows), observation.get
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="showledger-"))
-    return context.getCheckpointDir()
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return write_parquet(steps(), f"{folder}/rows").read(spark)

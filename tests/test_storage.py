@@ -1,12 +1,14 @@
 """Publishing tables, upserting into them, and scratch space."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from showledger.concurrency import side_by_side
 from showledger.storage.files import FileSystem
-from showledger.storage.scratch import materialize, scratch_folder
+from showledger.storage.scratch import materialize, materialize_outcome, scratch_path, scratch_scope
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable, add_up
 
@@ -71,7 +73,21 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert scratch_path(session).startswith("hdfs:///warehouse/showledger-")
+
+
+def test_only_the_outcome_of_several_steps_stays_in_scratch_space(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+
+    def steps():
+        one, other = side_by_side(spark, lambda: materialize(spark.range(3)), lambda: materialize(spark.range(2)))
+        return one.union(other)
+
+    with scratch_scope():
+        assert materialize_outcome(spark, steps).count() == 5
+        assert len(set(scratch.iterdir()) - before) == 1
+    assert set(scratch.iterdir()) == before

@@ -65,8 +65,8 @@ def _threat(reach: int, tag: int) -> Arc:
 
 
 def _negation(reach: int, tag: int) -> Arc:
-    """Abuse soon after a negation hardly counts."""
-    return _reach_after(reach, tag, Tag.NEGATION), tag, log(0.05) if tag == Tag.ABUSE and reach else 0.0
+    """Abuse soon after a negation is none."""
+    return _reach_after(reach, tag, Tag.NEGATION), Tag.WORD if tag == Tag.ABUSE and reach else tag, 0.0
 
 
 def _reported_speech(state: str, tag: int) -> Arc:
@@ -146,11 +146,12 @@ def abusive_clauses(words: Words, lexicon: Lexicon, grammar: Transducer) -> Clau
     lengths = np.diff(run_starts(clause[read]), append=len(read))
     bounds, firsts = bounds_of(lengths), bounds_of(lengths + 1)[:-1]
     written, weights = grammar.run(np.insert(tags[read], bounds[1:], Tag.END).tolist())
-    is_abuse = np.array(written) == Tag.ABUSE
-    weights = np.array(weights) + is_abuse * np.insert(entry_weights[entries[read]], bounds[1:], 0)
-    strengths = np.exp(np.minimum(np.add.reduceat(weights, firsts), log(_STRONGEST_CLAUSE)))
+    # Of its abusive words, a clause takes the weight of the strongest.
+    word_weights = np.insert(entry_weights[entries[read]], bounds[1:], 0)
+    strongest = np.maximum.reduceat(np.where(np.array(written) == Tag.ABUSE, word_weights, -np.inf), firsts)
+    strengths = np.exp(np.minimum(np.add.reduceat(weights, firsts) + strongest, log(_STRONGEST_CLAUSE)))
 
-    matched = np.logical_or.reduceat(is_abuse, firsts)
+    matched = np.isfinite(strongest)
     first_words, last_words = read[bounds[:-1]][matched], read[bounds[1:] - 1][matched]
     rows = np.searchsorted(words.bounds, first_words, "right") - 1
     return Clauses(rows, first_words, last_words, strengths[matched])

@@ -20,6 +20,8 @@ _SIGNALS = ["1D", "log1p(found.strength)", "log1p(200 * found.strength / (found.
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 # A stem must be this many times as frequent in toxic text as in other text, and explain this many documents.
 _MIN_RATE_RATIO, _MIN_DOCUMENTS = 8, 3
+# A toxic document is explained once this many of its words have a known stem.
+_USES_TO_EXPLAIN = 3
 # How firmly calibration holds on to the coefficients that it starts from.
 _STIFFNESS = 0.25
 
@@ -148,15 +150,16 @@ def _learn_stems(sample: DataFrame, clean_weight: float, max_stems: int) -> dict
         .limit(max_stems)
     )
     evidence = _with_stems(uses.where("toxic = 1")).join(F.broadcast(candidates), "stem")
-    evidence = evidence.groupBy(*candidates.columns).agg(F.collect_set("digest").alias("documents")).collect()
+    n_uses = F.map_from_entries(F.collect_list(F.struct("digest", "count"))).alias("n_uses")
+    evidence = evidence.groupBy(*candidates.columns, "digest").count().groupBy(*candidates.columns).agg(n_uses).collect()
 
     # The rare words of a much-copied toxic document look telling too, but explain nothing that real insults do not.
     stems, n_explanations = {}, Counter()
     for row in sorted(evidence, key=lambda row: (-row.surprise, -len(row.stem), row.stem)):
-        n_open = sum(n_explanations[digest] < 2 for digest in row.documents)
+        n_open = sum(n_explanations[digest] < _USES_TO_EXPLAIN for digest in row.n_uses)
         if n_open >= _MIN_DOCUMENTS and not any(row.stem.startswith(own) or own.startswith(row.stem) for own in stems):
             stems[row.stem] = row.n_toxic / (row.n_toxic + clean_weight * row.n_clean + 1)
-            n_explanations.update(row.documents)
+            n_explanations.update(row.n_uses)
     return stems
 
 

@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.text_features import FEATURES
+from showledger.llm.text_features import N_FEATURES
 from showledger.storage.scratch import materialize_and_measure, scratch_scope
 
-_N_WEIGHTS = 1 + len(FEATURES)
+_N_WEIGHTS = 1 + N_FEATURES
 _SCORE_BINS = 1000
+# The first model is penalised so many times more, since any fit to chance in the trusted texts lowers the prior.
+_STIFFER_RANKING = 30
 # Training ends when a step promises to lower the risk by less than this.
 _SETTLED = 1e-4
 
@@ -49,13 +51,16 @@ class _Expansion:
 
 
 def fit_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None, ridge: float = 1e-4
+    trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None, ridge: float | None = None
 ) -> QualityModel:
     """Fit the model on all rows of both tables, which need a column ``features`` made by ``text_features``.
 
     ``unlabelled`` is the corpus as it comes, good texts included. Unless ``prior`` is given, a first model ranks the
-    texts, and the prior is estimated from how many unlabelled ones rank among the trusted ones. Rows without features
-    are left out and repeated rows count each time. If either table has no other rows, every text scores one half.
+    texts, and the prior is estimated from how many unlabelled ones rank among the trusted ones. The default
+    ``ridge`` penalty is the stronger the fewer texts are trusted.
+
+    Rows without features are left out and repeated rows count each time. If either table has no other rows, every
+    text scores one half.
     """
     rows = trusted.selectExpr("features", "true AS trusted").union(unlabelled.selectExpr("features", "false"))
     with scratch_scope():
@@ -65,8 +70,9 @@ def fit_quality_model(
         model = QualityModel((0.0,) * _N_WEIGHTS, 0.5)
         if not n["trusted"] or not n["unlabelled"]:
             return model
+        ridge = ridge or 1e-4 + 0.1 / n["trusted"]
         if prior is None:
-            model = _minimise_risk(rows, model, ridge)
+            model = _minimise_risk(rows, model, ridge * _STIFFER_RANKING)
             prior = _estimate_prior(rows, model)
         return _minimise_risk(rows, QualityModel(model.weights, prior), ridge)
 
@@ -104,15 +110,16 @@ def _minimise_risk(rows: DataFrame, start: QualityModel, ridge: float) -> Qualit
 
 
 def _newton_step(clamped: _Expansion, unbiased: _Expansion) -> tuple[np.ndarray, float]:
-    """The step that most lowers the greater of two quadratics, and by how much: that of their least favourable blend."""
-
-    def blended(share: float) -> tuple[float, np.ndarray]:
-        gradient = share * clamped.gradient + (1 - share) * unbiased.gradient
-        step = -np.linalg.solve(share * clamped.hessian + (1 - share) * unbiased.hessian, gradient)
-        return share * clamped.value + (1 - share) * unbiased.value + gradient @ step / 2, step
-
-    lowest, step = max(map(blended, np.linspace(0, 1, 201)), key=lambda found: found[0])
-    return step, max(clamped.value, unbiased.value) - lowest
+    """The step that most lowers the greater of two functions, and by how much: that of their least favourable blend."""
+    gap, apart = clamped.value - unbiased.value, clamped.gradient - unbiased.gradient
+    share = 0.5
+    # The blend's curvature and its share depend on each other. Any curvature gives a step downhill.
+    for _ in range(3):
+        inverse = np.linalg.inv(share * clamped.hessian + (1 - share) * unbiased.hessian)
+        share = np.clip((gap - apart @ inverse @ unbiased.gradient) / max(apart @ inverse @ apart, 1e-30), 0, 1)
+    gradient = unbiased.gradient + share * apart
+    step = -inverse @ gradient
+    return step, max(gap, 0) - share * gap - gradient @ step / 2
 
 
 def _risk_branches(rows: DataFrame, weights: np.ndarray, prior: float, ridge: float) -> tuple[_Expansion, _Expansion]:
@@ -121,7 +128,7 @@ def _risk_branches(rows: DataFrame, weights: np.ndarray, prior: float, ridge: fl
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((3, 2 + _N_WEIGHTS + _N_WEIGHTS**2))
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
+            features = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
             inputs = np.column_stack((np.ones(len(features)), features))
             is_trusted = batch["trusted"].to_numpy(zero_copy_only=False)
             sums += [_losses(part, weights) for part in (-inputs[is_trusted], inputs[is_trusted], inputs[~is_trusted])]

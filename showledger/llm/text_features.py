@@ -25,11 +25,18 @@ _BYTE_KINDS = {
     "controls": bytes([*range(9), *range(14, 32), 127]),
     "beyond_ascii": bytes(range(128, 256)),
 }
-FEATURES = [*_BYTE_KINDS, "short_words", "long_words", "stutter", "repeated_words", "repeated_triples", "brevity"]
+SHARES = [*_BYTE_KINDS, "short_words", "long_words", "stutter", "repeated_words", "repeated_triples", "brevity"]
+N_FEATURES = 2 * len(SHARES)
+# From this share on, something is plainly present in a text, and its second feature stays at 1.
+_PLAINLY_PRESENT = 0.04
 
 
 def text_features(text: Column) -> Column:
-    """An array with the square root of each share in ``FEATURES``, so from 0 to 1. Null for a text without words."""
+    """An array of numbers from 0 to 1; null for a text without words.
+
+    First come the square roots of the ``SHARES``. Then come the same again, rising steeply and levelling off, so that a
+    linear model can weigh whether a thing is present apart from how much of it there is.
+    """
 
     @F.arrow_udf("array<float>")
     def describe(texts: pa.Array) -> pa.Array:
@@ -57,8 +64,9 @@ def _features(texts: pa.Array) -> pa.Array:
     ]
     word_shares = [np.bincount(owners, minlength=len(texts)) / np.maximum(words.counts, 1) for owners in marked]
 
-    values = np.sqrt(np.column_stack([byte_shares, *word_shares, 1 / np.maximum(words.counts, 1)])).astype(np.float32)
-    rows = lists_of(values.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
+    shares = np.column_stack([byte_shares, *word_shares, 1 / np.maximum(words.counts, 1)])
+    values = np.sqrt(np.hstack((shares, np.minimum(shares / _PLAINLY_PRESENT, 1))), dtype=np.float32)
+    rows = lists_of(values.ravel(), np.arange(len(texts) + 1) * N_FEATURES)
     return rows.take(pa.array(np.arange(len(texts)), mask=words.counts == 0))
 
 

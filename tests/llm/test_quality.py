@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showledger.llm.quality import fit_quality_model
-from showledger.llm.text_features import FEATURES, text_features
+from showledger.llm.text_features import SHARES, text_features
 from showledger.storage.scratch import materialize
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, words, with_clashing_columns
 from tests.support import rows_of
@@ -34,7 +34,7 @@ def corpus(spark):
 
 def test_features_are_roots_of_shares(spark):
     (row,) = described(documents(spark, ["GO go go go now"])).collect()
-    shares = {name: value**2 for name, value in zip(FEATURES, row.features) if value}
+    shares = {name: value**2 for name, value in zip(SHARES, row.features) if value}
     expected = {"capitals": 2 / 15, "spaces": 4 / 15, "short_words": 1, "brevity": 1 / 5}
     assert shares == pytest.approx(expected | {"stutter": 3 / 5, "repeated_words": 3 / 5, "repeated_triples": 1 / 5})
 
@@ -56,7 +56,7 @@ def test_the_fit_minimises_the_non_negative_risk(corpus, prior):
         negative_part = as_bad.mean() - prior * as_bad[:200].mean()
         return prior * as_good[:200].mean() + max(0, negative_part) + 1e-4 * weights @ weights / 2
 
-    best = np.array(fit_quality_model(corpus.where("doc_id < 200"), corpus, prior=prior).weights)
+    best = np.array(fit_quality_model(corpus.where("doc_id < 200"), corpus, prior, ridge=1e-4).weights)
     nearby = [*(best + np.random.default_rng(0).normal(0, 0.1, (300, len(best)))), best * 0.9, best * 1.1]
     assert risk(best) < min(map(risk, nearby)) + 1e-3
 

@@ -27,29 +27,32 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("min_lines must be at least 2, and window from 1 to 64")
-    rows, lines = keyed(docs), F.split("row.text", "\n")
+    rows = keyed(docs)
 
     def recurring_chunks() -> DataFrame:
-        chunks = _with_bytes(rows, lines, lambda each: chunk_lines(each, min_lines, window))
+        chunks = _with_bytes(rows, F.split("row.text", "\n"), lambda each: chunk_lines(each, min_lines, window))
         eligible = chunks.where((F.col("chunk.n_lines") >= min_lines) & F.col("bytes").rlike(r"\S"))
         hashed = materialize(eligible.select(*KEY, "chunk", F.xxhash64("bytes").alias("digest")))
         recurring = rows_of_keys_having(hashed, ["digest"], "count(*) > 1")
         return recurring.groupBy(*KEY).agg(F.array_sort(F.collect_set("chunk")).alias("suspects"))
 
     suspects = in_steps(docs.sparkSession, recurring_chunks)
+    # Suspects grow with the corpus, so they meet the texts in a shuffle at every size. Both uses below take whole rows
+    # from it, which lets Spark write it only once.
+    marked = rows.join(suspects.hint("shuffle_hash"), KEY, "left")
+    lines = _once(F.col("row"), lambda row: F.split(row.text, "\n"))
+    none = F.array().cast(_CHUNKS)
     # Asking which chunks stay needs only a partial aggregate, and no join back to a passage's many copies.
     originals = (
-        _with_bytes(rows.join(suspects, KEY), lines, lambda _: F.col("suspects"))
+        _with_bytes(marked, lines, lambda _: F.coalesce("suspects", none))
         .groupBy(F.xxhash64("bytes"), "bytes")
         .agg(F.min(F.struct(*KEY, "chunk")).alias("earliest"))
         .select("earliest.*")
         .groupBy(*KEY)
         .agg(F.collect_list("chunk").alias("originals"))
     )
-    none = F.array().cast(_CHUNKS)
     removed = F.array_except(F.coalesce("suspects", none), F.coalesce("originals", none))
-    judged = rows.join(suspects, KEY, "left").join(originals, KEY, "left")
-    judged = judged.select("row", lines.alias("lines"), removed.alias("removed"))
+    judged = marked.join(originals, KEY, "left").select("row", lines.alias("lines"), removed.alias("removed"))
     return unpacked(
         judged,
         text=F.when(F.size("removed") == 0, F.col("row.text")).otherwise(_without(F.col("lines"), F.col("removed"))),

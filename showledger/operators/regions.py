@@ -14,7 +14,7 @@ from showledger.storage.scratch import materialize_and_measure
 Position = tuple[float, ...]
 
 _SEED = 2024
-_MAX_PASSES = 200
+_ROUNDING_KM2 = 1e-18
 
 
 def compact_regions(locations: DataFrame, n_regions: int, tolerance: float = 0.001) -> DataFrame:
@@ -39,7 +39,8 @@ def compact_regions(locations: DataFrame, n_regions: int, tolerance: float = 0.0
 
 def _settle(points: DataFrame, centres: list[Position], n_regions: int, tolerance: float) -> list[Position]:
     """Lloyd's passes with the centres kept on the surface; MLlib's lie inside the globe and may have no points."""
-    for _ in range(_MAX_PASSES):
+    last_cost = math.inf
+    while True:
         regions = (
             points.select("at", _nearest(centres).alias("nearest"))
             .groupBy("nearest.region")
@@ -54,12 +55,15 @@ def _settle(points: DataFrame, centres: list[Position], n_regions: int, toleranc
         regions.sort(key=lambda row: row.region)
         means = [_on_surface(row.mean) for row in regions]
         gain = sum(row.n * math.dist(mean, centres[row.region]) ** 2 for row, mean in zip(regions, means))
-        if len(regions) == n_regions and gain <= tolerance * sum(row.cost for row in regions):
-            break
+        cost = sum(row.cost for row in regions)
+        if len(regions) == n_regions and gain <= max(tolerance * cost, _ROUNDING_KM2):
+            return centres
+        if cost >= last_cost:
+            raise ValueError(f"the locations are too close together to make {n_regions} regions")
+        last_cost = cost
         # A missing centre starts again at the outermost point of one of the loosest regions.
         loosest = sorted(regions, key=lambda row: -row.cost)[: n_regions - len(regions)]
         centres = means + [tuple(row.farthest) for row in loosest]
-    return centres
 
 
 def _nearest(centres: Sequence[Position]) -> Column:

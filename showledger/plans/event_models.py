@@ -66,16 +66,19 @@ def event_change_risk(
 def predict_types(history: DataFrame, labels: DataFrame, test_from: datetime) -> DataFrame:
     """Per id: its label ``event_type`` if it has one, its ``split``, ``predicted_type`` and ``confidence``.
 
-    The evidence is the words of the name, the venue, the promoter and the time of day, as first listed.
+    The evidence is the words of the name, the venue, the promoter and the time of day, in all versions of the event.
     """
     words = r"regexp_extract_all(lower(coalesce(name, '')), r'\p{L}+', 0)"
     traits = F.expr(f"array_union({words}, array('venue=' || venue, 'by=' || promotor_id, 'at=' || time))")
     is_early = F.col("first_listed") < instant(test_from)
     split = F.when(F.isnull("event_type"), "unlabelled").when(is_early, "train").otherwise("test")
     events = materialize(
-        _as_first_listed(history, ["name", "venue", "promotor_id", "time"])
+        history.where("id IS NOT NULL")
+        .select("id", "effective_start_date", F.explode(traits).alias("trait"))
+        .groupBy("id")
+        .agg(F.min("effective_start_date").alias("first_listed"), F.collect_set("trait").alias("traits"))
         .join(labels, "id", "left")
-        .select("id", "event_type", split.alias("split"), traits.alias("traits"))
+        .select("id", "event_type", split.alias("split"), "traits")
     )
     scored, types = with_chances(events, label=F.expr("if(split = 'train', event_type, NULL)"))
     if not types and not events.isEmpty():

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.plans.cities import weekly_events_per_city
-from showledger.storage.scratch import materialize
+from showledger.storage.scratch import materialize_and_measure
 from showledger.warehouse import Warehouse
 
 FORECAST_FROM = date(2024, 2, 4)
 
 _WEEKS_BACK = 8
 _WEEKS_AHEAD = 4
-_BACKTESTS = 8
-# The weeks before the first forecast that the backtests need.
-_PAST_WEEKS = _WEEKS_BACK + _BACKTESTS + _WEEKS_AHEAD - 1
 # The candidates: how much less each earlier week weighs, and by what share counts grow per week.
 _DECAYS = (1.0, 0.9, 0.8, 0.7, 0.5)
 _GROWTHS = (-0.04, -0.02, -0.01, 0.0, 0.01, 0.02, 0.04)
@@ -34,38 +31,38 @@ def forecast_weeks(weekly: DataFrame, first_week: date) -> DataFrame:
 
     A forecast is the city's level, a weighted mean of its last eight weeks with one-off spikes clipped, times a
     weekly growth. Weights and growth are shared by all cities: the pair with the least absolute error in backtests
-    on the weeks before ``first_week``. ``baseline`` is the plain mean of the eight weeks.
+    from every week that has eight before it and four up to ``first_week``. ``baseline`` is the eight weeks' plain mean.
     """
     if first_week.isoweekday() != 7:
         raise ValueError(f"weeks start on Sunday, and {first_week} is none")
-    series = materialize(_series(weekly, first_week))
-    backtests = _forecasts(series, range(_WEEKS_BACK, _WEEKS_BACK + _BACKTESTS), _DECAYS, _GROWTHS)
+    series, found = materialize_and_measure(_series(weekly, first_week), earliest=F.min("earliest"))
+    # After eight empty weeks all candidates forecast nothing, so such origins cannot tell them apart.
+    after_events = f"array_distinct(flatten(transform(map_keys(counts), w -> sequence(w + 1, w + {_WEEKS_BACK}))))"
+    origins = f"filter({after_events}, w -> w BETWEEN {(found['earliest'] or 0) + _WEEKS_BACK} AND {-_WEEKS_AHEAD})"
+    backtests = _forecasts(series, origins, _DECAYS, _GROWTHS)
     error = F.expr("round(sum(abs(forecast - actual)), 6) AS error")
     best = backtests.groupBy("decay", "growth").agg(error).orderBy("error", F.abs("growth"), F.desc("decay"), "growth")
     decay, growth, _ = best.first() or (1.0, 0.0, None)
-    return _forecasts(series, [_PAST_WEEKS], [decay], [growth]).selectExpr(
+    return _forecasts(series, "array(0L)", [decay], [growth]).selectExpr(
         "city", f"DATE'{first_week}' + 7 * ahead AS week_start", "actual", "baseline", "forecast"
     )
 
 
 def _series(weekly: DataFrame, first_week: date) -> DataFrame:
-    """Per city, ``counts``: the past weeks that are needed, then those to forecast, with zero for an empty week."""
-    last = _PAST_WEEKS + _WEEKS_AHEAD - 1
-    seen = f"map_from_entries(collect_list(if(week BETWEEN 0 AND {last}, struct(week, n_events), NULL))) AS seen"
-    counts = f"transform(sequence(0L, {last}), week -> coalesce(try_element_at(seen, week), 0)) AS counts"
+    """Per city, ``counts``: its events by week, where ``first_week`` is week 0 and empty weeks are left out."""
     return (
-        weekly.withColumn("week", F.expr(f"datediff(week_start, DATE'{first_week}') DIV 7 + {_PAST_WEEKS}"))
+        weekly.withColumn("week", F.expr(f"datediff(week_start, DATE'{first_week}') DIV 7"))
         .groupBy("city")
-        .agg(F.min("week").alias("earliest"), F.expr(seen))
-        .where(F.col("earliest") < _PAST_WEEKS)
-        .selectExpr("city", counts)
+        .agg(F.min("week").alias("earliest"), F.expr("map_from_entries(collect_list((week, n_events))) AS counts"))
+        .where("earliest < 0")
     )
 
 
-def _forecasts(
-    series: DataFrame, origins: Iterable[int], decays: Iterable[float], growths: Iterable[float]
-) -> DataFrame:
-    """Per city and choice of parameters, the forecasts made from the weeks before each origin."""
+def _forecasts(series: DataFrame, origins: str, decays: Iterable[float], growths: Iterable[float]) -> DataFrame:
+    """Per city and choice of parameters, the forecasts made from the weeks before each of the SQL array ``origins``."""
+
+    def counts(first: int, last: int) -> str:
+        return f"transform(sequence(origin + {first}, origin + {last}), w -> coalesce(try_element_at(counts, w), 0))"
 
     def total(array: str) -> str:
         return f"aggregate({array}, 0D, (so_far, value) -> so_far + value)"
@@ -76,8 +73,9 @@ def _forecasts(
 
     age = f"({_WEEKS_BACK} - i)"
     return (
-        series.withColumn("origin", F.explode(F.lit(list(origins))))
-        .withColumn("past", F.expr(f"slice(counts, origin - {_WEEKS_BACK} + 1, {_WEEKS_BACK})"))
+        series.withColumn("origin", F.explode(F.expr(origins)))
+        .withColumn("past", F.expr(counts(-_WEEKS_BACK, -1)))
+        .withColumn("to_come", F.expr(counts(0, _WEEKS_AHEAD - 1)))
         .withColumn("spike_limit", F.expr(f"3 * sort_array(past)[{_WEEKS_BACK // 2}] + 5"))
         .withColumn("baseline", F.expr(f"{total('past')} / {_WEEKS_BACK}"))
         .withColumn("decay", F.explode(F.lit(list(decays))))
@@ -86,5 +84,5 @@ def _forecasts(
         .withColumn("age", F.expr(weighted_mean(age)))
         .withColumn("growth", F.explode(F.lit(list(growths))))
         .withColumn("ahead", F.explode(F.lit(list(range(_WEEKS_AHEAD)))))
-        .selectExpr("*", "counts[origin + ahead] AS actual", "level * pow(1 + growth, age + ahead) AS forecast")
+        .selectExpr("*", "to_come[ahead] AS actual", "level * pow(1 + growth, age + ahead) AS forecast")
     )

@@ -4,14 +4,16 @@ A *variant* is a distinct set of venue details in the history. Variants describe
 
 - the same name in the same city, case and spacing aside, which follows a move, unless they are listed under two
   postal codes side by side, as namesakes are;
-- the same numbered address with the same postal code or in the same city, which follows a new name;
-- the same postal code and position one after the other, which follows a new name with a new entrance; or
-- the same postal code or position and nearly the same name before any comma, which catches typos and side rooms.
+- the same numbered address, postal code or position and nearly the same name before any comma, which catches typos
+  and side rooms; or
+- the same numbered address, or the same postal code and position, one after the other, which follows a new name.
+  Unlike names that are listed side by side only share a building.
 
-The first rule puts variants into one ``node``. The others link nodes, and a venue is all that links connect.
+The first rule puts variants into one ``node``. The others link nodes, and a venue is all that links connect. Its id
+stems from the node that was seen first, so spellings that turn up later leave it as it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.geo import is_usable
@@ -28,7 +30,7 @@ _MIN_TYPO_LENGTH = 6
 # Around a move, both postal codes may be listed for a while. For longer than this, they are two venues.
 _MAX_MOVING_DAYS = 28
 # Two venues of one building with fewer rows than this may well follow each other by chance.
-_MIN_SUCCESSOR_ROWS = 5
+_MIN_ROWS_AT_ADDRESS, _MIN_ROWS_AT_SPOT = 2, 5
 
 _STEM = "substring_index(node.name, ',', 1)"
 
@@ -40,8 +42,10 @@ def resolve_variants(history: DataFrame) -> DataFrame:
     )
     seen = materialize(aggregate_by(rows, VENUE_COLUMNS, *sightings()))
     variants = materialize(_with_node(seen))
-    links = _by_address_or_spelling(variants).union(_successors(variants)).union(_unplaced_rooms(variants))
-    return with_root(variants, links).selectExpr("md5(to_json(root)) AS master_id", *seen.columns)
+    spellings = materialize(_spellings(variants))
+    rooted = with_root(variants, spellings.union(_successors(variants, spellings)).union(_unplaced_rooms(variants)))
+    ids = rooted.groupBy("root").agg(F.expr("md5(to_json(min((first_seen, node)).node)) AS master_id"))
+    return lookup(rooted, ids, ["root"]).select("master_id", *seen.columns)
 
 
 def sightings() -> list[Column]:
@@ -70,34 +74,59 @@ def _with_node(variants: DataFrame) -> DataFrame:
     return marked.selectExpr(*variants.columns, "code", "struct(name, place, coalesce(branch, '') AS branch) AS node")
 
 
-def _by_address_or_spelling(variants: DataFrame) -> DataFrame:
-    """Links between the nodes that share an address, or nearly the same name in one area."""
+def _entrances() -> list[Column]:
+    """A variant's address within its city and within its postal code."""
     # An address without a house number, such as "to be announced", may be shared by any number of venues.
-    addresses = (
-        variants.withColumn("text", clean_name("address"))
-        .where(digits_of("text") != "")
-        .selectExpr("node", "text", "stack(2, node.place, code) AS area")
-    )
-    spot = F.when(is_usable(), F.concat_ws(" ", *COORDINATES))
+    address = F.when(digits_of("address") != "", clean_name("address"))
+    return [F.concat(address, F.lit(", "), area) for area in ("node.place", "code")]
+
+
+def _spot() -> Column:
+    return F.when(is_usable(), F.concat_ws(" ", *COORDINATES))
+
+
+def _spellings(variants: DataFrame) -> DataFrame:
+    """Links between the nodes that have nearly the same name in one area."""
     stems = (
-        variants.withColumn("area", F.explode(F.array("code", spot)))
+        variants.withColumn("area", F.explode(F.array("code", _spot(), _entrances()[0])))
         .selectExpr("node", f"{_STEM} AS text", "area")
-        .where(f"area != '' AND length(text) >= {_MIN_TYPO_LENGTH}")
+        .where("area != ''")
     )
-    equal = addresses.union(stems).where("area != ''").selectExpr("node", "struct(area, text) AS key")
+    equal = stems.selectExpr("node", "struct(area, text) AS key")
+    stems = stems.where(F.length("text") >= _MIN_TYPO_LENGTH)
     # Equal names are linked already, so one of each is enough to compare.
     spellings = stems.groupBy("area", "text").agg(F.min("node").alias("label")).withColumn("digits", digits_of("text"))
     spellings = materialize(rows_of_keys_having(spellings, ["area"], "count(*) > 1"))
     return links_from_shared_keys(equal).union(similar_pairs(spellings, ["area", "digits"]).select("a", "b"))
 
 
-def _successors(variants: DataFrame) -> DataFrame:
-    """Links from the busiest node of each spot to those that were listed there only before or only after it."""
+def _successors(variants: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Links between the only name that ended at a site and the only one that began there next.
+
+    A venue's lesser spellings come and go by chance, so they are left out, and only lengthen its own time.
+    """
+    seen = variants.groupBy("node").agg(F.sum("n_rows").alias("n_rows"))
+    linked = spellings.union(spellings.select("b", "a")).union(seen.select("node", "node")).toDF("lesser", "node")
+    most_seen = F.expr("max((n_rows, node)).node")
+    usual = lookup(linked, seen, ["node"]).groupBy("lesser").agg(most_seen).toDF("node", "usual")
+    sites = [(entrance, _MIN_ROWS_AT_ADDRESS) for entrance in _entrances()]
+    sites.append((F.concat(_spot(), F.lit(", "), "code"), _MIN_ROWS_AT_SPOT))
+    sites = F.array(*(F.struct(site.alias("site"), F.lit(n).alias("min_rows")) for site, n in sites))
+    # A window holds two rows for each of the names that one site has had.
+    in_time = Window.partitionBy("site").orderBy("at", F.desc("begins"), "usual")
+    ends_alone = ~F.col("begins") & F.lag("begins").over(in_time)
+    next_begins_alone = F.lead("begins").over(in_time) & ~F.lead("begins", 2).over(in_time)
     return (
-        _beside_busiest(variants.where(is_usable() & F.isnotnull("code")), ["code", *COORDINATES], "node")
-        .where(f"n_rows >= {_MIN_SUCCESSOR_ROWS} AND (last_seen < main.first_seen OR first_seen > main.last_seen)")
-        .where(digits_of("node.name") == digits_of("main.node.name"))
-        .selectExpr("node AS a", "main.node AS b")
+        lookup(variants, usual, ["node"])
+        .select("*", F.inline(sites))
+        .where("site IS NOT NULL")
+        .groupBy("site", "min_rows", "usual")
+        .agg(*sightings())
+        .where("n_rows >= min_rows")
+        .selectExpr("site", "usual", "stack(2, first_seen, true, last_seen, false) AS (at, begins)")
+        .withColumns({"a": F.col("usual"), "b": F.when(ends_alone & next_begins_alone, F.lead("usual").over(in_time))})
+        .where(digits_of("a.name") == digits_of("b.name"))
+        .select("a", "b")
     )
 
 

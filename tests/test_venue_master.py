@@ -1,6 +1,9 @@
 """Master records for a made-up town whose venues are misspelt, renamed, moved and misplaced on purpose."""
 
+import random
+import string
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 
@@ -135,3 +138,37 @@ def test_every_named_set_of_details_leads_to_one_record(spark, tables, work_dir)
     assert_same_rows(crosswalk.select(*VENUE_COLUMNS, "n_rows"), run_sql(f"{named} GROUP BY ALL", tables))
     masters = Warehouse(spark, tables, work_dir).store("venue_master").read("venue_master")
     assert_same_rows(masters.selectExpr("master_id", "n_variants AS count"), crosswalk.groupBy("master_id").count())
+
+
+def test_known_venues_are_found_again_and_keep_their_ids_when_a_typo_turns_up(spark, tmp_path):
+    chance, history, truth = random.Random(3), [], {}
+
+    def plant(venue, days, number, name=None):
+        name = name or f"{''.join(chance.choices(string.ascii_lowercase[1:], k=9)).title()} Hall"
+        truth[name] = venue
+        history.extend(seen(days, name, number))
+        return name
+
+    for venue in range(300):
+        # Every other venue shares its building with the one before it.
+        building = venue // 2 if venue < 200 else venue
+        name = plant(venue, chance.sample(range(1, 30), 5) + [30], building)
+        later = chance.sample(range(40, 70), 5)
+        if venue % 10 == 0:
+            plant(venue, later, building)
+        else:
+            plant(venue, later, building + 500 * (venue % 10 == 5), name)
+        if venue % 3 == 0:
+            plant(venue, chance.sample(range(1, 30), 2), building, name[:4] + name[5:])
+        if venue % 7 == 0:
+            plant(venue, chance.sample(range(1, 30), 2), building, f"{name}, foyer")
+
+    def master_ids(folder):
+        crosswalk = venue_master_crosswalk(spark, write_tables(tmp_path / folder, event_history=history))
+        return {row.venue: row.master_id for row in crosswalk.collect()}
+
+    ids = master_ids("before")
+    found, true = ({(a, b) for a, b in combinations(truth, 2) if owner[a] == owner[b]} for owner in (ids, truth))
+    assert len(found & true) >= 0.99 * len(found) and len(found & true) >= 0.99 * len(true)
+    typo = plant(299, [80], 299, f"A{name[1:]}")
+    assert master_ids("after") == ids | {typo: ids[name]}

@@ -1,12 +1,16 @@
-"""The join that the library uses wherever one key may hold a large share of the rows."""
+"""The joins that the library uses wherever one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.storage.scratch import materialize_and_measure
+
 # Up to this many rows of one key may be compared with each other directly, in one task.
 CROWD = 256
+# A join that multiplies the rows of one key gives each task about this many of the results.
+LANE_ROWS = 1_000_000
 
 
 def lookup(
@@ -24,3 +28,34 @@ def lookup(
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     matches = same_key if condition is None else same_key & condition
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def lookup_unless_null(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """A left ``lookup`` in a table without null keys.
+
+    Rows with a null key can match nothing, so they are spread over all tasks, by some of their columns or by all.
+    """
+    lane = F.when(F.isnull(key), F.xxhash64(*(spread_by or rows.columns))).otherwise(0)
+    own_lane = F.isnull(key).cast("bigint")
+    return lookup(rows.withColumn("lane", lane), table.withColumn("lane", own_lane), [key, "lane"]).drop("lane")
+
+
+def fan_out(rows: DataFrame, table: DataFrame, key: str, census: DataFrame) -> DataFrame:
+    """A left ``lookup`` in a table that may have many rows for a hot key.
+
+    Adaptive execution judges a join by what goes in, so it does not see rows multiply. Here the results per key are
+    counted beforehand, from the keys of the rows in ``census``. A key with too many, be it null, has its rows dealt
+    into lanes and its part of ``table`` repeated for each lane.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = census.selectExpr(key, "1 AS n_rows", "0 AS n_matches").union(table.selectExpr(key, "0", "1"))
+    n_lanes = F.expr(f"least({n_tasks}, ceil(sum(n_rows) / {LANE_ROWS} * greatest(sum(n_matches), 1))) AS n_lanes")
+    heavy, found = materialize_and_measure(sides.groupBy(key).agg(n_lanes).where("n_lanes > 1"), n=F.count("*"))
+    if not found["n"]:
+        return lookup(rows, table, [key])
+    dealt = lookup(rows, heavy, [key]).withColumn("lane", F.pmod(F.xxhash64(*rows.columns), "n_lanes"))
+    repeated = lookup(table, heavy, [key]).withColumn("lane", F.expr("explode_outer(sequence(0, n_lanes - 1))"))
+    # The number of tasks is fixed because adaptive execution would merge partitions that hold so few bytes.
+    spread = dealt.drop("n_lanes").withColumn("route", F.struct(key, "lane")).repartition(n_tasks, "route")
+    routes = repeated.withColumn("route", F.struct(key, "lane")).drop(key, "lane", "n_lanes")
+    return spread.join(routes, "route", "left").drop("route", "lane")

@@ -15,7 +15,7 @@ from showledger.concurrency import side_by_side
 from showledger.functions.dates import instant, is_valid_at
 from showledger.operators.checks import as_check_rows
 from showledger.operators.grouping import aggregate_by, distinct_sets
-from showledger.operators.joins import lookup
+from showledger.operators.joins import fan_out, lookup, lookup_unless_null
 from showledger.operators.keys import with_dense_key
 from showledger.operators.ranking import greatest_per_key
 from showledger.schemas import EVENT_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS, VENUE_COLUMNS
@@ -67,7 +67,8 @@ class Star(NamedTuple):
 
     def joined(self) -> DataFrame:
         """Each fact with the columns of the dimension rows that its keys point to."""
-        return lookup(lookup(self.fct_events, self.dim_event, [EVENTS.key]), self.dim_venue, [VENUES.key])
+        with_events = lookup_unless_null(self.fct_events, self.dim_event, EVENTS.key)
+        return lookup_unless_null(with_events, self.dim_venue, VENUES.key, spread_by=self.fct_events.columns)
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -140,8 +141,8 @@ def build_star(current: DataFrame, store: Store) -> Star:
         spark, lambda: store.write(EVENTS.build(current)), lambda: store.write(VENUES.build(current))
     )
     facts = current.selectExpr("id", "venue", "promotor_id AS promotor_name")
-    for dimension, table in ((EVENTS, events), (VENUES, venues)):
-        facts = lookup(facts, table.read(spark).select(dimension.found_by, dimension.key), [dimension.found_by])
+    facts = lookup_unless_null(facts, events.read(spark).select("id", EVENTS.key), "id")
+    facts = fan_out(facts, venues.read(spark).select("venue", VENUES.key), "venue", census=current)
     facts = store.write(with_dense_key(facts.select(EVENTS.key, VENUES.key, "promotor_name"), "fct_event_sk"))
     store.commit("build star", replace={EVENTS.table: events, VENUES.table: venues, "fct_events": facts})
     return Star.published_in(store)

@@ -12,24 +12,28 @@ from showledger.plans import (
     event_models,
     fetch,
     forecast,
+    history_repair,
     history_upkeep,
     history_views,
     identity,
     ingest,
     landing_checks,
+    landing_replay,
     load_checks,
     neighbours,
     star,
     star_refresh,
     venue_master,
 )
-from showledger.streaming import drops, pages, staged
+from showledger.streaming import drops, late_rows, pages, staged
 
 _MODULES = (
     ingest,
     landing_checks,
+    landing_replay,
     fetch,
     history_upkeep,
+    history_repair,
     history_views,
     load_checks,
     star,
@@ -45,6 +49,7 @@ _MODULES = (
     drops,
     pages,
     staged,
+    late_rows,
 )
 _COMMON_PARAMETERS = ["spark", "data_dir", "work_dir"]
 

@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Iterator, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.catalog import JOBS, options_of
+from showledger.functions.dates import utc_now
 from showledger.session import build_session
 from showledger.sources.landing import LandingFolder
 from showledger.storage.files import FileSystem
@@ -16,7 +17,18 @@ from showledger.storage.store import Store
 from showledger.views import register_views
 from showledger.warehouse import Warehouse
 
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def day(text: str) -> date:
+    """A day such as 2024-03-21, or "today" in UTC."""
+    return utc_now().date() if text == "today" else date.fromisoformat(text)
+
+
+def moment(text: str) -> datetime:
+    """A moment in UTC such as 2024-03-21T06:00, or "now"."""
+    return utc_now() if text == "now" else datetime.fromisoformat(text)
+
+
+_OPTION_TYPES = {int: int, float: float, date: day, datetime: moment}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,7 +86,7 @@ def _unused_paths(spark: SparkSession, work_dir: str) -> Iterator[str]:
     for entry in FileSystem(spark, work_dir).entries(work_dir):
         if (store := Store(spark, entry.path)).head.number:
             yield from store.unused_folders()
-    now = datetime.now(UTC).replace(tzinfo=None)
+    now = utc_now()
     for landed in LandingFolder(spark, f"{work_dir}/landing").objects():
         if landed.is_expired(now):
             yield landed.path

@@ -1,7 +1,7 @@
 """Calendar arithmetic that gives the same answer in every session time zone."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,12 @@ MICROS_PER_HOUR = 3_600_000_000
 WEEK_OF_YEAR = "(dayofyear({day}) + 7 - dayofweek({day})) DIV 7"
 
 
+def utc_now() -> datetime:
+    """The clock's time as naive UTC, in the whole milliseconds in which files are dated."""
+    now = datetime.now(UTC)
+    return now.replace(tzinfo=None, microsecond=now.microsecond // 1000 * 1000)
+
+
 def instant(moment: datetime) -> Column:
     """A naive UTC datetime as a ``timestamp_ntz`` literal."""
     return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")

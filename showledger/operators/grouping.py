@@ -18,6 +18,12 @@ def distinct_sets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.struct(*columns).alias("packed")).distinct().select("packed.*")
 
 
+def digest_of(columns: Sequence[str]) -> Column:
+    """Eight bytes that stand for some columns where only the distinct sets of one key are to be counted."""
+    # Spark's hash passes over nulls, so it could not tell in which column one stands.
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+
+
 def rows_of_keys_having(rows: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
     """The rows of the keys that meet an aggregate ``condition``, such as "count(*) > 1".
 

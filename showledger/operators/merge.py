@@ -75,12 +75,14 @@ def close_or_insert(current: DataFrame, series: Series) -> Outcome:
     Whether one listing contradicts another does not depend on the order of the loads, so that is settled first and
     once. What remains of the order is a short walk over the turns of each id.
     """
-    rows, most_rows = _rows_at_stake(current, series)
+    rows, crowded_ids, most_rows = _rows_at_stake(current, series)
     figures = [series.per_turn("count_if(turn = {turn})").alias("copies_in"), *_handed_back(current)]
-    if most_rows <= CROWD:
-        variants = _compared_directly(_variants(rows.repartition("id"), *figures), series)
-    else:
-        variants = _compared_with_stand_ins(materialize(_variants(rows, *figures)), series)
+    # Each id takes the way that suits its own size. Where none is crowded, the second way has nothing to do.
+    ordinary = lookup(rows, crowded_ids, ["id"], "anti") if most_rows > CROWD else rows
+    variants = _compared_directly(_variants(ordinary.repartition("id"), *figures), series)
+    if most_rows > CROWD:
+        crowds = materialize(_variants(lookup(rows, crowded_ids, ["id"], "semi"), *figures))
+        variants = variants.unionByName(_compared_with_stand_ins(crowds, series))
     in_doubt = series.per_turn("bool_or(against_in[{turn}] > 1 AND array_max(slice(copies_in, 1, {turn})) > 0)")
     variants, found = materialize_and_measure(variants, in_doubt=in_doubt)
 
@@ -105,7 +107,7 @@ def close_and_insert(current: DataFrame, series: Series) -> Outcome:
     Null counts as a value. Of an id's rows in a load only that with the greatest ``row_id`` is used and null ids are
     ignored, so no load is rejected.
     """
-    rows, _ = _rows_at_stake(current, series)
+    rows, _, _ = _rows_at_stake(current, series)
     own_row_in = series.per_turn("max(if(turn = {turn}, row_id, NULL))").alias("own_row_in")
     n_current = F.expr("count_if(turn = 0) AS n_current")
     variants = materialize(_variants(rows, own_row_in, n_current, *_handed_back(current)))
@@ -136,9 +138,10 @@ def close_all(current: DataFrame) -> DataFrame:
     return variants.selectExpr("*", "details.*", "1 AS turn", "0 AS opened_in")
 
 
-def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, int]:
-    """The load rows that have an id and, as turn 0, the current rows of those ids. Also the most that one id has.
+def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, DataFrame, int]:
+    """The load rows that have an id and, as turn 0, the current rows of those ids.
 
+    Also returns the ids that are crowded with such rows, and the most that one id has.
     Only the first step sees the whole history, and of that just three narrow columns.
     """
     listed = series.rows.where("id IS NOT NULL")
@@ -151,7 +154,8 @@ def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, int]:
     oldest = [F.expr(f"min(if(turn = 0, {name}, NULL)) AS {name}") for name in AGEING_COLUMNS]
     ids = rows.groupBy("id").agg(F.count("*").alias("n_rows"), *oldest)
     ids, found = materialize_and_measure(ids, most_rows=F.max("n_rows"), **earliest_values())
-    return with_stored_rows(ids.select("id"), among=is_not_before(found)), found["most_rows"] or 0
+    crowded_ids = ids.where(F.col("n_rows") > CROWD).select("id")
+    return with_stored_rows(ids.select("id"), among=is_not_before(found)), crowded_ids, found["most_rows"] or 0
 
 
 def _variants(rows: DataFrame, *figures: Column) -> DataFrame:

@@ -111,6 +111,13 @@ merged AS (
     SELECT * EXCLUDE (step) FROM states WHERE step = (SELECT count(*) FROM loads) AND is_current IS NOT NULL)"""
 
 
+# After ``merge_fold``: ``numbered`` has the current rows of all states, and ``conflicts`` the steps that fail.
+CONFLICTS = f"""
+numbered AS (SELECT *, row_number() OVER () AS version FROM states WHERE is_current),
+conflicts AS (
+    SELECT s.step FROM numbered h JOIN load_rows s ON s.step = h.step + 1 AND s.id = h.id AND {CONTRADICTS}
+    GROUP BY s.step, version HAVING count(*) > 1)"""
+
 # A history without rows. The recursion needs one to go on, so it carries a row of nulls that ``merged`` leaves out.
 EMPTY_HISTORY = f"""
 SELECT {LISTING}, load_ts AS effective_start_date, load_ts AS effective_end_date, CAST(NULL AS BOOLEAN) AS is_current

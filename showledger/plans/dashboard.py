@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from showledger.concurrency import side_by_side
 from showledger.functions.dates import week_of_year
 from showledger.functions.text_forms import with_listing_types
-from showledger.operators.grouping import rows_of_keys_having
-from showledger.operators.joins import lookup
+from showledger.operators.grouping import digest_of
+from showledger.operators.joins import lookup_unless_null
+from showledger.plans.extracts import Extracts
 from showledger.plans.fetch import HOME_COUNTRY
-from showledger.plans.ingest import name_runs
-from showledger.plans.loading import merge_stages, rows_of_loads, write_stages
+from showledger.plans.loading import merge_stages, write_stages
 from showledger.plans.star import EVENTS, VENUES, Star, build_star
-from showledger.sources.pages import flatten_pages
-from showledger.sources.tables import scheduled_times
 from showledger.storage.store import Store
 from showledger.warehouse import Warehouse
 
@@ -33,10 +31,13 @@ def pages_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None
     The runs are staged straight from the pages, under the names of their drops, so ``daily_run`` can take over.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
-    pages, history = warehouse.pages(), warehouse.history_table(start_empty=True)
-    if runs := history.pending(name_runs(scheduled_times(pages, "run_at"), history)):
-        typed = with_listing_types(flatten_pages(rows_of_loads(pages, runs, "run_at")))
-        merge_stages(history, runs, write_stages(history, typed))
+    history = warehouse.history_table(start_empty=True)
+    extracts = Extracts(warehouse.pages(), warehouse.store("extracts"))
+    runs, pages = extracts.unloaded(history)
+    if runs:
+        typed = with_listing_types(extracts.events(runs, pages, history))
+        stages = write_stages(history, typed, [run.name for run in runs])
+        list(merge_stages(history, extracts.record(runs, pages), stages))
     star = build_star(history.current_versions(), warehouse.store("star"))
     return publish_reports(star, warehouse.store("reports"))
 
@@ -101,39 +102,52 @@ def weekly_report(star: Star) -> DataFrame:
 
 def facts_per_venue_and_city(current: DataFrame) -> DataFrame:
     """``venue_city_report`` for the star that the current rows would give."""
-    venue_sets = VENUES.sets(current).where("venue != ''").groupBy("venue", "city").agg(F.count("*").alias("n_sets"))
-    counted = lookup(venue_sets, _rows_per_venue_name(current), ["venue"], "inner")
-    return counted.selectExpr("venue", "city", "n_sets * facts_per_set AS n_events")
+    per_city = _per_venue_name(current.where("venue != ''"), current, "city")
+    return per_city.selectExpr("venue", "city", "n_details * sum(facts_per_set) OVER (PARTITION BY venue) AS n_events")
 
 
 def facts_per_week(current: DataFrame) -> DataFrame:
     """``weekly_report`` for the star that the current rows would give."""
-    # However many event sets an id has, they fall into at most 55 weeks.
-    event_sets = _sets_of_repeated_ids(current).groupBy("id", week_of_year("date").alias("set_week")).count()
-    week = F.when(F.isnotnull("count"), F.col("set_week")).when(F.isnotnull("id"), week_of_year("date"))
-    per_venue = (
-        lookup(current, event_sets, ["id"])
-        .groupBy("venue", week.alias("week"))
-        .agg(F.expr("sum(coalesce(count, 1)) AS facts_per_set"))
+    # However many event sets an id has, and however many rows a venue, they fall into at most 55 weeks.
+    event_sets = (
+        EVENTS.members(current)
+        .groupBy("id", week_of_year("date").alias("set_week"))
+        .agg(F.count_distinct(digest_of(EVENTS.columns)).alias("n_sets"))
+        .selectExpr("*", "sum(n_sets) OVER (PARTITION BY id) AS n_sets_of_id")
+        .where("n_sets_of_id > 1")
+    )
+    rows = current.select("id", "date", "venue", digest_of(VENUES.columns).alias("details"))
+    week = F.when(F.isnotnull("n_sets"), F.col("set_week")).when(F.isnotnull("id"), week_of_year("date"))
+    return (
+        lookup_unless_null(rows, event_sets, "id")
+        .withColumn("week", week)
+        .groupingSets([["venue", "week"], ["venue", "details"]], "venue", "week", "details")
+        .agg(F.expr("sum(coalesce(n_sets, 1)) AS facts_per_set"))
+        .groupBy("venue", "week", F.isnull("details").alias("is_week"))
+        .agg(F.sum("facts_per_set").alias("facts_per_set"), F.count("details").alias("n_details"))
+        .withColumn("n_details", F.expr("if(venue IS NULL, 1, sum(n_details) OVER (PARTITION BY venue))"))
+        .where("is_week")
+        .groupBy("week")
+        .agg(F.expr("sum(facts_per_set * n_details) AS n_events"))
     )
-    venue_sets = VENUES.sets(current).groupBy("venue").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    n_events = F.expr("sum(facts_per_set * coalesce(n_sets, 1)) AS n_events")
-    return lookup(per_venue, venue_sets, ["venue"]).groupBy("week").agg(n_events)
 
 
 def inflating_venue_names(current: DataFrame) -> DataFrame:
     """The names with several sets of details, and their numbers of sets, of current rows and of facts."""
-    names = VENUES.sets(current).groupBy("venue").agg(F.count("*").alias("n_details")).where("n_details > 1")
-    counted = names.join(_rows_per_venue_name(current), "venue")
-    return counted.selectExpr("venue", "n_details", "n_rows", "n_details * facts_per_set AS n_facts")
-
-
-def _sets_of_repeated_ids(current: DataFrame) -> DataFrame:
-    """An id with a single row has a single event set, so only the others need to be looked at."""
-    return EVENTS.sets(rows_of_keys_having(EVENTS.members(current), ["id"], "count(*) > 1"))
-
-
-def _rows_per_venue_name(current: DataFrame) -> DataFrame:
-    event_sets = _sets_of_repeated_ids(current).groupBy("id").count()
-    rows = lookup(current, event_sets, ["id"]).groupBy("venue")
-    return rows.agg(F.count("*").alias("n_rows"), F.expr("sum(coalesce(count, 1)) AS facts_per_set"))
+    names = _per_venue_name(VENUES.members(current), current).where("n_details > 1")
+    return names.selectExpr("venue", "n_details", "n_rows", "n_details * facts_per_set AS n_facts")
+
+
+def _per_venue_name(rows: DataFrame, current: DataFrame, *finer: str) -> DataFrame:
+    """Per venue name, and further columns: ``n_details``, ``n_rows``, and the facts that the rows give for each set."""
+    event_sets = EVENTS.members(current).groupBy("id").agg(F.count_distinct(digest_of(EVENTS.columns)).alias("n_sets"))
+    rows = rows.select("id", "venue", *finer, digest_of(VENUES.columns).alias("details"))
+    return (
+        lookup_unless_null(rows, event_sets.where("n_sets > 1"), "id")
+        .groupBy("venue", *finer)
+        .agg(
+            F.count_distinct("details").alias("n_details"),
+            F.count("*").alias("n_rows"),
+            F.expr("sum(coalesce(n_sets, 1)) AS facts_per_set"),
+        )
+    )

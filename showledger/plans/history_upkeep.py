@@ -10,10 +10,11 @@ from showledger.functions.dates import instant
 from showledger.operators.joins import lookup
 from showledger.operators.merge import close_all, close_and_insert
 from showledger.plans.fetch import latest_event_types
-from showledger.plans.loading import load_log, merge_staged, rows_of_loads, timed_loads
+from showledger.plans.loading import load_log, merge_staged, rows_of_loads, unseen_staged
 from showledger.schemas import LISTING_COLUMNS, TEXT, schema_of
-from showledger.sources.tables import scheduled_times
+from showledger.sources.tables import has_table, scheduled_times
 from showledger.storage.history import HistoryTable, LoadReport
+from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable
 from showledger.warehouse import Warehouse
@@ -85,9 +86,14 @@ def history_add_columns(spark: SparkSession, data_dir: str, work_dir: str | None
     added = schema_of(event_type=TEXT, genre=TEXT)
     history.add_columns(added)
     if not history.store.head.notes.get("types_filled"):
-        rows, fillable = history.read(), F.expr("is_current AND id IS NOT NULL")
-        filled = lookup(rows.where(fillable).drop(*added.names), latest_event_types(warehouse.pages()), ["id"])
-        history.rewrite("fill event types", rows.where(~fillable).unionByName(filled), types_filled=True)
+        types = materialize(latest_event_types(warehouse.pages()))
+
+        def fill(rows: DataFrame) -> DataFrame:
+            fillable = F.expr("is_current AND id IS NOT NULL")
+            return rows.where(~fillable).unionByName(lookup(rows.where(fillable).drop(*added.names), types, ["id"]))
+
+        affected = lookup(history.current_versions(), types, ["id"], "semi")
+        history.rewrite("fill event types", fill, affected, types_filled=True)
     return history.read()
 
 
@@ -101,8 +107,15 @@ def history_rollback(
 
 
 def history_consolidation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fold the loads' changes into the history's recent months, so that it is quick to read. Run it weekly."""
-    history = Warehouse(spark, data_dir, work_dir).history_table()
+    """Fold the loads' changes into the months they touch, so that the history is quick to read. Run it weekly.
+
+    Where no history is stored yet, it is first made from the input table and the staged loads.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    is_new = not warehouse.has_stored_history()
+    history = warehouse.history_table()
+    if is_new and has_table(spark, data_dir, "staged_events"):
+        merge_staged(history, warehouse.staged())
     history.consolidate()
     return history.read()
 
@@ -120,24 +133,32 @@ def close_vanished(history: HistoryTable, staged: DataFrame) -> None:
         day = load.loaded_at.date()
         upcoming = F.col("date").between(day, day + timedelta(days=LISTED_DAYS_AHEAD)) & F.isnotnull("id")
         listed = staged.where(F.col("load_ts") == instant(load.loaded_at)).select("id").distinct()
-        history.apply([load], close_all(lookup(history.current_versions().where(upcoming), listed, ["id"], "anti")))
+        vanished = lookup(history.current_versions().where(upcoming), listed, ["id"], "anti")
+        history.commit(*history.prepare([load], close_all(vanished)))
 
 
 def upsert_latest_listings(staged: DataFrame, store: Store) -> DataFrame:
-    """Upsert each load that the stored table has not seen, with one commit per load. Their order does not matter."""
+    """Upsert the rows that the stored table has not seen, with one commit per load. Their order does not matter."""
     table = UpsertTable(store, "latest_listing", _newest_sighting)
-    applied = store.head.notes.get("loads", [])
-    loads = [load for load in timed_loads(staged, "load_ts") if load.name not in applied]
-    sightings = staged.where("id IS NOT NULL").groupBy("id", "load_ts").agg(_newest("row_id"))
-    rows = rows_of_loads(sightings, loads, "load_ts").selectExpr(
-        "load", "id", "newest.*", "load_ts AS first_seen", "load_ts AS last_seen", "1L AS n_loads"
+    notes = store.head.notes.get("loads", [])
+    applied = list(map(LoadReport.from_note, notes))
+    loads, unseen = unseen_staged(staged, applied)
+    # A late row must not count its load again for an id that an earlier row of that load has listed.
+    begun = [load for load in loads if load.name in {earlier.name for earlier in applied}]
+    rows = (
+        unseen.selectExpr("*", "-1 AS seen_before")
+        .unionByName(rows_of_loads(staged, begun, "load_ts").selectExpr("*", "1 AS seen_before"))
+        .where("id IS NOT NULL")
+        .groupBy("load", "id", "load_ts")
+        .agg(_newest("row_id"), F.max("row_id").alias("row_id"), F.expr("if(sum(seen_before) > 0, 0L, 1L) AS n_loads"))
+        .selectExpr("load", "id", "newest.*", "load_ts AS first_seen", "load_ts AS last_seen", "n_loads", "row_id")
     )
     store.create({table.name: rows.drop("load").schema})
     written = store.write_split(rows, by="load") if loads else {}
     for load in loads:
-        applied = [*applied, load.name]
-        store.commit(f"upsert {load.name}", replace=table.upserted(written[load.name]), notes={"loads": applied})
-    return table.read()
+        notes = [*notes, load.as_note()]
+        store.commit(f"upsert {load.name}", replace=table.upserted(written[load.name]), notes={"loads": notes})
+    return table.read().drop("row_id")
 
 
 def fold_equal_versions(history: DataFrame) -> DataFrame:
@@ -187,9 +208,10 @@ def _newest(order: str) -> Column:
 def _newest_sighting(rows: DataFrame) -> DataFrame:
     """Combine an id's stored rows. A late, older load moves ``first_seen`` but never the listing."""
     combined = rows.groupBy("id").agg(
-        _newest("last_seen"),
+        _newest("(last_seen, row_id)"),
+        F.expr("max((last_seen, row_id)).row_id AS row_id"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("n_loads").alias("n_loads"),
     )
-    return combined.select("id", "newest.*", "first_seen", "last_seen", "n_loads")
+    return combined.select("id", "newest.*", "first_seen", "last_seen", "n_loads", "row_id")

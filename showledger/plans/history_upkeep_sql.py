@@ -1,6 +1,6 @@
 """The results of ``history_upkeep`` as DuckDB SQL."""
 
-from showledger.plans.common_sql import CONTRADICTS, EMPTY_HISTORY, LATEST_SIGHTINGS, LISTING, STAGED_LOADS, merge_fold
+from showledger.plans.common_sql import CONFLICTS, EMPTY_HISTORY, LATEST_SIGHTINGS, LISTING, STAGED_LOADS, merge_fold
 from showledger.schemas import TRACKED_COLUMNS
 
 HISTORY_MERGE = f"WITH RECURSIVE {STAGED_LOADS}, {merge_fold()} SELECT * FROM merged"
@@ -31,10 +31,7 @@ FROM inserted WINDOW later AS (PARTITION BY id ORDER BY load_ts)"""
 MERGE_LOAD_METRICS = f"""
 WITH RECURSIVE {STAGED_LOADS}, {merge_fold()},
 sizes AS (SELECT step, count(*) AS n_all, count(*) FILTER (is_current) AS n_current FROM states GROUP BY step),
-numbered AS (SELECT *, row_number() OVER () AS version FROM states WHERE is_current),
-conflicts AS (
-    SELECT s.step FROM numbered h JOIN load_rows s ON s.step = h.step + 1 AND s.id = h.id AND {CONTRADICTS}
-    GROUP BY s.step, version HAVING count(*) > 1)
+{CONFLICTS}
 SELECT load_ts, if(l.step IN (SELECT step FROM conflicts), 'rejected', 'applied') AS status,
     (SELECT count(*) FROM load_rows s WHERE s.step = l.step) AS n_rows, new.n_all - old.n_all AS n_inserted,
     old.n_current + n_inserted - new.n_current AS n_closed, new.n_current
@@ -66,7 +63,7 @@ SELECT {LISTING}, effective_start_date, if(reopened, NULL, effective_end_date) A
 FROM (SELECT *, coalesce(effective_end_date > TIMESTAMP '2024-02-01 12:00:00', false) AS reopened FROM event_history)
 WHERE effective_start_date <= TIMESTAMP '2024-02-01 12:00:00'"""
 
-HISTORY_CONSOLIDATION = "SELECT * FROM event_history"
+HISTORY_CONSOLIDATION = HISTORY_MERGE
 
 HISTORY_COMPACTION = f"""
 WITH periods AS (

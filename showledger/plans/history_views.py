@@ -11,7 +11,7 @@ from showledger.functions.dates import hours_between, is_valid_at
 from showledger.functions.text_forms import to_text_sql
 from showledger.operators.checks import as_check_rows
 from showledger.operators.grouping import aggregate_by, rows_of_keys_having
-from showledger.operators.joins import CROWD, lookup
+from showledger.operators.joins import lookup
 from showledger.schemas import HISTORY_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS
 from showledger.storage.summaries import follow_history
 from showledger.storage.upserts import UpsertTable
@@ -73,9 +73,6 @@ def venue_counts_incremental(spark: SparkSession, data_dir: str, work_dir: str |
 def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
     """For each id and current start time, the distinct versions that were valid ``hours_before`` it."""
     history = history.where("id IS NOT NULL")
-    is_crowded = history.groupBy("id").count().agg(F.max("count") > CROWD).first()[0]
-    if not is_crowded:
-        history = history.repartition("id")
     shown = ["effective_start_date", "name", "date", "time", "venue"]
     probes = (
         history.where("is_current AND datetime IS NOT NULL")
@@ -87,10 +84,6 @@ def versions_before_start(history: DataFrame, hours_before: int) -> DataFrame:
     last_end = F.expr("if(bool_or(effective_end_date IS NULL), NULL, max(effective_end_date)) AS effective_end_date")
     versions = history.groupBy("id", *shown).agg(last_end)
     was_valid = is_valid_at(F.col("as_of"))
-    if not is_crowded:
-        versions = versions.withColumnRenamed("id", "version_id")
-        return probes.join(versions, F.expr("id = version_id") & was_valid, "left").select(*probes.columns, *shown)
-
     # A probe is tried only against its id's periods, whose number the loads bound. The versions then join by equality,
     # so every pair that forms is a result.
     periods = history.select("id", "effective_start_date", "effective_end_date").distinct()
@@ -245,10 +238,15 @@ def outlook_per_load_day(history: DataFrame, days: int) -> DataFrame:
 
 
 def venue_turnover(changes: DataFrame) -> DataFrame:
-    """The rows that some changes of the history open and close, per named venue, city and load time."""
-    figures = ["changed_at AS load_ts", "greatest(n, 0) AS n_opened", "greatest(-n, 0) AS n_closed"]
-    return _add_up_turnover(changes.where("venue != ''").selectExpr("venue", "city", *figures))
+    """The rows that some changes of the history open and close, per named venue, city and load time.
+
+    A row that is closed although it had an end already no longer closes at that former end.
+    """
+    now, formerly = "changed_at, greatest(n, 0), greatest(-n, 0)", "former_end, 0L, n"
+    moments = f"stack(2, {now}, {formerly}) AS (load_ts, n_opened, n_closed)"
+    return _add_up_turnover(changes.where("venue != ''").selectExpr("venue", "city", moments).dropna(subset="load_ts"))
 
 
 def _add_up_turnover(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("venue", "city", "load_ts").agg(*(F.sum(name).alias(name) for name in ("n_opened", "n_closed")))
+    totals = (F.sum(name).alias(name) for name in ("n_opened", "n_closed"))
+    return rows.groupBy("venue", "city", "load_ts").agg(*totals).where("n_opened != 0 OR n_closed != 0")

@@ -1,17 +1,17 @@
 """The daily work: pages become drops, and drops enter the history."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
-from itertools import count
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.plans.loading import load_drops, load_log, rows_of_loads
-from showledger.sources.drops import drop_hour, drop_name, read_drops
+from showledger.functions.dates import utc_now
+from showledger.plans.extracts import Extracts
+from showledger.plans.loading import load_drops, load_log, load_of
+from showledger.schemas import LISTING_COLUMNS
+from showledger.sources.drops import drop_hour
 from showledger.sources.landing import LandingFolder
-from showledger.sources.pages import flatten_pages
-from showledger.sources.tables import scheduled_times
-from showledger.storage.history import HistoryTable, Load, LoadReport
+from showledger.storage.history import HistoryTable, LoadReport
 from showledger.warehouse import Warehouse
 
 RUN_DAY = date(2024, 3, 21)
@@ -20,12 +20,13 @@ RUN_DAY = date(2024, 3, 21)
 def daily_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The scheduled run: turn landed pages into CSV drops, merge those into the history and archive them.
 
-    Each fetch run is one load at its start time. A run with a badly typed value is rejected whole. Returns the
-    resulting history. After a stop anywhere, running it again applies no drop twice and loses none.
+    Each fetch run is one load at its start time. A run with a badly typed value is rejected whole. Pages that land
+    after their run was loaded follow in a drop of their own, less the events that a newer run already lists. Returns
+    the resulting history. After a stop anywhere, running it again applies no drop twice and loses none.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
     history = warehouse.history_table()
-    ingest_pages(warehouse.pages(), warehouse.landing(start_empty=True), history)
+    ingest_pages(Extracts(warehouse.pages(), warehouse.store("extracts")), warehouse.landing(start_empty=True), history)
     return history.read()
 
 
@@ -36,9 +37,9 @@ def extract_to_drops(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
     pages, landing = warehouse.pages(), warehouse.landing(start_empty=True)
-    runs = [Load(drop_name(run_at), run_at) for run_at in scheduled_times(pages, "run_at")]
-    land_runs(pages, landing, runs)
-    return read_drops(spark, landing.path, {run.name for run in runs}).drop("splits")
+    extracts = Extracts(pages, warehouse.store("extracts"))
+    landed = extracts.land(extracts.whole_runs(), pages, landing)
+    return landing.read({extract.name for extract in landed}).select("drop_name", *LISTING_COLUMNS)
 
 
 def load_drops_to_history(
@@ -73,41 +74,27 @@ def drop_load_log(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return load_log(history).withColumnRenamed("name", "drop_name")
 
 
-def land_runs(pages: DataFrame, landing: LandingFolder, runs: Sequence[Load]) -> None:
-    """Flatten the pages of some fetch runs and land them, each run in the drop that bears its name."""
-    if runs:
-        named = rows_of_loads(pages, runs, "run_at").withColumnRenamed("load", "drop_name")
-        landing.land(flatten_pages(named), sorted({run.name for run in runs}))
+def ingest_pages(extracts: Extracts, landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
+    """Extract, land and load all pages that the history has not seen, oldest run first.
 
-
-def ingest_pages(pages: DataFrame, landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
-    """Extract, land and load every fetch run in ``pages`` that the history has not seen, oldest first."""
-    runs = name_runs(scheduled_times(pages, "run_at"), history)
-    land_runs(pages, landing, [run for run in history.pending(runs) if run.name not in landing])
-    return load_drops(landing, history, runs)
+    A waiting drop is taken as it is only if it is on record as holding exactly the pages wanted; else it is replaced.
+    """
+    wanted, pages = extracts.unloaded(history)
+    contents = {(extract.name, extract.serial) for extract in wanted}
+    ready = [extract for extract in extracts.waiting_in(landing) if (extract.name, extract.serial) in contents]
+    missing = [extract for extract in wanted if extract.name not in {each.name for each in ready}]
+    ready += extracts.land(missing, pages, landing, history)
+    drops = {drop.name: drop for drop in landing.waiting()}
+    loads = [replace(load_of(drops[each.name], each.loaded_at), landed_at=each.landed_at) for each in ready]
+    return load_drops(landing, history, sorted(loads, key=lambda load: load.loaded_at))
 
 
-def load_due_drops(landing: LandingFolder, history: HistoryTable, run_day: date) -> list[LoadReport]:
-    """Load the drops of ``run_day`` in name order, each as of the time it landed."""
-    due = [Load(landed.name, landed.created_at) for landed in landing.waiting() if landed.state(run_day) == "due"]
-    return load_drops(landing, history, due)
+def load_due_drops(landing: LandingFolder, history: HistoryTable, run_day: date | None = None) -> list[LoadReport]:
+    """Load the drops of ``run_day``, by default today in UTC, in name order, each as of the time it landed."""
+    run_day = run_day or utc_now().date()
+    return load_drops(landing, history, [load_of(each) for each in landing.waiting() if each.state(run_day) == "due"])
 
 
 def load_waiting_drops(landing: LandingFolder, history: HistoryTable) -> list[LoadReport]:
     """Load the unarchived drops of any day in name order, each as of the hour in its name."""
-    return load_drops(landing, history, [Load(drop.name, drop_hour(drop.name)) for drop in landing.waiting_drops()])
-
-
-def name_runs(run_times: Sequence[datetime], history: HistoryTable) -> list[Load]:
-    """Give each run a drop of its own. Further runs within one hour are numbered, as in 2024032209H_events.2.csv.
-
-    The names are noted with the history, so a run is known as loaded whichever job has loaded its drop.
-    """
-    names = dict(history.store.head.notes.get("drop_of_run", {}))
-    if unnamed := [run_at for run_at in run_times if str(run_at) not in names]:
-        for run_at in unnamed:
-            plain = drop_name(run_at)
-            candidates = (plain.replace(".csv", f".{copy}.csv") if copy > 1 else plain for copy in count(1))
-            names[str(run_at)] = next(name for name in candidates if name not in names.values())
-        history.store.commit("name runs", notes={"drop_of_run": names})
-    return [Load(names[str(run_at)], run_at) for run_at in run_times]
+    return load_drops(landing, history, [load_of(drop, drop_hour(drop.name)) for drop in landing.waiting_drops()])

@@ -1,6 +1,5 @@
 """Looking after the landing folder: what is in it, what is wrong with it and what may go."""
 
-from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from showledger.functions.text_forms import TEXT_FORMS
 from showledger.plans.ingest import RUN_DAY
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.drops import read_drops, split_records, with_types
-from showledger.sources.landing import LandingFolder
-from showledger.sources.snapshot import LandingCopy, with_record_counts
+from showledger.sources.drops import split_records, with_types
+from showledger.sources.landing import LandedObject, LandingFolder
+from showledger.sources.snapshot import OwnLanding, with_record_counts
 from showledger.sources.tables import local_table
 from showledger.storage.store import Store
 from showledger.warehouse import Warehouse
@@ -24,9 +23,10 @@ def drop_discovery(
     """List the landing folder: is each object archived, due today, missed on an earlier day or ignored?"""
     warehouse = Warehouse(spark, data_dir, work_dir)
     landing = warehouse.landing()
-    states = {landed.name: landed.state(run_day) for landed in landing.objects()}
-    objects = local_table(spark, states.items(), "object_name string, state string")
-    return with_record_counts(objects, _landed_records(warehouse, landing, states))
+    listed = landing.objects()
+    states = [(landed.name, landed.state(run_day)) for landed in listed]
+    objects = local_table(spark, states, "object_name string, state string")
+    return with_record_counts(objects, _landed_records(warehouse, landing, listed))
 
 
 def landing_retention(
@@ -36,10 +36,11 @@ def landing_retention(
 
     The copy is the job's own, in scratch space. A landing folder that outlives the job is never swept by it.
     """
-    copy = LandingCopy(spark, data_dir)
+    copy = OwnLanding(spark, data_dir)
+    unpacked = copy.folder.objects()
     copy.sweep(now)
     left = {landed.name for landed in copy.folder.objects()}
-    listing = [(item.name, item.created_at, item.is_expired(now), item.name in left) for item in copy.unpacked]
+    listing = [(item.name, item.created_at, item.is_expired(now), item.name in left) for item in unpacked]
     objects = local_table(spark, listing, "object_name string, created_at timestamp_ntz, expired boolean, kept boolean")
     return with_record_counts(objects, Warehouse(spark, data_dir, work_dir).table("drop_records")).selectExpr(
         "object_name",
@@ -96,7 +97,7 @@ def record_problems(records: DataFrame) -> DataFrame:
     )
 
 
-def _landed_records(warehouse: Warehouse, landing: LandingFolder, names: Iterable[str]) -> DataFrame:
+def _landed_records(warehouse: Warehouse, landing: LandingFolder, listed: list[LandedObject]) -> DataFrame:
     """The ``object_name`` of every record in a landing folder.
 
     A snapshot knows where its records end even after an unclosed quote. CSV files that did not come from one are read.
@@ -104,7 +105,8 @@ def _landed_records(warehouse: Warehouse, landing: LandingFolder, names: Iterabl
     records = local_table(warehouse.spark, [], "object_name string")
     if landing.arrivals:
         records = warehouse.table("drop_records").select("object_name")
-    if others := [name for name in names if name.endswith(".csv") and name not in landing.arrivals]:
-        read = read_drops(warehouse.spark, landing.path, others).select("drop_name")
+    landed_since = (each.name for each in listed if not each.landed_at(landing.arrivals.get(each.name)))
+    if others := [name for name in landed_since if name.endswith(".csv")]:
+        read = landing.read(others).select("drop_name")
         records = records.where(~records.object_name.isin(others)).union(read)
     return records

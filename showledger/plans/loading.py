@@ -2,23 +2,27 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, replace
+from datetime import datetime
 from functools import reduce
+from hashlib import sha1
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.concurrency import side_by_side
 from showledger.functions.dates import instant, instants
+from showledger.operators.joins import lookup
 from showledger.operators.merge import MAX_TURNS, Outcome, Series, close_or_insert
 from showledger.schemas import LISTING_COLUMNS
-from showledger.sources.drops import quoting_problems, read_drops, with_types
-from showledger.sources.landing import LandingFolder
+from showledger.sources.drops import with_types
+from showledger.sources.landing import LandedObject, LandingFolder
 from showledger.sources.tables import local_table
-from showledger.storage.history import HistoryTable, Load, LoadReport
-from showledger.storage.parquet import ParquetTable
+from showledger.storage.history import HistoryTable, Load, LoadReport, PreparedLoad
+from showledger.storage.parquet import ParquetTable, measured
+from showledger.storage.scratch import scratch_scope
+from showledger.storage.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -26,41 +30,111 @@ Rule = Callable[[DataFrame, Series], Outcome]
 # The typed rows of each load, by its name. A load without rows maps to an empty table.
 Stages = defaultdict[str, ParquetTable]
 
+SUPERSEDED = "a newer load already lists the event"
 
-def timed_loads(rows: DataFrame, time: str) -> list[LoadReport]:
-    """One load per value of column ``time``, with its number of rows, oldest first. Each is named after its time."""
-    sizes = sorted(rows.groupBy(time).count().collect())
-    return [LoadReport(str(moment), moment, n_rows) for moment, n_rows in sizes]
+
+def load_of(drop: LandedObject, loaded_at: datetime | None = None) -> Load:
+    """The load that one landing of a drop is, by default as of the time it landed."""
+    return Load(drop.name, loaded_at or drop.created_at, landed_at=drop.created_at, serial=drop.n_bytes)
 
 
 def rows_of_loads(rows: DataFrame, loads: Sequence[Load], time: str) -> DataFrame:
     """The rows whose column ``time`` is the time of one of ``loads``, with that load's name as ``load``."""
     times = [load.loaded_at for load in loads]
-    name = F.get(_names(loads), F.array_position(instants(times), F.col(time)).cast("int") - 1)
-    return rows.where(F.col(time).isin(*map(instant, times))).withColumn("load", name)
+    return rows.where(F.col(time).isin(*map(instant, times))).withColumn("load", _pick(_names(loads), times, time))
+
+
+def unseen_staged(staged: DataFrame, seen: Sequence[Load]) -> tuple[list[LoadReport], DataFrame]:
+    """One load per ``load_ts`` that has rows beyond the loads ``seen``, oldest first, and those rows.
+
+    Each load is named after its time, and its ``serial`` is its last ``row_id``. Row ids grow with arrival, so the rows
+    of a known time with a greater id are those that came late.
+    """
+    last_rows = {load.loaded_at: load.serial for load in seen if load.name == str(load.loaded_at)}
+    last_seen = _pick(F.lit(list(last_rows.values())).cast("array<bigint>"), list(last_rows), "load_ts")
+    rows = staged.where(F.coalesce(F.col("row_id") > last_seen, F.lit(True)))
+    sizes = sorted(rows.groupBy("load_ts").agg(F.count("*"), F.max("row_id")).collect())
+    loads = [LoadReport(str(moment), moment, n_rows, serial=last_row) for moment, n_rows, last_row in sizes]
+    for load in loads:
+        if load.loaded_at in last_rows:
+            log.warning("%d row(s) of load %s came late", load.n_rows, load.name)
+    return loads, rows_of_loads(rows, loads, "load_ts")
+
+
+def without_superseded(late: DataFrame, sightings: DataFrame, time: str, store: Store) -> DataFrame:
+    """The ``late`` rows less those whose id has a newer sighting, since they would close a newer version.
+
+    Those are appended to the store's table ``superseded``, with the reason.
+    """
+    newest = sightings.where("id IS NOT NULL").groupBy("id").agg(F.max(time).alias("newest"))
+    is_superseded = F.col("newest") > F.col(time)
+    superseded = lookup(late, newest, ["id"], "semi", is_superseded).withColumn("reason", F.lit(SUPERSEDED))
+    if "superseded" in store:
+        # A run that stopped after this step has stored them already.
+        superseded = lookup(superseded, store.read("superseded"), superseded.columns, "anti")
+    superseded, observation = measured(superseded, n=F.count("*"))
+    store.commit("set late rows aside", append={"superseded": store.write(superseded)})
+    if observation.get["n"]:
+        log.warning("%d late row(s) set aside in %s: %s", observation.get["n"], store.root, SUPERSEDED)
+    return lookup(late, newest, ["id"], "anti", is_superseded)
 
 
 def merge_staged(history: HistoryTable, staged: DataFrame, rule: Rule = close_or_insert) -> list[LoadReport]:
-    """Apply each ``load_ts`` of a stored table of typed rows as one load, oldest first, unless it was before."""
-    loads = history.pending(timed_loads(staged, "load_ts"))
-    return _merge(history, loads, rows_of_loads(staged, loads, "load_ts"), rule)
+    """Apply each ``load_ts`` of a stored table of typed rows as one load, oldest first, unless it was before.
 
+    Rows that arrive after their load was merged follow as a further load of the same time, unless they are superseded.
+    """
+    return [history.commit(load) for series in prepare_staged(history, staged, rule) for load in series]
+
+
+def prepare_staged(
+    history: HistoryTable, staged: DataFrame, rule: Rule = close_or_insert
+) -> Iterator[list[PreparedLoad]]:
+    """What ``merge_staged`` commits, in the way of ``prepare_loads``."""
+    settled = [report for report in history.reports().values() if report.name == str(report.loaded_at)]
+    loads, rows = unseen_staged(staged, settled)
+    first_verdicts = {report.name: report.reason for report in reversed(settled)}
+    if late := [load for load in loads if load.name in first_verdicts]:
+        is_late = F.col("load").isin([load.name for load in late])
+        newer = [report for report in settled if report.loaded_at > late[0].loaded_at and not report.reason]
+        sightings = rows_of_loads(staged, newer, "load_ts")
+        in_time = without_superseded(rows.where(is_late), sightings, "load_ts", history.store)
+        rows = rows.where(~is_late).unionByName(in_time)
+        loads = [replace(load, reason=first_verdicts.get(load.name) and "its load was rejected") for load in loads]
+    return prepare_loads(history, loads, rows, rule)
+
+
+def prepare_loads(
+    history: HistoryTable, loads: Sequence[LoadReport], rows: DataFrame, rule: Rule = close_or_insert
+) -> Iterator[list[PreparedLoad]]:
+    """Work out what those of ``loads`` do that have no reason against them yet. ``rows`` name theirs as ``load``.
+
+    A long backlog comes in several series. Each has to be committed before the next one is asked for.
+    """
+    for series in batched(loads, MAX_TURNS):
+        history.consolidate_if_due()
+        sound = rows.where(F.col("load").isin([load.name for load in series if not load.reason]))
+        numbered = sound.withColumn("turn", F.array_position(_names(series), F.col("load")).cast("int"))
+        with scratch_scope():
+            changes, rejected = rule(history.current_versions(), Series(numbered, len(series)))
+            judged = [replace(load, reason=load.reason or rejected.get(turn)) for turn, load in enumerate(series, 1)]
+            prepared = history.prepare(judged, changes)
+        yield prepared
 
-def write_stages(history: HistoryTable, rows: DataFrame) -> Stages:
-    """Parse loads once, into a stage each. ``rows`` has the typed listing columns, ``load`` and ``problem``."""
-    return history.store.write_split(rows.selectExpr(*LISTING_COLUMNS, "load", "problem", "load AS stage"), by="stage")
 
+def write_stages(history: HistoryTable, rows: DataFrame, names: Sequence[str]) -> Stages:
+    """Parse the named loads once, into a stage each. ``rows`` has the typed listing, ``load`` and ``problem``."""
+    # Not every name would do for a folder.
+    keyed = rows.selectExpr(*LISTING_COLUMNS, "load", "problem", "sha1(load) AS stage")
+    written = history.store.write_split(keyed, by="stage")
+    by_key = {sha1(name.encode()).hexdigest(): name for name in names}
+    return defaultdict(written.default_factory, {by_key[key]: written[key] for key in by_key.keys() & written.keys()})
 
-def merge_stages(
-    history: HistoryTable,
-    loads: Sequence[Load],
-    stages: Stages,
-    unreadable: Mapping[str, str] | None = None,
-    after_each: Callable[[LoadReport], None] | None = None,
-) -> list[LoadReport]:
-    """Apply freshly staged loads in order.
 
-    A load is rejected whole if one of its rows has a problem or if ``unreadable`` gives a reason; later loads go on.
+def merge_stages(history: HistoryTable, loads: Sequence[Load], stages: Stages) -> Iterator[LoadReport]:
+    """Apply freshly staged loads in order, one for each report that is asked for.
+
+    A load is rejected whole if one of its rows has a problem; later loads go on.
     """
     rows = reduce(ParquetTable.plus, (stages[load.name] for load in loads)).read(history.spark)
     tallies = defaultdict(Counter)
@@ -70,49 +144,52 @@ def merge_stages(
     for load in loads:
         tally = tallies[load.name]
         reasons = [f"{tally[problem]} record(s) with {problem}" for problem in sorted(filter(None, tally))]
-        if unreadable and load.name in unreadable:
-            reasons.append(unreadable[load.name])
-        checked.append(LoadReport(load.name, load.loaded_at, tally.total(), reason="; ".join(reasons) or None))
-    return _merge(history, checked, rows, close_or_insert, stages, after_each)
+        checked.append(LoadReport(**asdict(load), n_rows=tally.total(), reason="; ".join(reasons) or None))
+    for series in prepare_loads(history, checked, rows):
+        for load in series:
+            yield history.commit(load, stages[load.report.name])
 
 
-def stage_drops(history: HistoryTable, records: DataFrame) -> Stages:
+def stage_drops(history: HistoryTable, records: DataFrame, names: Sequence[str]) -> Stages:
     """Type and stage the records of drops."""
-    return write_stages(history, with_types(records).withColumnRenamed("drop_name", "load"))
+    return write_stages(history, with_types(records).withColumnRenamed("drop_name", "load"), names)
 
 
 def load_drops(
-    landing: LandingFolder, history: HistoryTable, loads: Sequence[Load], stages: Stages | None = None
+    landing: LandingFolder,
+    history: HistoryTable,
+    loads: Sequence[Load],
+    stages: Stages | None = None,
+    until_rejected: bool = False,
 ) -> list[LoadReport]:
     """Merge the drops that ``loads`` name, archive those applied and set aside those rejected.
 
-    A drop is moved only after its commit. If an earlier run stopped between the two, the drop is moved now and not
-    loaded again. ``stages`` is given if a stream has already read the drops.
+    A drop is moved only after its commit. If an earlier run stopped between the two, that very landing is moved now
+    and not loaded again, whereas a new landing under a known name is a load like any other. ``stages`` is given if a
+    stream has already read some of the drops. With ``until_rejected``, the drops after a rejected one stay waiting.
     """
-    spark = history.spark
-
-    def file_away(report: LoadReport) -> None:
-        if report.reason:
-            landing.reject(report.name, report.reason)
-        else:
-            landing.archive(report.name)
-
-    settled = history.reports()
-    for load in loads:
-        if load.name in settled and load.name in landing:
-            log.warning("%s was %s before and is not loaded again", load.name, settled[load.name].status)
-            file_away(settled[load.name])
+    settled = defaultdict(list)
+    for report in history.reports().values():
+        settled[report.name].append(report)
     loads = history.pending(loads)
     names = [load.name for load in loads]
+    for drop in landing.waiting():
+        earlier = [report for report in settled[drop.name] if drop.landed_at(report.landed_at)]
+        if earlier and drop.name not in names:
+            log.warning("%s was %s before and is not loaded again", drop.name, earlier[-1].status)
+            _file_away(landing, earlier[-1])
     log.info("found %d drop(s) to load in %s", len(names), landing.path)
     if not names:
         return []
-    staged, unreadable = side_by_side(
-        spark,
-        lambda: stage_drops(history, read_drops(spark, landing.path, names)) if stages is None else stages,
-        lambda: quoting_problems(spark, landing.path, names),
-    )
-    return merge_stages(history, loads, staged, unreadable, after_each=file_away)
+    if unread := [name for name in names if name not in (stages or {})]:
+        stages = stage_drops(history, landing.read(unread), unread) | dict(stages or {})
+    reports = []
+    for report in merge_stages(history, loads, stages):
+        _file_away(landing, report)
+        reports.append(report)
+        if until_rejected and report.reason:
+            break
+    return reports
 
 
 def load_log(history: HistoryTable) -> DataFrame:
@@ -127,24 +204,17 @@ def load_log(history: HistoryTable) -> DataFrame:
     return local_table(history.spark, reversed(rows), columns)
 
 
-def _merge(
-    history: HistoryTable,
-    loads: Sequence[LoadReport],
-    rows: DataFrame,
-    rule: Rule,
-    stages: Mapping[str, ParquetTable] | None = None,
-    after_each: Callable[[LoadReport], None] | None = None,
-) -> list[LoadReport]:
-    """Apply those of ``loads`` that have no reason against them yet. A long backlog is taken in several series."""
-    reports = []
-    for series in batched(loads, MAX_TURNS):
-        sound = rows.where(F.col("load").isin([load.name for load in series if not load.reason]))
-        numbered = sound.withColumn("turn", F.array_position(_names(series), F.col("load")).cast("int"))
-        changes, rejected = rule(history.current_versions(), Series(numbered, len(series)))
-        judged = [replace(load, reason=load.reason or rejected.get(turn)) for turn, load in enumerate(series, 1)]
-        reports += history.apply(judged, changes, stages, after_each)
-    return reports
+def _file_away(landing: LandingFolder, report: LoadReport) -> None:
+    if report.reason:
+        landing.reject(report.name, report.reason)
+    else:
+        landing.archive(report.name)
 
 
 def _names(loads: Sequence[Load]) -> Column:
     return F.lit([load.name for load in loads]).cast("array<string>")
+
+
+def _pick(values: Column, times: Sequence[datetime], column: str) -> Column:
+    """The one of ``values`` at whose place the column's value stands among ``times``; null if it is none of them."""
+    return F.get(values, F.array_position(instants(times), F.col(column)).cast("int") - 1)

@@ -7,10 +7,12 @@ Every stored row carries a signed count ``n``, and a refresh appends only differ
 - a fact row counts the equal facts.
 
 A difference is tagged, as ``changed_by``, with the commit of the history that caused it. So the differences of a
-whole backlog of loads are worked out together, and yet the star gets one commit for each.
+whole backlog of loads are worked out together, before any of them is committed, and each load's commit is then
+followed at once by the star's.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,10 +22,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from showledger.concurrency import side_by_side
 from showledger.operators.copies import repeat_rows
 from showledger.operators.joins import lookup
-from showledger.plans.loading import merge_staged
+from showledger.plans.loading import prepare_staged
 from showledger.plans.star import EVENTS, VENUES, Dimension, Star
 from showledger.schemas import LISTING, LISTING_COLUMNS
-from showledger.storage.history import HistoryTable
+from showledger.storage.history import HistoryTable, PreparedLoad
 from showledger.storage.parquet import ParquetTable, measured, united
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable, add_up
@@ -50,8 +52,8 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str, work_dir: str |
     history = warehouse.history_table()
     star = IncrementalStar(history, warehouse.store("incremental_star"))
     star.refresh()
-    merge_staged(history, warehouse.staged())
-    star.refresh()
+    for series in prepare_staged(history, warehouse.staged()):
+        star.commit_with(series)
     return star.read().joined()
 
 
@@ -79,6 +81,19 @@ class IncrementalStar:
             # On the first build, or after a rewrite of the history, its current rows replace all that is stored.
             feed = self._history.current_versions().selectExpr(*LISTING_COLUMNS, f"{newest}L AS changed_by", "1L AS n")
             commits, replaced_by = [newest], newest
+        publish = self._prepare(feed, replaced_by)
+        for commit in commits:
+            publish(commit)
+
+    def commit_with(self, series: Sequence[PreparedLoad]) -> None:
+        """Commit loads to the history, which the star must be up to date with, and update the star after each."""
+        publish = self._prepare(self._history.changes_of(series))
+        for load in series:
+            self._history.commit(load)
+            publish(self._history.store.head.number)
+
+    def _prepare(self, feed: DataFrame, replaced_by: int | None = None) -> Callable[[int], None]:
+        """Write the differences that some changes make. Returns what publishes those of one commit of the history."""
         spark = self._store.spark
         (events, last_event_key), (venues, last_venue_key), links = side_by_side(
             spark,
@@ -87,15 +102,20 @@ class IncrementalStar:
             lambda: self._write(self._net_changes("links", _LAYOUT["links"][0], feed, replaced_by)),
         )
         facts = self._write(self._fact_changes(*(united(part).read(spark) for part in (links, events, venues))))
-        for commit in commits:
+
+        def publish(commit: int) -> None:
             tables = {}
             for table, differences in zip(self._tables.values(), (events, venues, links, facts), strict=True):
                 tables |= table.upserted(differences[str(commit)])
             notes = {"history_commit": commit, EVENTS.key: last_event_key, VENUES.key: last_venue_key}
             self._store.commit("refresh", replace=tables, notes=notes)
 
+        return publish
+
     def _write(self, changes: DataFrame) -> _Differences:
-        return self._store.write_split(changes.withColumn("commit", F.col("changed_by")), by="commit")
+        order = ["commit", *(name for name in ("date",) if name in changes.columns)]
+        rows = changes.withColumn("commit", F.col("changed_by")).sortWithinPartitions(*order)
+        return self._store.write_split(rows, by="commit")
 
     def _net_changes(self, table: str, columns: tuple[str, ...], feed: DataFrame, replaced_by: int | None) -> DataFrame:
         changes = feed.select(*columns, "changed_by", "n")
@@ -114,7 +134,11 @@ class IncrementalStar:
         if replaced_by and not last_key:
             rows = changes.select("*", fresh_key.alias(key), F.expr("1L AS present"))
         else:
-            stored = lookup(self._store.read(dimension.table), changes.select(*columns), columns, "semi")
+            stored = self._store.read(dimension.table)
+            if "date" in columns and not replaced_by:
+                # Loads touch upcoming events, so this lets the scan skip nearly all stored ones.
+                stored = stored.where(F.isnull("date") | (F.col("date") >= feed.agg(F.min("date")).first()[0]))
+            stored = lookup(stored, changes.select(*columns), columns, "semi")
             # A window holds a row per stored folder and per new commit. Stored rows, untagged, come first.
             so_far = Window.partitionBy(*columns).orderBy("changed_by")
             rows = (

@@ -2,10 +2,14 @@
 
 A drop holds a header and the 15 listing columns of one fetch run. It is one file or, when several tasks wrote
 it, a folder of part files that each start with the header.
+
+Fields may hold line breaks, so Spark's CSV reader would give each file to one task, and it passes over stray quotes
+without a word. Drops are therefore read as lines, by as many tasks as they have blocks, and the number of quotes
+before a line tells whether it begins a record.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,27 +22,17 @@ from showledger.storage.files import FileSystem, literally
 # A drop is named after the day and hour of its run, such as 2024032109H_events.csv.
 NAME_SUFFIX = "H_events.csv"
 HEADER = ",".join(LISTING_COLUMNS)
-# Quoted line breaks keep Spark from splitting a CSV file, so large drops are written in parts of this size.
+# Other programs cannot split a CSV file with quoted line breaks, so large drops are written in parts of this size.
 RECORDS_PER_PART = 100_000
+# A quote that stays open for longer than this counts as never closed, lest one record swallow a whole file.
+MAX_RECORD_BYTES = 64 << 20
 
 # Quotes are escaped by doubling them, a backslash is plain text and nothing is trimmed.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
-_FILE_SCHEMA = f"{_TEXT_SCHEMA}, unsplit string"
-_FILE_OPTIONS = {
-    **_DIALECT,
-    "header": "true",
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unsplit",
-}
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Atomic groups keep the match linear and its stack flat on fields of any length.
-_QUOTED_TEXT = '(?>[^"]*)(?>""[^"]*)*+'
-_FIELD = f'(?>"{_QUOTED_TEXT}"|[^",]*)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING_COLUMNS) - 1}}}+\z"
-# Any number of fields, of which the last may be a quoted one that goes on in the next line.
-_LINE = rf'\A(?:{_FIELD},)*+(?:{_FIELD}|"{_QUOTED_TEXT})\z'
+_FIELD = '(?>"(?>[^"]*)(?>""[^"]*)*+"|[^",]*)'
+_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def drop_name(run_at: datetime) -> str:
@@ -62,82 +56,96 @@ def write_drop_parts(listing: DataFrame, folder: str, by: str) -> None:
 
 
 def read_drops(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
-    """The records of some drops in ``folder``: ``drop_name``, the listing columns as text, and ``splits``.
-
-    ``splits`` says whether the record has exactly 15 fields. Fields bind by position, whatever the header says.
-    """
-    records = spark.read.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).csv(_paths(folder, names))
-    return _from_files(records, folder)
+    """The records of some drops in ``folder``, as ``records_of`` gives them."""
+    paths = [literally(f"{folder}/{name}") for name in names]
+    return records_of(_as_lines(spark.read.options(**_LINE_OPTIONS).text(paths), folder))
 
 
-def stream_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_drops``, as a stream of the drops that land in ``folder``.
+def stream_drop_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the drops that land in ``folder``, for ``records_of`` to turn each micro-batch into records.
 
     Triggers are not capped and a drop appears by one rename, so each micro-batch holds whole drops.
     """
     pattern = f"{literally(folder)}/{'[0-9]' * 10}{NAME_SUFFIX}"
     # By default the source passes over files that are a week older than the newest one it has seen.
-    records = spark.readStream.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS, maxFileAge="36500d").csv(pattern)
-    return _from_files(records, folder)
+    return _as_lines(spark.readStream.options(**_LINE_OPTIONS, maxFileAge="36500d").text(pattern), folder)
 
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Add the listing columns as text, and ``splits``, to rows that each hold one CSV record in ``record_text``."""
-    fields = F.from_csv("record_text", _TEXT_SCHEMA, _DIALECT)
-    splits = F.col("record_text").rlike(_RECORD)
-    # A generator, unlike a projection, keeps Spark from copying the parse into each filter on its fields.
-    return records.select("*", splits.alias("splits"), F.inline(F.array(fields)))
+def records_of(lines: DataFrame) -> DataFrame:
+    """The records in the lines of whole files: ``drop_name`` and what ``split_records`` adds.
 
-
-def with_types(records: DataFrame) -> DataFrame:
-    """Type split records as ``with_listing_types`` does. Not having 15 fields is a ``problem`` too."""
-    return with_listing_types(records).withColumn("problem", F.expr("if(splits, problem, 'wrong number of fields')"))
+    Each file's first line is skipped, whatever it says, and so are empty lines between records.
+    """
+    block = ["file", "block"]
+    # A line with an odd number of quotes turns from outside a quoted field to inside, or back.
+    lines = lines.withColumns({"line": F.monotonically_increasing_id(), "turns": _n_quotes("value") % 2})
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.expr("sum(turns) - if(block = 0, min_by(turns, line), 0) AS turns"))
+        .select(*block, F.coalesce(F.sum("turns").over(earlier_blocks), F.lit(0)).alias("turns_before"))
+    )
+    so_far = Window.partitionBy(*block).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = (
+        lines.join(blocks, block)
+        .withColumn("place", F.row_number().over(so_far))
+        .where("block > 0 OR place > 1")
+        .withColumn("n_turns", F.col("turns_before") + F.sum("turns").over(so_far))
+    )
+    is_whole = F.expr("turns = 0 AND n_turns % 2 = 0")
+    in_record = Window.partitionBy("file", "record").orderBy("block", "line")
+    broken = (
+        lines.where(~is_whole)
+        .withColumn("record", F.expr("(n_turns + 1) DIV 2"))
+        .withColumn("bytes_before", F.sum(F.octet_length("value") + 1).over(in_record) - F.octet_length("value"))
+        .where(F.col("bytes_before") <= MAX_RECORD_BYTES)
+        .groupBy("drop_name", "file", "record")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).value, "\n").alias("value"))
+    )
+    texts = lines.where(is_whole).select("drop_name", "value").union(broken.select("drop_name", "value"))
+    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record_text"
+    return split_records(texts.selectExpr("drop_name", text).where("record_text != ''"))
 
 
-def quoting_problems(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, str]:
-    """What is wrong, by name, with those of the drops in which some quote is never closed or is out of place.
+def split_records(records: DataFrame) -> DataFrame:
+    """Add the listing columns as text to rows that each hold one CSV record in ``record_text``.
 
-    Spark's reader passes over both without a word, and may well end up with 15 fields. Here each line is judged
-    twice, as starting outside a quoted field and inside one. The number of quotes before it tells which applies.
+    Fields bind by position and empty ones are null. ``splits`` says whether the record has exactly 15 sound fields.
     """
-    quoted = spark.read.text(_paths(folder, names), recursiveFileLookup=True).where(F.col("value").contains('"'))
-    lines = quoted.select(
-        _drop_of_file(spark, folder),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-        F.expr("""octet_length(value) - octet_length(replace(value, '"')) AS n_quotes"""),
-        F.col("value").rlike(_LINE).alias("fits_outside"),
-        F.concat(F.lit('"'), "value").rlike(_LINE).alias("fits_inside"),
-    )
-    blocks = _joined_up(lines, ["drop_name", "file_path", "file_block_start"], order="line")
-    files = _joined_up(blocks, ["drop_name", "file_path"], order="file_block_start")
-    problem = F.expr("if(bool_or(n_quotes % 2 = 1), 'a quote is never closed', 'a quote is out of place')")
-    return dict(files.where("n_quotes % 2 = 1 OR NOT fits_outside").groupBy("drop_name").agg(problem).collect())
-
-
-def _joined_up(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Judge each key's successive pieces of text as one. A window holds one block's lines, or one file's blocks."""
-    so_far = Window.partitionBy(*keys).orderBy(order)
-    turned = pieces.withColumn("turned", (F.sum("n_quotes").over(so_far) - F.col("n_quotes")) % 2 == 1)
-    return turned.groupBy(*keys).agg(
-        F.expr("sum(n_quotes) AS n_quotes"),
-        F.expr("bool_and(if(turned, fits_inside, fits_outside)) AS fits_outside"),
-        F.expr("bool_and(if(turned, fits_outside, fits_inside)) AS fits_inside"),
-    )
+    unquoted = """raw -> if(startswith(raw, '"'), replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    fields = f"""CASE
+        WHEN NOT contains(record_text, '"') THEN split(record_text, ',')
+        WHEN record_text RLIKE r'{_FIELDS}'
+        THEN transform(regexp_extract_all(record_text || ',', r'({_FIELD}),'), {unquoted}) END"""
+    columns = (f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(LISTING_COLUMNS))
+    # A generator, unlike a projection, keeps Spark from copying the parse into each filter on its fields.
+    parsed = records.selectExpr("*", f"explode(array({fields})) AS fields")
+    return parsed.selectExpr(*records.columns, f"array_size(fields) <=> {len(LISTING_COLUMNS)} AS splits", *columns)
 
 
-def _paths(folder: str, names: Collection[str]) -> list[str]:
-    return [literally(f"{folder}/{name}") for name in names]
+def with_types(records: DataFrame) -> DataFrame:
+    """Type split records as ``with_listing_types`` does. Not having 15 sound fields is a ``problem`` too."""
+    problem = (
+        F.when(F.col("splits"), F.col("problem"))
+        .when(_n_quotes("record_text") % 2 == 1, "a quote that is never closed")
+        .when(~F.col("record_text").rlike(_FIELDS), "a quote out of place")
+        .otherwise("wrong number of fields")
+    )
+    return with_listing_types(records).withColumn("problem", problem)
 
 
-def _from_files(records: DataFrame, folder: str) -> DataFrame:
-    splits = F.expr("unsplit IS NULL AS splits")
-    return records.select(_drop_of_file(records.sparkSession, folder), *LISTING_COLUMNS, splits)
+def _n_quotes(column: str) -> Column:
+    return F.expr(f"""octet_length({column}) - octet_length(replace({column}, '"'))""")
 
 
-def _drop_of_file(spark: SparkSession, folder: str) -> Column:
-    """``drop_name`` for the file being read: its path below ``folder``, up to the drop's folder if it is a part."""
-    below = F.substring_index("_metadata.file_path", f"{FileSystem(spark, folder).url_path(folder)}/", -1)
+def _as_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file`` and ``block`` of each line, and ``drop_name``: the path of its drop below ``folder``."""
+    prefix = FileSystem(text.sparkSession, folder).url_path(folder)
+    below = F.substring_index("_metadata.file_path", f"{prefix}/", -1)
     name = F.concat(F.substring_index(F.concat(below, F.lit("/")), ".csv/", 1), F.lit(".csv"))
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("drop_name")
+    return text.select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("drop_name"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+    )

@@ -7,21 +7,23 @@
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.sources.drops import HEADER, drop_hour, write_drop_parts
-from showledger.storage.files import FileSystem
+from showledger.sources.drops import HEADER, drop_hour, read_drops, write_drop_parts
+from showledger.sources.object_names import as_file_name, as_object_name
+from showledger.storage.files import MILLISECOND, FileSystem
 
 ARCHIVE = "archive/"
 REJECTED = "rejected/"
 REPLACED = "replaced/"
 RETENTION = timedelta(days=10)
 
+_SUBFOLDERS = (ARCHIVE, REJECTED, REPLACED)
 _INCOMING = "_incoming/"
 # Tells a folder of part files, which is one object, from a folder of objects.
 _PARTS_MARKER = "_SUCCESS"
@@ -34,6 +36,7 @@ class LandedObject:
     name: str
     path: str
     created_at: datetime
+    n_bytes: int = 0
 
     def state(self, run_day: date) -> str:
         """What the run of ``run_day`` makes of the object: archived, due, missed or ignored."""
@@ -47,24 +50,29 @@ class LandedObject:
     def is_expired(self, now: datetime, retention: timedelta = RETENTION) -> bool:
         return self.created_at <= now - retention
 
+    def landed_at(self, moment: datetime | None) -> bool:
+        """Whether the object arrived at that moment, as exactly as a file's time can tell."""
+        return moment is not None and abs(moment - self.created_at) < MILLISECOND
+
 
 class LandingFolder:
     """Lists, lands and files away the objects below ``path``.
 
-    An object's time of arrival is its modification time, unless ``arrivals`` knows it more exactly.
+    An object's time of arrival is its modification time, unless ``arrivals`` knows that same time more exactly.
     """
 
     def __init__(self, spark: SparkSession, path: str, arrivals: Mapping[str, datetime] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._files = FileSystem(spark, path)
         self.arrivals = arrivals or {}
+        self._files = FileSystem(spark, path)
+        self._listed_paths: dict[str, str] = {}
 
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self.path_of(name))
 
     def path_of(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return self._listed_paths.get(name) or f"{self.path}/{as_file_name(name, _SUBFOLDERS)}"
 
     def objects(self) -> list[LandedObject]:
         """All objects, those in subfolders too, in name order."""
@@ -72,40 +80,47 @@ class LandingFolder:
 
     def waiting(self) -> list[LandedObject]:
         """The objects that have not been filed away, in name order. However large the archive, it is not listed."""
-        return sorted(self._walk(self.path, skip=(ARCHIVE, REJECTED, REPLACED)), key=lambda landed: landed.name)
+        return sorted(self._walk(self.path, skip=_SUBFOLDERS), key=lambda landed: landed.name)
 
     def waiting_drops(self) -> list[LandedObject]:
         """The waiting objects that are named like a drop, of any day."""
         return [landed for landed in self.waiting() if drop_hour(landed.name)]
 
-    def land(self, listing: DataFrame, names: Sequence[str]) -> None:
-        """Write one drop per name from the rows whose ``drop_name`` it is; a name without rows gets only a header.
+    def read(self, names: Collection[str]) -> DataFrame:
+        """The records of some CSV objects, each with its object's name as ``drop_name``."""
+        by_path = {self.path_of(name).removeprefix(f"{self.path}/"): name for name in names}
+        escaped = {path: name for path, name in by_path.items() if path != name}
+        records = read_drops(self.spark, self.path, by_path)
+        return records.replace(escaped, subset="drop_name") if escaped else records
 
-        Drops are written out of sight and appear by one rename each. A drop of the same name is set aside.
-        """
-        incoming = self.path_of(_INCOMING + uuid.uuid4().hex)
+    def land(self, listing: DataFrame, names: Sequence[str], now: datetime) -> None:
+        """Write one drop per name from the rows whose ``drop_name`` it is; a name without rows gets only a header."""
+        incoming = f"{self.path}/{_INCOMING}{uuid.uuid4().hex}"
         self._files.make_temporary_folder(incoming)
         write_drop_parts(listing, f"{incoming}/parts", by="drop_name")
         for name in names:
-            written = f"{incoming}/parts/drop_name={name}"
-            if self._files.exists(written):
-                written = as_one_object(self._files, written)
-            else:
-                self._files.write_text(written, HEADER + "\n")
-            size = self._files.size(written)
-            if name in self:
-                self._file_away(name, REPLACED)
-            self._files.move(written, self.path_of(name))
-            if name not in self or self._files.size(self.path_of(name)) != size:
-                raise OSError(f"drop {name} did not land whole in {self.path}")
+            self.receive(as_one_object(self._files, f"{incoming}/parts/drop_name={name}", HEADER), name, now)
         self._files.remove_temporary(incoming)
 
+    def receive(self, written: str, name: str, now: datetime) -> None:
+        """Let what was ``written`` out of sight appear as an object, by one rename. One of that name is set aside."""
+        size = self._files.size(written)
+        self._files.set_modified_at(written, now)
+        if name in self:
+            self._file_away(name, REPLACED)
+        self._files.move(written, self.path_of(name))
+        if name not in self or self._files.size(self.path_of(name)) != size:
+            raise OSError(f"{name} did not land whole in {self.path}")
+
     def archive(self, name: str) -> None:
         self._file_away(name, ARCHIVE)
 
     def reject(self, name: str, reason: str) -> None:
+        """Set a drop apart. Its reason is dated like it, so that the two expire together."""
         target = self._file_away(name, REJECTED)
-        self._files.write_text(self._unused(f"{target}.reason.txt"), reason + "\n")
+        note = self._unused(f"{target}.reason.txt")
+        self._files.write_text(note, reason + "\n")
+        self._files.set_modified_at(note, self._files.modified_at(target))
 
     def _file_away(self, name: str, subfolder: str) -> str:
         target = self._unused(self.path_of(subfolder + name))
@@ -118,17 +133,28 @@ class LandingFolder:
 
     def _walk(self, folder: str, skip: Sequence[str] = ()) -> Iterator[LandedObject]:
         for entry in self._files.entries(folder):
-            name = entry.path.removeprefix(f"{self.path}/")
+            below = entry.path.removeprefix(f"{self.path}/")
             if not entry.is_folder or self._files.exists(f"{entry.path}/{_PARTS_MARKER}"):
-                yield LandedObject(name, entry.path, self.arrivals.get(name, entry.modified_at))
-            elif f"{name}/" not in (_INCOMING, *skip):
+                name = as_object_name(below)
+                self._listed_paths[name] = entry.path
+                known = self.arrivals.get(name, entry.modified_at)
+                created_at = known if abs(known - entry.modified_at) < MILLISECOND else entry.modified_at
+                n_bytes = self._files.size(entry.path) if entry.is_folder else entry.n_bytes
+                yield LandedObject(name, entry.path, created_at, n_bytes)
+            elif f"{below}/" not in (_INCOMING, *skip):
                 yield from self._walk(entry.path)
 
 
-def as_one_object(files: FileSystem, parts_folder: str) -> str:
-    """The path to land for freshly written parts: their only file, or else their folder, marked as one object."""
+def as_one_object(files: FileSystem, parts_folder: str, header: str) -> str:
+    """The path to land for freshly written parts: their only file, or else their folder, marked as one object.
+
+    Where no part was written, that is a new file with only the ``header``.
+    """
     entries = files.entries(parts_folder)
     if len(entries) == 1:
-        return as_one_object(files, entries[0].path) if entries[0].is_folder else entries[0].path
-    files.write_text(f"{parts_folder}/{_PARTS_MARKER}", "")
+        return as_one_object(files, entries[0].path, header) if entries[0].is_folder else entries[0].path
+    if entries:
+        files.write_text(f"{parts_folder}/{_PARTS_MARKER}", "")
+    else:
+        files.write_text(parts_folder, header + "\n")
     return parts_folder

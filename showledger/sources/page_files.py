@@ -1,9 +1,11 @@
 """Search responses that a fetcher has saved as they came, one JSON file each::
 
-    <folder>/20240322T000032/7-1.json    run of 2024-03-22 00:00:32 UTC, search 7, page 1
+    <folder>/20240322T000032/7-1.json        run of 2024-03-22 00:00:32 UTC, search 7, page 1
+    <folder>/20240322T000032/7-2.429.json    page 2, answered with status 429 and not 200
 
-They read as the rows of the table ``listing_pages``, so every job on pages works on them too. A saved response
-counts as answered well, at its file's modification time. Files that are named otherwise are passed over.
+They read as the rows of the table ``listing_pages``, so every job on pages works on them too. A response was fetched
+at its file's modification time. A file that is named otherwise is an unreadable page 0 of search -1, whose body says
+which file it is; outside the folder of a run, it counts as a run of its own. Files are opened only for their bodies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,31 +13,38 @@ from pyspark.sql import functions as F
 
 from showledger.storage.files import literally
 
-_FILES = f"{'[0-9]' * 8}T{'[0-9]' * 6}/*.json"
-_PATH = r"/([0-9]{8}T[0-9]{6})/([0-9]{1,18})-([0-9]{1,9})[.]json\z"
+IS_MISNAMED = "search_id = -1 AND page_number = 0"
+
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_RUN = r"/([0-9]{8}T[0-9]{6})/[^/]*\z"
+_NAME = r"\A([0-9]{1,18})-([0-9]{1,9})(?:[.]([0-9]{3}))?[.]json\z"
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The responses saved below ``folder``."""
-    return _as_pages(spark.read.text(f"{literally(folder)}/{_FILES}", wholetext=True))
+    return _as_pages(spark.read.load(literally(folder), "binaryFile", recursiveFileLookup=True))
 
 
 def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same as a stream. Each file has to appear by a rename, so that it is never read half-written."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _as_pages(reader.text(f"{literally(folder)}/{_FILES}", wholetext=True))
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return _as_pages(reader.load(literally(folder), "binaryFile", _FILES))
 
 
 def _as_pages(files: DataFrame) -> DataFrame:
-    name, run, search, number = (F.regexp_extract("_metadata.file_path", _PATH, group) for group in range(4))
-    modified_at = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ'1970-01-01')"
+    search, number, status = (F.regexp_extract("_metadata.file_name", _NAME, group) for group in (1, 2, 3))
+    modified_at = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')")
+    run = F.regexp_extract("_metadata.file_path", _RUN, 1)
     run_at = F.regexp_replace(run, "(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
-    return files.where(run_at.isNotNull()).select(
-        F.xxhash64(name).alias("page_id"),
-        run_at.alias("run_at"),
-        search.try_cast("bigint").alias("search_id"),
-        number.try_cast("int").alias("page_number"),
-        F.expr(modified_at).alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+    is_named = run_at.isNotNull() & (search != "")
+    # Made of file metadata alone, so that a filter on the run skips the other runs' files.
+    own_run = "timestampadd(SECOND, unix_seconds(_metadata.file_modification_time), TIMESTAMP_NTZ'1970-01-01')"
+    return files.select(
+        F.xxhash64(F.substring_index("_metadata.file_path", "/", -2)).alias("page_id"),
+        F.coalesce(run_at, F.expr(own_run)).alias("run_at"),
+        F.when(is_named, search.try_cast("bigint")).otherwise(-1).alias("search_id"),
+        F.when(is_named, number.try_cast("int")).otherwise(0).alias("page_number"),
+        modified_at.alias("fetched_at"),
+        F.when(is_named, F.coalesce(status.try_cast("int"), F.lit(200))).alias("http_status"),
+        F.when(is_named, F.col("content").cast("string")).otherwise(F.expr("'misnamed file ' || path")).alias("body"),
     )

@@ -5,6 +5,8 @@ Unpacking gives back the files, record for record, so that a past day can be loa
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from showledger.operators.joins import lookup
 from showledger.sources.drops import HEADER, RECORDS_PER_PART
-from showledger.sources.landing import RETENTION, LandingFolder, as_one_object
+from showledger.sources.landing import RETENTION, LandedObject, LandingFolder, as_one_object
 from showledger.sources.tables import read_table
 from showledger.storage.files import FileSystem
 from showledger.storage.scratch import scratch_path
@@ -26,54 +28,67 @@ def with_record_counts(objects: DataFrame, records: DataFrame) -> DataFrame:
     return objects.join(counts, "object_name", "left").fillna(0, ["n_records"])
 
 
+@contextmanager
+def written_objects(objects: DataFrame, records: DataFrame, beside: str) -> Iterator[list[LandedObject]]:
+    """Write objects as files in a draft folder ``beside`` a landing folder, from which they can be moved there.
+
+    Gives them in the order of their arrival, then of their names. The draft folder goes when the block ends.
+    """
+    files, draft = FileSystem(objects.sparkSession, beside), f"{beside}.{uuid.uuid4().hex}"
+    files.make_temporary_folder(draft)
+    try:
+        _write_parts(objects, records, f"{draft}/parts")
+        written = []
+        # One row per file, like the listing of a folder.
+        for item in objects.selectExpr("*", _FOLDER_KEY).collect():
+            path = as_one_object(files, f"{draft}/parts/folder_key={item.folder_key}", item.header_line or "")
+            written.append(LandedObject(item.object_name, path, item.created_at, files.size(path)))
+        yield sorted(written, key=lambda landed: (landed.created_at, landed.name))
+    finally:
+        files.remove_temporary(draft)
+
+
 def unpack_snapshot(spark: SparkSession, data_dir: str, path: str) -> LandingFolder:
     """Unpack the snapshot in ``data_dir`` to ``path``, all at once. A folder already there is taken as it is."""
-    files = FileSystem(spark, path)
-    # One row per file, like the listing of a folder.
-    listing = read_table(spark, data_dir, "landing_objects").selectExpr("*", _FOLDER_KEY).collect()
-    if not files.exists(path):
-        draft = f"{path}.{uuid.uuid4().hex}"
-        files.make_temporary_folder(draft)
-        files.make_folder(f"{draft}/objects")
-        _write_parts(spark, data_dir, f"{draft}/parts")
-        for item in listing:
-            parts = f"{draft}/parts/folder_key={item.folder_key}"
-            target = f"{draft}/objects/{_confined(item.object_name)}"
-            if files.exists(parts):
-                files.move(as_one_object(files, parts), target)
-            else:
-                files.write_text(target, (item.header_line or "") + "\n")
-            files.set_modified_at(target, item.created_at)
-        files.move(f"{draft}/objects", path)
-        files.remove_temporary(draft)
-    return LandingFolder(spark, path, arrivals={item.object_name: item.created_at for item in listing})
+    files, objects = FileSystem(spark, path), read_table(spark, data_dir, "landing_objects")
+    if files.exists(path):
+        return LandingFolder(spark, path, arrivals=dict(objects.select("object_name", "created_at").collect()))
+    draft = LandingFolder(spark, f"{path}.{uuid.uuid4().hex}")
+    files.make_temporary_folder(draft.path)
+    with written_objects(objects, read_table(spark, data_dir, "drop_records"), path) as written:
+        for landed in written:
+            draft.receive(landed.path, landed.name, landed.created_at)
+    files.move(draft.path, path)
+    return LandingFolder(spark, path, arrivals={landed.name: landed.created_at for landed in written})
 
 
-class LandingCopy:
-    """A job's own copy of a landing folder, unpacked into scratch space. Only such a copy is ever swept."""
+class OwnLanding:
+    """A landing folder that the running job has made in scratch space, empty or from a snapshot.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Only such a folder is ever swept.
+    """
+
+    def __init__(self, spark: SparkSession, snapshot_dir: str | None = None):
         own_folder = scratch_path(spark)
         self._files = FileSystem(spark, own_folder)
         self._files.make_temporary_folder(own_folder)
-        self.folder = unpack_snapshot(spark, data_dir, f"{own_folder}/landing")
-        self.unpacked = self.folder.objects()
+        path = f"{own_folder}/landing"
+        self.folder = unpack_snapshot(spark, snapshot_dir, path) if snapshot_dir else LandingFolder(spark, path)
 
     def sweep(self, now: datetime, retention: timedelta = RETENTION) -> None:
-        """Remove the unpacked objects that have reached the retention age."""
-        for landed in self.unpacked:
+        """Remove the objects that have reached the retention age, wherever they have been filed."""
+        for landed in self.folder.objects():
             if landed.is_expired(now, retention):
                 self._files.remove_temporary(landed.path)
 
 
-def _write_parts(spark: SparkSession, data_dir: str, folder: str) -> None:
+def _write_parts(objects: DataFrame, records: DataFrame, folder: str) -> None:
     """Write every listed object's records as part files of bounded size, each below the object's header."""
-    records = read_table(spark, data_dir, "drop_records")
-    objects = with_record_counts(read_table(spark, data_dir, "landing_objects"), records).selectExpr(
+    objects = with_record_counts(objects, records).selectExpr(
         "object_name", "header_line", _FOLDER_KEY, f"ceil(n_records / {RECORDS_PER_PART}) AS n_parts"
     )
-    # CSV readers skip blank lines, so neither a header nor a record may be written as one.
-    header = F.when(F.trim("header_line") != "", F.col("header_line")).otherwise(HEADER)
+    # The header must be one line, and readers skip empty lines, so no record may be written as one.
+    header = F.coalesce(F.translate("header_line", "\n", " "), F.lit(HEADER))
     record = F.expr("""if(record_text = '', '""', record_text)""")
     is_first = F.row_number().over(Window.partitionBy("folder_key", "part").orderBy("record_id")) == 1
     (
@@ -84,9 +99,3 @@ def _write_parts(spark: SparkSession, data_dir: str, folder: str) -> None:
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-
-
-def _confined(name: str) -> str:
-    if any(step in ("", ".", "..") for step in name.split("/")):
-        raise ValueError(f"object name {name!r} does not stay inside the landing folder")
-    return name

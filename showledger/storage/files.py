@@ -1,13 +1,15 @@
 """Listing and moving files on whichever Hadoop file system holds them."""
 
+import os
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 _EPOCH = datetime(1970, 1, 1)
-_MILLISECOND = timedelta(milliseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,7 @@ class Entry:
     path: str
     is_folder: bool
     modified_at: datetime
+    n_bytes: int
 
 
 def literally(path: str) -> str:
@@ -54,8 +57,8 @@ class FileSystem:
         found = []
         for status in self._hadoop.listStatus(self._path(folder)):
             name = status.getPath().getName()
-            modified_at = _EPOCH + status.getModificationTime() * _MILLISECOND
-            found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), modified_at))
+            modified_at = _EPOCH + status.getModificationTime() * MILLISECOND
+            found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), modified_at, status.getLen()))
         return sorted(found, key=lambda entry: entry.name)
 
     def make_folder(self, folder: str) -> None:
@@ -84,8 +87,25 @@ class FileSystem:
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Let a new file appear whole. Of several writers that try at once, all but one fail."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self._hadoop.getUri().getScheme() != "file":
+            self.move(draft, path)
+            return
+        # Unlike that of HDFS, a POSIX rename overwrites. A link does not.
+        try:
+            os.link(*(self._hadoop.makeQualified(self._path(each)).toUri().getPath() for each in (draft, path)))
+        finally:
+            self._hadoop.delete(self._path(draft), False)
+
+    def modified_at(self, path: str) -> datetime:
+        return _EPOCH + self._hadoop.getFileStatus(self._path(path)).getModificationTime() * MILLISECOND
+
     def set_modified_at(self, path: str, moment: datetime) -> None:
-        self._hadoop.setTimes(self._path(path), (moment - _EPOCH) // _MILLISECOND, -1)
+        """Date a file. Its time is rounded up to a millisecond, so that it never seems older than it is."""
+        self._hadoop.setTimes(self._path(path), -((_EPOCH - moment) // MILLISECOND), -1)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Never overwrites."""

@@ -1,16 +1,16 @@
 """The stored type-2 history.
 
 A load touches a sliver of the history, so it never rewrites it. It appends the rows it inserts to the table
-``versions`` and those it closes to the table ``closures``; reading joins the two. ``consolidate`` folds the
-closures in when they have piled up. It files rows by the month of their start, and from then on rewrites only the
-months in which something can have been closed.
+``versions`` and those it closes to the table ``closures``. Reading joins the two on a narrow id, and only for the
+months in which a closed row starts. ``consolidate`` folds the closures in when they have piled up. It files rows by
+the month of their start, and from then on every rewrite leaves the months that it does not change as they are.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from itertools import filterfalse
 from typing import Any
@@ -19,28 +19,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_before
-from showledger.functions.dates import instant
-from showledger.schemas import HISTORY, LISTING_COLUMNS, schema_of
+from showledger.functions.ageing import earliest_values, is_not_before
+from showledger.functions.dates import instant, instants
+from showledger.operators.joins import lookup
+from showledger.schemas import HISTORY, INSTANT, LISTING_COLUMNS, schema_of
 from showledger.storage.files import FileSystem
-from showledger.storage.parquet import Measures, ParquetTable, measured, split_value, united
+from showledger.storage.parquet import ParquetTable, measured, split_value, united
+from showledger.storage.scratch import materialize_and_measure
 from showledger.storage.store import Store
 
 log = logging.getLogger(__name__)
 
-# ``opened_by`` is the number of the commit that inserted a row, null for rows that came in by a rewrite. A closure
-# names a listing and that number, and so cannot reach an equal row that a later load inserts.
-_VERSION = f"struct({', '.join(LISTING_COLUMNS)}, opened_by)"
-_CHANGES = schema_of(HISTORY, opened_by=LongType(), changed_by=LongType(), n=LongType())
+# Once this many loads have closed rows since the last consolidation, the next load begins with one.
+MAX_UNFOLDED_LOADS = 64
+
+# A version is known by the file and the row at which it was first written. Rows that a load inserts bring these along.
+_VERSION_ID = ("first_file", "first_row")
+_IDS = schema_of(**dict.fromkeys(_VERSION_ID, LongType()))
+_OWN_ID = ("xxhash64(substring_index(_metadata.file_path, '/', -2))", "_metadata.row_index")
+_CHANGES = schema_of(HISTORY, _IDS, former_end=INSTANT, changed_by=LongType(), n=LongType())
 _MONTH = "start_month"
+_MONTH_OF_START = "substring_index(CAST(effective_start_date AS STRING), '-', 2)"
 
 
 @dataclass(frozen=True)
 class Load:
-    """One batch for the history. Its name identifies it: a name is applied or rejected only once."""
+    """One batch for the history, which is applied or rejected only once.
+
+    A name may recur. ``landed_at`` tells the landings of a drop apart, and ``serial`` loads that agree in both.
+    """
 
     name: str
     loaded_at: datetime
+    landed_at: datetime | None = field(default=None, kw_only=True)
+    serial: int = field(default=0, kw_only=True)
+
+    @property
+    def key(self) -> tuple[str, datetime | None, int]:
+        return self.name, self.landed_at, self.serial
 
 
 @dataclass(frozen=True)
@@ -57,11 +73,22 @@ class LoadReport(Load):
         return "rejected" if self.reason else "applied"
 
     def as_note(self) -> dict[str, Any]:
-        return {**asdict(self), "loaded_at": self.loaded_at.isoformat()}
+        return {name: str(value) if isinstance(value, datetime) else value for name, value in asdict(self).items()}
 
     @classmethod
     def from_note(cls, note: Mapping[str, Any]) -> LoadReport:
-        return cls(**{**note, "loaded_at": datetime.fromisoformat(note["loaded_at"])})
+        times = {name: datetime.fromisoformat(note[name]) for name in ("loaded_at", "landed_at") if note.get(name)}
+        return cls(**{**note, **times})
+
+
+@dataclass(frozen=True)
+class PreparedLoad:
+    """A load whose changes are written and only await their commit."""
+
+    report: LoadReport
+    versions: ParquetTable
+    closures: ParquetTable
+    closed_months: Sequence[str]
 
 
 class HistoryTable:
@@ -80,171 +107,202 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """One row per stored version."""
-        return self._versions().drop("opened_by")
+        return self._with_closures(self.store.head.tables["versions"]).drop(*_VERSION_ID)
 
     def current_versions(self) -> DataFrame:
-        """What a merge rule looks at: the current listings, with the two columns that ``apply`` needs back."""
-        return self._versions().where("is_current").select(*LISTING_COLUMNS, "effective_start_date", "opened_by")
+        """What a merge rule looks at: the current listings and their starts."""
+        return self.read().where("is_current").select(*LISTING_COLUMNS, "effective_start_date")
 
     def count_current(self) -> int:
         """The number of current rows, which takes no join."""
         opened = self.store.read("versions").where("is_current").selectExpr("1L AS n")
         return opened.union(self.store.read("closures").select("n")).agg(F.sum("n")).first()[0] or 0
 
-    def reports(self) -> dict[str, LoadReport]:
-        """The lasting record of applied and rejected loads, by name and oldest first, less those rolled back."""
-        return {note["name"]: LoadReport.from_note(note) for note in self.store.head.notes["loads"]}
+    def reports(self) -> dict[tuple, LoadReport]:
+        """The lasting record of applied and rejected loads, by key and oldest first, less those rolled back."""
+        return {report.key: report for report in map(LoadReport.from_note, self.store.head.notes["loads"])}
 
-    def pending(self, loads: Sequence[Load]) -> list[Load]:
+    def pending[L: Load](self, loads: Sequence[L]) -> list[L]:
         """Those of ``loads`` that have been neither applied nor rejected."""
         settled = self.reports()
-        return [load for load in loads if load.name not in settled]
-
-    def apply(
-        self,
-        loads: Sequence[LoadReport],
-        changes: DataFrame,
-        stages: Mapping[str, ParquetTable] | None = None,
-        after_each: Callable[[LoadReport], None] | None = None,
-    ) -> list[LoadReport]:
-        """Store the ``changes`` that a merge rule found for a series of loads, with one commit per load.
-
-        Each commit also records its load, completed by the rows inserted and closed, and makes the load's rows the
-        table ``stage`` if ``stages`` is given. A rejected load changes no rows.
-        """
-        written, totals = self._write_changes(loads, changes)
-        noted = self.store.head.notes["earliest_closed"]
-        earliest = {name: min(filter(None, (noted.get(name), totals[name])), default=None) for name in AGEING_COLUMNS}
-        reports = []
-        for turn, load in enumerate(loads, 1):
-            report = replace(load, n_inserted=totals[f"inserted_{turn}"], n_closed=totals[f"closed_{turn}"] or 0)
-            self.store.commit(
-                f"{report.status} {report.name}",
-                replace=None if stages is None else {"stage": stages[load.name]},
-                append={table: written[f"{table}_{turn}"] for table in ("versions", "closures")},
-                notes={"loads": [*self.store.head.notes["loads"], report.as_note()], "earliest_closed": earliest},
+        return [load for load in loads if load.key not in settled]
+
+    def prepare(self, loads: Sequence[LoadReport], changes: DataFrame) -> list[PreparedLoad]:
+        """Write the ``changes`` that a merge rule found for a series of loads, to be committed next and in order."""
+        totals = {}
+        for turn in range(1, len(loads) + 1):
+            totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
+            totals[f"closed_{turn}"] = F.expr(f"count_if(turn = {turn} AND n < 0)")
+            totals[f"months_{turn}"] = F.expr(f"collect_set(if(turn = {turn} AND n < 0, {_MONTH_OF_START}, NULL))")
+        # Changes are few, but come from many tasks. Without the rebalancing, each would write a tiny file per table.
+        rows, observation = measured(self._changed_rows(loads, changes).hint("rebalance"), **totals)
+        written, found = self.store.write_split(rows.drop("turn"), by="target"), observation.get
+        return [
+            PreparedLoad(
+                replace(load, n_inserted=found[f"inserted_{turn}"], n_closed=found[f"closed_{turn}"]),
+                written[f"versions_{turn}"],
+                written[f"closures_{turn}"],
+                found[f"months_{turn}"],
             )
-            outcome = report.reason or f"{report.n_inserted} inserted, {report.n_closed} closed"
-            log.info("%s %s with %d row(s): %s", report.status, report.name, report.n_rows, outcome)
-            reports.append(report)
-            if after_each:
-                after_each(report)
-        return reports
+            for turn, load in enumerate(loads, 1)
+        ]
+
+    def commit(self, load: PreparedLoad, stage: ParquetTable | None = None, **additions: ParquetTable) -> LoadReport:
+        """In one step: change the rows, record the load, replace the ``stage`` and append to further tables."""
+        report, notes = load.report, self.store.head.notes
+        self.store.commit(
+            f"{report.status} {report.name}",
+            replace=stage and {"stage": stage},
+            append={"versions": load.versions, "closures": load.closures, **additions},
+            notes={
+                "loads": [*notes["loads"], report.as_note()],
+                "closed_months": sorted({*notes["closed_months"], *load.closed_months}),
+            },
+        )
+        outcome = report.reason or f"{report.n_inserted} inserted, {report.n_closed} closed"
+        log.info("%s %s with %d row(s): %s", report.status, report.name, report.n_rows, outcome)
+        return report
 
     def changes_since(self, commit: int) -> DataFrame | None:
-        """The listings that became current (``n`` above zero) or ceased to be after the commit of that number.
+        """The listings that became current (``n`` is 1) or ceased to be (-1) after the commit of that number.
 
-        ``changed_at`` is the time of the load that did it and ``changed_by`` the number of its commit. None if the
-        changes are not known: the history was created or rewritten since, or they were folded in by a consolidation.
+        ``changed_at`` is the time of the load that did it and ``changed_by`` the number of its commit. ``former_end``
+        is set where a closed row had been current in spite of having an end. None if the changes are not known: the
+        history was created or rewritten since, or they were folded in by a consolidation.
         """
         notes = self.store.head.notes
         if commit < notes["known_since"]:
             return None
         then, now = self.store.at(max(commit, notes["rewritten_by"])).tables, self.store.head.tables
         versions, closures = (now[name].folders[len(then[name].folders) :] for name in ("versions", "closures"))
-        changes = ParquetTable(_CHANGES, versions + closures).read(self.spark)
-        changed_at = "if(n > 0, effective_start_date, effective_end_date) AS changed_at"
-        return changes.selectExpr(*LISTING_COLUMNS, changed_at, "changed_by", "n")
+        return self._feed(versions + closures)
+
+    def changes_of(self, loads: Sequence[PreparedLoad]) -> DataFrame:
+        """What ``changes_since`` will give for a series of loads once it is committed."""
+        return self._feed(tuple(folder for load in loads for folder in load.versions.folders + load.closures.folders))
 
     def all_changes(self) -> DataFrame:
         """The whole history as changes: each row with n = 1 at its start and, if it has one, n = -1 at its end."""
         moments = "stack(2, effective_start_date, 1L, effective_end_date, -1L) AS (changed_at, n)"
-        return self.read().selectExpr(*LISTING_COLUMNS, moments).where("changed_at IS NOT NULL")
+        changes = self.read().selectExpr(*LISTING_COLUMNS, moments, "CAST(NULL AS TIMESTAMP_NTZ) AS former_end")
+        return changes.where("changed_at IS NOT NULL")
 
     def roll_back(self, moment: datetime) -> None:
         """Restore the history as it stood at ``moment``. The loads undone can then be applied again."""
+        opened_later = F.col("effective_start_date") > instant(moment)
         closed_later = F.coalesce(F.col("effective_end_date") > instant(moment), F.lit(False))
         reopened = {
             "effective_end_date": F.when(~closed_later, F.col("effective_end_date")),
             "is_current": closed_later | F.col("is_current"),
         }
-        restored = self.read().where(F.col("effective_start_date") <= instant(moment)).withColumns(reopened)
         kept = [report.as_note() for report in self.reports().values() if report.loaded_at <= moment]
-        self._start_over("roll back", self.store.write(restored), loads=kept)
+        affected = self.store.read("versions").where(opened_later | closed_later)
+        self.rewrite("roll back", lambda rows: rows.where(~opened_later).withColumns(reopened), affected, loads=kept)
+
+    def take_back(self, load: Load) -> bool:
+        """Undo a load if nothing has been committed after it, which touches no file. Tells whether that was so."""
+        head = self.store.head
+        before = self.store.at(head.number - 1)
+        if list(self.reports())[len(before.notes["loads"]) :] != [load.key]:
+            return False
+        tables = {name: before.tables.get(name, ParquetTable(table.schema)) for name, table in head.tables.items()}
+        notes = {**before.notes, "rewritten_by": head.number + 1, "known_since": head.number + 1}
+        self.store.commit(f"take back {load.name}", replace=tables, notes=notes)
+        return True
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table without touching its files: rows already stored read with nulls in the new columns."""
         versions = self.store.head.tables["versions"]
-        if new := [field for field in columns if field.name not in versions.schema.names]:
+        if new := [column for column in columns if column.name not in versions.schema.names]:
             widened = ParquetTable(StructType([*versions.schema, *new]), versions.folders)
             self.store.commit("add columns", replace={"versions": widened})
 
-    def rewrite(self, label: str, rows: DataFrame, **notes: Any) -> None:
-        """Replace all rows, wholly or not at all."""
-        self._start_over(label, self.store.write(rows), **notes)
-
-    def consolidate(self) -> None:
-        """Make the history one plain table, so that reading it needs no join until the next load.
+    def rewrite(
+        self, label: str, change: Callable[[DataFrame], DataFrame], affected: DataFrame | None = None, **notes: Any
+    ) -> None:
+        """Pass rows through ``change``, wholly or not at all, and fold the closures in.
 
-        Months before the earliest start of a newly closed row keep their files. Within each new file, rows are put in
-        the order that lets scans skip closed and old ones.
+        Months that hold none of the ``affected`` rows, and no closed one, keep their files. Within each new file, rows
+        are put in the order that lets scans skip closed and old ones.
         """
-        head = self.store.head
-        versions, earliest = head.tables["versions"], head.notes["earliest_closed"].get("effective_start_date")
-
-        def is_settled(folder: str) -> bool:
-            month = split_value(folder, _MONTH)
-            return month is not None and (earliest is None or month < earliest[: len(month)])
-
-        settled = ParquetTable(versions.schema, tuple(filter(is_settled, versions.folders)))
-        unsettled = ParquetTable(versions.schema, tuple(filterfalse(is_settled, versions.folders)))
-        if unsettled.folders:
-            rows = (
-                self._with_closures(unsettled.read(self.spark))
-                .drop("opened_by")
-                .withColumn(_MONTH, F.expr("substring_index(CAST(effective_start_date AS STRING), '-', 2)"))
-                .sortWithinPartitions(_MONTH, "is_current", "effective_start_date")
-            )
-            written = united(self.store.write_split(rows, by=_MONTH))
-            self._start_over("consolidate", written.plus(settled), known_since=head.number)
+        versions, months = self.store.head.tables["versions"], set(self.store.head.notes["closed_months"])
+        if affected is not None and any(split_value(folder, _MONTH) for folder in versions.folders):
+            months.update(month for (month,) in affected.selectExpr(_MONTH_OF_START).distinct().collect())
 
-    def _versions(self) -> DataFrame:
-        return self._with_closures(self.store.read("versions"))
+        def stays(folder: str) -> bool:
+            return split_value(folder, _MONTH) not in (None, *months)
 
-    def _with_closures(self, versions: DataFrame) -> DataFrame:
-        if not self.store.head.tables["closures"].folders:
+        unsettled = self._with_closures(ParquetTable(versions.schema, tuple(filterfalse(stays, versions.folders))))
+        rows = change(unsettled.drop(*_VERSION_ID)).withColumn(_MONTH, F.expr(_MONTH_OF_START))
+        in_order = rows.sortWithinPartitions(_MONTH, "is_current", "effective_start_date")
+        written = self.store.write_split(in_order, by=_MONTH)
+        folders = (*filter(stays, versions.folders), *united(written).folders)
+        self._start_over(label, ParquetTable(versions.schema, folders), **notes)
+
+    def consolidate(self) -> None:
+        """Make the history one plain table, filed by month, so that reading it needs no join until the next load."""
+        head = self.store.head
+        if head.notes["closed_months"] or not all(split_value(f, _MONTH) for f in head.tables["versions"].folders):
+            self.rewrite("consolidate", lambda rows: rows, known_since=head.number)
+
+    def consolidate_if_due(self) -> None:
+        if len(self.store.head.tables["closures"].folders) >= MAX_UNFOLDED_LOADS:
+            self.consolidate()
+
+    def _with_closures(self, table: ParquetTable) -> DataFrame:
+        """Some of the stored versions as they are now, with their ids."""
+        versions = ParquetTable(schema_of(table.schema, _IDS), table.folders).read(self.spark)
+        if table.folders:
+            ids = {name: F.expr(f"coalesce({name}, {own})") for name, own in zip(_VERSION_ID, _OWN_ID)}
+            versions = versions.withColumns(ids)
+        if not (months := self.store.head.notes["closed_months"]):
             return versions
-        in_reach = F.col("is_current") & is_not_before(self.store.head.notes["earliest_closed"])
-        # Joining on the whole version rather than the id spreads an id with many versions over all tasks. The hash
-        # in front of it only speeds up the sort.
-        closures = self.store.read("closures").selectExpr(f"{_VERSION} AS closed", "effective_end_date AS closed_at")
-        recent = (
+        # The first condition adds nothing to the second, but it is one by which a scan can skip files.
+        since = f"effective_start_date >= TIMESTAMP_NTZ'{min(months)}'"
+        in_reach = F.expr(since) & F.expr(_MONTH_OF_START).isin(months)
+        closures = self.store.read("closures").selectExpr(*_VERSION_ID, "effective_end_date AS closed_at")
+        reached = (
             versions.where(in_reach)
-            .join(closures, F.expr(f"xxhash64({_VERSION}) = xxhash64(closed) AND {_VERSION} = closed"), "left")
+            .join(closures, list(_VERSION_ID), "left")
             .withColumn("effective_end_date", F.coalesce("closed_at", "effective_end_date"))
-            .withColumn("is_current", F.isnull("closed_at"))
+            .withColumn("is_current", F.col("is_current") & F.isnull("closed_at"))
         )
-        return versions.where(~in_reach).union(recent.drop("closed", "closed_at"))
-
-    def _write_changes(self, loads: Sequence[Load], changes: DataFrame) -> tuple[Mapping[str, ParquetTable], Measures]:
-        """Write, in one pass, the tables ``versions_<turn>`` and ``closures_<turn>``, and count their rows."""
-        load_times = ", ".join(f"TIMESTAMP_NTZ'{load.loaded_at}'" for load in loads)
-        time_of = f"array(effective_start_date, {load_times})"
-        last_commit = f"{self.store.head.number}L"
-        rows = changes.selectExpr(
+        return versions.where(~in_reach).unionByName(reached.drop("closed_at"))
+
+    def _changed_rows(self, loads: Sequence[Load], changes: DataFrame) -> DataFrame:
+        """The rows to append to ``versions`` and to ``closures``, with their ``turn`` and ``target`` table.
+
+        A rule names what it closes by its listing. Here, once, that is traced to the rows that have this listing.
+        """
+        changes, earliest = materialize_and_measure(changes, **earliest_values(among="opened_in = 0"))
+        load_time = instants(load.loaded_at for load in loads)[F.col("turn") - 1]
+        inserted = changes.where("n > 0").select(
             *LISTING_COLUMNS,
-            f"{time_of}[opened_in] AS effective_start_date",
-            f"if(n < 0, {time_of}[turn], NULL) AS effective_end_date",
-            "n > 0 AS is_current",
-            f"if(opened_in = 0, opened_by, {last_commit} + opened_in) AS opened_by",
-            f"{last_commit} + turn AS changed_by",
-            "n",
-            "turn",
-            "if(n > 0, 'versions_', 'closures_') || turn AS target",
+            load_time.alias("effective_start_date"),
+            *(F.expr(own).alias(name) for name, own in zip(_VERSION_ID, _OWN_ID)),
+            "opened_in",
+        )
+        stored = self._with_closures(self.store.head.tables["versions"]).where(is_not_before(earliest))
+        current = stored.where("is_current").selectExpr("*", "0 AS opened_in", "effective_end_date AS former_end")
+        # The hash in front of the listing only speeds up the sort.
+        listing = F.struct(F.xxhash64("id", "opened_in").alias("hash"), *LISTING_COLUMNS, "opened_in").alias("listing")
+        candidates = current.unionByName(inserted, allowMissingColumns=True).select("*", listing)
+        closed = lookup(candidates, changes.where("n < 0").select(listing, "turn"), ["listing"], "inner")
+        return (
+            inserted.selectExpr("*", "opened_in AS turn", "1L AS n")
+            .unionByName(closed.selectExpr("*", "-1L AS n"), allowMissingColumns=True)
+            .withColumn("effective_end_date", F.when(F.col("n") < 0, load_time))
+            .withColumn("is_current", F.col("n") > 0)
+            .withColumn("changed_by", F.expr(f"{self.store.head.number}L + turn"))
+            .selectExpr(*_CHANGES.names, "turn", "if(n > 0, 'versions_', 'closures_') || turn AS target")
         )
-        totals = earliest_values(among="n < 0")
-        for turn in range(1, len(loads) + 1):
-            totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
-            totals[f"closed_{turn}"] = F.expr(f"sum(if(turn = {turn} AND n < 0, -n, 0))")
-        # Changes are few, but come from many tasks. Without the rebalancing, each would write a tiny file per table.
-        rows, observation = measured(rows.hint("rebalance"), **totals)
-        return self.store.write_split(rows.drop("turn"), by="target"), observation.get
 
-    def _start_over(self, label: str, rows: ParquetTable, **notes: Any) -> None:
-        tables = {
-            "versions": ParquetTable(schema_of(rows.schema, opened_by=LongType()), rows.folders),
-            "closures": ParquetTable(_CHANGES),
-        }
+    def _feed(self, folders: tuple[str, ...]) -> DataFrame:
+        changed_at = "if(n > 0, effective_start_date, effective_end_date) AS changed_at"
+        changes = ParquetTable(_CHANGES, folders).read(self.spark)
+        return changes.selectExpr(*LISTING_COLUMNS, changed_at, "changed_by", "n", "former_end")
+
+    def _start_over(self, label: str, versions: ParquetTable, **notes: Any) -> None:
         number = self.store.head.number + 1
-        notes = {"rewritten_by": number, "known_since": number, "earliest_closed": {}, **notes}
-        self.store.commit(label, replace=tables, notes=notes)
+        notes = {"rewritten_by": number, "known_since": number, "closed_months": [], **notes}
+        self.store.commit(label, replace={"versions": versions, "closures": ParquetTable(_CHANGES)}, notes=notes)

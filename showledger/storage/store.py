@@ -13,9 +13,11 @@ the state it started with. One job at a time may write to a store; a second one
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +44,7 @@ class Store:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
-        names = (entry.name for entry in self._files.entries(f"{self.root}/commits"))
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.head = self.at(max(numbers)) if numbers else Commit()
+        self.head = self.at(number) if (number := self._newest_number()) else Commit()
 
     def __contains__(self, table: str) -> bool:
         return table in self.head.tables
@@ -85,11 +85,9 @@ class Store:
         """Replace some tables, append to others and update some notes, all in one step. The rest stays as it is."""
         tables = {**self.head.tables, **(replace or {})}
         for name, addition in (append or {}).items():
-            tables[name] = tables[name].plus(addition)
+            tables[name] = tables[name].plus(addition) if name in tables else addition
         commit = Commit(self.head.number + 1, label, tables, {**self.head.notes, **(notes or {})})
-        draft = f"{self.root}/commits/{uuid.uuid4().hex}.draft"
-        self._files.write_text(draft, self._encode(commit))
-        self._files.move(draft, self._commit_path(commit.number))
+        self._files.publish_text(self._commit_path(commit.number), self._encode(commit))
         self.head = commit
 
     def create(self, schemas: Mapping[str, StructType]) -> None:
@@ -112,6 +110,15 @@ class Store:
             unused += [part.path for part in parts if part.path not in in_use]
         return unused
 
+    def _newest_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def _new_folder(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
 

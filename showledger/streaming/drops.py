@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.plans.loading import load_drops, stage_drops
-from showledger.sources.drops import read_drops, stream_drops
+from showledger.plans.loading import Stages, load_drops, load_of, stage_drops
+from showledger.sources.drops import records_of, stream_drop_lines
 from showledger.sources.landing import LandingFolder
-from showledger.storage.history import HistoryTable, Load
+from showledger.storage.history import HistoryTable
 from showledger.streaming.runner import run
 from showledger.warehouse import Warehouse
 
@@ -24,19 +24,20 @@ def watch_landing(landing: LandingFolder, history: HistoryTable, every: str | No
     """Merge each new drop into the history as it arrives, as of the time it landed, and file it away.
 
     The stream's checkpoint says which files are new. The history's own record of loads makes sure that a drop is
-    not applied twice when a micro-batch is repeated.
+    not applied twice when a micro-batch is repeated. Spark never hands over a path twice, so a drop that lands again
+    under a known name is taken along with the next micro-batch, or when the stream ends.
     """
-    spark = history.spark
-
-    def merge(records: DataFrame, _batch_id: int) -> None:
-        stages = stage_drops(history, records)
-        # A drop without records leaves no trace in a micro-batch, and one that is settled may not come again.
-        known = {*stages, *history.reports()}
-        ready = [
-            Load(drop.name, drop.created_at)
-            for drop in landing.waiting_drops()
-            if drop.name in known or read_drops(spark, landing.path, [drop.name]).isEmpty()
-        ]
-        load_drops(landing, history, sorted(ready, key=lambda load: (load.loaded_at, load.name)), stages)
-
-    run(stream_drops(spark, landing.path).writeStream.foreachBatch(merge), f"{history.store.root}/checkpoint", every)
+
+    def load(stages: Stages | None) -> None:
+        known = {*(stages or ()), *(report.name for report in history.reports().values())}
+        # A drop without records may leave no trace in a micro-batch.
+        ready = [each for each in landing.waiting_drops() if each.name in known or landing.read([each.name]).isEmpty()]
+        in_order = sorted(ready, key=lambda drop: (drop.created_at, drop.name))
+        load_drops(landing, history, list(map(load_of, in_order)), stages)
+
+    def merge(lines: DataFrame, _batch_id: int) -> None:
+        load(stage_drops(history, records_of(lines), [drop.name for drop in landing.waiting_drops()]))
+
+    lines = stream_drop_lines(history.spark, landing.path)
+    run(lines.writeStream.foreachBatch(merge), f"{history.store.root}/checkpoint", every)
+    load(None)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from showledger.storage.parquet import ParquetTable
+from showledger.storage.scratch import scratch_scope
 from showledger.storage.store import Store
 
 
@@ -20,7 +21,11 @@ def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) ->
 
 
 def run_into_store(
-    rows: DataFrame, store: Store, update: Callable[[DataFrame], Mapping[str, ParquetTable]], every: str | None = None
+    rows: DataFrame,
+    store: Store,
+    update: Callable[[DataFrame], Mapping[str, ParquetTable]],
+    every: str | None = None,
+    after_each: Callable[[], None] | None = None,
 ) -> None:
     """Publish, for every micro-batch of ``rows``, the new state of the tables that ``update`` has written.
 
@@ -31,11 +36,14 @@ def run_into_store(
     def publish(batch: DataFrame, batch_id: int) -> None:
         published = store.head.notes.get("batch_id", -1)
         if batch_id == published + 1:
-            store.commit(f"batch {batch_id}", replace=update(batch), notes={"batch_id": batch_id})
+            with scratch_scope():
+                store.commit(f"batch {batch_id}", replace=update(batch), notes={"batch_id": batch_id})
         elif batch_id == published:
             # Spark saves the state of the operators above only while the batch is being read.
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"{store.root} is at batch {published}, but its checkpoint is at batch {batch_id}")
+        if after_each:
+            after_each()
 
     run(rows.writeStream.outputMode("update").foreachBatch(publish), f"{store.root}/checkpoint", every)

@@ -67,9 +67,10 @@ class Warehouse:
 
     def history(self) -> DataFrame:
         """Every version of every listing: the stored history, or the input table as long as none is stored."""
-        path = self._lasting_dir and f"{self._lasting_dir}/history"
-        is_stored = path and FileSystem(self.spark, path).exists(path)
-        return self.history_table().read() if is_stored else self.table("event_history")
+        return self.history_table().read() if self.has_stored_history() else self.table("event_history")
+
+    def has_stored_history(self) -> bool:
+        return bool(self._lasting_dir) and FileSystem(self.spark, self.work_dir).exists(f"{self.work_dir}/history")
 
     def current(self) -> DataFrame:
         """The history's current rows. The flag alone decides, not the effective dates."""

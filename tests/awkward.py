@@ -209,6 +209,11 @@ class _Source:
             "2024032110H_events.CSV": (day(21, 10), HEADER, [whole]),
             "2024023000H_events.csv": (day(1), HEADER, [whole]),
             "archive/2024032100H_events.csv": (day(20), HEADER, [whole, whole]),
+            "2024032111H_events.csv": (day(21, 11), 'id,"name', [csv_record(listing("quoted header"))]),
+            "20240321 12:30.csv": (day(21, 12), HEADER, [csv_record(listing("colon"))]),
+            "20240321 12:30.csv/_inner.csv": (day(21, 13), HEADER, [csv_record(listing("inner"))]),
+            f"20240321{'é' * 200}.csv": (day(21, 14), HEADER, [csv_record(listing("long name"))]),
+            **dict.fromkeys(["archive/", "archive", "x", "x/y", "../up", ".x.crc", "%%41"], (day(19), None, [])),
             "_notes.txt": (day(20) + timedelta(microseconds=1), "by hand", []),
         }
         texts = [(name, text) for name, (_, _, content) in objects.items() for text in content] + [("unlisted", whole)]

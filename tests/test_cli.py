@@ -29,6 +29,12 @@ def test_a_jobs_own_parameters_become_typed_options(job, option, text, value):
     assert getattr(parse_arguments([job, "--data-dir", "input", f"--{option}", text]), option) == value
 
 
+def test_a_scheduler_can_ask_for_today(monkeypatch):
+    monkeypatch.setattr("showledger.cli.utc_now", lambda: day(5, 23))
+    words = ["load_drops_to_history", "--data-dir", "input", "--work-dir", "warehouse", "--run-day", "today"]
+    assert parse_arguments(words).run_day == date(2024, 3, 5)
+
+
 def test_a_stored_history_is_not_rolled_back_to_a_default_moment(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(["history_rollback", "--data-dir", "input", "--work-dir", "warehouse"])

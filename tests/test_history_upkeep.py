@@ -1,6 +1,7 @@
 """The stored history over several runs: stops, replays, rollbacks and migrations."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -95,11 +96,17 @@ def test_a_consolidated_history_has_the_same_rows_and_stands_alone(spark, data_d
     assert_same_rows(upkeep.history_merge(spark, data_dir, work_dir), after(LOADS))
 
 
+def consolidated_files(spark, data_dir, work_dir):
+    history = Warehouse(spark, data_dir, work_dir).history_table()
+    history.consolidate()
+    return set(history.read().inputFiles())
+
+
 def test_a_later_consolidation_rewrites_only_the_months_that_loads_reached(spark, tmp_path, work_dir):
     january, february = datetime(2024, 1, 31, 23), datetime(2024, 2, 9)
     history = [version("old", january), version("a", february), version("a"), version("b")]
     data_dir = write_tables(tmp_path / "data", event_history=history, staged_events=staged(*LOADS))
-    before = set(upkeep.history_consolidation(spark, data_dir, work_dir).inputFiles())
+    before = consolidated_files(spark, data_dir, work_dir)
     upkeep.history_merge(spark, data_dir, work_dir)
     consolidated = upkeep.history_consolidation(spark, data_dir, work_dir)
     assert_same_rows(consolidated, merge_one_by_one(history, LOADS)[0])
@@ -130,3 +137,37 @@ def test_a_late_older_load_does_not_overwrite_the_latest_listing(spark, tmp_path
     upkeep.latest_listing_upsert(spark, data_dir, work_dir)
     append_rows(data_dir, "staged_events", rows[3:])
     assert_same_rows(upkeep.latest_listing_upsert(spark, data_dir, work_dir), run_sql(LATEST_LISTING_UPSERT, data_dir))
+
+
+@pytest.mark.parametrize("job", [upkeep.history_rollback, upkeep.history_add_columns])
+def test_a_rewrite_keeps_the_months_that_it_does_not_change(spark, tmp_path, work_dir, job):
+    december, january = datetime(2023, 12, 5), datetime(2024, 1, 5)
+    history = [version("a", december, end=day(1)), version("a", december), version("old", january), version("a")]
+    data_dir = write_tables(tmp_path / "data", event_history=history, listing_pages=[page(1, day(5), [listing("a")])])
+    before, rewritten = consolidated_files(spark, data_dir, work_dir), job(spark, data_dir, work_dir)
+    assert [path.split("/")[-2] for path in before & set(rewritten.inputFiles())] == ["start_month=2024-01"]
+    assert_same_rows(rewritten, job(spark, data_dir))
+
+
+def test_loading_consolidates_now_and_then_and_leaves_no_scratch_tables(spark, data_dir, work_dir, monkeypatch):
+    monkeypatch.setattr("showledger.plans.loading.MAX_TURNS", 2)
+    monkeypatch.setattr("showledger.storage.history.MAX_UNFOLDED_LOADS", 1)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, merged = set(scratch.iterdir()), upkeep.history_merge(spark, data_dir, work_dir)
+    assert_same_rows(merged, after(LOADS))
+    assert any("start_month=" in path for path in merged.inputFiles()) and set(scratch.iterdir()) == before
+
+
+def test_rows_that_arrive_after_their_load_are_merged_or_set_aside(spark, data_dir, work_dir):
+    upkeep.history_merge(spark, data_dir, work_dir)
+    upkeep.latest_listing_upsert(spark, data_dir, work_dir)
+    late = [(day(2), [listing("late"), listing("c", name="old")]), (day(3), [listing("d", name="B")])]
+    append_rows(data_dir, "staged_events", staged(*LOADS, *late)[-3:])
+    for _ in range(2):
+        assert_same_rows(upkeep.history_merge(spark, data_dir, work_dir), [*after(LOADS), version("late", day(2))])
+        latest = upkeep.latest_listing_upsert(spark, data_dir, work_dir)
+        assert_same_rows(latest, run_sql(LATEST_LISTING_UPSERT, data_dir))
+    history = Warehouse(spark, data_dir, work_dir).history_table()
+    follow_ups = [(report.n_rows, report.reason) for report in list(history.reports().values())[len(LOADS) :]]
+    assert follow_ups == [(2, None), (1, "its load was rejected")]
+    assert [(row.id, row.name) for row in history.store.read("superseded").collect()] == [("c", "old")]

@@ -4,21 +4,25 @@ The damaged records and pages in here are made up for the tests.
 """
 
 import csv
+import io
 import logging
 import random
-import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from showledger.plans import history_upkeep, ingest, landing_checks
+from showledger.plans import dashboard, ingest, landing_checks
 from showledger.plans.ingest_sql import BACKFILL_DROPS
 from showledger.schemas import LISTING_COLUMNS
 from showledger.sources import drops, snapshot
 from showledger.sources.landing import LandingFolder
+from showledger.sources.object_names import as_file_name, as_object_name
 from showledger.storage.files import FileSystem
 from showledger.storage.store import Store
+from showledger.streaming.drops import stream_drops_to_history
 from showledger.warehouse import Warehouse
 from tests.brute_force import merge_one_by_one
 from tests.support import (
@@ -155,23 +159,43 @@ def test_only_the_days_drops_are_loaded_into_a_new_history_and_the_rest_by_a_bac
     assert [tuple(row) for row in log.select("drop_name", "reason", "n_rows", "n_current").collect()] == [
         ("2024050200H_events.csv", None, 1, 1),
         ("2024050201H_events.csv", "1 record(s) with wrong number of fields", 2, 1),
-        ("2024050202H_events.csv", "a quote is never closed", 1, 1),
+        ("2024050202H_events.csv", "1 record(s) with a quote that is never closed", 1, 1),
         ("20240502_by hand+1.csv", None, 1, 2),
         ("2024050109H_events.csv", None, 1, 3),
     ]
 
 
-def test_a_mended_drop_is_loaded_once_its_rejection_is_rolled_back(spark, tmp_path, work_dir, landing, caplog):
+@pytest.mark.parametrize("job", [ingest.backfill_drops, stream_drops_to_history])
+def test_every_landing_under_a_known_name_is_loaded_and_logged(spark, tmp_path, work_dir, landing, job):
     no_tables, name = str(tmp_path / "nothing"), "2024030200H_events.csv"
-    write_drop(landing, name, [listing(date="2024-02-30")])
-    ingest.backfill_drops(spark, no_tables, work_dir)
-    write_drop(landing, name, [listing()])
-    assert ingest.backfill_drops(spark, no_tables, work_dir).isEmpty()
-    assert f"{name} was rejected before" in caplog.text
-
-    history_upkeep.history_rollback(spark, no_tables, work_dir, moment=day(1))
-    write_drop(landing, name, [listing()])
-    assert_same_rows(ingest.backfill_drops(spark, no_tables, work_dir), [version(start=day(2))])
+    for minute, row in enumerate([listing("a", date="2024-02-30"), listing("a"), listing("b")]):
+        write_drop(landing, name, [row, listing(None)], landed_at=day(2) + timedelta(minutes=minute))
+        job(spark, no_tables, work_dir)
+    assert_same_rows(job(spark, no_tables, work_dir).select("id"), [{"id": each} for each in ("a", None, "b", None)])
+    reports = Warehouse(spark, no_tables, work_dir).history_table().reports().values()
+    assert [report.status for report in reports] == ["rejected", "applied", "applied"]
+    assert visible_files(landing / "archive") == [name, f"{name}.1"]
+
+
+@pytest.mark.parametrize("job", [ingest.daily_run, dashboard.pages_to_dashboard])
+def test_a_late_page_is_loaded_once_less_what_a_newer_run_supersedes(spark, tmp_path, work_dir, job):
+    pages = [page(5, day(22), [listing(None)]), page(6, day(23), [listing("b", name="new")])]
+    data_dir = write_tables(tmp_path / "data", listing_pages=pages)
+    job(spark, data_dir, work_dir)
+    late_page = page(1, day(22), [listing("late"), listing("b", name="old"), listing(None)])
+    append_rows(data_dir, "listing_pages", [late_page])
+    job(spark, data_dir, work_dir)
+    expected = [*(version(each, day(22)) for each in (None, None, "late")), version("b", day(23), name="new")]
+    assert_same_rows(ingest.daily_run(spark, data_dir, work_dir), expected)
+    (set_aside,) = Store(spark, f"{work_dir}/extracts").read("superseded").collect()
+    assert (set_aside.page_id, set_aside.name, set_aside.reason) == (1, "old", "a newer load already lists the event")
+
+
+def test_the_daily_run_gives_the_same_after_an_extract_that_put_two_runs_in_one_drop(spark, tmp_path, work_dir):
+    runs = [(day(22, 9) + timedelta(minutes=n), [listing(f"e{n}"), listing(None)]) for n in (1, 40)]
+    data_dir = write_tables(tmp_path / "data", listing_pages=[page(number, *run) for number, run in enumerate(runs)])
+    ingest.extract_to_drops(spark, data_dir, work_dir)
+    assert_same_rows(ingest.daily_run(spark, data_dir, work_dir), merge_one_by_one([], runs)[0])
 
 
 def test_a_drop_with_a_quote_out_of_place_is_rejected(spark, tmp_path, work_dir, landing):
@@ -180,22 +204,20 @@ def test_a_drop_with_a_quote_out_of_place_is_rejected(spark, tmp_path, work_dir,
         write_drop(landing, f"202405020{hour}H_events.csv", [sound.replace("Quiet Quartet", name)])
     log = ingest.drop_load_log(spark, str(tmp_path / "nothing"), work_dir)
     assert [row.status for row in log.collect()] == ["rejected", "rejected", "rejected", "applied"]
-    assert all("a quote is out of place" in row.reason for row in log.where("status = 'rejected'").collect())
+    assert all("a quote out of place" in row.reason for row in log.where("status = 'rejected'").collect())
 
 
-@pytest.mark.parametrize("block_bytes", ["128m", "16"])
-def test_quoting_is_judged_as_if_each_file_were_read_whole(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("block_bytes", ["128m", "97"])
+def test_a_file_with_quoted_line_breaks_reads_alike_in_any_number_of_blocks(spark, tmp_path, block_bytes):
     chance = random.Random(5)
-    pieces = ['"a",', '"a\n,""b""\n",', '"\n\n"\n', '"",', "a,", "\n"] * 4 + ['"', "a", '""']
-    texts = {f"{number}.csv": "".join(chance.choices(pieces, k=9)) for number in range(30)}
-    for name, text in texts.items():
-        (tmp_path / name).write_text(text)
-    field = '(?:"(?:[^"]|"")*"|[^",\n]*)'
-    damaged = {name for name, text in texts.items() if not re.fullmatch(f"{field}(?:[,\n]{field})*", text)}
+    pieces = ["a", ",", '"', "\n", "\r\n", "\r", "\\", " ", "\0", "\ufeff", "\uffff", "夜"]
+    records = [["".join(chance.choices(pieces, k=chance.randrange(n))) for _ in LISTING_COLUMNS] for n in (2, 6) * 30]
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    (tmp_path / "one.csv").write_bytes(f'a header with one "\n\n{text.getvalue()}'.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        problems = drops.quoting_problems(spark, str(tmp_path), texts)
-    assert problems.keys() == damaged != texts.keys()
-    assert set(problems.values()) == {"a quote is never closed", "a quote is out of place"}
+        found = rows_of(drops.read_drops(spark, str(tmp_path), ["one.csv"]).where("splits").select(*LISTING_COLUMNS))
+    assert_same_rows(found, [{name: field or None for name, field in zip(LISTING_COLUMNS, row)} for row in records])
 
 
 @pytest.mark.parametrize("with_snapshot", [False, True])
@@ -222,10 +244,10 @@ def test_stage_and_quarantine_together_are_the_input(spark, awkward_tables, work
 
 
 def test_a_sweep_removes_expired_objects_only_and_once(spark, awkward_tables):
-    copy = snapshot.LandingCopy(spark, awkward_tables)
-    files = FileSystem(spark, copy.folder.path)
-    young = {landed.name: files.read_text(landed.path) for landed in copy.unpacked if landed.created_at > day(20)}
-    assert 0 < len(young) < len(copy.unpacked)
+    copy = snapshot.OwnLanding(spark, awkward_tables)
+    files, unpacked = FileSystem(spark, copy.folder.path), copy.folder.objects()
+    young = {landed.name: files.read_text(landed.path) for landed in unpacked if landed.created_at > day(20)}
+    assert 0 < len(young) < len(unpacked)
     for _ in range(2):
         copy.sweep(day(30))
         assert {landed.name: files.read_text(landed.path) for landed in copy.folder.objects()} == young
@@ -233,8 +255,16 @@ def test_a_sweep_removes_expired_objects_only_and_once(spark, awkward_tables):
 
 def test_a_snapshot_cannot_reach_outside_its_folder(spark, tmp_path, work_dir):
     stray = {"object_name": "../../stray.csv", "created_at": day(1), "header_line": None}
-    with pytest.raises(ValueError, match="does not stay inside"):
-        landing_checks.drop_discovery(spark, write_tables(tmp_path / "data", landing_objects=[stray]), work_dir)
+    found = landing_checks.drop_discovery(spark, write_tables(tmp_path / "data", landing_objects=[stray]), work_dir)
+    assert [row.object_name for row in found.collect()] == ["../../stray.csv"]
+    assert [path.parent for path in tmp_path.parent.rglob("*stray.csv")] == [Path(work_dir) / "landing"]
+
+
+@given(st.lists(st.sampled_from(["archive", "/", ".", "_", "%", "%%2F", ":", "x", "é" * 60, "\n"])).map("".join))
+def test_any_object_name_is_stored_reversibly(name):
+    path = as_file_name(name, ["archive/"])
+    assert as_object_name(path) == name
+    assert all(step and step[0] not in "._" and len(step.encode()) < 256 for step in path.split("/"))
 
 
 @pytest.mark.parametrize(

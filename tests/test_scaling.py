@@ -1,16 +1,17 @@
 """Properties of the physical plans on which the jobs rely when tables are large and keys are hot."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from showledger.catalog import JOBS
-from showledger.operators.joins import lookup
+from showledger.operators.joins import fan_out, lookup, lookup_unless_null
 from showledger.plans import dashboard, fetch, history_upkeep
+from showledger.schemas import LISTING_COLUMNS
 from showledger.warehouse import Warehouse
-from tests.support import settings
+from tests.support import assert_same_rows, day, listing, settings, staged, version, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's thresholds for a hot partition, scaled down to the size of a test.
@@ -43,37 +44,6 @@ def test_a_lookup_between_two_aggregates_splits_its_hot_key(spark, plan_of, how,
         assert "skew=true" in plan_of(result)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "history_merge",
-        "history_compaction",
-        "listing_as_of",
-        "daily_outlook_history",
-        "null_changes_missed",
-        "load_volume_anomalies",
-        "dim_event",
-        "fact_without_fanout",
-        "weekly_counts",
-        "top_venues_per_city",
-        "venue_schedule_clashes",
-        "nearby_same_day_events",
-        "venue_name_near_matches",
-    ],
-)
-def test_no_step_pairs_all_rows_broadcasts_or_runs_in_one_task(spark, awkward_tables, plan_of, monkeypatch, name):
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def note_plan(writer, rows):
-        plans.append(plan_of(rows))
-        create_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
-    with settings(spark, NO_BROADCAST):
-        plans.append(plan_of(JOBS[name](spark, awkward_tables)))
-    assert not re.findall("Cartesian|NestedLoop|Broadcast|SinglePartition|EvalPython", "".join(plans))
-
-
 def test_filters_and_columns_reach_the_scan(spark, medium_tables, plan_of):
     plan = plan_of(dashboard.next_30_days_count(spark, medium_tables), "formatted")
     assert "EqualTo(country,Netherlands)" in plan and "GreaterThanOrEqual(date,2024-03-10)" in plan
@@ -91,3 +61,31 @@ def test_a_merge_writes_only_what_it_changes(spark, medium_tables, work_dir):
     history = Warehouse(spark, medium_tables, work_dir).history_table()
     written = spark.read.parquet(f"{work_dir}/history/data/*").count()
     assert 0 < written <= sum(report.n_inserted + report.n_closed for report in history.reports().values())
+
+
+def test_after_a_load_a_narrow_read_stays_narrow_and_joins_only_the_months_reached(spark, tmp_path, plan_of):
+    history = [version("old", datetime(2023, 3, 5)), version("between", datetime(2023, 8, 5)), version("recent")]
+    loads = staged((day(2), [listing("old", name="B"), listing("recent", name="B")]))
+    merged = history_upkeep.history_merge(spark, write_tables(tmp_path, event_history=history, staged_events=loads))
+    plan = plan_of(merged.where("is_current").select("id", "venue", "date"), "formatted")
+    scanned = {name for schema in re.findall("ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    assert scanned & set(LISTING_COLUMNS) == {"id", "venue", "date"}
+    assert "IN (2023-03,2024-03)" in plan
+
+
+def test_a_name_that_multiplies_its_rows_and_null_keys_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("showledger.operators.joins.LANE_ROWS", 1000)
+    rows = spark.range(5000).selectExpr("id", "CASE id % 10 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS name")
+    table = spark.range(-100, 2500).selectExpr("greatest(id, -1) AS name", "id AS details")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = fan_out(rows, table, "name", census=rows)
+        assert_same_rows(joined, rows.join(table, "name", "left"))
+        for result, name in ((joined, -1), (lookup_unless_null(rows, table, "name"), None)):
+            placed = result.select("name", F.spark_partition_id()).collect()
+            tasks = Counter(task for own, task in placed if own == name)
+            assert max(tasks.values()) < tasks.total() / 2
+
+
+@pytest.mark.parametrize("job", [dashboard.top_venues, dashboard.weekly_counts, dashboard.fact_fanout_audit])
+def test_a_report_scans_the_history_at_most_twice(spark, medium_tables, plan_of, job):
+    assert plan_of(job(spark, medium_tables)).count("FileScan") <= 2

@@ -164,3 +164,16 @@ def test_the_incremental_star_is_right_after_each_load_and_after_a_rollback(spar
     history.roll_back(day(2) - timedelta(seconds=1))
     incremental.refresh()
     assert lasting_keys(0) == keys
+
+
+def test_each_load_is_followed_at_once_by_its_update_of_the_star(spark, tmp_path, monkeypatch):
+    labels, commit = [], Store.commit
+
+    def noting_commit(store, label, **changes):
+        labels.append(label.split()[0])
+        commit(store, label, **changes)
+
+    monkeypatch.setattr(Store, "commit", noting_commit)
+    loads = staged((day(2), [listing("a")]), (day(3), [listing("b")]))
+    star_incremental_refresh(spark, write_tables(tmp_path, staged_events=loads))
+    assert labels[-5:] == ["refresh", "applied", "refresh", "applied", "refresh"]

@@ -11,6 +11,7 @@ from showledger.warehouse import Warehouse
 from tests.support import append_rows, assert_same_rows, day, listing, rows_of, staged, version, write_tables
 
 HISTORY = [version("a"), version("a"), version("b", city=None), version("c", end=day(2)), version(None, venue="")]
+HISTORY += [version("a", end=day(9), is_current=True)]
 LOADS = [
     (day(2), [listing("a", venue="Dome"), listing("d"), listing(None)]),
     (day(3), [listing("a", venue="Dome"), listing("d", name="B"), listing("e", country=None)]),

@@ -1,7 +1,14 @@
-"""Every job whose result SQL can state is compared with that SQL, on ordinary, awkward and empty tables."""
+"""Every job whose result SQL can state is compared with that SQL, on ordinary, awkward and empty tables.
+
+The run on the awkward tables also serves to check each job's columns, and the plans of all that it writes.
+"""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from showledger.catalog import JOBS
 from showledger.plans import (
     cities,
     cities_sql,
@@ -9,6 +16,8 @@ from showledger.plans import (
     dashboard_sql,
     fetch,
     fetch_sql,
+    history_repair,
+    history_repair_sql,
     history_upkeep,
     history_upkeep_sql,
     history_views,
@@ -19,6 +28,8 @@ from showledger.plans import (
     ingest_sql,
     landing_checks,
     landing_checks_sql,
+    landing_replay,
+    landing_replay_sql,
     load_checks,
     load_checks_sql,
     neighbours,
@@ -26,8 +37,9 @@ from showledger.plans import (
     star,
     star_sql,
 )
-from showledger.streaming import drops, drops_sql, pages, pages_sql, staged, staged_sql
-from tests.support import assert_same_rows, run_sql
+from showledger.streaming import drops, drops_sql, late_rows, late_rows_sql, pages, pages_sql, staged, staged_sql
+from tests.columns import COLUMNS
+from tests.support import assert_same_rows, run_sql, settings
 
 STATEMENTS = {
     ingest.daily_run: ingest_sql.DAILY_RUN,
@@ -94,9 +106,37 @@ STATEMENTS = {
     staged.stream_change_alerts: staged_sql.STREAM_CHANGE_ALERTS,
     staged.stream_venue_city_counts: staged_sql.STREAM_VENUE_CITY_COUNTS,
     staged.stream_unknown_venues: staged_sql.STREAM_UNKNOWN_VENUES,
+    late_rows.stream_late_row_ledger: late_rows_sql.STREAM_LATE_ROW_LEDGER,
+    history_repair.history_repair: history_repair_sql.HISTORY_REPAIR,
+    landing_replay.landing_lifecycle: landing_replay_sql.LANDING_LIFECYCLE,
 }
 
+# One task may take the partial sums, or the first few rows, of all others.
+_HARMLESS_GATHERING = re.compile(r"Exchange SinglePartition.*\n.*(?:functions=\[partial_|LocalLimit).*")
+_UNSCALABLE = re.compile("Cartesian|NestedLoop|Broadcast|SinglePartition.*\n.*|BatchEvalPython")
+
 
 @pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("tables", ["medium_tables", "empty_tables"], indirect=True)
 def test_job_equals_its_sql(spark, job, tables):
     assert_same_rows(job(spark, tables), run_sql(STATEMENTS[job], tables))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_rows_columns_and_plans_on_awkward_tables(spark, awkward_tables, monkeypatch, name):
+    """No step pairs all rows, insists on a broadcast, runs in one task or calls Python row by row."""
+    job, plans, create_writer = JOBS[name], [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = job(spark, awkward_tables)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        if job in STATEMENTS:
+            assert_same_rows(result, run_sql(STATEMENTS[job], awkward_tables))
+    if name in COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    assert not _UNSCALABLE.findall(_HARMLESS_GATHERING.sub("", "".join(plans)))

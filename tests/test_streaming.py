@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from showledger.sources.landing import LandingFolder
 from showledger.sources.tables import stream_table
 from showledger.storage.store import Store
-from showledger.streaming import drops, pages, pages_sql, staged, staged_sql
+from showledger.streaming import drops, late_rows, late_rows_sql, pages, pages_sql, staged, staged_sql
 from tests import support
 from tests.awkward import awkward_rows
 from tests.brute_force import merge_one_by_one
@@ -21,6 +21,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stop_at,
+    version,
     visible_files,
     write_drop,
     write_tables,
@@ -102,3 +103,17 @@ def test_drops_are_merged_in_order_of_arrival_and_once_across_a_stop(spark, tmp_
         "rejected/2024030800H_events.csv",
         "rejected/2024030800H_events.csv.reason.txt",
     ]
+
+
+def test_every_late_row_gets_its_outcome_also_if_the_stream_ends_within_a_load(spark, tmp_path, work_dir):
+    late = [listing("newer", name="old"), listing("new"), listing(None), listing("changed", name="B"), listing("same")]
+    loads = [(day(3), [listing("first")]), (day(2), late), (day(3), [listing("newer")])]
+    rows = support.staged(*loads, (day(4), [listing("same", name="B")]), (day(3), [listing("first", name="B")] * 2))
+    data_dir = write_tables(tmp_path / "data", event_history=map(version, ("changed", "same")), staged_events=rows[:4])
+    so_far = late_rows.stream_late_row_ledger(spark, data_dir, work_dir)
+    assert {row.outcome for row in so_far.collect()} == {"inserted"}
+    append_rows(data_dir, "staged_events", rows[4:])
+    ledger = late_rows.stream_late_row_ledger(spark, data_dir, work_dir)
+    outcomes = ["superseded", "inserted", "inserted", "closing", "unchanged", "rejected", "rejected"]
+    assert [row.outcome for row in ledger.orderBy("row_id").collect()] == outcomes
+    assert_same_rows(ledger, run_sql(late_rows_sql.STREAM_LATE_ROW_LEDGER, data_dir))

@@ -91,8 +91,8 @@ def _reach_after(reach: int, tag: int, trigger: int) -> int:
 
 
 def composed_grammar() -> Transducer:
-    rules = [(_insult, (False, False)), (_threat, 0), (_negation, 0), (_reported_speech, "plain"), (_target, (False, False))]
-    return reduce(Transducer.then, (Transducer.from_rule(rule, start, len(Tag)) for rule, start in rules))
+    starts = {_insult: (False, False), _threat: 0, _negation: 0, _reported_speech: "plain", _target: (False, False)}
+    return reduce(Transducer.then, (Transducer.from_rule(rule, start, len(Tag)) for rule, start in starts.items()))
 
 
 def normal_words(texts: pa.Array) -> Words:

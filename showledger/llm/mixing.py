@@ -135,7 +135,10 @@ def _stream_of(source: str) -> Column:
 
 
 def _with_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Add ``target``, by water filling: the level is the highest that capping the k scarcest sources gives."""
+    """Add ``target``, by water filling: the level is the highest that capping the k scarcest sources gives.
+
+    The windows here and in ``_with_quotas`` run over one row per source.
+    """
     positive = weights.where("weight > 0").groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     order = "ORDER BY cap / weight NULLS LAST, stream"
     capped = f"coalesce(sum(cap) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
@@ -152,7 +155,8 @@ def _with_quotas(sources: DataFrame, length: int) -> DataFrame:
     """Add the ``quota`` of whole tokens, ``n_blocks``, the ``n_draws`` that fill the quota, and as many tickets."""
     epochs, rest = "quota DIV greatest(source_size, 1)", "quota % greatest(source_size, 1)"
     return (
-        sources.selectExpr("*", "bigint(round(target)) AS quota", f"(source_size + {length - 1}) DIV {length} AS n_blocks")
+        sources.selectExpr("*", "bigint(round(target)) AS quota")
+        .selectExpr("*", f"(source_size + {length - 1}) DIV {length} AS n_blocks")
         .selectExpr("*", f"({epochs}) * n_blocks + ({rest} + {length - 1}) DIV {length} AS n_draws")
         .selectExpr("*", "sum(n_draws) OVER (ORDER BY stream ROWS UNBOUNDED PRECEDING) - n_draws AS first_ticket")
     )

@@ -63,7 +63,9 @@ class PhraseIndex:
         """One row per indexed row, with its ``KEY``, ``doc_id`` and ``n_words``."""
         return self.table.where("document.id IS NOT NULL").select("segment", "document.*")
 
-    def search(self, items: DataFrame, window: int | None = None, slop: int = 0, pass_bytes: int = 8 << 20) -> DataFrame:
+    def search(
+        self, items: DataFrame, window: int | None = None, slop: int = 0, pass_bytes: int = 8 << 20
+    ) -> DataFrame:
         """Where the ``text`` of each item occurs: ``KEY``, ``doc_id``, ``item_id``, ``first_word`` and ``end_word``.
 
         With a ``window``, any so many consecutive words of an item are a phrase, and a shorter item is one. A match has

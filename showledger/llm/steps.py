@@ -12,7 +12,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step once that step is written, not at some later garbage collection."""
+    """Have Spark drop the shuffle files of each step once it is written, not at a later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

@@ -134,7 +134,8 @@ def _cut(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
         at_once = max(1, BATCH_BYTES // stride)
         for batch in text_batches(batches):
             whole = batch["text"].to_pylist()
-            chunks = [(row, at) for row, text in enumerate(whole) for at in range(0, max(len(text) - overlap, 1), stride)]
+            reaches = [max(len(text) - overlap, 1) for text in whole]
+            chunks = [(row, at) for row, reach in enumerate(reaches) for at in range(0, reach, stride)]
             for first in range(0, len(chunks), at_once):
                 rows, starts = zip(*chunks[first : first + at_once])
                 parts = [whole[row][at : at + stride + overlap] for row, at in zip(rows, starts)]

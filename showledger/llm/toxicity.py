@@ -151,7 +151,8 @@ def _learn_stems(sample: DataFrame, clean_weight: float, max_stems: int) -> dict
     )
     evidence = _with_stems(uses.where("toxic = 1")).join(F.broadcast(candidates), "stem")
     n_uses = F.map_from_entries(F.collect_list(F.struct("digest", "count"))).alias("n_uses")
-    evidence = evidence.groupBy(*candidates.columns, "digest").count().groupBy(*candidates.columns).agg(n_uses).collect()
+    per_document = evidence.groupBy(*candidates.columns, "digest").count()
+    evidence = per_document.groupBy(*candidates.columns).agg(n_uses).collect()
 
     # The rare words of a much-copied toxic document look telling too, but explain nothing that real insults do not.
     stems, n_explanations = {}, Counter()

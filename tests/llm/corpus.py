@@ -54,11 +54,6 @@ def assert_clashing_columns_survive(rows):
     assert rows and all(row[name] == f"own {name}" for row in rows for name in CLASHING)
 
 
-def corpus_order(rows):
-    """The distinct pairs of id and text, by id, with null last."""
-    return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
-
-
 def stored(data_dir, table):
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 

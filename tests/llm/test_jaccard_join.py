@@ -20,7 +20,8 @@ def shingles(text, n_words=5):
 
 
 def all_links(sets, threshold):
-    similarities = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a}
+    pairs = combinations(enumerate(sets), 2)
+    similarities = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in pairs if a}
     return {pair: similarity for pair, similarity in similarities.items() if similarity >= threshold}
 
 
@@ -74,7 +75,7 @@ def test_links_are_all_similar_pairs_of_different_sets(spark):
     set_ids, expected = dict(members.collect()), all_links(list(map(shingles, texts)), Fraction(3, 4))
     assert expected[len(texts) - 3, len(texts) - 2] == Fraction(3, 4)
     assert {frozenset((a, b)): similarity for a, b, similarity in links.collect()} == {
-        frozenset((set_ids[i], set_ids[j])): float(similarity) for (i, j), similarity in expected.items() if similarity < 1
+        frozenset((set_ids[i], set_ids[j])): float(share) for (i, j), share in expected.items() if share < 1
     }
 
 

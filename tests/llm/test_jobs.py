@@ -11,16 +11,15 @@ import pytest
 
 from showledger.llm import jobs, jobs_sql
 from showledger.storage import scratch
+from tests.llm.brute_force import PIECES, reshared_targets, whole_text_encoder, without_repeats
 from tests.llm.corpus import plan_of, stored
-from tests.llm.test_mixing import reshared_targets
-from tests.llm.test_repeated_substrings import by_brute_force
-from tests.llm.test_token_counts import PIECES, whole_text_encoder
 from tests.support import assert_dense, assert_same_rows, rows_of
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
 COLUMNS = {
-    jobs.line_chunk_dedup: "doc_id bigint, text string, n_lines bigint, n_removed_lines bigint, n_removed_chunks bigint",
+    jobs.line_chunk_dedup: "doc_id bigint, text string, n_lines bigint, n_removed_lines bigint, "
+    "n_removed_chunks bigint",
     jobs.kd_tree_shards: "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, "
     "grown_shard int",
     jobs.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string",
@@ -115,7 +114,7 @@ def test_token_counts_equal_those_of_the_tokenizer(spark, medium_tables, texts):
 def test_substring_dedup_equals_brute_force(spark, medium_tables, texts):
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (kept, spans) in by_brute_force(texts.items(), 100).items()
+        for (doc_id, text), (kept, spans) in without_repeats(texts.items(), 100).items()
     ]
     assert sorted(map(tuple, jobs.substring_dedup(spark, medium_tables).collect())) == expected
 

@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def test_chunks_tile_a_text_and_resist_shifts(spark, min_lines, window):
 def test_every_later_copy_of_a_chunk_goes_and_nothing_else(spark):
     rng = random.Random(2)
     passages = [lines(rng, size) for size in (3, 12, 30)]
-    texts = ["\n".join(sum((lines(rng, rng.randint(0, 5)) + rng.choice(passages) for _ in "ab"), [])) for _ in range(60)]
+    halves = [lines(rng, rng.randint(0, 5)) + rng.choice(passages) for _ in range(120)]
+    texts = ["\n".join(first + second) for first, second in batched(halves, 2)]
     seen, expected = set(), []
     for chunks in chunks_of(spark, texts):
         kept = []

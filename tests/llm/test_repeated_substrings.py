@@ -1,6 +1,5 @@
 import os
 import random
-import re
 
 import numpy as np
 import pytest
@@ -9,44 +8,22 @@ from hypothesis import strategies as st
 
 from showledger.llm.burrows_wheeler import common_prefixes, suffix_array
 from showledger.llm.repeated_substrings import remove_repeated_substrings
-from tests.llm.corpus import (
-    assert_clashing_columns_survive,
-    corpus_order,
-    documents,
-    edited,
-    odd_rows,
-    prose,
-    with_clashing_columns,
-)
+from tests.llm.brute_force import without_repeats
+from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def by_brute_force(rows, length):
-    """For each id and text, the bytes kept and the spans removed."""
-    seen, results = set(), {}
-    for doc_id, text in corpus_order(rows):
-        data = (text or "").encode()
-        covered = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] in seen:
-                covered[start : start + length] = b"\1" * length
-            seen.add(data[start : start + length])
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", covered)]
-        results[doc_id, text] = bytes(byte for byte, is_covered in zip(data, covered) if not is_covered), spans
-    return results
-
-
 def assert_like_brute_force(found, rows, length):
-    expected = by_brute_force(rows, length)
+    expected = without_repeats(rows, length)
     assert len(found) == len(rows)
     for row in found:
         assert (row["kept"], row["removed"]) == expected[row["doc_id"], row["text"]]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=30).map(bytes), st.integers(1, 4), st.integers(1, 40))
+@given(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=30), st.integers(1, 4), st.integers(1, 40))
 def test_common_prefixes_are_exact_up_to_the_limit(unit, repeats, limit):
-    block = unit * repeats
+    block = bytes(unit) * repeats
     order = suffix_array(block, limit)
     heads = [(block * (limit + 1))[start : start + limit] for start in order]
     assert heads == sorted(heads)

@@ -23,7 +23,8 @@ def test_a_square_is_cut_into_quadrants_and_written_in_slot_order(spark, tmp_pat
     rows = [(20 * x + y, f"{x:02}{y:02}", x, 1000.0 * y) for x in range(20) for y in range(20)]
     docs = local_table(spark, rows, "doc_id bigint, text string, x int, y double")
     sharded = assign_shards(docs, ["x", "y"], target_bytes=2000)
-    quadrants = {shard: {(row["x"] // 10, row["y"] // 10_000) for row in own} for shard, own in by_shard(sharded).items()}
+    shards = by_shard(sharded)
+    quadrants = {shard: {(row["x"] // 10, row["y"] // 10_000) for row in own} for shard, own in shards.items()}
     assert quadrants == {0: {(0, 0)}, 1: {(0, 1)}, 2: {(1, 0)}, 3: {(1, 1)}}
     write_shards(sharded, str(tmp_path / "shards"))
     assert [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.rglob("*.parquet")] == [list(range(100))] * 4

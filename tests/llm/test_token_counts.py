@@ -1,26 +1,14 @@
-import os
 import random
 from collections import Counter
 
 import pytest
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from showledger.llm import token_counts
 from showledger.llm.token_counts import tokenize
+from tests.llm.brute_force import PIECES, whole_text_encoder
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 
-PIECES = "piece_bpe_32k.model"
-
-
-def whole_text_encoder(vocabulary):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    if vocabulary.endswith(".model"):
-        return SentencePieceProcessor(model_file=path).encode
-    model = Tokenizer.from_file(path)
-    return lambda text: model.encode(text, add_special_tokens=False).ids
-
 
 @pytest.mark.parametrize("vocabulary", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_spliced_chunks_equal_the_encoding_of_the_whole_text(spark, vocabulary):

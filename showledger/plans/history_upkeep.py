@@ -174,7 +174,7 @@ def fold_equal_versions(history: DataFrame) -> DataFrame:
         "effective_end_date IS NULL AS endless",
         "1L AS n_rows",
     ).withColumn("fingerprint", F.xxhash64("listing"))
-    shared = rows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    shared = materialize(rows.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     united = [F.max("until").alias("until"), F.bool_or("endless").alias("endless"), F.sum("n_rows").alias("n_rows")]
     by_start = Window.partitionBy("fingerprint", "listing").orderBy("since")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)

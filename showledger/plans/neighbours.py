@@ -47,9 +47,9 @@ def clashing_bookings(current: DataFrame, hours: int) -> DataFrame:
     """``n_clashes`` is the number of bookings around one at its venue, less those of its own event. No pairs form."""
     booking = ["id", "venue", "city", "datetime"]
     booked = current.where("id IS NOT NULL AND venue != '' AND city IS NOT NULL AND datetime IS NOT NULL")
-    bookings, reach = distinct_sets(booked, booking), hours * MICROS_PER_HOUR
+    bookings, reach = materialize(distinct_sets(booked, booking)), hours * MICROS_PER_HOUR
     at_venue = rows_around(bookings, ["venue", "city"], "datetime", reach, "n_around").where("n_around > 1")
-    booked_twice = distinct_sets(rows_of_keys_having(booked, ["id"], "min(datetime) < max(datetime)"), booking)
+    booked_twice = rows_of_keys_having(bookings, ["id"], "min(datetime) < max(datetime)")
     own = rows_around(booked_twice, ["id", "venue", "city"], "datetime", reach, "n_own")
     counted = lookup(lookup(bookings, at_venue, ["datetime", "venue", "city"], "inner"), own, booking)
     return counted.selectExpr(*booking, "n_around - coalesce(n_own, 1) AS n_clashes").where("n_clashes > 0")

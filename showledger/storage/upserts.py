@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from showledger.operators.grouping import aggregate_by
 from showledger.operators.ranking import greatest_per_key
+from showledger.storage.files import FileSystem
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.store import Store
 
@@ -17,7 +18,8 @@ class UpsertTable:
     """A table of a store that is merged on read.
 
     An upsert only adds a folder. ``combine`` reduces the stored rows to one per key; it must not matter to it in
-    which order, or in how many steps, it gets to see them. At ``max_folders`` the next upsert rewrites the table.
+    which order, or in how many steps, it gets to see them. Beyond ``max_folders``, the newer half of the folders is
+    combined into one. An older folder joins in only if it is no larger than all after it, so the bulk seldom does.
     """
 
     store: Store
@@ -34,7 +36,12 @@ class UpsertTable:
         addition = rows if isinstance(rows, ParquetTable) else self.store.write(rows)
         table = self.store.head.tables[self.name].plus(addition)
         if len(table.folders) > self.max_folders:
-            table = self.store.write(self.combine(table.read(self.store.spark)))
+            sizes = list(map(FileSystem(self.store.spark, self.store.root).size, table.folders))
+            n_kept = len(sizes) // 2
+            while n_kept and sizes[n_kept - 1] <= sum(sizes[n_kept:]):
+                n_kept -= 1
+            newest = ParquetTable(table.schema, table.folders[n_kept:]).read(self.store.spark)
+            table = ParquetTable(table.schema, table.folders[:n_kept]).plus(self.store.write(self.combine(newest)))
         return {self.name: table}
 
 

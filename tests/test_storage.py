@@ -68,6 +68,23 @@ def test_only_what_lies_in_a_folder_of_ones_own_making_can_be_removed(spark, tmp
     assert [path.name for path in tmp_path.iterdir()] == ["own too"]
 
 
+def test_small_upserts_leave_the_bulk_of_a_table_as_it_is(spark, work_dir):
+    store = Store(spark, work_dir)
+    table = UpsertTable(store, "counts", add_up("n"), max_folders=2)
+    store.publish(table.name, spark.range(100_000).selectExpr("id", "1L AS n"))
+    for key in range(4):
+        store.commit("upsert", replace=table.upserted(spark.range(key, key + 1).selectExpr("id", "-1L AS n")))
+    assert store.head.tables[table.name].folders[:-1] == store.at(1).tables[table.name].folders
+    assert table.read().count() == 100_000 - 4
+
+
+def test_the_newest_of_any_number_of_commits_is_found(spark, work_dir):
+    for number in range(18):
+        store = Store(spark, work_dir)
+        assert store.head.number == number
+        store.commit("next")
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

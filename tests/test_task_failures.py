@@ -1,24 +1,11 @@
 """Tasks that fail after doing their work, and are then run again, change neither rows nor counts nor keys."""
 
-from pyspark import TaskContext
-
 from showledger.plans import dashboard_sql, history_upkeep_sql, star_sql
 from showledger.plans.dashboard import venue_city_report
 from showledger.plans.loading import load_log, merge_staged
 from showledger.plans.star import build_star, check_star
 from showledger.warehouse import Warehouse
-from tests.support import assert_dense, assert_same_rows, run_sql
-
-
-def failing_once(rows):
-    """The same rows, but every task that reads them fails at the end of its first attempt."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("made to fail by the test")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support import assert_dense, assert_same_rows, failing_once, run_sql
 
 
 def test_merge(spark, awkward_tables):

@@ -25,6 +25,7 @@ _CELLS = 1 << 20
 _PROBES = 8
 # Bounds are loosened by this share of the squared lengths, far more than rounding can take from them.
 _ROUNDING = 1e-9
+_LARGEST_INTEGER = 9 * 10**18
 
 
 def nearest_neighbours(
@@ -37,8 +38,8 @@ def nearest_neighbours(
     own id. Both sides are cut into blocks of about ``block_values`` numbers, and each pair of blocks is one small task.
 
     Short vectors are padded with zeros. Of rows that share an id, the greatest vector counts. A row takes no part if
-    its id or vector is null, a component is null or not finite, or the vector's length is 10**9 or more for integers
-    (10**150 otherwise), which could overflow a score.
+    its id or vector is null, or a component or the squared length is null or not finite. An integer score beyond
+    9 * 10**18 either way would not fit its type, and is given as that limit.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {METRICS}")
@@ -78,7 +79,7 @@ def _usable(vectors: DataFrame, kind: str) -> tuple[DataFrame, Measures]:
     squared_length = "aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x))"
     usable = (
         vectors.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{kind}>) AS embedding")
-        .where(f"vec_id IS NOT NULL AND {squared_length} < {'1e18' if kind == 'bigint' else '1e300'}")
+        .where(f"vec_id IS NOT NULL AND {squared_length} < double('inf')")
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
     )
@@ -99,14 +100,23 @@ class _Block:
         self.summaries = [segment_summaries(self.vectors, length) for length in lengths]
 
 
+def _scores(left: np.ndarray, right: np.ndarray, by_distance: bool, limit: float) -> np.ndarray:
+    """The score of each pair of rows. Integers wrap around, so floats tell where a score is beyond the limit."""
+    scores = np.einsum("ij,ij->i", *((left - right, right - left) if by_distance else (left, right)))
+    if limit < np.inf:
+        rough = _scores(left.astype(float), right.astype(float), by_distance, np.inf)
+        scores[rough > limit], scores[rough < -limit] = limit, -limit
+    return scores
+
+
 def _search_tile(queries: _Block, candidates: _Block, k: int, by_distance: bool) -> pa.Table:
+    may_be_huge = 2 * (queries.squares.max(initial=0) + candidates.squares.max(initial=0)) > _LARGEST_INTEGER
+    limit = _LARGEST_INTEGER if may_be_huge and queries.vectors.dtype == np.int64 else np.inf
+
     def exact(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        scores, at_once = np.empty(len(rows), queries.vectors.dtype), max(1, _CELLS // queries.vectors.shape[1])
-        for first in range(0, len(rows), at_once):
-            part = slice(first, first + at_once)
-            left, right = queries.vectors[rows[part]], candidates.vectors[columns[part]]
-            scores[part] = np.einsum("ij,ij->i", *((left - right, right - left) if by_distance else (left, right)))
-        return scores
+        parts = np.array_split(np.stack((rows, columns)), 1 + len(rows) * queries.vectors.shape[1] // _CELLS, axis=1)
+        pairs = ((queries.vectors[own], candidates.vectors[others]) for own, others in parts)
+        return np.concatenate([_scores(left, right, by_distance, limit) for left, right in pairs])
 
     def best_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         columns = np.arange(len(candidates.ids))
@@ -121,7 +131,7 @@ def _search_tile(queries: _Block, candidates: _Block, k: int, by_distance: bool)
                 scores = exact(np.repeat(rows, n_probes), columns[probes].ravel()).reshape(probes.shape)
                 scores = np.where(np.take_along_axis(alive, probes, axis=1), scores, -np.inf)
                 bar = np.maximum(bar, np.sort(scores, axis=1)[:, -k])
-            alive &= bounds >= bar[:, None]
+            alive &= np.maximum(bounds, -limit) >= bar[:, None]
             wanted = alive.any(axis=0)
             alive, columns = alive[:, wanted], columns[wanted]
         row, column = np.nonzero(alive)

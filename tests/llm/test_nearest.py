@@ -40,3 +40,9 @@ def test_odd_rows(spark):
         *[(2, 1, 1, 0.5), (2, 2, 3, 0)],
         *[(3, 1, 1, 0), (3, 2, 2, 0)],
     ]
+
+
+def test_huge_integers_score_exactly_or_at_the_limit(spark):
+    table = vectors(spark, [(0, [3, 1]), (1, [10**18, 1]), (2, [2**62, 0]), (3, [-(2**62), 0])], "bigint")
+    found = nearest_neighbours(table.where("vec_id = 0"), table, 3).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in found] == [(2, 9 * 10**18), (1, 3 * 10**18 + 1), (3, -9 * 10**18)]

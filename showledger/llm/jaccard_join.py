@@ -52,20 +52,20 @@ class JaccardJoin:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+        """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to, to every row.
 
         A document without an id links like the others; a group of only such documents has a null ``component_id``.
         """
-        grouped = in_steps(docs.sparkSession, lambda: self._grouped(docs))
-        return grouped.selectExpr("doc_id", "size AS n_shingles", "leader.doc_id AS component_id")
+        rows = lookup(keyed(docs), in_steps(docs.sparkSession, lambda: self._grouped(docs)), KEY)
+        return unpacked(rows, n_shingles=F.col("size"), component_id=F.col("leader.doc_id"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One input row of each group: that with the smallest id."""
+        """Of each group, the document with the smallest id. If several rows have its id and text, any one of them."""
         leaders = in_steps(docs.sparkSession, lambda: self._grouped(docs).select("leader.*").select(*KEY).distinct())
         return unpacked(keyed(docs).dropDuplicates(KEY).join(leaders, KEY, "semi"))
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The join itself, with copies folded: each row's ``doc_id`` and ``set_id``, and all links between sets.
+        """The join itself, with copies folded: each ``doc_id`` with its ``set_id``, and all links between sets.
 
         Links have ``set_id``, ``other_set_id`` and ``similarity``. A family of n near copies has up to n squared of
         them, which ``groups`` never lists.
@@ -83,13 +83,13 @@ class JaccardJoin:
         members = materialize(_sifted(docs, *measure))
         left = members.where("text IS NOT NULL").select("node", "text").dropDuplicates(["node"])
         profiles = in_steps(docs.sparkSession, lambda: _profiles(materialize(left), *measure))
-        return members.drop("text"), profiles, materialize(_buckets(profiles))
+        return members.drop("text").distinct(), profiles, materialize(_buckets(profiles))
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         members, profiles, buckets = self._index(docs)
         rooted = materialize(_with_roots(members, self._components(profiles, buckets)))
         leaders = rooted.groupBy("root").agg(F.min(F.struct(*KEY, "doc_id")).alias("leader"))
-        return lookup(rooted, leaders, ["root"]).select("doc_id", "size", "leader")
+        return lookup(rooted, leaders, ["root"]).select(*KEY, "size", "leader")
 
     def _components(self, profiles: DataFrame, buckets: DataFrame) -> DataFrame:
         """``node`` and ``root`` of linked sets, found without comparing sets that are already connected.

@@ -70,7 +70,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: chains of texts that share three quarters of their five-word shingles."""
-    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin().groups(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in whole steps of 1/256."""
-    quantised = "transform(embedding, x -> if(abs(double(x)) < 1e15, floor(256 * double(x)), NULL)) AS embedding"
+    quantised = "transform(embedding, x -> if(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS embedding"
     vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", quantised)
     return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 

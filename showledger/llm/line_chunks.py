@@ -51,7 +51,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
         .groupBy(*KEY)
         .agg(F.collect_list("chunk").alias("originals"))
     )
-    removed = F.array_except(F.coalesce("suspects", none), F.coalesce("originals", none))
+    removed = _except(F.coalesce("suspects", none), F.coalesce("originals", none))
     judged = marked.join(originals, KEY, "left").select("row", lines.alias("lines"), removed.alias("removed"))
     return unpacked(
         judged,
@@ -104,6 +104,16 @@ def _with_bytes(rows: DataFrame, lines: Column, chunks_of: Callable[[Column], Co
     return rows.select(*KEY, F.inline(F.when(F.isnotnull("row.text"), _once(lines, cut))))
 
 
+def _except(chunks: Column, others: Column) -> Column:
+    """``array_except`` by way of one number per chunk, since on structs it takes quadratic time."""
+
+    def as_number(chunk: Column) -> Column:
+        return F.shiftleft(chunk.first_line.cast("bigint"), 32) + chunk.n_lines
+
+    left = F.array_except(F.transform(chunks, as_number), F.transform(others, as_number))
+    return F.transform(left, lambda number: F.struct(F.shiftright(number, 32), number % 2**32)).cast(_CHUNKS)
+
+
 def _without(lines: Column, removed: Column) -> Column:
     """The text of the lines before, between and after the ``removed`` chunks, which must be in order."""
 

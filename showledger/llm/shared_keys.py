@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.llm.arrays import byte_lengths, run_starts, scramble, text_batches
+from showledger.operators.joins import lookup
+from showledger.storage.parquet import measured
+from showledger.storage.scratch import materialize
 
 _BATCH_BYTES = 8 << 20
+_ROW_BYTES = 64
 _HALF = np.uint64(32)
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
@@ -28,9 +32,10 @@ def map_with_shared_keys(
     """Apply ``finish`` to all rows of ``texts``, a slice at a time, with a test for keys that occur more than once.
 
     ``keys_of`` lists the 64-bit keys of a slice, each as often as it counts. The test never misses a shared key, and
-    passes about one in 4,000 of the others. The columns beside ``text`` must tell the rows apart.
+    passes about one in 4,000 of the others. The columns beside ``text`` must tell the rows apart. A repeated row is
+    finished at least once.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, n_bytes = _without_floods(texts)
     n_groups = max(4 * texts.sparkSession.sparkContext.defaultParallelism, ceil(n_bytes / _BATCH_BYTES))
 
     def codes_of(keys: np.ndarray) -> np.ndarray:
@@ -64,6 +69,19 @@ def map_with_shared_keys(
     return texts.withColumn("batch", batch).groupBy("batch").cogroup(answers).applyInArrow(conclude, schema)
 
 
+def _without_floods(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Reduce each row that is repeated often enough to overfill a batch to one. Also returns the bytes of all rows."""
+    identity = texts.drop("text").columns
+    n_bytes = F.sum(F.octet_length("text") + _ROW_BYTES)
+    is_flood = (F.count("*") > 1) & (n_bytes > _BATCH_BYTES)
+    sizes = texts.groupBy(*identity).agg(n_bytes.alias("n_bytes"), is_flood.alias("is_flood"))
+    sizes, totals = measured(sizes, n_bytes=F.sum("n_bytes"), n_floods=F.count_if("is_flood"))
+    floods = materialize(sizes.where("is_flood").select(*identity))
+    if totals.get["n_floods"]:
+        texts = lookup(texts, floods, identity, "anti").union(lookup(texts, floods, identity, "semi").distinct())
+    return texts, totals.get["n_bytes"] or 0
+
+
 def _slices(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     return text_batches(rows.to_batches())
 

@@ -65,7 +65,7 @@ def test_groups_are_the_components_of_all_links(spark, monkeypatch, n_words, thr
     for i, j in all_links(sets, threshold):
         low, high = sorted((component[i], component[j]))
         component = [low if own == high else own for own in component]
-    found = JaccardJoin(n_words, threshold).groups(documents(spark, texts)).collect()
+    found = JaccardJoin(n_words, threshold).groups(documents(spark, texts)).drop("text").collect()
     assert sorted(map(tuple, found)) == [(i, len(own), component[i]) for i, own in enumerate(sets)]
 
 
@@ -82,7 +82,8 @@ def test_links_are_all_similar_pairs_of_different_sets(spark):
 def test_odd_rows(spark):
     docs, copied = with_clashing_columns(documents(spark, odd_rows())), dict(odd_rows())[-7]
     expected = [(doc_id, len(shingles(text)), -7 if text == copied else doc_id) for doc_id, text in odd_rows()]
-    assert Counter(map(tuple, JaccardJoin().groups(docs).collect())) == Counter(expected)
+    grouped = JaccardJoin().groups(docs).select("doc_id", "n_shingles", "component_id")
+    assert Counter(map(tuple, grouped.collect())) == Counter(expected)
     kept = rows_of(JaccardJoin().deduplicate(docs))
     assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(set(odd_rows()) - {(None, copied)})
     assert_clashing_columns_survive(kept)

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 Rule = Callable[[DataFrame, Series], Outcome]
 # The typed rows of each load, by its name. A load without rows maps to an empty table.
-Stages = defaultdict[str, ParquetTable]
+Stages = dict[str, ParquetTable]
 
 SUPERSEDED = "a newer load already lists the event"
 
@@ -127,8 +127,7 @@ def write_stages(history: HistoryTable, rows: DataFrame, names: Sequence[str]) -
     # Not every name would do for a folder.
     keyed = rows.selectExpr(*LISTING_COLUMNS, "load", "problem", "sha1(load) AS stage")
     written = history.store.write_split(keyed, by="stage")
-    by_key = {sha1(name.encode()).hexdigest(): name for name in names}
-    return defaultdict(written.default_factory, {by_key[key]: written[key] for key in by_key.keys() & written.keys()})
+    return {name: written[sha1(name.encode()).hexdigest()] for name in names}
 
 
 def merge_stages(history: HistoryTable, loads: Sequence[Load], stages: Stages) -> Iterator[LoadReport]:
@@ -182,7 +181,7 @@ def load_drops(
     if not names:
         return []
     if unread := [name for name in names if name not in (stages or {})]:
-        stages = stage_drops(history, landing.read(unread), unread) | dict(stages or {})
+        stages = stage_drops(history, landing.read(unread), unread) | (stages or {})
     reports = []
     for report in merge_stages(history, loads, stages):
         _file_away(landing, report)

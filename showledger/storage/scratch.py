@@ -15,11 +15,11 @@ _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir`` or, where that is not set, in the session's warehouse folder."""
-    shared = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    context = spark.sparkContext
+    if not (shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()):
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if shared.startswith("file:") and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"{shared.rstrip('/')}/showledger-{uuid.uuid4().hex}"
 
 

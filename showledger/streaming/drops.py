@@ -28,16 +28,17 @@ def watch_landing(landing: LandingFolder, history: HistoryTable, every: str | No
     under a known name is taken along with the next micro-batch, or when the stream ends.
     """
 
-    def load(stages: Stages | None) -> None:
-        known = {*(stages or ()), *(report.name for report in history.reports().values())}
-        # A drop without records may leave no trace in a micro-batch.
-        ready = [each for each in landing.waiting_drops() if each.name in known or landing.read([each.name]).isEmpty()]
+    def load(stages: Stages) -> None:
+        known = {*stages, *(report.name for report in history.reports().values())}
+        # A file without a single byte leaves no trace in a micro-batch.
+        ready = [drop for drop in landing.waiting_drops() if drop.name in known or not drop.n_bytes]
         in_order = sorted(ready, key=lambda drop: (drop.created_at, drop.name))
         load_drops(landing, history, list(map(load_of, in_order)), stages)
 
     def merge(lines: DataFrame, _batch_id: int) -> None:
-        load(stage_drops(history, records_of(lines), [drop.name for drop in landing.waiting_drops()]))
+        names = [name for (name,) in lines.select("drop_name").distinct().collect()]
+        load(stage_drops(history, records_of(lines), names))
 
     lines = stream_drop_lines(history.spark, landing.path)
     run(lines.writeStream.foreachBatch(merge), f"{history.store.root}/checkpoint", every)
-    load(None)
+    load({})

@@ -90,10 +90,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_a_cluster_uses_its_warehouse_unless_that_is_local():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
     assert scratch_path(session).startswith("hdfs:///warehouse/showledger-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context))
 
 
 def test_only_the_outcome_of_several_steps_stays_in_scratch_space(spark):

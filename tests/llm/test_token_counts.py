@@ -24,16 +24,16 @@ def test_spliced_chunks_equal_the_encoding_of_the_whole_text(spark, vocabulary):
 
 
 def test_only_texts_that_do_not_align_are_encoded_again(spark, monkeypatch):
-    rounds, cut = [], token_counts._cut
+    passes, cut = [], token_counts._cut
 
     def noting_cut(texts, stride, overlap):
-        rounds.append((overlap, texts.count()))
+        passes.append((overlap, texts.count()))
         return cut(texts, stride, overlap)
 
     monkeypatch.setattr(token_counts, "_cut", noting_cut)
     texts = [prose(random.Random(6), 900), "-" * 500 + prose(random.Random(7), 900)]
     tokenize(documents(spark, texts), PIECES, chunk_chars=301, overlap_chars=120)
-    assert rounds == [(120, 2), (960, 1)]
+    assert passes == [(120, 2), (960, 1)]
 
 
 def test_odd_rows(spark):

@@ -23,7 +23,7 @@ from showledger.llm.arrays import bounds_of, lists_of
 from showledger.llm.parity_sketches import SKETCH_WORDS, shingle_sets
 from showledger.llm.rows import KEY, KEY_COLUMNS, keyed, text_or_empty, unpacked
 from showledger.llm.shared_keys import IsShared, map_with_shared_keys
-from showledger.llm.steps import in_steps, shuffles_released
+from showledger.llm.steps import frugally, in_steps
 from showledger.operators.components import connected_components
 from showledger.operators.joins import lookup
 from showledger.storage.scratch import materialize, materialize_and_measure
@@ -31,7 +31,7 @@ from showledger.storage.scratch import materialize, materialize_and_measure
 _SKETCH = [f"bits{word}" for word in range(SKETCH_WORDS)]
 # A bucket is dealt to several tasks in lanes of about this many members.
 _LANE_MEMBERS = 1024
-# In round r, a bucket compares about this number to the power of r of its members with all the others.
+# In turn t, a bucket compares about this number to the power of t of its members with all the others.
 _PIVOTS = 64
 
 
@@ -70,7 +70,7 @@ class JaccardJoin:
         Links have ``set_id``, ``other_set_id`` and ``similarity``. A family of n near copies has up to n squared of
         them, which ``groups`` never lists.
         """
-        with shuffles_released(docs.sparkSession):
+        with frugally(docs.sparkSession):
             members, profiles, buckets = self._index(docs)
             everyone = lookup(buckets, buckets.groupBy("signature").agg(F.count("*").alias("n_members")), ["signature"])
             pairs = self._screened(everyone.selectExpr("*", "node AS root", "true AS is_pivot"), profiles)

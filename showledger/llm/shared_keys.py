@@ -20,6 +20,8 @@ from showledger.storage.scratch import materialize
 
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 64
+# The arrays made from a slice of this size stay within the processor's cache.
+_SLICE_BYTES = 1 << 19
 _HALF = np.uint64(32)
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
@@ -83,7 +85,7 @@ def _without_floods(texts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _slices(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    return text_batches(rows.to_batches())
+    return text_batches(rows.to_batches(), _SLICE_BYTES)
 
 
 def _messages(codes: np.ndarray, sender: int) -> pa.Table:

@@ -1,27 +1,35 @@
-"""Running an operator of several steps on no more disk than its largest step needs."""
+"""Running an operator of several steps on no more disk and memory than its largest step needs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.storage.scratch import materialize_outcome
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Tasks work on a few megabytes at a time. By default they are handed 64, of which the JVM and Python each keep copies.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+# Spark is to drop the shuffle files of each step once it is written, and not at some later garbage collection.
+_FRUGAL = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step once it is written, not at a later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the steps inside the block with settings that spare disk and memory, and restore the caller's afterwards."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL}
+    configure(spark, _FRUGAL)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        configure(spark, before)
+
+
+def configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
 
 
 def in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """What ``steps`` returns, as a scratch table, and nothing else of what it wrote or shuffled."""
-    with shuffles_released(spark):
+    with frugally(spark):
         return materialize_outcome(spark, steps)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from showledger.llm.abuse_grammar import Lexicon, abusive_clauses, composed_grammar, normal_words
 from showledger.llm.arrays import lists_of, run_starts, text_portions
 from showledger.llm.rows import text_or_empty, unpacked
-from showledger.llm.steps import shuffles_released
+from showledger.llm.steps import frugally
 from showledger.storage.scratch import materialize, materialize_and_measure, scratch_scope
 
 # What a score is made from: a constant, the summed strength of the abusive clauses, and that per 200 words.
@@ -61,7 +61,7 @@ def fit_toxicity_model(
     start = start or ToxicityModel()
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     both = {"toxic": F.count_if(F.col("toxic") == 1), "clean": F.count_if(F.col("toxic") == 0)}
-    with scratch_scope(), shuffles_released(docs.sparkSession):
+    with scratch_scope(), frugally(docs.sparkSession):
         known, n_known = materialize_and_measure(known, **both)
         chosen = F.broadcast(_some_of_each(known, "doc_id", max_per_class))
         texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")

@@ -16,13 +16,14 @@ from showledger.llm.jaccard_join import JaccardJoin
 from showledger.llm.jobs import N_SHARDS, SHARD_DIMENSIONS, TOXIC_FROM, trained_toxicity_model, training_mix
 from showledger.llm.rows import unpacked
 from showledger.llm.sharding import assign_shards, write_shards
-from showledger.llm.steps import in_steps
+from showledger.llm.steps import SMALL_BATCHES, configure, in_steps
 from showledger.llm.tables import read_corpus_table, read_documents
 from showledger.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the toxicity model, fitted on ``labels``, does not reject. Null and empty texts stay."""
+    configure(spark, SMALL_BATCHES)
     scored = trained_toxicity_model(docs, sf_dir).score(docs.select("text", F.struct("*").alias("row")))
     return unpacked(scored.where(F.col("score") < TOXIC_FROM))
 

@@ -42,9 +42,11 @@ def resolve_variants(history: DataFrame) -> DataFrame:
     )
     seen = materialize(aggregate_by(rows, VENUE_COLUMNS, *sightings()))
     variants = materialize(_with_node(seen))
-    spellings = materialize(_spellings(variants))
-    rooted = with_root(variants, spellings.union(_successors(variants, spellings)).union(_unplaced_rooms(variants)))
-    ids = rooted.groupBy("root").agg(F.expr("md5(to_json(min((first_seen, node)).node)) AS master_id"))
+    # Spellings come and go by chance, so they are united before it is asked which name followed which.
+    names = materialize(with_root(variants, _spellings(variants).union(_unplaced_rooms(variants))))
+    names = names.withColumnRenamed("node", "spelling").withColumnRenamed("root", "node")
+    rooted = with_root(names, _successors(names))
+    ids = rooted.groupBy("root").agg(F.expr("md5(to_json(min((first_seen, spelling)).spelling)) AS master_id"))
     return lookup(rooted, ids, ["root"]).select("master_id", *seen.columns)
 
 
@@ -100,31 +102,23 @@ def _spellings(variants: DataFrame) -> DataFrame:
     return links_from_shared_keys(equal).union(similar_pairs(spellings, ["area", "digits"]).select("a", "b"))
 
 
-def _successors(variants: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Links between the only name that ended at a site and the only one that began there next.
-
-    A venue's lesser spellings come and go by chance, so they are left out, and only lengthen its own time.
-    """
-    seen = variants.groupBy("node").agg(F.sum("n_rows").alias("n_rows"))
-    linked = spellings.union(spellings.select("b", "a")).union(seen.select("node", "node")).toDF("lesser", "node")
-    most_seen = F.expr("max((n_rows, node)).node")
-    usual = lookup(linked, seen, ["node"]).groupBy("lesser").agg(most_seen).toDF("node", "usual")
+def _successors(variants: DataFrame) -> DataFrame:
+    """Links between the only name that ended at a site and the only one that began there next."""
     sites = [(entrance, _MIN_ROWS_AT_ADDRESS) for entrance in _entrances()]
     sites.append((F.concat(_spot(), F.lit(", "), "code"), _MIN_ROWS_AT_SPOT))
     sites = F.array(*(F.struct(site.alias("site"), F.lit(n).alias("min_rows")) for site, n in sites))
     # A window holds two rows for each of the names that one site has had.
-    in_time = Window.partitionBy("site").orderBy("at", F.desc("begins"), "usual")
+    in_time = Window.partitionBy("site").orderBy("at", F.desc("begins"), "node")
     ends_alone = ~F.col("begins") & F.lag("begins").over(in_time)
     next_begins_alone = F.lead("begins").over(in_time) & ~F.lead("begins", 2).over(in_time)
     return (
-        lookup(variants, usual, ["node"])
-        .select("*", F.inline(sites))
+        variants.select("*", F.inline(sites))
         .where("site IS NOT NULL")
-        .groupBy("site", "min_rows", "usual")
+        .groupBy("site", "min_rows", "node")
         .agg(*sightings())
         .where("n_rows >= min_rows")
-        .selectExpr("site", "usual", "stack(2, first_seen, true, last_seen, false) AS (at, begins)")
-        .withColumns({"a": F.col("usual"), "b": F.when(ends_alone & next_begins_alone, F.lead("usual").over(in_time))})
+        .selectExpr("site", "node", "stack(2, first_seen, true, last_seen, false) AS (at, begins)")
+        .withColumns({"a": F.col("node"), "b": F.when(ends_alone & next_begins_alone, F.lead("node").over(in_time))})
         .where(digits_of("a.name") == digits_of("b.name"))
         .select("a", "b")
     )

@@ -141,8 +141,8 @@ def close_all(current: DataFrame) -> DataFrame:
 def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, DataFrame, int]:
     """The load rows that have an id and, as turn 0, the current rows of those ids.
 
-    Also returns the ids that are crowded with such rows, and the most that one id has.
-    Only the first step sees the whole history, and of that just three narrow columns.
+    Also returns the ids that are crowded with such rows, and the most that one id has. Only the first step sees the
+    whole history, and of that just three narrow columns.
     """
     listed = series.rows.where("id IS NOT NULL")
 

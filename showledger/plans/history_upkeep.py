@@ -145,14 +145,12 @@ def upsert_latest_listings(staged: DataFrame, store: Store) -> DataFrame:
     loads, unseen = unseen_staged(staged, applied)
     # A late row must not count its load again for an id that an earlier row of that load has listed.
     begun = [load for load in loads if load.name in {earlier.name for earlier in applied}]
-    rows = (
-        unseen.selectExpr("*", "-1 AS seen_before")
-        .unionByName(rows_of_loads(staged, begun, "load_ts").selectExpr("*", "1 AS seen_before"))
-        .where("id IS NOT NULL")
-        .groupBy("load", "id", "load_ts")
-        .agg(_newest("row_id"), F.max("row_id").alias("row_id"), F.expr("if(sum(seen_before) > 0, 0L, 1L) AS n_loads"))
-        .selectExpr("load", "id", "newest.*", "load_ts AS first_seen", "load_ts AS last_seen", "n_loads", "row_id")
-    )
+    counted = rows_of_loads(staged, begun, "load_ts").join(unseen, "row_id", "anti")
+    counted = counted.selectExpr("id", "load_ts", "0L AS n_loads").distinct()
+    last_row = _newest("row_id"), F.max("row_id").alias("row_id")
+    sightings = unseen.where("id IS NOT NULL").groupBy("load", "id", "load_ts").agg(*last_row)
+    times = "load_ts AS first_seen", "load_ts AS last_seen", "coalesce(n_loads, 1) AS n_loads"
+    rows = lookup(sightings, counted, ["id", "load_ts"]).selectExpr("load", "id", "newest.*", *times, "row_id")
     store.create({table.name: rows.drop("load").schema})
     written = store.write_split(rows, by="load") if loads else {}
     for load in loads:

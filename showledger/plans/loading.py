@@ -44,21 +44,26 @@ def rows_of_loads(rows: DataFrame, loads: Sequence[Load], time: str) -> DataFram
     return rows.where(F.col(time).isin(*map(instant, times))).withColumn("load", _pick(_names(loads), times, time))
 
 
-def unseen_staged(staged: DataFrame, seen: Sequence[Load]) -> tuple[list[LoadReport], DataFrame]:
+def unseen_staged(staged: DataFrame, seen: Sequence[LoadReport]) -> tuple[list[LoadReport], DataFrame]:
     """One load per ``load_ts`` that has rows beyond the loads ``seen``, oldest first, and those rows.
 
     Each load is named after its time, and its ``serial`` is its last ``row_id``. Row ids grow with arrival, so the rows
-    of a known time with a greater id are those that came late.
+    of a known time with a greater id are those that came late. Rows that break this order cannot be told from those
+    already taken, so they are an error rather than lost.
     """
-    last_rows = {load.loaded_at: load.serial for load in seen if load.name == str(load.loaded_at)}
+    last_rows, n_taken = {load.loaded_at: load.serial for load in seen}, Counter()
+    for load in seen:
+        n_taken[load.loaded_at] += load.n_rows
     last_seen = _pick(F.lit(list(last_rows.values())).cast("array<bigint>"), list(last_rows), "load_ts")
-    rows = staged.where(F.coalesce(F.col("row_id") > last_seen, F.lit(True)))
-    sizes = sorted(rows.groupBy("load_ts").agg(F.count("*"), F.max("row_id")).collect())
-    loads = [LoadReport(str(moment), moment, n_rows, serial=last_row) for moment, n_rows, last_row in sizes]
+    is_new = F.coalesce(F.col("row_id") > last_seen, F.lit(True))
+    sizes = sorted(staged.groupBy("load_ts").agg(F.count_if(is_new), F.count_if(~is_new), F.max("row_id")).collect())
+    if disordered := [str(moment) for moment, _, n_old, _ in sizes if n_old > n_taken[moment]]:
+        raise ValueError(f"late rows of the loads {disordered} need row ids above those that were already taken")
+    loads = [LoadReport(str(moment), moment, n_new, serial=last_row) for moment, n_new, _, last_row in sizes if n_new]
     for load in loads:
         if load.loaded_at in last_rows:
             log.warning("%d row(s) of load %s came late", load.n_rows, load.name)
-    return loads, rows_of_loads(rows, loads, "load_ts")
+    return loads, rows_of_loads(staged.where(is_new), loads, "load_ts")
 
 
 def without_superseded(late: DataFrame, sightings: DataFrame, time: str, store: Store) -> DataFrame:

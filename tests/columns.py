@@ -6,6 +6,8 @@ _VENUE = (
 )
 _LISTING = f"{_EVENT}, {_VENUE}, promotor_id string"
 _HISTORY = f"{_LISTING}, effective_start_date timestamp_ntz, effective_end_date timestamp_ntz, is_current boolean"
+_LISTING_AS_TEXT = ", ".join(f"{column.split()[0]} string" for column in _LISTING.split(", "))
+_SIGHTINGS = "n_rows bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
 
 COLUMNS = {
     "approx_distinct_events": "grain string, country string, month_start date, approx_events bigint",
@@ -32,11 +34,7 @@ COLUMNS = {
     "event_change_risk": "id string, first_listed timestamp_ntz, split string, changed boolean, risk double",
     "event_type_classifier": "id string, split string, predicted_type string, confidence double",
     "expire_vanished_events": _HISTORY,
-    "extract_to_drops": (
-        "drop_name string, id string, name string, url string, date string, time string, timezone string, "
-        "datetime string, venue string, city string, country string, postal_code string, latitude string, "
-        "longitude string, address string, promotor_id string"
-    ),
+    "extract_to_drops": f"drop_name string, {_LISTING_AS_TEXT}",
     "fact_fanout_audit": "venue string, n_details bigint, n_rows bigint, n_facts bigint",
     "fact_without_fanout": f"fct_event_sk bigint, venue_sk bigint, promotor_name string, {_EVENT}, {_VENUE}",
     "fct_events": (
@@ -150,4 +148,18 @@ COLUMNS = {
     ),
     "venue_schedule_clashes": "id string, venue string, city string, datetime timestamp_ntz, n_clashes bigint",
     "weekly_counts": "week bigint, n_events bigint",
+    "dashboard_refresh": "report string, venue string, city string, week bigint, n_events bigint",
+    "drop_load_log": (
+        "drop_name string, load_ts timestamp_ntz, status string, reason string, n_rows bigint, n_inserted bigint, "
+        "n_closed bigint, n_current bigint"
+    ),
+    "history_consolidation": _HISTORY,
+    "listing_from_pages": f"page_id bigint, position int, run_at timestamp_ntz, {_LISTING_AS_TEXT}",
+    "trusted_venue_counts": "master_id string, venue string, city string, n_shows bigint, n_ids bigint, "
+    "n_listings bigint",
+    "venue_master_crosswalk": f"master_id string, {_VENUE}, {_SIGHTINGS}",
+    "venue_master_records": (
+        f"master_id string, {_VENUE}, former_name string, former_address string, n_variants bigint, {_SIGHTINGS}, "
+        "coordinate_source string, city_source string"
+    ),
 }

@@ -171,3 +171,7 @@ def test_rows_that_arrive_after_their_load_are_merged_or_set_aside(spark, data_d
     follow_ups = [(report.n_rows, report.reason) for report in list(history.reports().values())[len(LOADS) :]]
     assert follow_ups == [(2, None), (1, "its load was rejected")]
     assert [(row.id, row.name) for row in history.store.read("superseded").collect()] == [("c", "old")]
+
+    append_rows(data_dir, "staged_events", [{"row_id": -1, "load_ts": day(2), **listing("out of order")}])
+    with pytest.raises(ValueError, match="need row ids above"):
+        upkeep.history_merge(spark, data_dir, work_dir)

@@ -3,30 +3,37 @@
 Every stored row carries a signed count ``n``, and a refresh appends only differences:
 
 - a dimension row counts the current rows that have its details; ``present`` sums to 1 while there are any;
-- ``links`` counts the current rows per id, venue name and promoter, which is all that facts depend on;
-- a fact row counts the equal facts.
+- ``links`` counts the current rows per id, date, venue name and promoter;
+- ``bookings`` counts the links joined to ``dim_event``, and ``fct_events`` the bookings joined to ``dim_venue``.
 
 A difference is tagged, as ``changed_by``, with the commit of the history that caused it. So the differences of a
 whole backlog of loads are worked out together, before any of them is committed, and each load's commit is then
 followed at once by the star's.
+
+A refresh reads only what it can affect. Events and links are filed by date, and it reads the months of the changed
+rows. A merge inserts only for ids that are left without a current row, so an id can have further rows in other months
+only if one commit gave it several dates; ``several_dates`` lists those. Bookings are filed by a hash of the venue's
+name, and are read only for names that gain or lose a set of details.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from showledger.concurrency import side_by_side
+from showledger.functions.ranges import in_months, in_numbers, month_number
 from showledger.operators.copies import repeat_rows
+from showledger.operators.grouping import rows_of_keys_having
 from showledger.operators.joins import lookup
 from showledger.plans.loading import prepare_staged
 from showledger.plans.star import EVENTS, VENUES, Dimension, Star
 from showledger.schemas import LISTING, LISTING_COLUMNS
 from showledger.storage.history import HistoryTable, PreparedLoad
-from showledger.storage.parquet import ParquetTable, measured, united
+from showledger.storage.parquet import Measures, ParquetTable, measured, united
 from showledger.storage.store import Store
 from showledger.storage.upserts import UpsertTable, add_up
 from showledger.warehouse import Warehouse
@@ -35,9 +42,14 @@ from showledger.warehouse import Warehouse
 _LAYOUT = {
     EVENTS.table: ((EVENTS.key, *EVENTS.columns), ("n", "present")),
     VENUES.table: ((VENUES.key, *VENUES.columns), ("n", "present")),
-    "links": (("id", "venue", "promotor_id"), ("n",)),
+    "links": (("id", "date", "venue", "promotor_id"), ("n",)),
+    "several_dates": (("id", "date"), ("n",)),
+    "bookings": (("shelf", "venue", EVENTS.key, "promotor_id"), ("n",)),
     "fct_events": ((EVENTS.key, VENUES.key, "promotor_id"), ("n",)),
 }
+# The order of the rows in the files. The second column lets a crowded date or venue fill many of them.
+_FILED_BY = {EVENTS.table: ("date", "id"), "links": ("date", "id"), "bookings": ("shelf", EVENTS.key)}
+_SHELF = "pmod(xxhash64(venue), 65536)"
 
 # One table's written differences, by the number of the commit that caused them.
 _Differences = defaultdict[str, ParquetTable]
@@ -63,7 +75,10 @@ class IncrementalStar:
     def __init__(self, history: HistoryTable, store: Store):
         self._history = history
         self._store = store
-        self._tables = {name: UpsertTable(store, name, add_up(*counts)) for name, (_, counts) in _LAYOUT.items()}
+        self._tables = {
+            name: UpsertTable(store, name, add_up(*counts), filed_by=_FILED_BY.get(name, ()))
+            for name, (_, counts) in _LAYOUT.items()
+        }
         store.create({name: _schema(*keys, *counts) for name, (keys, counts) in _LAYOUT.items()})
 
     def read(self) -> Star:
@@ -95,49 +110,67 @@ class IncrementalStar:
     def _prepare(self, feed: DataFrame, replaced_by: int | None = None) -> Callable[[int], None]:
         """Write the differences that some changes make. Returns what publishes those of one commit of the history."""
         spark = self._store.spark
-        (events, last_event_key), (venues, last_venue_key), links = side_by_side(
+        in_reach = F.lit(True) if replaced_by else self._reach_of(feed)
+        (events, of_events), (venues, of_venues), links, several_dates = side_by_side(
             spark,
-            partial(self._write_dimension, EVENTS, feed, replaced_by),
-            partial(self._write_dimension, VENUES, feed, replaced_by),
-            lambda: self._write(self._net_changes("links", _LAYOUT["links"][0], feed, replaced_by)),
+            partial(self._write_dimension, EVENTS, feed, replaced_by, in_reach),
+            partial(self._write_dimension, VENUES, feed, replaced_by, F.lit(True), shelves=_changed_shelves()),
+            lambda: self._write("links", self._net_changes("links", feed, replaced_by)),
+            lambda: self._write("several_dates", self._net_changes("several_dates", _on_several(feed), replaced_by)),
         )
-        facts = self._write(self._fact_changes(*(united(part).read(spark) for part in (links, events, venues))))
+        booked = self._join_changes("links", in_reach, links, EVENTS, in_reach, events)
+        booked = self._netted("bookings", booked.withColumn("shelf", F.expr(_SHELF)), is_whole=bool(replaced_by))
+        bookings = self._write("bookings", booked)
+        on_shelves = in_numbers("shelf", of_venues["shelves"])
+        facts = self._join_changes("bookings", on_shelves, bookings, VENUES, F.lit(True), venues)
+        facts = self._write("fct_events", self._netted("fct_events", facts))
+        written = events, venues, links, several_dates, bookings, facts
 
         def publish(commit: int) -> None:
             tables = {}
-            for table, differences in zip(self._tables.values(), (events, venues, links, facts), strict=True):
+            for table, differences in zip(self._tables.values(), written, strict=True):
                 tables |= table.upserted(differences[str(commit)])
-            notes = {"history_commit": commit, EVENTS.key: last_event_key, VENUES.key: last_venue_key}
+            notes = {"history_commit": commit, EVENTS.key: of_events["last_key"], VENUES.key: of_venues["last_key"]}
             self._store.commit("refresh", replace=tables, notes=notes)
 
         return publish
 
-    def _write(self, changes: DataFrame) -> _Differences:
-        order = ["commit", *(name for name in ("date",) if name in changes.columns)]
-        rows = changes.withColumn("commit", F.col("changed_by")).sortWithinPartitions(*order)
-        return self._store.write_split(rows, by="commit")
-
-    def _net_changes(self, table: str, columns: tuple[str, ...], feed: DataFrame, replaced_by: int | None) -> DataFrame:
+    def _reach_of(self, feed: DataFrame) -> Column:
+        """A condition on ``date`` that all stored rows of the ids in ``feed`` meet."""
+        others = lookup(self._store.read("several_dates"), feed.select("id"), ["id"], "semi")
+        months = feed.select("date").union(others.select("date")).agg(F.collect_set(month_number("date"))).first()[0]
+        return F.isnull("date") | in_months("date", months)
+
+    def _write(self, table: str, changes: DataFrame) -> _Differences:
+        target = self._tables[table]
+        rows = changes.withColumn("commit", F.col("changed_by")).sortWithinPartitions("commit", *target.filed_by)
+        return self._store.write_split(rows, by="commit", options=target.write_options)
+
+    def _netted(self, table: str, changes: DataFrame, is_whole: bool = False) -> DataFrame:
+        """One difference per key and commit. Those that make up a whole table are dealt to the files in its order."""
+        keys = [name for name in _LAYOUT[table][0] if name in changes.columns]
+        netted = add_up("n")(changes.select(*keys, "changed_by", "n"))
+        return self._tables[table].in_ranges(netted) if is_whole else netted
+
+    def _net_changes(self, table: str, feed: DataFrame, replaced_by: int | None) -> DataFrame:
+        columns = [name for name in _LAYOUT[table][0] if name in LISTING_COLUMNS]
         changes = feed.select(*columns, "changed_by", "n")
         if replaced_by:
             changes = changes.union(self._store.read(table).selectExpr(*columns, f"{replaced_by}L", "-n"))
-        return add_up("n")(changes)
+        return self._netted(table, changes, is_whole=bool(replaced_by))
 
     def _write_dimension(
-        self, dimension: Dimension, feed: DataFrame, replaced_by: int | None
-    ) -> tuple[_Differences, int]:
-        """Write the dimension's differences; also returns the greatest key handed out so far."""
+        self, dimension: Dimension, feed: DataFrame, replaced_by: int | None, in_reach: Column, **aggregates: Column
+    ) -> tuple[_Differences, Measures]:
+        """Write the dimension's differences; also returns ``aggregates`` of them and the ``last_key`` handed out."""
         key, columns, last_key = dimension.key, dimension.columns, self._store.head.notes.get(dimension.key, 0)
-        changes = self._net_changes(dimension.table, columns, dimension.members(feed), replaced_by)
+        changes = self._net_changes(dimension.table, dimension.members(feed), replaced_by)
         # Each writing task numbers its new rows in a range of its own, which leaves gaps but needs no second pass.
         fresh_key = F.monotonically_increasing_id() + (last_key + 1)
         if replaced_by and not last_key:
             rows = changes.select("*", fresh_key.alias(key), F.expr("1L AS present"))
         else:
-            stored = self._store.read(dimension.table)
-            if "date" in columns and not replaced_by:
-                # Loads touch upcoming events, so this lets the scan skip nearly all stored ones.
-                stored = stored.where(F.isnull("date") | (F.col("date") >= feed.agg(F.min("date")).first()[0]))
+            stored = self._store.read(dimension.table).where(in_reach)
             stored = lookup(stored, changes.select(*columns), columns, "semi")
             # A window holds a row per stored folder and per new commit. Stored rows, untagged, come first.
             so_far = Window.partitionBy(*columns).orderBy("changed_by")
@@ -151,19 +184,35 @@ class IncrementalStar:
                 .where("changed_by IS NOT NULL")
                 .drop("n_after")
             )
-        rows, observation = measured(rows, last_key=F.max(key))
-        return self._write(rows), max(observation.get["last_key"] or 0, last_key)
-
-    def _fact_changes(self, new_links: DataFrame, new_events: DataFrame, new_venues: DataFrame) -> DataFrame:
-        """The change of links x events x venues by the product rule: one term for the change of each factor."""
-        links, events, venues = (
-            self._store.read(name).withColumn("changed_by", F.lit(0)) for name in ("links", EVENTS.table, VENUES.table)
-        )
-        by_links = _times(new_links, EVENTS, events.unionByName(new_events), "left")
-        by_events = _times(links, EVENTS, new_events, "inner")
-        by_either = _times(by_links.unionByName(by_events), VENUES, venues.unionByName(new_venues), "left")
-        by_venues = _times(_times(links, VENUES, new_venues, "inner"), EVENTS, events, "left")
-        return add_up("n")(by_either.unionByName(by_venues).select(*_LAYOUT["fct_events"][0], "changed_by", "n"))
+        rows, observation = measured(rows, last_key=F.greatest(F.max(key), F.lit(last_key)), **aggregates)
+        return self._write(dimension.table, rows), observation.get
+
+    def _join_changes(
+        self,
+        table: str,
+        rows_in_reach: Column,
+        row_changes: _Differences,
+        dimension: Dimension,
+        entries_in_reach: Column,
+        entry_changes: _Differences,
+    ) -> DataFrame:
+        """The change of a table's join to a dimension, by the product rule: one term for the change of each side."""
+        new_rows, new_entries = (united(changes).read(self._store.spark) for changes in (row_changes, entry_changes))
+        rows = self._store.read(table).where(rows_in_reach).withColumn("changed_by", F.lit(0))
+        entries = self._store.read(dimension.table).where(entries_in_reach).withColumn("changed_by", F.lit(0))
+        by_rows = _times(new_rows, dimension, entries.unionByName(new_entries), "left")
+        return by_rows.unionByName(_times(rows, dimension, new_entries, "inner"))
+
+
+def _changed_shelves() -> Column:
+    return F.expr(f"collect_set(if(present != 0, {_SHELF}, NULL))")
+
+
+def _on_several(feed: DataFrame) -> DataFrame:
+    """The inserted rows of the ids to which one commit gives several dates, null being one."""
+    inserted = feed.where("n > 0 AND id IS NOT NULL").select("id", "date", "changed_by", "n")
+    differ = "min(date) < max(date) OR count(date) < count(*)"
+    return rows_of_keys_having(inserted, ["id", "changed_by"], differ).where("date IS NOT NULL")
 
 
 def _times(rows: DataFrame, dimension: Dimension, entries: DataFrame, how: str) -> DataFrame:

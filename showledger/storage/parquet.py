@@ -48,9 +48,11 @@ def write_parquet(rows: DataFrame, folder: str, options: dict[str, str] | None =
     return ParquetTable(rows.schema, (folder,))
 
 
-def write_parquet_split(rows: DataFrame, folder: str, by: str) -> defaultdict[str, ParquetTable]:
+def write_parquet_split(
+    rows: DataFrame, folder: str, by: str, options: dict[str, str] | None = None
+) -> defaultdict[str, ParquetTable]:
     """Write, in one pass, one table for each value of column ``by``. Other values map to an empty table."""
-    rows.write.options(**_NO_MARKER).partitionBy(by).parquet(folder)
+    rows.write.options(**_NO_MARKER, **(options or {})).partitionBy(by).parquet(folder)
     schema = rows.drop(by).schema
     tables = defaultdict(lambda: ParquetTable(schema))
     for entry in FileSystem(rows.sparkSession, folder).entries(folder):

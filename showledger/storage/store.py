@@ -66,13 +66,15 @@ class Store:
         }
         return Commit(number, stored["label"], tables, stored["notes"])
 
-    def write(self, rows: DataFrame) -> ParquetTable:
+    def write(self, rows: DataFrame, options: dict[str, str] | None = None) -> ParquetTable:
         """Write rows that stay invisible until a commit names them."""
-        return write_parquet(rows, self._new_folder())
+        return write_parquet(rows, self._new_folder(), options)
 
-    def write_split(self, rows: DataFrame, by: str) -> defaultdict[str, ParquetTable]:
+    def write_split(
+        self, rows: DataFrame, by: str, options: dict[str, str] | None = None
+    ) -> defaultdict[str, ParquetTable]:
         """Like ``write``, giving one table per value of column ``by``."""
-        return write_parquet_split(rows, self._new_folder(), by)
+        return write_parquet_split(rows, self._new_folder(), by, options)
 
     def commit(
         self,

@@ -1,4 +1,4 @@
-"""Keyed tables that take upserts at the cost of the upserted rows alone."""
+"""Tables that take upserts or appends at the cost of the new rows alone, and yet keep to a few folders."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,6 +12,9 @@ from showledger.storage.files import FileSystem
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.store import Store
 
+# A scan skips by the page but reads a column's dictionary whole, so this suits tables that are read in small stretches.
+_FINE_GRAINED = {"parquet.page.row.count.limit": "4096", "parquet.enable.dictionary": "false", "compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -20,12 +23,18 @@ class UpsertTable:
     An upsert only adds a folder. ``combine`` reduces the stored rows to one per key; it must not matter to it in
     which order, or in how many steps, it gets to see them. Beyond ``max_folders``, the newer half of the folders is
     combined into one. An older folder joins in only if it is no larger than all after it, so the bulk seldom does.
+    Combined rows are written in the order ``filed_by``, so that a filter on its first column skips most files.
     """
 
     store: Store
     name: str
     combine: Callable[[DataFrame], DataFrame]
     max_folders: int = 16
+    filed_by: Sequence[str] = ()
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        return _FINE_GRAINED if self.filed_by else {}
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -40,10 +49,22 @@ class UpsertTable:
             n_kept = len(sizes) // 2
             while n_kept and sizes[n_kept - 1] <= sum(sizes[n_kept:]):
                 n_kept -= 1
-            newest = ParquetTable(table.schema, table.folders[n_kept:]).read(self.store.spark)
-            table = ParquetTable(table.schema, table.folders[:n_kept]).plus(self.store.write(self.combine(newest)))
+            newest = self.combine(ParquetTable(table.schema, table.folders[n_kept:]).read(self.store.spark))
+            if self.filed_by:
+                newest = self.in_ranges(newest).sortWithinPartitions(*self.filed_by)
+            kept = ParquetTable(table.schema, table.folders[:n_kept])
+            table = kept.plus(self.store.write(newest, self.write_options))
         return {self.name: table}
 
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` to the tasks so that each has one stretch of the table's order."""
+        return rows.repartitionByRange(*self.filed_by) if self.filed_by else rows
+
+
+def appended(store: Store, table: str, rows: DataFrame | ParquetTable) -> dict[str, ParquetTable]:
+    """A table without a key with ``rows`` added. Its small folders are united in the way of an ``UpsertTable``."""
+    return UpsertTable(store, table, combine=lambda stored: stored).upserted(rows)
+
 
 def keep_greatest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Combine by keeping each key's greatest row in the given order."""

@@ -189,6 +189,11 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+def bytes_read(spark):
+    """How many bytes of files the local session has read so far."""
+    return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def assert_dense(values, first=1):
     values = sorted(values)
     assert values == list(range(first, first + len(values)))

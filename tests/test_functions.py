@@ -8,6 +8,7 @@ import pytest
 
 from showledger.functions.dates import hours_between, week_of_year, week_start
 from showledger.functions.json_keys import key_paths, shape
+from showledger.functions.ranges import covering_ranges, in_months, in_numbers, month_number
 from showledger.functions.text_forms import from_text
 from showledger.functions.zones import wall_clock
 from showledger.sources.drops import split_records
@@ -68,3 +69,19 @@ def test_a_record_with_a_huge_field_full_of_quotes_splits_whole(spark):
     name = '"a",\n' * 100_000
     records = local_table(spark, [[csv_record(listing(name=name))]], "record_text string")
     assert tuple(split_records(records).select("splits", "name", "promotor_id").first()) == (True, name, "House")
+
+
+def test_ranges_cover_all_numbers_and_leave_the_widest_gaps_open():
+    numbers = [90, 3, 1, 2, 2, 7, -40]
+    assert covering_ranges(numbers) == [(-40, -40), (1, 3), (7, 7), (90, 90)]
+    assert covering_ranges(numbers, max_ranges=2) == [(-40, 7), (90, 90)]
+    assert covering_ranges([]) == []
+
+
+def test_months_are_selected_from_their_first_to_their_last_day(spark):
+    wanted = [date.min, date(2023, 12, 1), date(2023, 12, 31), date(2024, 2, 29), date.max]
+    others = [date(2023, 11, 30), date(2024, 1, 1), date(2024, 3, 1), None]
+    days = local_table(spark, [(each, each in wanted) for each in wanted + others], "day date, is_wanted boolean")
+    months = [month for (month,) in days.where("is_wanted").select(month_number("day")).collect()]
+    assert [row.day for row in days.where(in_months("day", months)).collect()] == wanted
+    assert spark.range(5).where(in_numbers("id", [])).isEmpty()

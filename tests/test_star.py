@@ -1,8 +1,9 @@
 """The star's tables: their rows against SQL, their keys against their properties."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from showledger.plans import star, star_sql
 from showledger.plans.loading import merge_staged
@@ -14,14 +15,17 @@ from showledger.warehouse import Warehouse
 from tests.brute_force import merge_one_by_one
 from tests.support import (
     Stopped,
+    append_rows,
     assert_dense,
     assert_key_stands_for,
     assert_same_rows,
+    bytes_read,
     day,
     frame,
     listing,
     rows_of,
     run_sql,
+    settings,
     staged,
     stop_at,
     version,
@@ -177,3 +181,44 @@ def test_each_load_is_followed_at_once_by_its_update_of_the_star(spark, tmp_path
     loads = staged((day(2), [listing("a")]), (day(3), [listing("b")]))
     star_incremental_refresh(spark, write_tables(tmp_path, staged_events=loads))
     assert labels[-5:] == ["refresh", "applied", "refresh", "applied", "refresh"]
+
+
+def test_a_refresh_finds_the_rows_that_a_changed_id_has_in_other_months(spark, tmp_path, work_dir):
+    old = date(2023, 5, 9)
+    start = [version("built", date=old), version("built"), version("vague", date=old, name="B")]
+    start += [version("vague", date=None), version("past", date=date(2022, 1, 1), venue="Dome")]
+    loads = [
+        (day(2), [listing("loaded", date=date(2023, 8, 1), venue="Barn"), listing("loaded")]),
+        (day(3), [listing("built", date=old)]),
+        (day(4), [listing("vague", date=old, name="B")]),
+        (day(5), [listing("loaded", date=None, venue="Barn"), listing("new", venue="Dome", address="Quay 2")]),
+    ]
+    data_dir, rows = write_tables(tmp_path / "data", event_history=start), staged(*loads)
+    for load_ts, _ in loads:
+        append_rows(data_dir, "staged_events", [row for row in rows if row["load_ts"] == load_ts])
+        facts = star_incremental_refresh(spark, data_dir, work_dir)
+    rebuilt = write_tables(tmp_path / "rebuilt", event_history=merge_one_by_one(start, loads)[0])
+    assert_facts(rows_of(facts), run_sql(star_sql.FACTS_WITHOUT_KEYS, rebuilt))
+
+
+def test_a_refresh_reads_hardly_more_of_a_history_ten_times_as_long(spark, tmp_path):
+    load = [listing("0", name="B"), listing("new", venue="Hall 7", address="Quay 2")]
+
+    def bytes_read_by_refresh(n_days):
+        own = {"id": "string(n)", "date": "date - int(n DIV 500)", "venue": "'Hall ' || n % 997"}
+        rows = spark.range(500 * n_days).toDF("n").join(frame(spark, "event_history", [version()]))
+        rows = rows.withColumns({name: F.expr(value) for name, value in own.items()}).drop("n")
+        rows.write.parquet(f"{tmp_path}/{n_days}/event_history.parquet")
+        warehouse = Warehouse(spark, f"{tmp_path}/{n_days}")
+        history = warehouse.history_table()
+        incremental = IncrementalStar(history, warehouse.store("star"))
+        incremental.refresh()
+        merge_staged(history, frame(spark, "staged_events", staged((day(2), load))))
+        before = bytes_read(spark)
+        incremental.refresh()
+        return bytes_read(spark) - before
+
+    # Both stars get as many files, since at this size a file's footer is as large as the rows that are read from it.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        short, long = bytes_read_by_refresh(60), bytes_read_by_refresh(600)
+    assert 0 < long < 1.5 * short

@@ -19,6 +19,7 @@ from showledger.storage.history import HistoryTable, LoadReport, PreparedLoad
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.scratch import materialize, scratch_scope
 from showledger.storage.store import Store
+from showledger.storage.upserts import UpsertTable
 from showledger.streaming.runner import run_into_store
 from showledger.warehouse import Warehouse
 
@@ -45,10 +46,11 @@ def merge_on_arrival(staged: DataFrame, history: HistoryTable, inbox: Store, eve
     after that, it is taken back and merged again. Each late row is stored by the commit of its arrival load, with its
     ``outcome`` and, if it was superseded or rejected, the ``reason``.
     """
+    arrivals = UpsertTable(inbox, "rows", combine=lambda rows: rows, filed_by=["row_id"])
 
     def receive(batch: DataFrame) -> dict[str, ParquetTable]:
         rows = _with_arrival_load(batch, inbox.read("rows").agg(F.max("arrival_load_ts")).first()[0])
-        return {"rows": inbox.head.tables["rows"].plus(inbox.write(rows))}
+        return arrivals.upserted(rows)
 
     inbox.create({"rows": _ARRIVAL})
     history.store.create({"late_rows": _LEDGER})

@@ -8,7 +8,7 @@ from showledger.schemas import LISTING_COLUMNS
 from showledger.sources.pages import event_schema, explode_pages, listing_event_schema, parse_pages, with_listing_text
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.store import Store
-from showledger.storage.upserts import UpsertTable, keep_greatest
+from showledger.storage.upserts import UpsertTable, appended, keep_greatest
 from showledger.streaming.runner import run_into_store
 from showledger.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def append_listings(pages: DataFrame, store: Store, every: str | None = None) ->
 
     def append(batch: DataFrame) -> dict[str, ParquetTable]:
         written = store.write_split(batch, by="target")
-        return {name: store.head.tables[name].plus(written[name]) for name in _TARGETS}
+        return {name: appended(store, name, written[name])[name] for name in _TARGETS}
 
     store.create({name: rows.select(*columns).schema for name, columns in _TARGETS.items()})
     run_into_store(rows, store, append, every)

@@ -1,28 +1,32 @@
 """Streams over the staged rows.
 
-Spark's operators for custom state, and its streaming ``dropDuplicates``, send all rows of a key to one task. So the
-state here is kept either by an aggregate or in a stored table; both let each task reduce its own rows first.
+All keep their state in Spark's state store, so a micro-batch costs what it brings. Each task reduces its own rows
+before they reach that state, so no id or venue is too busy.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from showledger.operators.grouping import aggregate_by
 from showledger.operators.joins import lookup
-from showledger.operators.ranking import greatest_per_key
 from showledger.plans.star import VENUES
 from showledger.schemas import INSTANT, LISTING, LISTING_COLUMNS, TEXT, VENUE_COLUMNS, schema_of
 from showledger.storage.parquet import ParquetTable
 from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
-from showledger.storage.upserts import UpsertTable, add_up, keep_greatest
+from showledger.storage.upserts import UpsertTable, add_up, appended, keep_greatest
 from showledger.streaming.runner import run_into_store
+from showledger.streaming.transitions import transitions
 from showledger.warehouse import Warehouse
 
 _WATCHED = ("date", "time", "venue")
 _ALERT = schema_of(id=TEXT, load_ts=INSTANT, column_name=TEXT, old_value=TEXT, new_value=TEXT)
 _COUNT = schema_of(venue=TEXT, city=TEXT, n_events=LongType())
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+_LOAD_MICROS = f"timestampdiff(MICROSECOND, {_EPOCH}, load_ts)"
 
 
 def stream_distinct_listings(
@@ -66,7 +70,7 @@ def append_unseen(staged: DataFrame, store: Store, every: str | None = None) ->
     listings = aggregate_by(sightings, LISTING_COLUMNS, F.expr("min(batch_time) = max(batch_time) AS is_new"))
 
     def append(batch: DataFrame) -> dict[str, ParquetTable]:
-        return {"listings": store.head.tables["listings"].plus(store.write(batch.where("is_new").drop("is_new")))}
+        return appended(store, "listings", batch.where("is_new").drop("is_new"))
 
     store.create({"listings": LISTING})
     run_into_store(listings, store, append, every)
@@ -76,49 +80,37 @@ def append_unseen(staged: DataFrame, store: Store, every: str | None = None) ->
 def raise_alerts(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Append to the table ``alerts`` from a stream whose batches follow each other in ``row_id`` order.
 
-    A row from a load that is not newer than all earlier rows of its event is passed over. Each event's last
-    accepted row is stored, and published in the same commit as the alerts.
+    A row from a load that is not newer than all earlier rows of its event is passed over.
     """
-    # An event's last accepted row is the first row of its newest load, so earlier rows have the higher priority.
-    rows = staged.where("id IS NOT NULL").selectExpr("id", "load_ts", "~row_id AS priority", *_WATCHED)
-    accepted = UpsertTable(store, "last_accepted", keep_greatest(["id"], order=["load_ts", "priority"]))
-
-    def update(batch: DataFrame) -> dict[str, ParquetTable]:
-        written = store.write(greatest_per_key(batch, ["id", "load_ts"], ["priority"]))
-        arrived = written.read(store.spark)
-        earlier = accepted.combine(lookup(store.read(accepted.name), arrived.select("id"), ["id"], "semi"))
-        alerts = store.write(_alerts(earlier.union(arrived)))
-        return {**accepted.upserted(written), "alerts": store.head.tables["alerts"].plus(alerts)}
-
-    store.create({accepted.name: rows.schema, "alerts": _ALERT})
-    run_into_store(rows, store, update, every)
+    watched = ", ".join(f"CAST({name} AS STRING) AS {name}" for name in _WATCHED)
+    rows = staged.where("id IS NOT NULL").selectExpr(
+        "id", "array(row_id) AS turn", f"array({_LOAD_MICROS}) AS rank", f"struct({watched}) AS value"
+    )
+    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in _WATCHED)
+    compared = transitions(rows).selectExpr(
+        "id",
+        f"{_EPOCH} + rank[0] * INTERVAL 1 MICROSECOND AS load_ts",
+        f"stack({len(_WATCHED)}, {pairs}) AS (column_name, old_value, new_value)",
+    )
+    store.create({"alerts": _ALERT})
+    run_into_store(compared.where("old_value != new_value"), store, partial(appended, store, "alerts"), every)
     return store.read("alerts")
 
 
 def track_venue_counts(staged: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Keep the table ``venue_city_counts`` up to date: an event that moves takes one from its old place."""
-    rows = staged.where("id IS NOT NULL").select("id", "load_ts", "row_id", "venue", "city")
-    places = UpsertTable(store, "event_places", keep_greatest(["id"], order=["load_ts", "row_id"]))
+    # Only an event's newest row counts, so that one takes its turn first.
+    rows = staged.where("id IS NOT NULL").selectExpr(
+        "id",
+        f"array(~{_LOAD_MICROS}, ~row_id) AS turn",
+        f"array({_LOAD_MICROS}, row_id) AS rank",
+        "struct(venue, city) AS value",
+    )
+    move = "stack(2, old.venue, old.city, -1L, new.venue, new.city, 1L) AS (venue, city, n_events)"
+    moves = transitions(rows).selectExpr(move).where("venue != ''")
     counts = UpsertTable(store, "venue_city_counts", add_up("n_events"))
-    place = "struct(load_ts, row_id, venue, city)"
-    move = "stack(2, before.venue, before.city, -1L, after.venue, after.city, 1L) AS (venue, city, n_events)"
-
-    def update(batch: DataFrame) -> dict[str, ParquetTable]:
-        written = store.write(places.combine(batch))
-        arrived = written.read(store.spark)
-        moves = (
-            lookup(store.read(places.name), arrived.select("id"), ["id"], "semi")
-            .selectExpr("id", f"{place} AS before", f"{place} AS after")
-            .union(arrived.selectExpr("id", "NULL", place))
-            .groupBy("id")
-            .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-            .selectExpr(move)
-            .where("venue != ''")
-        )
-        return {**counts.upserted(counts.combine(moves)), **places.upserted(written)}
-
-    store.create({places.name: rows.schema, counts.name: _COUNT})
-    run_into_store(rows, store, update, every)
+    store.create({counts.name: _COUNT})
+    run_into_store(moves, store, lambda batch: counts.upserted(counts.combine(batch)), every)
     return counts.read()
 
 
@@ -142,17 +134,3 @@ def queue_unknown_venues(staged: DataFrame, current: DataFrame, store: Store, ev
     store.create({queue.name: unknown(sightings).schema})
     run_into_store(sightings, store, lambda batch: queue.upserted(unknown(batch)), every)
     return queue.read()
-
-
-def _alerts(rows: DataFrame) -> DataFrame:
-    """The alerts among rows that are reduced to one per event and load, which bounds the windows."""
-    in_arrival = Window.partitionBy("id").orderBy(F.desc("priority"))
-    newest_before = F.max("load_ts").over(in_arrival.rowsBetween(Window.unboundedPreceding, -1))
-    pairs = ", ".join(f"'{name}', CAST(old.{name} AS STRING), CAST({name} AS STRING)" for name in _WATCHED)
-    return (
-        rows.withColumn("newest_before", newest_before)
-        .where("newest_before IS NULL OR load_ts > newest_before")
-        .withColumn("old", F.lag(F.struct(*_WATCHED)).over(in_arrival))
-        .selectExpr("id", "load_ts", f"stack({len(_WATCHED)}, {pairs}) AS (column_name, old_value, new_value)")
-        .where("old_value != new_value")
-    )

@@ -7,8 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from showledger.sources.landing import LandingFolder
 from showledger.sources.tables import stream_table
+from showledger.storage.scratch import materialize
 from showledger.storage.store import Store
+from showledger.storage.upserts import appended
 from showledger.streaming import drops, late_rows, late_rows_sql, pages, pages_sql, staged, staged_sql
+from showledger.streaming.runner import run_into_store
+from showledger.streaming.transitions import transitions
 from tests import support
 from tests.awkward import awkward_rows
 from tests.brute_force import merge_one_by_one
@@ -64,6 +68,44 @@ def test_a_count_moves_with_its_event_and_a_late_row_does_not_move_it_back(spark
     assert store.head.notes["batch_id"] == 2
 
 
+def test_a_batch_touches_only_the_state_of_its_own_ids(spark, tmp_path):
+    # The odd venue name is made up for the test.
+    odd = 'a "b"\\ \x00\n😀'
+    loads = [(day(2), [listing(str(n)) for n in range(50)]), (day(3), [listing("7", venue=odd)] * 900 + [listing("8")])]
+    arrivals = support.staged(*loads)
+    rows = stream_table(spark, write_tables(tmp_path, staged_events=arrivals[:50]), "staged_events").selectExpr(
+        "id", "array(row_id) AS turn", "array(bigint(day(load_ts))) AS rank", "struct(venue) AS value"
+    )
+    batches = []
+    writer = transitions(rows).writeStream.outputMode("update").foreachBatch(lambda b, _: batches.append(rows_of(b)))
+    query = writer.option("checkpointLocation", f"{tmp_path}/checkpoint").start()
+    try:
+        query.processAllAvailable()
+        append_rows(tmp_path / "draft", "staged_events", arrivals[50:])
+        next((tmp_path / "draft").rglob("part-*")).rename(tmp_path / "staged_events.parquet" / "part-001.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert batches[1] == [{"id": "7", "rank": [3], "old": {"venue": "Mill Hall"}, "new": {"venue": odd}}]
+    assert [each.stateOperators[0].numRowsUpdated for each in query.recentProgress if each.numInputRows] == [50, 2]
+
+
+def test_twenty_micro_batches_leave_no_scratch_tables_and_few_folders(spark, tmp_path, work_dir):
+    for row in support.staged((day(2), [listing()] * 20)):
+        append_rows(tmp_path, "staged_events", [row])
+    rows = stream_table(spark, str(tmp_path), "staged_events", batch_bytes=1).select("row_id")
+    store, scratch, n_scratch_tables = Store(spark, work_dir), Path(spark.conf.get("spark.checkpoint.dir")), []
+    store.create({"seen": rows.schema})
+    run_into_store(
+        rows,
+        store,
+        lambda batch: appended(store, "seen", materialize(batch)),
+        after_each=lambda: n_scratch_tables.append(len(list(scratch.iterdir()))),
+    )
+    assert n_scratch_tables == n_scratch_tables[:1] * 20 and len(store.head.tables["seen"].folders) <= 16
+    assert sorted(row.row_id for row in store.read("seen").collect()) == list(range(20))
+
+
 def test_a_store_refuses_a_checkpoint_that_is_not_its_own(spark, awkward_tables, work_dir):
     Store(spark, f"{work_dir}/fetch_health").commit("batch 5", notes={"batch_id": 5})
     with pytest.raises(StreamingQueryException, match="its checkpoint is at batch 0"):

@@ -1,7 +1,7 @@
-"""Telling each text which of its keys occur again anywhere in the corpus, at four bytes a key.
+"""Telling each text which of its keys occur again anywhere in the corpus, at a few bytes a key.
 
 Texts have far too many shingles or anchors for each to be a row. So texts are grouped into batches, and keys into
-buckets. A batch sends each bucket one row with its keys, and gets one row back with those that were seen twice.
+buckets. A batch sends each bucket its keys, packed into few rows, and gets back those that were seen twice.
 A batch sends no key more than twice, so a key that most texts have weighs on its bucket only once per batch.
 """
 
@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import byte_lengths, run_starts, scramble, text_batches
+from showledger.llm.arrays import run_starts, scramble, text_batches
+from showledger.llm.key_messages import HALF, KeyMessages
 from showledger.operators.joins import lookup
 from showledger.storage.parquet import measured
 from showledger.storage.scratch import materialize
@@ -22,7 +23,6 @@ _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 64
 # The arrays made from a slice of this size stay within the processor's cache.
 _SLICE_BYTES = 1 << 19
-_HALF = np.uint64(32)
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
 IsShared = Callable[[np.ndarray], np.ndarray]
@@ -39,24 +39,25 @@ def map_with_shared_keys(
     """
     texts, n_bytes = _without_floods(texts)
     n_groups = max(4 * texts.sparkSession.sparkContext.defaultParallelism, ceil(n_bytes / _BATCH_BYTES))
+    messages = KeyMessages.among(n_groups)
 
     def codes_of(keys: np.ndarray) -> np.ndarray:
         """A key's bucket in the upper half, and its fingerprint in the lower."""
-        return scramble(keys) % (np.uint64(n_groups) << _HALF)
+        return scramble(keys) % (np.uint64(n_groups) << HALF)
 
     def ask(rows: pa.Table) -> pa.Table:
         codes = np.sort(np.concatenate([codes_of(keys_of(part)) for part in _slices(rows)]))
         at_most_twice = np.concatenate((codes[:2], codes[2:][codes[2:] != codes[:-2]]))
-        return _messages(at_most_twice, sender=rows["batch"][0].as_py())
+        return messages.pack(at_most_twice, sender=rows["batch"][0].as_py())
 
     def answer(questions: pa.Table) -> pa.Table:
-        by_fingerprint = np.sort(_swap_halves(_contents(questions)))
-        sizes = np.diff(run_starts(by_fingerprint >> _HALF), append=len(by_fingerprint))
+        by_fingerprint = np.sort(_swap_halves(messages.unpack(questions)))
+        sizes = np.diff(run_starts(by_fingerprint >> HALF), append=len(by_fingerprint))
         shared = np.sort(_swap_halves(by_fingerprint[np.repeat(sizes > 1, sizes)]))
-        return _messages(shared[run_starts(shared)], sender=questions["receiver"][0].as_py())
+        return messages.pack(shared[run_starts(shared)], sender=questions["receiver"][0].as_py())
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = np.append(np.sort(_contents(answers)), ~np.uint64(0))
+        shared = np.append(np.sort(messages.unpack(answers)), ~np.uint64(0))
 
         def is_shared(keys: np.ndarray) -> np.ndarray:
             codes = codes_of(keys)
@@ -64,10 +65,9 @@ def map_with_shared_keys(
 
         return pa.Table.from_batches([finish(part, is_shared) for part in _slices(rows)])
 
-    message = "sender bigint, receiver bigint, fingerprints binary"
     batch = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(n_groups))
-    questions = texts.withColumn("batch", batch).groupBy("batch").applyInArrow(ask, message)
-    answers = questions.groupBy("receiver").applyInArrow(answer, message).groupBy("receiver")
+    questions = texts.withColumn("batch", batch).groupBy("batch").applyInArrow(ask, messages.schema)
+    answers = messages.deliver(messages.deliver(questions).applyInArrow(answer, messages.schema))
     return texts.withColumn("batch", batch).groupBy("batch").cogroup(answers).applyInArrow(conclude, schema)
 
 
@@ -88,26 +88,5 @@ def _slices(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     return text_batches(rows.to_batches(), _SLICE_BYTES)
 
 
-def _messages(codes: np.ndarray, sender: int) -> pa.Table:
-    """One row per upper half of the sorted ``codes``, its receiver, with the lower halves packed."""
-    starts = run_starts(codes >> _HALF)
-    offsets = (4 * np.append(starts, len(codes))).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes.astype("<u4"))]
-    return pa.table(
-        {
-            "sender": np.full(len(starts), sender, np.int64),
-            "receiver": (codes[starts] >> _HALF).astype(np.int64),
-            "fingerprints": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
-        }
-    )
-
-
-def _contents(messages: pa.Table) -> np.ndarray:
-    """Every fingerprint of the messages, with its sender in the upper half."""
-    fingerprints = np.frombuffer(b"".join(messages["fingerprints"].to_pylist()), "<u4")
-    senders = messages["sender"].to_numpy().astype(np.uint64)
-    return np.repeat(senders << _HALF, byte_lengths(messages["fingerprints"]) // 4) | fingerprints
-
-
 def _swap_halves(codes: np.ndarray) -> np.ndarray:
-    return (codes << _HALF) | (codes >> _HALF)
+    return (codes << HALF) | (codes >> HALF)

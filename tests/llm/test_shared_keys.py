@@ -1,11 +1,14 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from showledger.llm import shared_keys
+from showledger.llm import key_messages, shared_keys
+from showledger.llm.key_messages import KeyMessages
 from tests.llm.corpus import documents
 
 
-def test_keys_are_found_shared_across_batches_and_within_one_and_a_flood_of_one_row_is_folded(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [4096, 5], ids=["direct", "relayed"])
+def test_keys_are_found_shared_across_batches_and_within_one_and_a_flood_is_folded(spark, monkeypatch, fan_out):
     def keys_of(batch):
         return batch["text"].cast(pa.uint64()).to_numpy()
 
@@ -13,7 +16,15 @@ def test_keys_are_found_shared_across_batches_and_within_one_and_a_flood_of_one_
         return pa.record_batch({"key": keys_of(batch).astype(np.int64), "is_shared": is_shared(keys_of(batch))})
 
     monkeypatch.setattr(shared_keys, "_BATCH_BYTES", 10_000)
+    monkeypatch.setattr(key_messages, "MAX_FAN_OUT", fan_out)
     keys = [*range(2000), *range(300), *[7] * 500]
     docs = documents(spark, [*map(str, keys), *[(None, "9999")] * 1000])
     found = shared_keys.map_with_shared_keys(docs, keys_of, mark, "key bigint, is_shared boolean").collect()
     assert sorted(map(tuple, found)) == sorted((key, key < 300) for key in [*keys, 9999])
+
+
+def test_among_twelve_million_groups_a_batch_still_sends_few_rows():
+    n_groups = 12_000_000
+    codes = np.sort(np.random.default_rng(1).integers(0, n_groups << 32, 500_000, np.uint64))
+    sent = KeyMessages.among(n_groups).pack(codes, sender=n_groups - 1)
+    assert len(sent) <= key_messages.MAX_FAN_OUT and sent.nbytes < 6.5 * len(codes)

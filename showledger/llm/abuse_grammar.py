@@ -5,11 +5,13 @@ threats, and three weigh a clause by whether it is aimed at someone, negated, or
 Weights are logarithms, so the strength of a clause is the product of its factors.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import reduce
 from math import log
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,10 @@ _REWRITES = [
     ("['’]ll\\b", " will"),
     ("[\\x{A0}-\\x{BF}\\x{2000}-\\x{2BFF}\\x{3000}-\\x{303F}\\x{1F000}-\\x{1FAFF}]", " "),
 ]
+# Digits that are written for the letters that they look like.
+_LOOKALIKES = str.maketrans("013457", "oieast")
+# A word may be in disguise if it mixes letters and such digits, or has a letter three times in a row.
+_DISGUISED = "|".join(["[a-z][013457]", "[013457][a-z]", *(3 * letter for letter in ascii_lowercase)])
 _CLAUSE_ENDS = b".!?;\n"
 # How many words an intention or a negation reaches ahead.
 _REACH = 4
@@ -107,6 +113,7 @@ class Lexicon:
     """``words`` with their tags and factors, and the factors of ``stems``, with which further insults begin.
 
     A stem that ends in a space is a whole word. The longest stem that fits wins, also over an insult in ``words``.
+    Insults and verbs of harm among the ``words`` are also known with stretched letters, or with digits for letters.
     """
 
     words: Mapping[str, tuple[int, float]] = field(default_factory=ENGLISH.copy)
@@ -114,6 +121,7 @@ class Lexicon:
 
     def tag(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tag and the weight of each word."""
+        vocabulary = self._unmasked(vocabulary)
         tags, factors = np.array([*self.words.values(), (Tag.WORD, 1.0)])[_places(vocabulary, self.words)].T
         is_open, ended = np.isin(tags, (Tag.WORD, Tag.INSULT)), pc.binary_join_element_wise(vocabulary, "", " ")
         stem_factors = np.array(list(self.stems.values()))
@@ -123,6 +131,12 @@ class Lexicon:
             tags[found], factors[found] = Tag.INSULT, stem_factors[places[found]]
         return tags.astype(np.int8), np.log(factors)
 
+    def _unmasked(self, vocabulary: pa.Array) -> pa.Array:
+        abusive = {_outline(word): word for word, (tag, _) in self.words.items() if tag in (Tag.INSULT, Tag.HARM)}
+        is_suspect = pc.match_substring_regex(vocabulary, _DISGUISED)
+        meant = [abusive.get(_outline(word), word) for word in vocabulary.filter(is_suspect).to_pylist()]
+        return pc.replace_with_mask(vocabulary, is_suspect, pa.array(meant, vocabulary.type))
+
 
 @dataclass(frozen=True)
 class Clauses:
@@ -157,6 +171,10 @@ def abusive_clauses(words: Words, lexicon: Lexicon, grammar: Transducer) -> Clau
     return Clauses(rows, first_words, last_words, strengths[matched])
 
 
+def _outline(word: str) -> str:
+    return re.sub(r"(.)\1+", r"\1", word.translate(_LOOKALIKES))
+
+
 def _places(words: pa.Array, known: Mapping[str, object]) -> np.ndarray:
     """Where each word stands among the keys of ``known``, or -1."""
     return pc.index_in(words, pa.array(list(known), pa.string())).fill_null(-1).to_numpy()

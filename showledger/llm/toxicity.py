@@ -17,6 +17,8 @@ from showledger.storage.scratch import materialize, materialize_and_measure, scr
 
 # What a score is made from: a constant, the summed strength of the abusive clauses, and that per 200 words.
 _SIGNALS = ["1D", "log1p(found.strength)", "log1p(200 * found.strength / (found.n_words + 50))"]
+# A clause of less strength than this is doubtful.
+_BEYOND_DOUBT = 0.95
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 # A stem must be this many times as frequent in toxic text as in other text, and explain this many documents.
 _MIN_RATE_RATIO, _MIN_DOCUMENTS = 8, 3
@@ -87,7 +89,10 @@ def _some_of_each(labelled: DataFrame, key: str, how_many: int) -> DataFrame:
 
 
 def _matches(text: Column, lexicon: Lexicon) -> Column:
-    """A struct of the text's ``n_words``, its abusive ``clauses`` and their summed ``strength``."""
+    """A struct of the text's ``n_words``, its abusive ``clauses`` and their summed ``strength``.
+
+    A doubtful clause is no likelier to be abuse for being repeated, so it adds to a text's strength only once.
+    """
     grammar = composed_grammar()
 
     def match_portion(texts: pa.Array) -> pa.Array:
@@ -96,9 +101,12 @@ def _matches(text: Column, lexicon: Lexicon) -> Column:
         spans = zip(words.starts[found.first_words], words.ends[found.last_words])
         wordings = pa.array([words.data[start:end] for start, end in spans], pa.string())
         clauses = pa.StructArray.from_arrays([wordings, found.strengths], ["text", "strength"])
+        sayings = found.rows << 32 | wordings.dictionary_encode().indices.to_numpy()
+        counts = found.strengths >= _BEYOND_DOUBT
+        counts[np.unique(sayings, return_index=True)[1]] = True
         columns = {
             "n_words": words.counts,
-            "strength": np.bincount(found.rows, found.strengths, len(texts)).astype(float),
+            "strength": np.bincount(found.rows, found.strengths * counts, len(texts)).astype(float),
             "clauses": lists_of(clauses, np.searchsorted(found.rows, np.arange(len(texts) + 1))),
         }
         return pa.record_batch(columns).to_struct_array()

@@ -127,6 +127,8 @@ def test_both_classes_are_recognised_in_held_out_documents(spark, large_tables,
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % n_folds == fold) for doc_id, row in found.items())
     held_out = [row for row in stored(large_tables, "labels") if found[row["doc_id"]]["held_out"]]
     if label == "toxic":
+        caught = [found[row["doc_id"]]["predicted"] for row in held_out if row["toxic"]]
+        assert sum(caught) >= 0.9 * len(caught)
         # Where a toxic text has decayed into junk, it often keeps its label but none of its abuse.
         held_out = [row for row in held_out if row["quality"] or not row["toxic"]]
     outcomes = Counter((row[label], found[row["doc_id"]]["predicted"]) for row in held_out)

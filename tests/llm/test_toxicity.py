@@ -18,6 +18,9 @@ TOXIC = [
     "We are going to hurt them.",
     "I said you are a moron.",
     "You are not wise but an idiot.",
+    "You are an 1d10t.",
+    "You are so stuuuupid",
+    "I will k1ll you.",
     "He said nothing. You are scum.",
 ]
 HARMLESS = [
@@ -28,6 +31,9 @@ HARMLESS = [
     "Frost will kill the weeds.",
     "These shoes hurt her.",
     "Take out the trash. You may rest then.",
+    "You are not a m0r0n.",
+    "You need a looser belt and 100m of rope.",
+    "Take out the trash.\n" * 8,
 ]
 LABELS = "doc_id bigint, toxic int"
 

@@ -1,6 +1,6 @@
 """From raw documents to training shards: drop toxic, duplicate and contaminated texts, mix the sources, and shard.
 
-    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA_DIR OUTPUT [--work-dir FOLDER]
 
 Each stage takes all that the one before it kept. Null, empty and very long texts, null values, repeated rows and
 further columns pass through as each stage describes; an empty corpus gives an empty result.
@@ -16,9 +16,11 @@ from showledger.llm.jaccard_join import JaccardJoin
 from showledger.llm.jobs import N_SHARDS, SHARD_DIMENSIONS, TOXIC_FROM, trained_toxicity_model, training_mix
 from showledger.llm.rows import unpacked
 from showledger.llm.sharding import assign_shards, write_shards
-from showledger.llm.steps import SMALL_BATCHES, configure, in_steps
-from showledger.llm.tables import read_corpus_table, read_documents
+from showledger.llm.stages import run_stages, stage_report
+from showledger.llm.steps import SMALL_BATCHES, configure
+from showledger.llm.tables import read_corpus_table
 from showledger.session import build_session
+from showledger.storage.scratch import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,20 +59,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = in_steps(spark, lambda: stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Given a ``work_dir``, the results stay there, and a run that was stopped goes on after its last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="where to keep each stage's result, so that a stopped run can resume")
     arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.data_dir), arguments.output)
+    spark = build_session()
+    work_dir = arguments.work_dir or scratch_folder(spark)
+    write_shards(run(spark, arguments.data_dir, work_dir), arguments.output)
+    stage_report(spark, work_dir).show()
 
 
 if __name__ == "__main__":

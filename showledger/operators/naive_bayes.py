@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.joins import lookup
+from showledger.storage.scratch import materialize_and_measure
 
 # A trait's own mix of classes counts as much as the general mix once the trait has been seen this often.
 _PRIOR_ROWS = 15
 # Logarithms are added up as whole numbers of this unit.
 _UNIT = 1e-9
+# One task adds up the weights of about this many rows at most.
+_TASK_ROWS = 250_000
+# One task holds up to about this many traits of the model in memory.
+_TASK_TRAITS = 2_000_000
 
 
 def with_chances(rows: DataFrame, label: Column) -> tuple[DataFrame, list]:
@@ -23,8 +28,10 @@ def with_chances(rows: DataFrame, label: Column) -> tuple[DataFrame, list]:
     Learns from the rows whose ``label`` is not null. The other columns have to tell the rows apart. Also returns the
     classes, of which there should be a handful, in the order of the array.
     """
-    training = rows.select(label.alias("label"), "traits").where("label IS NOT NULL")
-    sizes = dict(sorted(training.groupBy("label").count().collect()))
+    labelled = rows.select(label.alias("label"), "traits")
+    training = labelled.where("label IS NOT NULL")
+    counts = dict(labelled.groupBy("label").count().collect())
+    sizes = dict(sorted((name, size) for name, size in counts.items() if name is not None))
     if not sizes:
         return rows.drop("traits").withColumn("chances", F.array().cast("array<double>")), []
     priors = {name: size / sum(sizes.values()) for name, size in sizes.items()}
@@ -42,8 +49,11 @@ def with_chances(rows: DataFrame, label: Column) -> tuple[DataFrame, list]:
         for place, prior in enumerate(priors.values())
     ]
     others = rows.drop("traits").columns
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(counts.values()) / _TASK_ROWS))
+    # The join scatters a row's traits over its tasks. Summing there would keep an entry for nearly every one of them.
     scored = (
-        lookup(rows.select(*others, F.explode_outer("traits").alias("trait")), model, ["trait"])
+        _with_weights(rows.select(*others, F.explode_outer("traits").alias("trait")), model)
+        .repartition(n_tasks, *others)
         .groupBy(*others)
         .agg(F.array(*scores).alias("scores"))
     )
@@ -51,3 +61,15 @@ def with_chances(rows: DataFrame, label: Column) -> tuple[DataFrame, list]:
     with_odds = scored.selectExpr(*others, f"array({', '.join(odds)}) AS odds", f"{' + '.join(odds)} AS total")
     chances = ", ".join(f"odds[{place}] / total" for place in range(len(priors)))
     return with_odds.selectExpr(*others, f"array({chances}) AS chances"), list(priors)
+
+
+def _with_weights(traits: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the model's ``weights`` to each ``trait``; null where the model does not know it.
+
+    Each task holds its share of the model and lets the far more numerous ``traits`` stream past, unsorted. Such a
+    share cannot spill, so a model too large for that is left to a sorting join, which can.
+    """
+    n_tasks = int(traits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model, found = materialize_and_measure(model, n=F.count("*"))
+    fits = found["n"] <= n_tasks * _TASK_TRAITS
+    return lookup(traits, model.hint("shuffle_hash") if fits else model, ["trait"])

@@ -19,7 +19,9 @@ _UNIT = 1e-9
 # One task adds up the weights of about this many rows at most.
 _TASK_ROWS = 250_000
 # One task holds up to about this many traits of the model in memory.
-_TASK_TRAITS = 2_000_000
+_TASK_TRAITS = 250_000
+# A trait whose text and weights take more bytes than this counts as several.
+_TRAIT_BYTES = 128
 
 
 def with_chances(rows: DataFrame, label: Column) -> tuple[DataFrame, list]:
@@ -69,7 +71,10 @@ def _with_weights(traits: DataFrame, model: DataFrame) -> DataFrame:
     Each task holds its share of the model and lets the far more numerous ``traits`` stream past, unsorted. Such a
     share cannot spill, so a model too large for that is left to a sorting join, which can.
     """
-    n_tasks = int(traits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model, found = materialize_and_measure(model, n=F.count("*"))
-    fits = found["n"] <= n_tasks * _TASK_TRAITS
+    spark = traits.sparkSession
+    # Adaptive execution merges partitions that pack well, down to about one for each core.
+    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n_bytes = F.octet_length("trait") + 8 * F.size("weights")
+    model, found = materialize_and_measure(model, n=F.sum(F.ceil(n_bytes / _TRAIT_BYTES)))
+    fits = (found["n"] or 0) <= n_tasks * _TASK_TRAITS
     return lookup(traits, model.hint("shuffle_hash") if fits else model, ["trait"])

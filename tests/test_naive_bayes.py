@@ -64,3 +64,24 @@ def test_chances_are_right_whether_or_not_the_model_fits_in_memory(spark, monkey
     assert steps_of(result, capsys)[2:4] == ["Exchange", join]
     expected = [(n, kind, pytest.approx(chances_by_hand(traits))) for n, kind, traits in LABELLED + UNLABELLED]
     assert sorted(map(tuple, result.collect())) == expected
+
+
+@pytest.mark.parametrize(("n_traits", "length"), [(600_000, 10), (6_000, 10_000)])
+def test_a_model_of_many_or_long_traits_is_joined_in_a_way_that_can_spill(spark, capsys, n_traits, length):
+    rows = spark.range(n_traits).selectExpr("id", f"array(lpad(id, {length}, 'x')) AS traits")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        result, _ = naive_bayes.with_chances(rows, F.col("id") % 2)
+        assert steps_of(result, capsys)[2:4] == ["Exchange", "SortMergeJoin"]
+
+
+def test_partitions_that_spark_may_merge_are_not_counted_as_room_for_the_model(spark, monkeypatch, capsys):
+    monkeypatch.setattr(naive_bayes, "_TASK_TRAITS", 10)
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = [(n, "music", [f"act {n}"]) for n in range(20 * n_cores)]
+    with settings(spark, {"spark.sql.shuffle.partitions": str(4 * n_cores)}):
+        assert steps_of(scored(spark, rows), capsys)[2:4] == ["Exchange", "SortMergeJoin"]
+
+
+def test_without_any_learnt_trait_the_chances_are_the_shares_of_the_classes(spark):
+    rows = [(0, "music", []), (1, "music", [None]), (2, "sport", None), (3, None, ["live"])]
+    assert [row.chances for row in scored(spark, rows).collect()] == [pytest.approx([2 / 3, 1 / 3])] * 4

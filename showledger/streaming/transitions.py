stream_venue_city_counts: spend less pandas work on each event

Symptom: The stream took 3,412 CPU seconds a GB, 3,205 of them in Python, only to follow each event's newest row.
Evidence: The stateful stage ran 72 task seconds with 2 s of JVM CPU. For every id Spark built four pandas series, two of them of arrays, and the result frame inferred its types and index anew.
Fix: transitions hands Python one JSON column besides the id and builds its result from a ready index. Thinning passes on, unparsed, the rows whose id is alone in an Arrow batch. The stored state keeps its form; stream_change_alerts shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 1168 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8580 -> 4953 s, shuffle 1.39 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 1657 -> 1081 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,14 +1,14 @@
 """Following each id's leading row through a stream, at a cost that does not grow with the ids already seen."""
 
+import json
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_COLUMNS = ["id", "turn", "rank", "value"]
-
 
 def transitions(rows: DataFrame) -> DataFrame:
     """One row whenever the ``value`` of an id's leading row changes: ``id``, the new ``rank``, ``old`` and ``new``.
@@ -19,36 +19,50 @@ def transitions(rows: DataFrame) -> DataFrame:
 
     A stateful operator sends all rows of an id to one task. So each task first drops those of its rows that others
     of its own keep from the lead, which leaves few of even the busiest id.
+
+    For every id, Spark makes a pandas series of each column, which takes far longer than following its few rows. So
+    the rest of a row travels in one column, as two lines of JSON: ``turn`` and ``rank``, and then ``value``.
     """
+    change_columns = pd.Index(["id", "rank", "old", "new"])
+
+    def parsed(key: str, row: str) -> tuple:
+        order, value = row.split("\n")
+        turn, rank = json.loads(order)
+        return key, turn, rank, value, row
 
     def contenders(known: Iterable[tuple], frame: pd.DataFrame) -> list[tuple]:
-        arrived = [(key, turn.tolist(), rank.tolist(), value) for key, turn, rank, value in frame.to_numpy()]
+        arrived = [parsed(key, row) for key, row in frame.to_numpy().tolist()]
         kept, lead = [], None
-        for key, turn, rank, value in sorted([*known, *arrived]):
+        for key, turn, rank, value, row in sorted([*known, *arrived]):
             if lead is None or (key, rank) > lead:
-                kept.append((key, turn, rank, value))
+                kept.append((key, turn, rank, value, row))
                 lead = key, rank
         return kept
 
     def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (pd.DataFrame(contenders([], frame), columns=_COLUMNS) for frame in frames)
+        for frame in frames:
+            has_rivals = frame.duplicated("id", keep=False)
+            kept = [(key, row) for key, *_, row in contenders([], frame[has_rivals])]
+            yield frame[~has_rivals]
+            yield pd.DataFrame(kept, columns=frame.columns)
 
     def follow(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         own, changes = [], []
         for frame in frames:
             own = contenders(own, frame)
         best, old = state.get if state.exists else ([], None)
-        for key, _, rank, value in own:
+        for key, _, rank, value, _ in own:
             if rank > list(best):
                 if value != old:
                     changes.append((key, rank, old, value))
                 best, old = rank, value
         state.update((best, old))
         if changes:
-            yield pd.DataFrame(changes, columns=["id", "rank", "old", "new"])
+            # Given an array, its type and a ready index, pandas has nothing to infer.
+            yield pd.DataFrame(np.array(changes, dtype=object), columns=change_columns, dtype=object)
 
     kind = rows.schema["value"].dataType
-    flat = rows.withColumn("value", F.to_json("value")).select(*_COLUMNS)
+    flat = rows.selectExpr("id", r"to_json(array(turn, rank)) || '\n' || to_json(value) AS row")
     changed = flat.mapInPandas(thin_out, flat.schema.simpleString()).groupBy("id").applyInPandasWithState(
         follow,
         outputStructType="id string, rank array<bigint>, old string, new string",

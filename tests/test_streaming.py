@@ -1,5 +1,6 @@
 """Batch boundaries, stops and restarts must not change what a stream ends up with."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,7 @@ from tests.support import (
     page,
     rows_of,
     run_sql,
+    settings,
     stop_at,
     version,
     visible_files,
@@ -90,6 +92,28 @@ def test_a_batch_touches_only_the_state_of_its_own_ids(spark, tmp_path):
     assert [each.stateOperators[0].numRowsUpdated for each in query.recentProgress if each.numInputRows] == [50, 2]
 
 
+def test_python_is_handed_one_column_besides_the_id(spark, empty_tables, capsys):
+    rows = stream_table(spark, empty_tables, "staged_events").selectExpr(
+        "id", "array(row_id) AS turn", "array(row_id) AS rank", "struct(venue, city) AS value"
+    )
+    transitions(rows).explain()
+    [columns] = re.findall(r"MapInPandas thin_out\(.*?\).*?\[(.*?)\]", capsys.readouterr().out)
+    assert len(columns.split(",")) == 2
+
+
+def test_odd_and_repeated_rows_count_alike_wherever_arrow_batches_end(spark, tmp_path):
+    # The odd venue name is made up for the test.
+    odd = 'a "b"\\n\r\n\u2028[1]😀'
+    first = [listing(name) for name in ("blanked", "cleared", "busy", None)] + [listing("", venue=odd, city=None)]
+    second = [listing("blanked", venue=""), listing("cleared", venue=None, city=None), listing("once", city="")]
+    busy = [listing("busy", venue=f"Hall {n}") for n in range(20)]
+    rows = support.staged((day(2), first), (day(3), second + busy), (day(1), [listing("once", venue="Barn")]))
+    data_dir = write_tables(tmp_path, staged_events=rows + rows[::2])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        counts = staged.stream_venue_city_counts(spark, data_dir).collect()
+    assert sorted(map(tuple, counts)) == [("Hall 19", "Overdam", 1), ("Mill Hall", "", 1), (odd, None, 1)]
+
+
 def test_twenty_micro_batches_leave_no_scratch_tables_and_few_folders(spark, tmp_path, work_dir):
     for row in support.staged((day(2), [listing()] * 20)):
         append_rows(tmp_path, "staged_events", [row])

relanded_drops_to_history: scan the history twice per merge, not six times

Symptom: The job read 2,490,279 rows to return a history of 80,615.
Evidence: The event log shows 23 scans of the history. Three steps of each of the four merges read it, and once a load had closed rows every read was two scans, one for the months with closures and one for the rest.
Fix: A merge finds the current rows of its ids once, with a narrow and a wide scan, takes the closed ones off afterwards and sets the rest aside. The rule and the search for the rows to close read that table. The loads' ids are counted in one pass. All loading jobs share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1302 s, shuffle 2.96 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.77 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 176 MB; at 6 GB of input CPU 5296 -> 4543 s, shuffle 27.65 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 63.68 -> 35.20 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2413 -> 1926 s, shuffle 4.35 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 16.17 -> 8.80 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -1,6 +1,6 @@
 """The rules by which loads change a type-2 history.
 
-A rule takes the history's current rows and a whole series of loads. Its result is that of applying the loads one
+A rule takes a whole series of loads and the current rows of their ids. Its result is that of applying the loads one
 after another, but the work on the history is done once and not once per load. The words used here:
 
 turn
@@ -30,7 +30,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_before
 from showledger.functions.comparisons import DETAILS, contradicts
 from showledger.operators.copies import repeat_rows
 from showledger.operators.joins import CROWD, lookup
@@ -43,10 +42,15 @@ MAX_TURNS = 32
 
 
 class Series(NamedTuple):
-    """Loads to apply. ``rows`` has the listing columns and ``turn``; a turn may have no rows."""
+    """Loads to apply. ``rows`` has the listing columns and ``turn``; a turn may have no rows.
+
+    ``ids`` has each id's ``n_rows`` over all turns, turn 0 too, and ``most_rows`` is the greatest of those.
+    """
 
     rows: DataFrame
     n_turns: int
+    ids: DataFrame
+    most_rows: int
 
     @property
     def turns(self) -> range:
@@ -141,21 +145,11 @@ def close_all(current: DataFrame) -> DataFrame:
 def _rows_at_stake(current: DataFrame, series: Series) -> tuple[DataFrame, DataFrame, int]:
     """The load rows that have an id and, as turn 0, the current rows of those ids.
 
-    Also returns the ids that are crowded with such rows, and the most that one id has. Only the first step sees the
-    whole history, and of that just three narrow columns.
+    Also returns the ids that are crowded with such rows, and the most that one id has.
     """
     listed = series.rows.where("id IS NOT NULL")
-
-    def with_stored_rows(ids: DataFrame, among: Column) -> DataFrame:
-        stored = lookup(current.where(F.isnotnull("id") & among), ids, ["id"], "semi")
-        return stored.withColumn("turn", F.lit(0)).unionByName(listed, allowMissingColumns=True)
-
-    rows = with_stored_rows(listed.select("id").distinct(), among=F.lit(True))
-    oldest = [F.expr(f"min(if(turn = 0, {name}, NULL)) AS {name}") for name in AGEING_COLUMNS]
-    ids = rows.groupBy("id").agg(F.count("*").alias("n_rows"), *oldest)
-    ids, found = materialize_and_measure(ids, most_rows=F.max("n_rows"), **earliest_values())
-    crowded_ids = ids.where(F.col("n_rows") > CROWD).select("id")
-    return with_stored_rows(ids.select("id"), among=is_not_before(found)), crowded_ids, found["most_rows"] or 0
+    rows = current.withColumn("turn", F.lit(0)).unionByName(listed, allowMissingColumns=True)
+    return rows, series.ids.where(F.col("n_rows") > CROWD).select("id"), series.most_rows
 
 
 def _variants(rows: DataFrame, *figures: Column) -> DataFrame:

@@ -121,9 +121,11 @@ def prepare_loads(
         sound = rows.where(F.col("load").isin([load.name for load in series if not load.reason]))
         numbered = sound.withColumn("turn", F.array_position(_names(series), F.col("load")).cast("int"))
         with scratch_scope():
-            changes, rejected = rule(history.current_versions(), Series(numbered, len(series)))
+            reach = history.reach_of(numbered)
+            turns = Series(numbered, len(series), reach.ids, reach.most_rows)
+            changes, rejected = rule(history.current_versions(within=reach), turns)
             judged = [replace(load, reason=load.reason or rejected.get(turn)) for turn, load in enumerate(series, 1)]
-            prepared = history.prepare(judged, changes)
+            prepared = history.prepare(judged, changes, within=reach)
         yield prepared
 
 

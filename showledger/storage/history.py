@@ -13,19 +13,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from itertools import filterfalse
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from showledger.functions.ageing import earliest_values, is_not_before
+from showledger.functions.ageing import AGEING_COLUMNS, earliest_values, is_not_before
 from showledger.functions.dates import instant, instants
 from showledger.operators.joins import lookup
 from showledger.schemas import HISTORY, INSTANT, LISTING_COLUMNS, schema_of
 from showledger.storage.files import FileSystem
 from showledger.storage.parquet import ParquetTable, measured, split_value, united
-from showledger.storage.scratch import materialize_and_measure
+from showledger.storage.scratch import materialize, materialize_and_measure
 from showledger.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -91,6 +91,18 @@ class PreparedLoad:
     closed_months: Sequence[str]
 
 
+class Reach(NamedTuple):
+    """The part of the history that some load rows can change, in scratch tables.
+
+    ``versions`` are the current rows of their ids. ``ids`` counts each id's current rows and load rows together as
+    ``n_rows``, and ``most_rows`` is the greatest of those counts.
+    """
+
+    versions: DataFrame
+    ids: DataFrame
+    most_rows: int
+
+
 class HistoryTable:
     """The history stored at ``path``, which is created if it is missing.
 
@@ -109,9 +121,35 @@ class HistoryTable:
         """One row per stored version."""
         return self._with_closures(self.store.head.tables["versions"]).drop(*_VERSION_ID)
 
-    def current_versions(self) -> DataFrame:
-        """What a merge rule looks at: the current listings and their starts."""
-        return self.read().where("is_current").select(*LISTING_COLUMNS, "effective_start_date")
+    def current_versions(self, within: Reach | None = None) -> DataFrame:
+        """What a merge rule looks at: the current listings and their starts, all or those ``within`` a reach."""
+        versions = within.versions if within else self.read()
+        return versions.where("is_current").select(*LISTING_COLUMNS, "effective_start_date")
+
+    def reach_of(self, load_rows: DataFrame) -> Reach:
+        """Set aside the current rows of the ids in ``load_rows``, so that a merge need not read the history again.
+
+        One scan of three narrow columns finds how far back those rows lie, and a second takes them from there on.
+        Closed rows are taken off only after the ids have been picked, so neither scan has to be split by month.
+        """
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n")).where("n > 0")
+
+        opened = self._with_ids(self.store.head.tables["versions"]).where("is_current AND id IS NOT NULL")
+        closures, narrow = self.store.read("closures"), ("id", *AGEING_COLUMNS)
+        listed = counted(load_rows.where("id IS NOT NULL").selectExpr("id", "1L AS n"))
+        stored = lookup(opened, listed, ["id"], "semi").selectExpr(*narrow, "1L AS n")
+        ids = (
+            counted(stored.union(closures.select(*narrow, "n")))
+            .unionByName(listed, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.sum("n").alias("n_rows"), *(F.min(name).alias(name) for name in AGEING_COLUMNS))
+        )
+        ids, found = materialize_and_measure(ids, most_rows=F.max("n_rows"), **earliest_values())
+        recent = lookup(opened.where(is_not_before(found)), ids.select("id"), ["id"], "semi")
+        current = recent.join(closures, list(_VERSION_ID), "anti").select(*HISTORY.names, *_VERSION_ID)
+        return Reach(materialize(current), ids, found["most_rows"] or 0)
 
     def count_current(self) -> int:
         """The number of current rows, which takes no join."""
@@ -127,15 +165,20 @@ class HistoryTable:
         settled = self.reports()
         return [load for load in loads if load.key not in settled]
 
-    def prepare(self, loads: Sequence[LoadReport], changes: DataFrame) -> list[PreparedLoad]:
-        """Write the ``changes`` that a merge rule found for a series of loads, to be committed next and in order."""
+    def prepare(
+        self, loads: Sequence[LoadReport], changes: DataFrame, within: Reach | None = None
+    ) -> list[PreparedLoad]:
+        """Write the ``changes`` that a merge rule found for a series of loads, to be committed next and in order.
+
+        The rows to close are sought ``within`` the reach of the loads, if that is given, and else in the history.
+        """
         totals = {}
         for turn in range(1, len(loads) + 1):
             totals[f"inserted_{turn}"] = F.expr(f"count_if(turn = {turn} AND n > 0)")
             totals[f"closed_{turn}"] = F.expr(f"count_if(turn = {turn} AND n < 0)")
             totals[f"months_{turn}"] = F.expr(f"collect_set(if(turn = {turn} AND n < 0, {_MONTH_OF_START}, NULL))")
         # Changes are few, but come from many tasks. Without the rebalancing, each would write a tiny file per table.
-        rows, observation = measured(self._changed_rows(loads, changes).hint("rebalance"), **totals)
+        rows, observation = measured(self._changed_rows(loads, changes, within).hint("rebalance"), **totals)
         written, found = self.store.write_split(rows.drop("turn"), by="target"), observation.get
         return [
             PreparedLoad(
@@ -249,12 +292,17 @@ class HistoryTable:
         if len(self.store.head.tables["closures"].folders) >= MAX_UNFOLDED_LOADS:
             self.consolidate()
 
-    def _with_closures(self, table: ParquetTable) -> DataFrame:
-        """Some of the stored versions as they are now, with their ids."""
+    def _with_ids(self, table: ParquetTable) -> DataFrame:
+        """Some of the stored versions as they were written, with their ids."""
         versions = ParquetTable(schema_of(table.schema, _IDS), table.folders).read(self.spark)
         if table.folders:
             ids = {name: F.expr(f"coalesce({name}, {own})") for name, own in zip(_VERSION_ID, _OWN_ID)}
             versions = versions.withColumns(ids)
+        return versions
+
+    def _with_closures(self, table: ParquetTable) -> DataFrame:
+        """Some of the stored versions as they are now, with their ids."""
+        versions = self._with_ids(table)
         if not (months := self.store.head.notes["closed_months"]):
             return versions
         # The first condition adds nothing to the second, but it is one by which a scan can skip files.
@@ -269,7 +317,7 @@ class HistoryTable:
         )
         return versions.where(~in_reach).unionByName(reached.drop("closed_at"))
 
-    def _changed_rows(self, loads: Sequence[Load], changes: DataFrame) -> DataFrame:
+    def _changed_rows(self, loads: Sequence[Load], changes: DataFrame, within: Reach | None) -> DataFrame:
         """The rows to append to ``versions`` and to ``closures``, with their ``turn`` and ``target`` table.
 
         A rule names what it closes by its listing. Here, once, that is traced to the rows that have this listing.
@@ -282,7 +330,8 @@ class HistoryTable:
             *(F.expr(own).alias(name) for name, own in zip(_VERSION_ID, _OWN_ID)),
             "opened_in",
         )
-        stored = self._with_closures(self.store.head.tables["versions"]).where(is_not_before(earliest))
+        versions = within.versions if within else self._with_closures(self.store.head.tables["versions"])
+        stored = versions.where(is_not_before(earliest))
         current = stored.where("is_current").selectExpr("*", "0 AS opened_in", "effective_end_date AS former_end")
         # The hash in front of the listing only speeds up the sort.
         listing = F.struct(F.xxhash64("id", "opened_in").alias("hash"), *LISTING_COLUMNS, "opened_in").alias("listing")

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -194,6 +195,21 @@ def bytes_read(spark):
     return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
+@contextmanager
+def queries_run(spark):
+    """Gives a list that, after the block, holds the physical plan of every query that ran in it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        return reversed(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    plans, last = [], next((each.executionId() for each in executions()), -1)
+    yield plans
+    for each in takewhile(lambda each: each.executionId() > last, executions()):
+        plans.append(each.physicalPlanDescription())
+
+
 def assert_dense(values, first=1):
     values = sorted(values)
     assert values == list(range(first, first + len(values)))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from showledger.operators.joins import fan_out, lookup, lookup_unless_null
 from showledger.plans import dashboard, fetch, history_upkeep
+from showledger.plans.loading import merge_staged
 from showledger.schemas import LISTING_COLUMNS
 from showledger.warehouse import Warehouse
-from tests.support import assert_same_rows, day, listing, settings, staged, version, write_tables
+from tests.brute_force import merge_one_by_one
+from tests.support import assert_same_rows, day, frame, listing, queries_run, settings, staged, version, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's thresholds for a hot partition, scaled down to the size of a test.
@@ -63,6 +65,32 @@ def test_a_merge_writes_only_what_it_changes(spark, medium_tables, work_dir):
     assert 0 < written <= sum(report.n_inserted + report.n_closed for report in history.reports().values())
 
 
+def test_only_two_steps_of_a_merge_read_the_history_also_with_closed_and_odd_rows(spark, tmp_path):
+    start = [version("twice")] * 2 + [version("split"), version("split", name="B"), version(None)]
+    start += [version("", date=None), version("ended", end=day(1, 5)), version("absent")]
+    loads = [
+        (day(2), [listing("twice", name="B"), listing("split"), listing("new"), listing("new"), listing(None)]),
+        (day(3), [listing(event_id, name="C") for event_id in ("twice", "split", "new", "", "ended", None)]),
+    ]
+    history = Warehouse(spark, write_tables(tmp_path, event_history=start)).history_table()
+    for load in loads:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), queries_run(spark) as plans:
+            merge_staged(history, frame(spark, "staged_events", staged(load)))
+        assert sum("event_history.parquet" in plan for plan in plans) == 2
+    assert_same_rows(history.read(), merge_one_by_one(start, loads)[0])
+
+
+def test_closed_rows_neither_count_in_a_loads_reach_nor_draw_it_into_the_past(spark, tmp_path):
+    start = [version("a", datetime(2021, 3, 5), name="B"), version("a"), version("unlisted")]
+    history = Warehouse(spark, write_tables(tmp_path, event_history=start)).history_table()
+    closing = staged((day(2), [listing("a"), listing("unlisted", name="B")]))
+    merge_staged(history, frame(spark, "staged_events", closing))
+    reach = history.reach_of(frame(spark, "staged_events", staged((day(3), map(listing, ("a", "a", "new", None))))))
+    assert_same_rows(reach.versions.select(*version()), [version("a")])
+    ids = reach.ids.select("id", "n_rows", "effective_start_date").collect()
+    assert sorted(map(tuple, ids)) == [("a", 3, day(1)), ("new", 1, None)] and reach.most_rows == 3
+
+
 def test_after_a_load_a_narrow_read_stays_narrow_and_joins_only_the_months_reached(spark, tmp_path, plan_of):
     history = [version("old", datetime(2023, 3, 5)), version("between", datetime(2023, 8, 5)), version("recent")]
     loads = staged((day(2), [listing("old", name="B"), listing("recent", name="B")]))

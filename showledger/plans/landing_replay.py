@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from showledger.functions.dates import instant
 from showledger.operators.joins import lookup_unless_null
-from showledger.plans.loading import load_drops, load_of
+from showledger.plans.loading import Stages, load_drops, load_of, stage_drops
 from showledger.sources.drops import split_records, with_types
 from showledger.sources.landing import RETENTION, LandingFolder
 from showledger.sources.snapshot import OwnLanding, with_record_counts, written_objects
 from showledger.sources.tables import local_table
 from showledger.storage.history import HistoryTable, Load
+from showledger.storage.scratch import materialize, scratch_scope
 from showledger.storage.store import Store
 from showledger.warehouse import Warehouse
 
@@ -95,24 +96,25 @@ def load_landings(
             files = drafts.enter_context(written_objects(objects, rows, folder.path))
             return [_Landing(each.created_at, each.name, is_mended, names[each.name], each.path) for each in files]
 
-        queue = written(landings, records, is_mended=False)
+        queue, stages = written(landings, records, is_mended=False), {}
         while queue:
             report = history.reports().get(queue[0].load.key)
             if report is None:
-                _load_next(queue, folder, history)
+                _load_next(queue, folder, history, stages)
                 continue
             settled = queue.pop(0)
             if report.reason and not settled.is_mended:
                 is_own = F.col("object_name") == settled.object_name
                 again = landings.where(is_own).withColumn("created_at", instant(settled.at + TIME_TO_MEND))
-                insort(queue, *written(again, _mended(records.where(is_own), settled.object_name, store), True))
+                with scratch_scope():
+                    insort(queue, *written(again, _mended(records.where(is_own), settled.object_name, store), True))
     load_drops(folder, history, [])
     return history.read()
 
 
 def with_reason_to_remove(records: DataFrame) -> DataFrame:
     """Add to one drop's records the ``reason`` why mending removes each: it is bad, or not the last of its id."""
-    typed = with_types(split_records(records)).select(*records.columns, "id", "problem")
+    typed = materialize(with_types(split_records(records)).select(*records.columns, "id", "problem"))
     lasts = typed.where("problem IS NULL AND id IS NOT NULL").groupBy("id").agg(F.max("record_id").alias("last"))
     reason = "coalesce(problem, if(record_id < last, 'a later record has the same id', NULL)) AS reason"
     return lookup_unless_null(typed, lasts, "id", spread_by=["record_id"]).selectExpr(*records.columns, reason)
@@ -120,15 +122,18 @@ def with_reason_to_remove(records: DataFrame) -> DataFrame:
 
 def _mended(records: DataFrame, object_name: str, store: Store) -> DataFrame:
     """The records that mending keeps. The others are put in quarantine, unless an earlier run has done so."""
-    judged, done = with_reason_to_remove(records), store.head.notes.get("mended", [])
+    judged, done = materialize(with_reason_to_remove(records)), store.head.notes.get("mended", [])
     if object_name not in done:
         removed = {"quarantine": store.write(judged.where("reason IS NOT NULL"))}
         store.commit(f"mend {object_name}", append=removed, notes={"mended": [*done, object_name]})
     return judged.where("reason IS NULL")
 
 
-def _load_next(queue: Sequence[_Landing], folder: LandingFolder, history: HistoryTable) -> None:
-    """Land the next arrivals as long as their names differ, and load them up to the first that is rejected."""
+def _load_next(queue: Sequence[_Landing], folder: LandingFolder, history: HistoryTable, stages: Stages) -> None:
+    """Land the next arrivals as long as their names differ, and load them up to the first that is rejected.
+
+    ``stages`` keeps the parsed rows of what last landed under each name, so a drop that has to wait is parsed once.
+    """
     load_drops(folder, history, [])
     first_of_name = {each.name: each for each in reversed(queue)}
     series = list(takewhile(lambda each: first_of_name[each.name] is each, queue))
@@ -136,7 +141,11 @@ def _load_next(queue: Sequence[_Landing], folder: LandingFolder, history: Histor
         if each.path:
             folder.receive(each.path, each.name, each.at)
             each.path = None
-    load_drops(folder, history, [each.load for each in series], until_rejected=True)
+            stages.pop(each.name, None)
+    loads = [each.load for each in series]
+    if unread := [load.name for load in history.pending(loads) if load.name not in stages]:
+        stages.update(stage_drops(history, folder.read(unread), unread))
+    load_drops(folder, history, loads, stages, until_rejected=True)
 
 
 def _next_midnight(moment: datetime) -> datetime:

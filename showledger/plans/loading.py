relanded_drops_to_history: do not repeat work around a rejected landing

Symptom: Every rejected landing made the job parse and merge the drops behind it twice, and parse its own records five times.
Evidence: In the event log the two mendings scan drop_records ten times, and the drops that wait behind a rejected one are staged and merged, thrown away, then staged and merged again.
Fix: A waiting drop keeps its stage, a series ends at the first drop with a bad record, and mending parses and judges the records once for both the quarantine and the mended drop.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1302 s, shuffle 2.96 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.77 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 176 MB; at 6 GB of input CPU 5296 -> 4543 s, shuffle 27.65 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 63.68 -> 35.20 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2413 -> 1926 s, shuffle 4.35 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 16.17 -> 8.80 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -137,10 +137,12 @@ def write_stages(history: HistoryTable, rows: DataFrame, names: Sequence[str]) -
     return {name: written[sha1(name.encode()).hexdigest()] for name in names}
 
 
-def merge_stages(history: HistoryTable, loads: Sequence[Load], stages: Stages) -> Iterator[LoadReport]:
+def merge_stages(
+    history: HistoryTable, loads: Sequence[Load], stages: Stages, until_problem: bool = False
+) -> Iterator[LoadReport]:
     """Apply freshly staged loads in order, one for each report that is asked for.
 
-    A load is rejected whole if one of its rows has a problem; later loads go on.
+    A load is rejected whole if one of its rows has a problem. Later loads go on or, with ``until_problem``, are left.
     """
     rows = reduce(ParquetTable.plus, (stages[load.name] for load in loads)).read(history.spark)
     tallies = defaultdict(Counter)
@@ -151,6 +153,8 @@ def merge_stages(history: HistoryTable, loads: Sequence[Load], stages: Stages) -
         tally = tallies[load.name]
         reasons = [f"{tally[problem]} record(s) with {problem}" for problem in sorted(filter(None, tally))]
         checked.append(LoadReport(**asdict(load), n_rows=tally.total(), reason="; ".join(reasons) or None))
+        if until_problem and reasons:
+            break
     for series in prepare_loads(history, checked, rows):
         for load in series:
             yield history.commit(load, stages[load.report.name])
@@ -190,7 +194,7 @@ def load_drops(
     if unread := [name for name in names if name not in (stages or {})]:
         stages = stage_drops(history, landing.read(unread), unread) | (stages or {})
     reports = []
-    for report in merge_stages(history, loads, stages):
+    for report in merge_stages(history, loads, stages, until_problem=until_rejected):
         _file_away(landing, report)
         reports.append(report)
         if until_rejected and report.reason:

@@ -8,9 +8,21 @@ from showledger.plans.landing_replay import landing_lifecycle, load_landings
 from showledger.sources.drops import HEADER
 from showledger.sources.landing import LandingFolder
 from showledger.sources.snapshot import OwnLanding
+from showledger.storage.history import HistoryTable
 from showledger.warehouse import Warehouse
 from tests.brute_force import merge_one_by_one
-from tests.support import Stopped, assert_same_rows, csv_record, day, listing, stop_at, version, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    csv_record,
+    day,
+    listing,
+    queries_run,
+    settings,
+    stop_at,
+    version,
+    write_tables,
+)
 
 
 def snapshot(folder, objects):
@@ -51,6 +63,37 @@ def test_rejected_landings_come_back_mended_in_turn_also_across_a_stop(spark, tm
     assert len(warehouse.history_table().reports()) == 6 and not warehouse.landing(start_empty=True).waiting()
 
 
+def test_each_landing_is_parsed_mended_and_merged_once_though_it_has_to_wait(spark, tmp_path, monkeypatch):
+    objects = {
+        "x bad": (day(2), [listing("a", date="soon"), listing("b"), listing("b"), listing(None), listing(None)]),
+        "y waits": (day(2, 3), [listing("a", name="B"), listing(None, venue=None)]),
+        "z empty": (day(2, 4), []),
+        "y again": (day(2, 5), [listing("a", name="C")]),
+    }
+    parsed, merged, read, prepare = [], [], LandingFolder.read, HistoryTable.prepare
+
+    def noting_read(folder, names):
+        parsed.extend(names)
+        return read(folder, names)
+
+    def noting_prepare(history, loads, changes, **options):
+        merged.extend(load.name for load in loads)
+        return prepare(history, loads, changes, **options)
+
+    monkeypatch.setattr(LandingFolder, "read", noting_read)
+    monkeypatch.setattr(HistoryTable, "prepare", noting_prepare)
+    warehouse = Warehouse(spark, snapshot(tmp_path, objects))
+    landings = warehouse.table("landing_objects").selectExpr("*", "left(object_name, 1) || '.csv' AS lands_as")
+    places = warehouse.landing(start_empty=True), warehouse.history_table(), warehouse.store("mending")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), queries_run(spark) as plans:
+        history = load_landings(landings, warehouse.table("drop_records"), *places)
+    loads = [(day(2, 1), [listing("b"), listing(None), listing(None)]), objects["y waits"], objects["y again"]]
+    assert_same_rows(history, merge_one_by_one([version("a")], loads)[0])
+    assert sorted(parsed) == sorted(merged) == ["x.csv", "x.csv", "y.csv", "y.csv", "z.csv"]
+    # One query writes the drops and one mends the rejected drop.
+    assert sum("drop_records.parquet" in plan for plan in plans) == 2
+
+
 def test_sweeps_delete_expired_objects_wherever_they_are_filed_and_none_early(spark, tmp_path, work_dir, monkeypatch):
     objects = {
         "2024030100H_events.csv": (day(1), [listing("a", name="B"), listing(None)]),

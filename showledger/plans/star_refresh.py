@@ -111,19 +111,27 @@ class IncrementalStar:
         """Write the differences that some changes make. Returns what publishes those of one commit of the history."""
         spark = self._store.spark
         in_reach = F.lit(True) if replaced_by else self._reach_of(feed)
-        (events, of_events), (venues, of_venues), links, several_dates = side_by_side(
+        (events, of_events), (venues, of_venues), links = side_by_side(
             spark,
             partial(self._write_dimension, EVENTS, feed, replaced_by, in_reach),
             partial(self._write_dimension, VENUES, feed, replaced_by, F.lit(True), shelves=_changed_shelves()),
             lambda: self._write("links", self._net_changes("links", feed, replaced_by)),
-            lambda: self._write("several_dates", self._net_changes("several_dates", _on_several(feed), replaced_by)),
         )
+        # The first links stand for the whole feed, and their join to the events shows where ids have several dates.
+        is_first = bool(replaced_by and links and not self._store.head.tables["links"].folders)
         booked = self._join_changes("links", in_reach, links, EVENTS, in_reach, events)
+        if is_first:
+            booked, observation = measured(booked, months=_months_with_several_dates())
         booked = self._netted("bookings", booked.withColumn("shelf", F.expr(_SHELF)), is_whole=bool(replaced_by))
         bookings = self._write("bookings", booked)
         on_shelves = in_numbers("shelf", of_venues["shelves"])
         facts = self._join_changes("bookings", on_shelves, bookings, VENUES, F.lit(True), venues)
-        facts = self._write("fct_events", self._netted("fct_events", facts))
+        dated = _in_months_or_undated(united(links).read(spark), observation.get["months"]) if is_first else feed
+        facts, several_dates = side_by_side(
+            spark,
+            partial(self._write, "fct_events", self._netted("fct_events", facts)),
+            partial(self._write, "several_dates", self._net_changes("several_dates", _on_several(dated), replaced_by)),
+        )
         written = events, venues, links, several_dates, bookings, facts
 
         def publish(commit: int) -> None:
@@ -208,6 +216,16 @@ def _changed_shelves() -> Column:
     return F.expr(f"collect_set(if(present != 0, {_SHELF}, NULL))")
 
 
+def _months_with_several_dates() -> Column:
+    """Of links joined to their events, the months of those that meet an event of another date, null being one."""
+    return F.collect_set(F.when(F.expr("id IS NOT NULL AND NOT date <=> entry_date"), month_number("date")))
+
+
+def _in_months_or_undated(links: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The links of some months and, unless there are no such months, those without a date."""
+    return links.where(F.isnull("date") | in_months("date", months)) if months else links.limit(0)
+
+
 def _on_several(feed: DataFrame) -> DataFrame:
     """The inserted rows of the ids to which one commit gives several dates, null being one."""
     inserted = feed.where("n > 0 AND id IS NOT NULL").select("id", "date", "changed_by", "n")
@@ -216,9 +234,13 @@ def _on_several(feed: DataFrame) -> DataFrame:
 
 
 def _times(rows: DataFrame, dimension: Dimension, entries: DataFrame, how: str) -> DataFrame:
-    """Give counted rows their keys in a dimension. The counts multiply, and the later of the two commits applies."""
-    name = dimension.found_by
-    entries = entries.where("present != 0").selectExpr(name, dimension.key, "present", "changed_by AS entered_by")
+    """Give counted rows their keys in a dimension, and its details as ``entry_<column>``.
+
+    The counts multiply, and the later of the two commits applies.
+    """
+    name, details = dimension.found_by, [f"{column} AS entry_{column}" for column in dimension.columns]
+    entries = entries.where("present != 0")
+    entries = entries.selectExpr(name, dimension.key, *details, "present", "changed_by AS entered_by")
     product = {
         "n": F.expr(f"n * if({name} IS NULL, 1, coalesce(present, 0))"),
         "changed_by": F.greatest("changed_by", "entered_by"),

@@ -23,6 +23,7 @@ from tests.support import (
     day,
     frame,
     listing,
+    queries_run,
     rows_of,
     run_sql,
     settings,
@@ -201,6 +202,25 @@ def test_a_refresh_finds_the_rows_that_a_changed_id_has_in_other_months(spark, t
     assert_facts(rows_of(facts), run_sql(star_sql.FACTS_WITHOUT_KEYS, rebuilt))
 
 
+@pytest.mark.parametrize("has_several_dates", [True, False])
+def test_the_first_build_finds_ids_with_several_dates_without_reading_the_history(spark, tmp_path, has_several_dates):
+    old, usual = date(2023, 5, 9), listing()["date"]
+    start = [version("renamed"), version("renamed", name=None), version("undated", date=None)]
+    start += [version(None), version(None, date=old), version("moved", end=day(2), date=old), version("moved")]
+    expected = []
+    if has_several_dates:
+        start += [version("two", date=old), version("two", date=old), version("two", venue=None)]
+        start += [version("", date=None), version("", date=date(1969, 12, 31))]
+        expected = [("", date(1969, 12, 31), 1), ("two", old, 2), ("two", usual, 1)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, event_history=start))
+    store = warehouse.store("star")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), queries_run(spark) as plans:
+        IncrementalStar(warehouse.history_table(), store).refresh()
+    assert sorted(map(tuple, store.read("several_dates").collect())) == expected
+    # The two dimensions and the links each read their own columns.
+    assert sum("event_history.parquet" in plan for plan in plans) == 3
+
+
 def test_a_refresh_reads_hardly_more_of_a_history_ten_times_as_long(spark, tmp_path):
     load = [listing("0", name="B"), listing("new", venue="Hall 7", address="Quay 2")]
 
